@@ -6,6 +6,8 @@ usable rows, one per item. A *kit* is the counterpart for an owner: their valid
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,9 @@ def within_limits() -> Column:
     return strong_enough & (F.col("max_price").isNull() | (F.col("price") <= F.col("max_price")))
 
 
-def offers(listings: DataFrame) -> DataFrame:
+def offers(listings: DataFrame, by: Sequence[str] = POOL) -> DataFrame:
     """The first usable row of each item in each pool."""
-    return first_per(listings.where(is_usable()), [*POOL, "item_id"], ["row_id"])
+    return first_per(listings.where(is_usable()), [*by, "item_id"], ["row_id"])
 
 
 def kit_items(owned_items: DataFrame) -> DataFrame:

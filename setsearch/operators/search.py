@@ -55,6 +55,15 @@ def top_sets(sets: DataFrame, by: Sequence[str], n: int = REPORT_SIZE) -> DataFr
     return top_per(sets, by, report_order(sets), n, "set_rank")
 
 
+def count_and_first(sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's first set in report order, and its ``set_count``. It can be applied to its own result."""
+    order = report_order(sets)
+    rest = [name for name in sets.columns if name not in (*by, *order, "set_count")]
+    count = F.sum("set_count") if "set_count" in sets.columns else F.count("*")
+    summary = sets.groupBy(*by).agg(count.alias("set_count"), F.min(F.struct(*order, *rest)).alias("first"))
+    return summary.select(*by, "set_count", "first.*")
+
+
 @dataclass(frozen=True)
 class Search:
     """Any number of independent searches, told apart by the columns ``by``. Build one with :meth:`over`."""

@@ -124,3 +124,11 @@ def read_reports(table: GroupTable) -> DataFrame:
     """Stored reports, with their ``members`` joined for display."""
     lines = table.read()
     return lines.withColumn("members", members_text(lines))
+
+
+def report_leaders(table: GroupTable) -> DataFrame:
+    """Every stored report's index entry with its ``set_count`` and its first line, which is null if it is empty."""
+    lines, key = read_reports(table), list(table.key)
+    sizes = lines.groupBy(*key).agg(F.count("*").alias("set_count"))
+    described = table.index().join(sizes, key, "left").join(lines.where(F.col("set_rank") == 1), key, "left")
+    return described.fillna({"set_count": 0})

@@ -46,6 +46,9 @@ class Table:
         names = files.names_in(self.spark, f"{self.path}/committed")
         return names[max((place for place, name in enumerate(names) if name.endswith(_FRESH_START)), default=0) :]
 
+    def folder_of(self, batch: str, part: str = "rows") -> str:
+        return f"{self.path}/{part}/batch={batch}"
+
     def unused_folders(self) -> list[str]:
         """The folders of batches that were never committed, or that came before a fresh start."""
         live = {f"batch={name}" for name in self.batches()}
@@ -57,7 +60,7 @@ class Table:
         batch = f"{number:010d}-{uuid.uuid4().hex[:8]}{_FRESH_START if fresh_start else ''}"
         for part, (rows, schema, file_format) in parts.items():
             declared = rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
-            file_format.writer(declared).save(f"{self.path}/{part}/batch={batch}")
+            file_format.writer(declared).save(self.folder_of(batch, part))
         return StagedBatch(self.spark, f"{self.path}/committed/{batch}")
 
     def _write(self, rows: DataFrame, fresh_start: bool = False) -> None:
@@ -68,7 +71,7 @@ class Table:
         if not batches:
             return files.literal_rows(self.spark, [], schema)
         reader = file_format.reader(self.spark, schema).option("basePath", f"{self.path}/{part}")
-        return reader.load([f"{self.path}/{part}/batch={batch}" for batch in batches])
+        return reader.load([self.folder_of(batch, part) for batch in batches])
 
     def _rows(self, batches: Sequence[str]) -> DataFrame:
         return self._load("rows", batches, self.schema, self.file_format)

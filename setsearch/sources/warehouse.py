@@ -136,10 +136,11 @@ class Warehouse:
         return self._groups("sheet_reports", f"{_SHEET_SET}, set_rank INT", SHEET, f"{_SHEET}, line_count BIGINT")
 
     @property
-    def offer_history(self) -> GroupTable:
-        """Each market and category's offer periods. A row without ``item_id`` records a pool that was merged."""
+    def offer_history(self) -> UpsertTable:
+        """The periods in which items were offered. A row without ``item_id`` records a pool that was merged."""
         period = "valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, contract_id STRING, price BIGINT, pool_count BIGINT"
-        return self._groups("offer_history", f"{schemas.MARKET}, item_id STRING, {period}", MARKET, schemas.MARKET)
+        rows = f"{schemas.MARKET}, item_id STRING, {period}, deleted BOOLEAN"
+        return self._keyed("offer_history", rows, [*MARKET, "item_id", "valid_from"])
 
     @property
     def item_sightings(self) -> LogTable:
