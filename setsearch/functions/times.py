@@ -22,6 +22,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(18,6)")).cast("long")
 
 
+def latest_first(time: str) -> Column:
+    """A key that falls as the time rises."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") - F.col(time)
+
+
 def hour_number(time: str | Column) -> Column:
     """Whole hours since 1970."""
     return F.unix_date(F.to_date(time)) * 24 + F.hour(time)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,6 @@ from setsearch.runtime import spread
 TILE_SETS = 400_000
 LARGEST_BLOCK = 512
 
-# The JVM does not compile a method of more than 8,000 bytes, and Spark generates about 1,500 per nested slot.
-_SLOTS_PER_METHOD = 4
-
 
 def combinations(
     candidates: DataFrame,
@@ -58,77 +56,35 @@ def combinations(
     """
     width, smallest = max(sizes), min(sizes)
     search = list(dict.fromkeys([*by, "set_size", *terms]))
-    damages, rofs = slots("damage", width), slots("rof", width)
-    ranked = [f"{field}_{rank}" for field in ("damage", "rof") for rank in range(1, width + 1)]
-
-    def if_filled(slot: int, value: Column, otherwise: Column | float) -> Column:
-        return value if slot <= smallest else F.when(F.col("set_size") >= slot, value).otherwise(otherwise)
-
-    imagined = [
-        if_filled(rank, F.coalesce(best, F.lit(worst)), worst)
-        for best, worst in (("_best_damage", -math.inf), ("_best_rof", math.inf))
-        for rank in range(1, width + 1)
-    ]
-    member = F.col("_member")
-    placed = [
-        *_replace_best(damages, member["damage"], F.greatest, F.least),
-        *_replace_best(rofs, member["rof"], F.least, F.greatest),
-    ]
-
     # The test sits inside the generators. As a filter, Catalyst would copy the ranking into it and then derive a
     # constraint for every subset of the ranked columns, which takes minutes for sets of six.
     viable = F.lit(True) if viable is None else viable
-    sets = _tiles(candidates, by, search, width, tile_sets)
-    sets = sets.withColumns({**dict(zip(ranked, imagined)), "total_price": F.lit(0).cast("long")})
+    sets = tiles(candidates, by, search, width, tile_sets).withColumns(_empty_set(width, smallest))
     for slot in range(1, width + 1):
-        fits = F.getbit(member["_slots"], F.lit(slot)) == 1
-        paid = [F.col(f"member_{earlier}.contract_id") for earlier in range(1, slot)]
-        grown = {
-            **dict(zip(ranked, placed)),
-            f"member_{slot}": member,
-            "total_price": F.col("total_price") + added_cost(member["contract_id"], member["contract_price"], paid),
-            "_items": _later_items(new_method=(width - slot) % _SLOTS_PER_METHOD == 0),
-        }
-        choices = F.when(viable, if_filled(slot, F.col("_items"), F.array(F.lit(None))))
-        sets = (
-            sets.select("*", F.posexplode(choices).alias("_place", "_member"))
-            .where(if_filled(slot, fits, True))
-            .withColumns(grown)
-            .drop("_place", "_member")
-        )
+        choices, fits, grown = _growth(slot, width, smallest)
+        chosen = F.posexplode(F.when(viable, choices)).alias(f"_skipped_{slot}", f"member_{slot}")
+        sets = sets.select("*", chosen).where(fits).withColumns(grown)
     whole = sets.withColumn("_kept", F.explode(F.when(viable, F.lit([True]))))
-    return whole.select(*search, *slots("member", width), *ranked, "total_price")
+    return whole.select(*search, *slots("member", width), *_ranked_names(width), "total_price")
 
 
-def _tiles(candidates: DataFrame, by: Sequence[str], search: Sequence[str], width: int, tile_sets: int) -> DataFrame:
+def tiles(candidates: DataFrame, by: Sequence[str], search: Sequence[str], width: int, tile_sets: int) -> DataFrame:
     """One row per tile: its ``_items`` in member order, each with a bit for every slot that it may fill there."""
     fields = [name for name in candidates.columns if name not in (*search, "row_id")]
-    required = F.col("required") if "required" in fields else F.lit(False)
-    focus = F.col("focus") if "focus" in fields else F.lit(True)
-
-    pinned, blocks = F.col("_pinned"), F.col("_blocks")
-    free_slots = (F.col("set_size") - pinned).cast("int")
-    block_size = F.get(F.lit([_block_size(free, tile_sets) for free in range(width + 1)]), free_slots)
-    shapes = (
-        candidates.groupBy(*by)
-        .agg(F.count("*").alias("_count"), F.count_if(required).alias("_pinned"))
-        .join(candidates, list(by))
-        .where((free_slots >= 0) & (F.col("_count") >= F.col("set_size")))
-        .withColumn("_blocks", F.ceil(F.col("_count") / block_size))
-    )
-
-    def may_fill(slot: int) -> Column:
-        named_block = F.floor(F.col("_tile") / F.pow(blocks, slot - 1 - pinned)) % blocks
-        in_block = ~required & (F.pmod(F.xxhash64("row_id"), blocks) == named_block)
-        allowed = focus if slot == 1 else F.col("set_size") >= slot
-        return allowed & F.when(pinned >= slot, required).otherwise(in_block)
-
+    flags = {"_optional": ~F.col("required") if "required" in fields else F.lit(True)}
+    flags["_ordinary"] = ~F.col("focus") if "focus" in fields else F.lit(False)
+    flagged = candidates.withColumns(flags)
+    counts = flagged.groupBy(*by).agg(F.count("*").alias("_count"), F.count_if(~F.col("_optional")).alias("_required"))
+    blocks, tile, slot_bits = _tiling(width, tile_sets)
     placements = (
-        shapes.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.pow(blocks, free_slots).cast("long") - 1)))
-        .withColumn("_slots", member_sum(F.when(may_fill(slot), 1 << slot) for slot in range(1, width + 1)))
+        flagged.join(counts, list(by))
+        .where(F.col("set_size").between(F.col("_required"), F.col("_count")))
+        .withColumn("_blocks", blocks)
+        .withColumn("_tile", tile)
+        .withColumn("_slots", slot_bits)
         .where(F.col("_slots") > 0)
     )
-    item = F.struct((~required).alias("_optional"), (~focus).alias("_ordinary"), "row_id", "_slots", *fields)
+    item = F.struct(*flags, "row_id", "_slots", F.hash("contract_id").alias("_contract_hash"), *fields)
     return (
         spread(placements, *by, "_tile")
         .groupBy(*search, "_tile")
@@ -140,6 +96,72 @@ def _tiles(candidates: DataFrame, by: Sequence[str], search: Sequence[str], widt
     )
 
 
+# Each expression costs several calls into the JVM and a search needs hundreds, so those of a shape are built only once.
+@cache
+def _tiling(width: int, tile_sets: int) -> tuple[Column, Column, Column]:
+    """A search's number of blocks, its tile numbers, and the slots that a candidate may fill in a tile.
+
+    Required items fill the first slots of every tile. The digits of a tile's number name the blocks for the others.
+    """
+    required, blocks = F.col("_required"), F.col("_blocks")
+    free_slots = (F.col("set_size") - required).cast("int")
+    block_size = F.get(F.lit([_block_size(free, tile_sets) for free in range(width + 1)]), free_slots)
+
+    def may_fill(slot: int) -> Column:
+        named_block = F.floor(F.col("_tile") / F.pow(blocks, slot - 1 - required)) % blocks
+        in_block = F.col("_optional") & (F.pmod(F.xxhash64("row_id"), blocks) == named_block)
+        allowed = ~F.col("_ordinary") if slot == 1 else F.col("set_size") >= slot
+        return allowed & F.when(required >= slot, ~F.col("_optional")).otherwise(in_block)
+
+    return (
+        F.ceil(F.col("_count") / block_size),
+        F.explode(F.sequence(F.lit(0), F.pow(blocks, free_slots).cast("long") - 1)),
+        member_sum(F.when(may_fill(slot), 1 << slot) for slot in range(1, width + 1)),
+    )
+
+
+@cache
+def _empty_set(width: int, smallest: int) -> dict[str, Column]:
+    """The columns of a tile's set before it has members. Ranks past its size hold a value that always ranks last."""
+    imagined = [
+        _if_filled(rank, smallest, F.coalesce(best, F.lit(last)), last)
+        for best, last in (("_best_damage", -math.inf), ("_best_rof", math.inf))
+        for rank in range(1, width + 1)
+    ]
+    return {**dict(zip(_ranked_names(width), imagined)), "total_price": F.lit(0).cast("long"), "_next": F.lit(1)}
+
+
+@cache
+def _growth(slot: int, width: int, smallest: int) -> tuple[Column, Column, dict[str, Column]]:
+    """The items that could fill a slot, whether one of them may in this tile, and the set's columns once it has."""
+    member = F.col(f"member_{slot}")
+    later_items = F.slice("_items", F.col("_next"), F.size("_items"))
+    ranked = [
+        *_replace_best(slots("damage", width), member["damage"], F.greatest, F.least),
+        *_replace_best(slots("rof", width), member["rof"], F.least, F.greatest),
+    ]
+    # Comparing hashes first spares the innermost loop nearly all comparisons of text.
+    shares_contract = [
+        (member["_contract_hash"] == earlier["_contract_hash"]) & (member["contract_id"] == earlier["contract_id"])
+        for earlier in slots("member", slot - 1)
+    ]
+    grown = {
+        **dict(zip(_ranked_names(width), ranked)),
+        "total_price": F.col("total_price") + added_cost(member["contract_price"], shares_contract),
+        "_next": F.col("_next") + F.col(f"_skipped_{slot}") + 1,
+    }
+    fits = F.getbit(member["_slots"], F.lit(slot)) == 1
+    return _if_filled(slot, smallest, later_items, F.array(F.lit(None))), _if_filled(slot, smallest, fits, True), grown
+
+
+def _ranked_names(width: int) -> list[str]:
+    return [f"{field}_{rank}" for field in ("damage", "rof") for rank in range(1, width + 1)]
+
+
+def _if_filled(slot: int, smallest: int, value: Column, otherwise: Column | float) -> Column:
+    return value if slot <= smallest else F.when(F.col("set_size") >= slot, value).otherwise(otherwise)
+
+
 def _block_size(free_slots: int, tile_sets: int) -> int:
     """How many candidates a block may hold for a tile to have about ``tile_sets`` sets."""
     size = (tile_sets * math.factorial(free_slots)) ** (1 / max(free_slots, 1))
@@ -153,10 +175,3 @@ def _replace_best(
     value = F.coalesce(value, ranked[0])
     sunk = [value, *[worse(other, value) for other in ranked[1:]]]
     return [*map(better, sunk, ranked[1:]), sunk[-1]]
-
-
-def _later_items(new_method: bool) -> Column:
-    """The items after the one just placed. A lambda is slower than ``slice``, but ends the generated method."""
-    if new_method:
-        return F.filter("_items", lambda _, place: place > F.col("_place"))
-    return F.slice("_items", F.col("_place") + 2, F.size("_items"))

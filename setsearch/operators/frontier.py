@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import log_band
 from setsearch.functions.slots import slot_columns
-from setsearch.operators.ranking import first_per, preceding, top_per
+from setsearch.operators.ranking import first_per, preceding
 from setsearch.operators.search import Search
 from setsearch.runtime import materialize
 
@@ -35,9 +35,7 @@ def frontier(search: Search) -> DataFrame:
 
 def _pilot_stairs(search: Search) -> DataFrame:
     """``stairs[i]``: the best score that the pilot finds in the price bands up to ``first_band + i``."""
-    banded = search.candidates.withColumn("band", log_band("contract_price", _PILOT_BANDS))
-    few = top_per(banded, [*search.by, "band"], [search.solo_score().desc()], max(search.sizes)).drop("band", "rank")
-    pilot = search.among(materialize(few)).sets()
+    pilot = search.pilot(max(search.sizes), log_band("contract_price", _PILOT_BANDS))
     bands = pilot.groupBy(*search.by, log_band("total_price", _STAIR_BANDS).alias("band")).agg(F.max("score").alias("best"))
     found = bands.groupBy(*search.by).agg(
         F.min("band").alias("first_band"),

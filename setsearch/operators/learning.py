@@ -44,34 +44,27 @@ def _margin(model, features: Sequence[Column]) -> Column:
 
 
 def k_means(
-    points: DataFrame, by: Sequence[str], axes: Sequence[str], settled: float = 0.01, most_passes: int = 50
+    points: DataFrame, by: Sequence[str], axes: Sequence[str], k: int, settled: float = 0.01, most_passes: int = 50
 ) -> DataFrame:
-    """Improve the ``cluster`` given to each point by Lloyd's method, for all groups in the same passes.
+    """Improve the ``cluster`` (0 to ``k - 1``) given to each point by Lloyd's method, for all groups at once.
 
-    A pass is one map-side aggregation and never raises the sum of squared distances. Stops once no group has more than
-    the share ``settled`` of its points moving. ``points`` is read in every pass, so materialize it first.
+    A pass is one map-side aggregation and never raises the sum of squared distances. Stops once no centre moves by more
+    than ``settled`` along any axis. ``points`` is read in every pass, so materialize it first.
     """
-
-    def closest(centres: str) -> Column:
-        def measured(centre: Column) -> Column:
-            gaps = [F.col(axis) - centre[axis] for axis in axes]
-            return F.struct(sum(gap * gap for gap in gaps).alias("squared"), centre["cluster"].alias("cluster"))
-
-        return F.array_min(F.transform(centres, measured))["cluster"]
-
-    def recentred(assigned: DataFrame) -> DataFrame:
-        means = [F.avg(axis).alias(axis) for axis in axes]
-        clusters = assigned.groupBy(*by, "cluster").agg(*means, F.count("*").alias("size"), F.count_if("moved").alias("moved"))
-        moving = F.sum("moved") / F.sum("size")
-        return clusters.groupBy(*by).agg(F.collect_list(F.struct("cluster", *axes)).alias("centres"), moving.alias("moving"))
-
-    now, before = closest("centres"), closest("earlier")
-    state, was = broadcast_if_small(recentred(points.withColumn("moved", F.lit(True)))), F.col("cluster")
+    names = [f"{axis}_{cluster}" for cluster in range(k) for axis in axes]
+    means = [F.avg(F.when(F.col("cluster") == cluster, F.col(axis))) for cluster in range(k) for axis in axes]
+    centres = [mean.alias(name) for mean, name in zip(means, names, strict=True)]
+    shift = F.greatest(*[F.abs(mean - F.max(name)) for mean, name in zip(means, names, strict=True)]).alias("shift")
+    # A cluster that has lost all its points has no centre, and so no distance.
+    distances = F.array(*[sum((F.col(axis) - F.col(f"{axis}_{cluster}")) ** 2 for axis in axes) for cluster in range(k)])
+    closest = F.array_position(distances, F.array_min(distances)) - 1
+
+    def assigned(state: DataFrame) -> DataFrame:
+        return points.join(state, list(by)).withColumn("cluster", closest)
+
+    state = broadcast_if_small(points.groupBy(*by).agg(*centres))
     for _ in range(most_passes):
-        assigned = points.join(state, list(by)).select(*by, *axes, now.alias("cluster"), was.alias("was"))
-        moved = assigned.withColumn("moved", F.col("cluster") != F.col("was"))
-        earlier = state.select(*by, F.col("centres").alias("earlier"))
-        state, was = broadcast_if_small(materialize(recentred(moved).join(earlier, list(by)))), before
-        if state.where(F.col("moving") > settled).isEmpty():
+        state = broadcast_if_small(assigned(state).groupBy(*by).agg(shift, *centres))
+        if state.where(F.col("shift") > settled).isEmpty():
             break
-    return points.join(state, list(by)).withColumn("cluster", now).select(*points.columns)
+    return assigned(state).select(*points.columns)

@@ -50,11 +50,11 @@ def nearest(
     crowd meets only a few of its points.
     """
     points = materialize(points.select(*by, F.struct(*points.columns).alias("point")))
-    waiting = queries.select(*by, F.struct(*queries.columns).alias("query"))
+    waiting = queries.select(*by, "row_id", F.struct(*queries.columns).alias("query"))
     grid = _first_grid(points, by, k, cell_points)
     query, point, reach = F.col("query"), F.col("point"), F.col("reach")
     allowed = reduce(lambda both, name: both & (query[name] != point[name]), differ, F.lit(True))
-    within_reach = F.count_if(F.col("squared") + 1e-6 < reach * reach).over(Window.partitionBy("query.row_id"))
+    within_reach = F.count_if(F.col("squared") + 1e-6 < reach * reach).over(Window.partitionBy("row_id"))
 
     found = []
     while True:
@@ -63,16 +63,15 @@ def nearest(
             ends = F.array(_cell(query, axis, -0.5), _cell(query, axis, 0.5))
             probes = probes.withColumn(cell, F.explode(F.array_distinct(ends)))
         near = _thinned(_placed(points, grid, by), by, differ, k, slack)
-        pairs = spread(probes, "query.row_id").join(near, [*by, *_CELL]).where(allowed)
+        pairs = spread(probes, "row_id").join(near, [*by, *_CELL]).where(allowed)
         measured = pairs.withColumn("squared", round6(squared_distance(query, point)))
-        best = top_per(measured, ["query.row_id"], ["squared", "point.row_id"], k)
+        best = top_per(measured, ["row_id"], ["squared", point["row_id"]], k)
         certain = best.withColumn("certain", (within_reach == k) | (reach == math.inf)).where("certain")
         found.append(materialize(certain.select("query", "point", "rank")))
 
         wider = F.when(reach * _GROWTH < F.col("extent"), reach * _GROWTH).otherwise(math.inf)
         grid = materialize(grid.where(reach < math.inf).withColumns({"cleared": reach, "reach": wider}))
-        answered = found[-1].select(F.col("query.row_id").alias("answered"))
-        unanswered = waiting.join(answered, query["row_id"] == F.col("answered"), "left_anti")
+        unanswered = waiting.join(found[-1].select("query.row_id"), "row_id", "left_anti")
         if grid.isEmpty() or (waiting := materialize(unanswered.join(grid, list(by), "left_semi"))).isEmpty():
             return reduce(DataFrame.unionByName, found)
 
@@ -122,5 +121,5 @@ def _thinned(placed: DataFrame, by: Sequence[str], differ: Sequence[str], k: int
     key, per_value = [*by, *_CELL, "spot"], k + len(differ) - 1
     if len(differ) > 1:
         for name in differ:
-            spotted = top_per(spotted, [*key, f"point.{name}"], ["point.row_id"], per_value)
-    return top_per(spotted, key, ["point.row_id"], k + per_value * len(differ)).select(*by, *_CELL, "point")
+            spotted = top_per(spotted, [*key, f"point.{name}"], [point["row_id"]], per_value)
+    return top_per(spotted, key, [point["row_id"]], k + per_value * len(differ)).select(*by, *_CELL, "point")

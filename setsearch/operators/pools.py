@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import is_finite
+from setsearch.functions.times import latest_first
 from setsearch.operators.ranking import first_per, preceding, top_per, with_neighbours
 from setsearch.runtime import materialize
 
@@ -69,7 +70,7 @@ def current_pools(listings: DataFrame) -> DataFrame:
 
 def recent_pools(listings: DataFrame, count: int) -> DataFrame:
     """The latest ``count`` pools of every market and category; ``recency`` is 1 for the current one."""
-    return top_per(pools(listings), MARKET, [F.desc("taken_at")], count, "recency")
+    return top_per(pools(listings), MARKET, [latest_first("taken_at")], count, "recency")
 
 
 def listings_of(listings: DataFrame, chosen: DataFrame) -> DataFrame:

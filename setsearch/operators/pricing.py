@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +23,10 @@ def priced_offers(listings: DataFrame) -> DataFrame:
     return offers(listings).join(price_list(listings), [*POOL, "contract_id"])
 
 
-def added_cost(contract: Column, price: Column, earlier_contracts: Sequence[Column]) -> Column:
-    """What a member adds to its set's price: nothing if its contract is already paid or has no price."""
-    unpaid = F.when(~contract.isin(*earlier_contracts), price) if earlier_contracts else price
-    return F.coalesce(unpaid, F.lit(0))
+def added_cost(price: Column, shares_contract: Sequence[Column]) -> Column:
+    """What a member adds to its set's price: nothing if it shares an earlier member's contract, or has no price."""
+    already_paid = reduce(operator.or_, shares_contract, F.lit(False))
+    return F.coalesce(F.when(~already_paid, price), F.lit(0))
 
 
 def price_sets(sets: DataFrame, listings: DataFrame, by: Sequence[str] = POOL) -> DataFrame:
@@ -37,7 +39,7 @@ def price_sets(sets: DataFrame, listings: DataFrame, by: Sequence[str] = POOL) -
     costs = []
     for slot, contract in enumerate(contracts):
         sets = sets.join(prices.toDF(*by, contract, f"_{contract}"), [*by, contract], "left")
-        costs.append(added_cost(F.col(contract), F.col(f"_{contract}"), [F.col(name) for name in contracts[:slot]]))
+        costs.append(added_cost(F.col(f"_{contract}"), [F.col(contract) == F.col(name) for name in contracts[:slot]]))
     return sets.withColumn("total_price", member_sum(costs)).drop(*[f"_{name}" for name in contracts])
 
 

@@ -33,10 +33,12 @@ def first_per(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
 
 
 def top_per(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], n: int, rank: str = "rank") -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1.
+    """The first ``n`` rows of each group in ascending ``order``, numbered from 1.
 
     Spark cuts each group to ``n`` rows before the shuffle, but only up to a session setting, which is raised to ``n``.
     """
+    if n == 1:
+        return first_per(rows, by, order).withColumn(rank, F.lit(1))
     conf = rows.sparkSession.conf
     if int(conf.get(_GROUP_LIMIT)) < n:
         conf.set(_GROUP_LIMIT, n)

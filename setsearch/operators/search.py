@@ -1,9 +1,8 @@
 """Searches under the stacked score: all sets that reach a score, the cheapest of them, or the strongest.
 
-Both top-n searches are exact, and bound themselves before they enumerate. Call an item's *solo score* the score of a
-set made of copies of it. The rule gives the best bonuses the greatest weights, so by the rearrangement inequality a set
-scores at least the geometric mean of its members' solo scores. A handful of candidates thus proves that n sets exist
-under some price, or over some score, and nothing beyond that bound needs to be formed.
+A large top-n search first runs a *pilot* over a few promising candidates. Any n sets that the pilot finds prove a price
+that need not be exceeded, or a score that must be matched, and the full search forms nothing beyond that bound. The
+pilot only saves work: the result is exact with any pilot, or with none.
 """
 
 from __future__ import annotations
@@ -12,12 +11,13 @@ import itertools
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.defaults import REPORT_SIZE
-from setsearch.functions.numeric import round6
+from setsearch.functions.numeric import log_band, round6
 from setsearch.functions.scoring import rate_score, stacked_score
 from setsearch.functions.slots import member_sum, slot_columns, slots
 from setsearch.operators.combinations import TILE_SETS, combinations
@@ -27,8 +27,11 @@ from setsearch.runtime import materialize
 _ITEM_COLUMNS = ("row_id", "item_id", "damage", "rof", "cpu", "contract_id", "contract_price", "required", "focus")
 _SEARCH_COLUMNS = ("set_size", "base_score", "min_score", "price_ceiling")
 
-# Relative slack on a proven score, far wider than rounding can move it.
-_MARGIN = 1e-7
+# A pilot takes about as long to plan as one core takes for this many sets.
+PILOT_ABOVE = 2_000_000
+# About how many sets a pilot forms per search, and the price bands, per factor of e, from which it takes candidates.
+_PILOT_SETS = 1_000
+_PILOT_PRICE_BANDS = 1.5
 
 
 def profile_bases(factors: DataFrame) -> DataFrame:
@@ -74,6 +77,7 @@ class Search:
     terms: Sequence[str] = ()
     carry: Sequence[str] = ()
     tile_sets: int = TILE_SETS
+    pilot_above: int = PILOT_ABOVE
 
     @classmethod
     def over(
@@ -103,35 +107,20 @@ class Search:
         ``least_score`` is a further bound. It may depend on the terms, and may rise with ``total_price``.
         """
         width, columns = max(self.sizes), self.candidates.columns
-        score = round6(self._score(slots("damage", width), slots("rof", width)))
+        score = _score(width, min(self.sizes))
         viable = F.lit(True)
         if "price_ceiling" in columns:
-            viable &= F.col("price_ceiling").isNull() | (F.col("total_price") <= F.col("price_ceiling"))
+            viable &= _within_ceiling("total_price")
         if "min_score" in columns:
             viable &= score >= F.col("min_score")
         if least_score is not None:
             viable &= score >= least_score
         terms = [*self.terms, *[name for name in _SEARCH_COLUMNS if name in columns]]
         sets = combinations(self.candidates, self.by, self.sizes, terms, viable, self.tile_sets)
-
-        members = slots("member", width)
         if "required" in columns or "focus" in columns:
-            keyed = [F.when(member.isNotNull(), F.struct(member["row_id"], member.alias("item"))) for member in members]
-            sets = sets.withColumn("_ordered", F.array_sort(F.array(*keyed)))
-            members = [F.col("_ordered")[place]["item"] for place in range(width)]
-        fields = {"row": "row_id", "item": "item_id", "contract": "contract_id", **{name: name for name in self.carry}}
-        return sets.select(
-            *self.by,
-            *self.terms,
-            *[
-                member[field].alias(f"{name}_{slot}")
-                for name, field in fields.items()
-                for slot, member in enumerate(members, 1)
-            ],
-            score.alias("score"),
-            member_sum(member["cpu"] for member in members).alias("total_cpu"),
-            "total_price",
-        )
+            sets = _in_row_order(sets, width)
+        *per_slot, total_cpu = _member_columns(width, tuple(self.carry))
+        return sets.select(*self.by, *self.terms, *per_slot, score.alias("score"), total_cpu, "total_price")
 
     def cheapest(self, n: int = REPORT_SIZE) -> DataFrame:
         """The first ``n`` sets of each search in report order, with their ``set_rank``."""
@@ -144,52 +133,80 @@ class Search:
     def strongest(self, n: int) -> DataFrame:
         """The ``n`` highest-scoring sets of each search, ties in report order, with their ``set_rank``."""
         sets = self.for_strongest(n).sets()
-        return top_per(sets, self.by, [F.desc("score"), *report_order(sets)], n, "set_rank")
+        return top_per(sets, self.by, [-F.col("score"), *report_order(sets)], n, "set_rank")
 
     def for_cheapest(self, n: int) -> Search:
-        """Add a price ceiling that spares the ``n`` cheapest sets of each search, and all that tie with them."""
-        if self._constrained():
+        """Give large searches a price ceiling that spares their ``n`` cheapest sets, and all that tie with those."""
+        large = self._larger_than(_PILOT_SETS + 200 * n)
+        if large is None:
             return self
-        strong = self.candidates
-        if "min_score" in strong.columns:
-            strong = strong.where(round6(self.solo_score() * (1 - _MARGIN)) >= F.col("min_score"))
-        ceilings = self._worst_of_proven(strong, F.col("contract_price"), n, F.sum("contract_price"))
-        bounded = self._tighten("price_ceiling", ceilings, F.least)
-        affordable = F.col("price_ceiling").isNull() | (F.col("contract_price") <= F.col("price_ceiling"))
-        return self.among(materialize(bounded.where(affordable)))
+        found = large.pilot(max(2, self._enough_for(n) // 3), log_band("contract_price", _PILOT_PRICE_BANDS))
+        bounded = self._tighten("price_ceiling", F.least, self._nth(found, n, F.col("total_price"), "total_price"))
+        return self.among(materialize(bounded.where(_within_ceiling("contract_price") | self._required())))
 
     def for_strongest(self, n: int) -> Search:
-        """Add a least score that spares the ``n`` strongest sets of each search, and all that tie with them."""
-        if self._constrained():
+        """Give large searches a least score that spares their ``n`` strongest sets, and all that tie with those."""
+        large = self._larger_than(_PILOT_SETS + 20 * n)
+        if large is None:
             return self
-        rated = self.candidates.withColumn("solo_score", self.solo_score())
-        proven = round6(F.exp(F.avg(F.log("solo_score"))) * (1 - _MARGIN))
-        bounded = self._tighten("min_score", self._worst_of_proven(rated, F.desc("solo_score"), n, proven), F.greatest)
+        found = large.pilot(self._enough_for(n) + max(self.sizes), F.lit(0))
+        bounded = self._tighten("min_score", F.greatest, self._nth(found, n, -F.col("score"), "score"))
         return self.among(materialize(bounded.fillna({"min_score": 0.0})))
 
-    def solo_score(self) -> Column:
-        """The score of a set made of copies of a candidate."""
-        return self._score([F.col("damage")] * max(self.sizes), [F.col("rof")] * max(self.sizes))
-
-    def _constrained(self) -> bool:
-        """Whether some combinations of candidates are not sets, in which case counting them proves nothing."""
-        return not {"required", "focus"}.isdisjoint(self.candidates.columns)
-
-    def _score(self, damages: Sequence[Column], rofs: Sequence[Column]) -> Column:
-        return stacked_score(F.col("base_score"), damages, rofs, min(self.sizes))
-
-    def _worst_of_proven(self, candidates: DataFrame, order: Column, n: int, bound: Column) -> DataFrame:
-        """Take just enough of each search's best candidates to form ``n`` sets; aggregate over the worst such set."""
-        counts = [next(m for m in itertools.count(k) if math.comb(m, k) >= n) for k in self.sizes]
-        enough = F.map_from_arrays(F.lit(list(self.sizes)), F.lit(counts))[F.col("set_size")]
-        return (
-            top_per(candidates, self.by, [order], max(counts))
-            .where(F.col("rank").between(enough - F.col("set_size") + 1, enough))
-            .groupBy(*self.by)
-            .agg(F.when(F.count("*") == F.max("set_size"), bound).alias("_bound"))
-        )
-
-    def _tighten(self, name: str, bounds: DataFrame, tighter: Callable[..., Column]) -> DataFrame:
+    def pilot(self, per_band: int, band: Column) -> DataFrame:
+        """The sets of each search's required items and of the ``per_band`` strongest others in every ``band``."""
+        others = self.candidates.where(~self._required()).withColumn("_band", band)
+        few = top_per(others, [*self.by, "_band"], [F.col("rof") / F.col("damage")], per_band).drop("_band", "rank")
+        return self.among(materialize(few.unionByName(self.candidates.where(self._required())))).sets()
+
+    def _required(self) -> Column:
+        return F.col("required") if "required" in self.candidates.columns else F.lit(False)
+
+    def _enough_for(self, n: int) -> int:
+        """How many candidates it takes to form ``n`` sets of any of the sizes."""
+        return next(count for count in itertools.count(1) if all(math.comb(count, size) >= n for size in self.sizes))
+
+    def _larger_than(self, set_count: int) -> Search | None:
+        """The searches with roughly more than ``set_count`` sets; None if even together they do not repay a pilot."""
+        free_slots = (F.max("set_size") - F.count_if(self._required())).cast("int")
+        sets = F.pow(F.count("*"), free_slots) / F.factorial(free_slots)
+        large = self.candidates.groupBy(*self.by).agg(sets.alias("sets")).where(F.col("sets") > set_count)
+        cores = self.candidates.sparkSession.sparkContext.defaultParallelism
+        if (large.agg(F.sum("sets")).first()[0] or 0) <= self.pilot_above * cores:
+            return None
+        return self.among(self.candidates.join(large, list(self.by), "left_semi"))
+
+    def _nth(self, sets: DataFrame, n: int, order: Column, value: str) -> DataFrame:
+        """Each search's ``_bound``: the ``value`` of its ``n``-th set, if it has that many."""
+        ranked = top_per(sets.select(*self.by, value), self.by, [order], n)
+        return ranked.groupBy(*self.by).agg(F.max(F.when(F.col("rank") == n, F.col(value))).alias("_bound"))
+
+    def _tighten(self, name: str, tighter: Callable[..., Column], bounds: DataFrame) -> DataFrame:
         """The candidates with their search's new bound in column ``name``, unless the old one was tighter."""
         bound = tighter(name, "_bound") if name in self.candidates.columns else F.col("_bound")
         return self.candidates.join(bounds, list(self.by), "left").withColumn(name, bound).drop("_bound")
+
+
+def _within_ceiling(price: str) -> Column:
+    return F.col("price_ceiling").isNull() | (F.col(price) <= F.col("price_ceiling"))
+
+
+def _in_row_order(sets: DataFrame, width: int) -> DataFrame:
+    """Put members in order of ``row_id`` again, after required or focus items were placed first."""
+    keyed = [F.when(member.isNotNull(), F.struct(member["row_id"], member.alias("item"))) for member in slots("member", width)]
+    ordered = sets.withColumn("_ordered", F.array_sort(F.array(*keyed)))
+    return ordered.withColumns({f"member_{place + 1}": F.col("_ordered")[place]["item"] for place in range(width)})
+
+
+@cache
+def _score(width: int, smallest: int) -> Column:
+    return round6(stacked_score(F.col("base_score"), slots("damage", width), slots("rof", width), smallest))
+
+
+@cache
+def _member_columns(width: int, carry: tuple[str, ...]) -> tuple[Column, ...]:
+    """The slot columns of a set, and then its ``total_cpu``."""
+    members = slots("member", width)
+    fields = {"row": "row_id", "item": "item_id", "contract": "contract_id", **{name: name for name in carry}}
+    per_slot = [member[field].alias(f"{name}_{slot}") for name, field in fields.items() for slot, member in enumerate(members, 1)]
+    return *per_slot, member_sum(member["cpu"] for member in members).alias("total_cpu")

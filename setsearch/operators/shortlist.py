@@ -9,9 +9,10 @@ role and price band it is then enough to keep the ``set_size`` worthiest contrac
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import log_band
@@ -20,8 +21,7 @@ from setsearch.functions.slots import member_sum, slots
 from setsearch.operators.combinations import combinations
 from setsearch.operators.ranking import first_per, top_per
 from setsearch.operators.search import Search
-from setsearch.runtime import broadcast_if_small, materialize
-from setsearch.sources.files import literal_rows
+from setsearch.runtime import materialize
 
 # Prices in one band differ by a factor of at most e^(1/32), which is 3.2%.
 PRICE_BANDS = 32
@@ -31,13 +31,13 @@ def shortlist_for_cheapest(search: Search, price_bands: int = PRICE_BANDS) -> Se
     """Keep candidates among which each search's cheapest set is at most one price band dearer than among all."""
     width = max(search.sizes)
     contract = [*search.by, "contract_id"]
-    roles = _roles(search.candidates.sparkSession, width)
+    roles = _roles(width)
     items = search.candidates.select(*contract, "contract_price", "row_id", "damage", "rof")
     packs = _with_worth(_packs(_best_of_each_contract(items, contract, roles, width), search.by, width), roles, width)
 
     best_packs = first_per(packs, [*contract, "role"], [-F.col("worth")])
     banded = best_packs.withColumn("band", log_band("contract_price", price_bands))
-    leaders = top_per(banded, [*search.by, "role", "band"], [F.desc("worth"), "contract_id"], width)
+    leaders = top_per(banded, [*search.by, "role", "band"], [-F.col("worth"), "contract_id"], width)
     no_dearer = Window.partitionBy(*search.by, "role").orderBy("band", "rank").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
         leaders.withColumn("rivals", F.collect_list("worth").over(no_dearer))
@@ -47,36 +47,42 @@ def shortlist_for_cheapest(search: Search, price_bands: int = PRICE_BANDS) -> Se
     return search.among(materialize(search.candidates.join(needed, [*search.by, "row_id"], "left_semi")))
 
 
-def _roles(spark: SparkSession, width: int) -> DataFrame:
-    """Every choice of as many damage ranks as rof ranks, with the weights of those ranks."""
-    ranks = range(1, width + 1)
-    choices = [pair for size in ranks for pair in itertools.product(itertools.combinations(ranks, size), repeat=2)]
-    rows = [
-        (role, len(damage), [rank_weight(at, DAMAGE_OFFSET) for at in damage], [rank_weight(at, ROF_OFFSET) for at in rof])
-        for role, (damage, rof) in enumerate(choices)
+def _roles(width: int) -> Column:
+    """For packs of each size: every choice of that many damage ranks and rof ranks, with the weights of those ranks."""
+
+    def weights(size: int, offset: int) -> list[tuple[float, ...]]:
+        return list(itertools.combinations([rank_weight(rank, offset) for rank in range(1, width + 1)], size))
+
+    numbers = itertools.count()
+    roles = [
+        [
+            {"role": next(numbers), "damage_weights": damage, "rof_weights": rof}
+            for damage, rof in itertools.product(weights(size, DAMAGE_OFFSET), weights(size, ROF_OFFSET))
+        ]
+        for size in range(width + 1)
     ]
-    schema = "role INT, set_size INT, damage_weights ARRAY<DOUBLE>, rof_weights ARRAY<DOUBLE>"
-    return broadcast_if_small(literal_rows(spark, rows, schema))
+    role = "STRUCT<role: INT, damage_weights: ARRAY<DOUBLE>, rof_weights: ARRAY<DOUBLE>>"
+    return F.from_json(F.lit(json.dumps(roles)), f"ARRAY<ARRAY<{role}>>")
 
 
-def _with_worth(packs: DataFrame, roles: DataFrame, width: int) -> DataFrame:
+def _with_worth(packs: DataFrame, roles: Column, width: int) -> DataFrame:
     """One row per pack and role of its size, with its ``worth`` in that role in place of its statistics."""
     gains = [
         sign * F.log(effect(value, F.get(f"{field}_weights", rank)))
         for field, sign in (("damage", 1), ("rof", -1))
         for rank, value in enumerate(slots(field, width))
     ]
-    rated = packs.join(roles, "set_size").withColumn("worth", member_sum(gains))
+    rated = packs.select("*", F.inline(roles[F.col("set_size")])).withColumn("worth", member_sum(gains))
     return rated.drop("damage_weights", "rof_weights", *slots("damage", width), *slots("rof", width))
 
 
-def _best_of_each_contract(items: DataFrame, contract: Sequence[str], roles: DataFrame, width: int) -> DataFrame:
+def _best_of_each_contract(items: DataFrame, contract: Sequence[str], roles: Column, width: int) -> DataFrame:
     """Cut large bundles down to the items that are among their ``width`` worthiest in some role. This loses nothing."""
     large = materialize(items.groupBy(*contract).count().where(F.col("count") > 2 * width))
     alone = items.join(large, list(contract), "left_semi").withColumns(
         {"set_size": F.lit(1), "damage_1": F.col("damage"), "rof_1": F.col("rof")}
     )
-    best = top_per(_with_worth(alone, roles, 1), [*contract, "role"], [F.desc("worth"), "row_id"], width)
+    best = top_per(_with_worth(alone, roles, 1), [*contract, "role"], [-F.col("worth"), "row_id"], width)
     return items.join(large, list(contract), "left_anti").unionByName(best.select(*items.columns).distinct())
 
 

@@ -41,7 +41,8 @@ def swap_paths(
     barred = owned_on_shelf.groupBy(*KIT, "shelf").agg(F.collect_list("item_id").alias("barred"))
 
     nothing = F.lit(None)
-    origin = F.struct(F.lit(0), -F.col("score"), nothing, nothing, nothing, nothing, "members").cast(_SWAP)
+    members = F.transform("members", _as_member)
+    origin = F.struct(F.lit(0), -F.col("score"), nothing, nothing, nothing, nothing, members).cast(_SWAP)
     moving = starts.select(*KIT, "base_score", F.array(origin).alias("path"))
     finished = []
     while True:
@@ -69,6 +70,10 @@ def swap_paths(
     )
 
 
+def _as_member(item: Column) -> Column:
+    return F.struct(*[item[name].alias(name) for name in ("item_id", "damage", "rof")])
+
+
 def _walk(gain: float) -> Column:
     """The row's ``path``, extended by as many swaps as its shelf alone can decide."""
     most_steps = F.when(F.col("shelf_count") == 1, F.size("offers")).otherwise(1)
@@ -92,7 +97,7 @@ def _best_swap(path: Column, gain: float) -> Column:
 
     def swaps(offer: Column) -> Column:
         price = F.when(holds(path["contract_id"], offer["contract_id"]), 0).otherwise(offer["contract_price"])
-        bought = F.struct(*[offer[name].alias(name) for name in ("item_id", "damage", "rof")])
+        bought = _as_member(offer)
 
         def replacing(out: Column) -> Column:
             return F.transform(present["members"], lambda kept: F.when(kept["item_id"] == out, bought).otherwise(kept))

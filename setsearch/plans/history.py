@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from setsearch.functions.times import DAY_SECONDS, seconds_between
+from setsearch.functions.times import DAY_SECONDS, latest_first, seconds_between
 from setsearch.operators.periods import PERIOD, merge_periods, offer_periods
 from setsearch.operators.pools import MARKET, POOL, current_pools, listings_of, offers, pool_timeline, pools
 from setsearch.runtime import materialize
@@ -57,6 +57,11 @@ def offer_history_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     listings, history = Tables(spark, data_dir).listings, Warehouse(spark, out_dir).offer_history
     merge_into_history(listings.join(materialize(current_pools(listings)), POOL, "left_anti"), history)
     merge_into_history(listings, history)
+    return read_history(history)
+
+
+def read_history(history: UpsertTable) -> DataFrame:
+    """The stored periods, without the records of merged pools."""
     return history.read().dropna(subset="item_id")
 
 
@@ -107,8 +112,7 @@ def item_catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     landed = feed.buyable(feed.flatten(feed.used_bodies(feed.parse_attempts(tables.payloads)), tables.categories))
     upsert_catalog(tables.listings, warehouse)
     upsert_catalog(materialize(landed), warehouse)
-    seen = ["sightings", "market_count", "first_seen", "last_seen", "lowest_price"]
-    return warehouse.item_catalog.read().select("item_id", *seen, "last_market_id", "last_contract_id", "last_price")
+    return warehouse.item_catalog.read()
 
 
 def upsert_catalog(listings: DataFrame, warehouse: Warehouse) -> None:
@@ -134,7 +138,6 @@ def upsert_catalog(listings: DataFrame, warehouse: Warehouse) -> None:
     )
     log.append(totals.unionByName(new_pools.withColumnRenamed("taken_at", "last_seen"), allowMissingColumns=True))
 
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_seen")
     last = F.struct(F.col("market_id").alias("last_market_id"), "last_contract_id", "last_price")
     catalog = (
         log.read()
@@ -146,7 +149,7 @@ def upsert_catalog(listings: DataFrame, warehouse: Warehouse) -> None:
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.min("lowest_price").alias("lowest_price"),
-            F.min_by(last, F.struct(age, *MARKET)).alias("last"),
+            F.min_by(last, F.struct(latest_first("last_seen"), *MARKET)).alias("last"),
         )
     )
     warehouse.item_catalog.upsert(catalog.select("*", "last.*"))

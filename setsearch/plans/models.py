@@ -121,7 +121,7 @@ def item_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     halves = _cut(items, ["category"], "cpu", 2, "half")
     seeded = _cut(halves, ["category", "half"], "damage", 3, "third").withColumn("cluster", 3 * F.col("half") + F.col("third"))
     points = materialize(spread(seeded.join(moments, "category").withColumns(scaled)))
-    clustered = materialize(k_means(points, ["category"], list(scaled)))
+    clustered = materialize(k_means(points, ["category"], list(scaled), k=2 * 3))
 
     strongest_first = Window.partitionBy("category").orderBy(F.desc("mean_damage"), "cluster")
     clusters = clustered.groupBy("category", "cluster").agg(F.avg("damage").alias("mean_damage"))

@@ -81,7 +81,8 @@ def upgrade_path(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     owned = materialize(kit_items(tables.read("owned_items")))
     best = kit_search(owned, tables.tiers.where(F.col("set_size") == FULL_SET)).strongest(1)
-    members = F.arrays_zip(*[F.array(*slots(field, FULL_SET)) for field in ("item", "damage", "rof")])
+    fields = {"item_id": "item", "damage": "damage", "rof": "rof"}
+    members = F.arrays_zip(*[F.array(*slots(field, FULL_SET)).alias(name) for name, field in fields.items()])
     starts = best.select(*KIT, "base_score", "score", members.alias("members"))
     return swap_paths(materialize(starts), owned, priced_offers(current_listings(tables.listings)), LEAST_GAIN)
 

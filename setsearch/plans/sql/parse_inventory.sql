@@ -8,7 +8,7 @@ WITH parsed AS (
                    END AS isk
     FROM (SELECT DISTINCT * FROM inventory_lines)
 ), checked AS (
-    SELECT *, CASE WHEN isk BETWEEN -1e15 AND 1e15 THEN trunc(isk)::BIGINT END AS price,
+    SELECT *, CASE WHEN isk BETWEEN -1e15 AND 1e15 THEN try_cast(trunc(isk) AS BIGINT) END AS price,
            CASE WHEN required IS NULL OR required NOT IN ('TRUE', 'FALSE') THEN 'unflagged'
                 WHEN coalesce(item_id, '') = '' OR damage IS NULL OR rof IS NULL OR price IS NULL THEN 'invalid'
            END AS fault

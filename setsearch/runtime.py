@@ -54,10 +54,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``rows`` as a broadcast table if there are at most ``limit``; otherwise unchanged, for an ordinary join."""
+    """``rows`` as a broadcast table if there are at most ``limit``; otherwise materialized, for a shuffled join."""
     head = rows.limit(limit + 1).toArrow()
     if head.num_rows > limit:
-        return rows
+        return materialize(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 

@@ -35,7 +35,13 @@ _CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-PARQUET = Format("parquet", {"parquet.size.statistics.enabled": "false"})
+# Writing sets is most of a search's cost. Their figures hardly repeat, so a dictionary would be built only to be dropped.
+_PARQUET_OPTIONS = {
+    "parquet.size.statistics.enabled": "false",
+    **{f"parquet.enable.dictionary#{figure}": "false" for figure in ("score", "total_cpu", "total_price")},
+}
+
+PARQUET = Format("parquet", _PARQUET_OPTIONS)
 JSON_LINES = Format("json", {"timestampNTZFormat": _CSV_OPTIONS["timestampNTZFormat"], "mode": "FAILFAST"})
 # Null is written as \N, which keeps it apart from empty text.
 CSV = Format("csv", {**_CSV_OPTIONS, "header": "true", "enforceSchema": "false", "nullValue": r"\N"})

@@ -98,4 +98,4 @@ class Tables:
         return broadcast_if_small(self.read("tiers").join(self._bases(), "category", "left"))
 
     def _bases(self) -> DataFrame:
-        return profile_bases(self.read("profile_factors")).select("category", "base_score").dropna()
+        return profile_bases(self.read("profile_factors").coalesce(1)).select("category", "base_score").dropna()

@@ -21,7 +21,8 @@ _PUBLISHED = "market_id BIGINT, workbook STRING, title STRING, tier_name STRING"
 _LISTING = f"{schemas.POOL}, pos BIGINT, {schemas.LISTED_ITEM}"
 _SHEET = "owner_id BIGINT, category STRING"
 _REQUEST_INDEX = "request_id BIGINT, owner_id BIGINT, taken_at TIMESTAMP_NTZ, status STRING"
-_SIGHTINGS = "sightings BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, lowest_price BIGINT"
+_SEEN = "first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, lowest_price BIGINT"
+_LAST_TERMS = "last_contract_id STRING, last_price BIGINT"
 
 
 def _per_slot(width: int, **types: str) -> str:
@@ -145,14 +146,14 @@ class Warehouse:
     @property
     def item_sightings(self) -> LogTable:
         """Each load's totals per item and market. A row without ``item_id`` records a pool that was counted."""
-        rows = f"item_id STRING, {schemas.MARKET}, {_SIGHTINGS}, last_contract_id STRING, last_price BIGINT"
+        rows = f"item_id STRING, {schemas.MARKET}, sightings BIGINT, {_SEEN}, {_LAST_TERMS}"
         return LogTable(self.spark, f"{self.folder}/item_sightings", rows)
 
     @property
     def item_catalog(self) -> UpsertTable:
         """One row per item ever offered."""
-        last = "last_market_id BIGINT, last_contract_id STRING, last_price BIGINT"
-        return self._keyed("item_catalog", f"item_id STRING, {_SIGHTINGS}, market_count BIGINT, {last}", ["item_id"])
+        rows = f"item_id STRING, sightings BIGINT, market_count BIGINT, {_SEEN}, last_market_id BIGINT, {_LAST_TERMS}"
+        return self._keyed("item_catalog", rows, ["item_id"])
 
     @property
     def price_drops(self) -> UpsertTable:

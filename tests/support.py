@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from setsearch.definitions import sql_definition
 from setsearch.sources.schemas import INPUTS
@@ -75,3 +76,16 @@ def differences(actual: pa.Table, expected: pa.Table) -> str | None:
 
 def sql_differences(name: str, actual: pa.Table, folder: str) -> str | None:
     return differences(actual, run_sql(name, folder))
+
+
+def frame(spark: SparkSession, rows: list[dict], table: str | None = None) -> DataFrame:
+    """Rows as a DataFrame: under the schema of an input table, or else with the types of their values."""
+    if table is None:
+        return spark.createDataFrame(pa.Table.from_pylist(rows))
+    return spark.createDataFrame(arrow_table(table, rows), INPUTS[table])
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result, in ascending order."""
+    chosen = rows.select(*columns or rows.columns)
+    return [tuple(row) for row in chosen.coalesce(1).sortWithinPartitions(*chosen.columns).collect()]
