@@ -76,9 +76,9 @@ def tiles(candidates: DataFrame, by: Sequence[str], search: Sequence[str], width
     flagged = candidates.withColumns(flags)
     counts = flagged.groupBy(*by).agg(F.count("*").alias("_count"), F.count_if(~F.col("_optional")).alias("_required"))
     blocks, tile, slot_bits = _tiling(width, tile_sets)
+    possible = flagged.join(counts, list(by)).where(F.col("set_size").between(F.col("_required"), F.col("_count")))
     placements = (
-        flagged.join(counts, list(by))
-        .where(F.col("set_size").between(F.col("_required"), F.col("_count")))
+        spread(possible, *by, "row_id")
         .withColumn("_blocks", blocks)
         .withColumn("_tile", tile)
         .withColumn("_slots", slot_bits)

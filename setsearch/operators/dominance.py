@@ -5,7 +5,7 @@ One offer *beats* another if its damage is no lower, its rof and price are no hi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from setsearch.runtime import materialize, spread
 
 POINT = ["damage", "rof", "price"]
 
-SIEVE_ABOVE = 100_000
+SIEVE_ABOVE = 20_000
 LAYER_BLOCK = 1_024
 _GRID = 64
 _RANK_STRIPES = 4_096
@@ -81,14 +81,14 @@ def _count_rivals(points: DataFrame, by: Sequence[str], k: int, levels: int) ->
         ranks = numbered(points.select(*by, name).distinct(), by, log_band(value, _RANK_STRIPES), [value], axis)
         points = materialize(spread(points.join(ranks, [*by, name])))
 
-    def rectangles(nodes) -> DataFrame:
+    def rectangles(nodes: Callable[[Column, int], Column]) -> DataFrame:
         columns = points.withColumns({axis: nodes(F.col(axis), levels) for axis in "xy"}).withColumn("x", F.explode("x"))
         return columns.select(*by, "x", F.explode("y").alias("y"), F.struct(*POINT, "copies").alias("point"))
 
     rectangle = [*by, "x", "y"]
     rivals = top_per(rectangles(nodes_holding), rectangle, ["point.price"], k + 1).withColumnRenamed("point", "rival")
     beaten_by = F.sum(F.when(beats(F.col("rival"), F.col("point")), F.col("rival.copies")).otherwise(0))
-    met = rectangles(nodes_up_to).join(rivals, rectangle)
+    met = rectangles(nodes_up_to).join(rivals.hint("shuffle_hash"), rectangle)
     return met.groupBy(*by, *[f"point.{name}" for name in POINT]).agg(beaten_by.alias("beaten_by"))
 
 

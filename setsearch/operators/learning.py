@@ -44,7 +44,7 @@ def _margin(model, features: Sequence[Column]) -> Column:
 
 
 def k_means(
-    points: DataFrame, by: Sequence[str], axes: Sequence[str], k: int, settled: float = 0.01, most_passes: int = 50
+    points: DataFrame, by: Sequence[str], axes: Sequence[str], k: int, settled: float = 0.03, most_passes: int = 50
 ) -> DataFrame:
     """Improve the ``cluster`` (0 to ``k - 1``) given to each point by Lloyd's method, for all groups at once.
 

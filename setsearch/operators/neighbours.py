@@ -54,7 +54,9 @@ def nearest(
     grid = _first_grid(points, by, k, cell_points)
     query, point, reach = F.col("query"), F.col("point"), F.col("reach")
     allowed = reduce(lambda both, name: both & (query[name] != point[name]), differ, F.lit(True))
-    within_reach = F.count_if(F.col("squared") + 1e-6 < reach * reach).over(Window.partitionBy("row_id"))
+    last_try = reach == math.inf
+    within_reach = last_try | (F.col("squared") + 1e-6 < reach * reach)
+    settled = last_try | (F.count("*").over(Window.partitionBy("row_id")) == k)
 
     found = []
     while True:
@@ -64,10 +66,9 @@ def nearest(
             probes = probes.withColumn(cell, F.explode(F.array_distinct(ends)))
         near = _thinned(_placed(points, grid, by), by, differ, k, slack)
         pairs = spread(probes, "row_id").join(near, [*by, *_CELL]).where(allowed)
-        measured = pairs.withColumn("squared", round6(squared_distance(query, point)))
-        best = top_per(measured, ["row_id"], ["squared", point["row_id"]], k)
-        certain = best.withColumn("certain", (within_reach == k) | (reach == math.inf)).where("certain")
-        found.append(materialize(certain.select("query", "point", "rank")))
+        measured = pairs.select("row_id", query, point, reach, round6(squared_distance(query, point)).alias("squared"))
+        best = top_per(measured.where(within_reach), ["row_id"], ["squared", point["row_id"]], k)
+        found.append(materialize(best.withColumn("settled", settled).where("settled").select(query, point, "rank")))
 
         wider = F.when(reach * _GROWTH < F.col("extent"), reach * _GROWTH).otherwise(math.inf)
         grid = materialize(grid.where(reach < math.inf).withColumns({"cleared": reach, "reach": wider}))
@@ -91,7 +92,7 @@ def _first_grid(points: DataFrame, by: Sequence[str], k: int, cell_points: int)
     """Each group's first ``reach``: one at which no cell has more than ``cell_points`` different positions."""
     ranges = [F.percentile_approx(F.col("point")[axis] * scale, [0.01, 0.99], 200) for axis, scale in AXES.items()]
     extent = F.greatest(*[ends[1] - ends[0] for ends in ranges], F.lit(1.0))
-    even_reach = F.col("extent") * F.cbrt(k / F.col("count"))
+    even_reach = F.col("extent") * F.cbrt(k / F.col("count")) / 2
     grid = materialize(
         points.groupBy(*by)
         .agg(F.count("*").alias("count"), extent.alias("extent"))

@@ -68,7 +68,7 @@ def preceding(
         name: _MERGE[fold](F.col(f"_{name}"), fold(value).over(earlier_rows))
         for name, (fold, value) in aggregates.items()
     }
-    return rows.join(carried, [*by, "_stripe"]).withColumns(merged).drop("_stripe", *[f"_{name}" for name in merged])
+    return _with_summaries(rows, carried, by).withColumns(merged).drop("_stripe", *[f"_{name}" for name in merged])
 
 
 def numbered(rows: DataFrame, by: Sequence[str], stripe: Column, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -90,7 +90,15 @@ def with_neighbours(rows: DataFrame, by: Sequence[str], stripe: Column, order: s
         "previous": F.coalesce(F.lag(value).over(inside), "previous"),
         "next": F.coalesce(F.lead(value).over(inside), "next"),
     }
-    return rows.join(borders, [*by, "_stripe"]).withColumns(stitched).drop("_stripe", "_first", "_last")
+    return _with_summaries(rows, borders, by).withColumns(stitched).drop("_stripe", "_first", "_last")
+
+
+def _with_summaries(rows: DataFrame, summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join in the shuffle that the windows need anyway.
+
+    Unhinted, Spark may broadcast ``rows``: it estimates exploded rows, such as sets, at the size of their source.
+    """
+    return rows.join(summaries.hint("shuffle_hash"), [*by, "_stripe"])
 
 
 def median_per(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -41,7 +41,7 @@ def shortlist_for_cheapest(search: Search, price_bands: int = PRICE_BANDS) -> Se
     no_dearer = Window.partitionBy(*search.by, "role").orderBy("band", "rank").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
         leaders.withColumn("rivals", F.collect_list("worth").over(no_dearer))
-        .where(F.size(F.filter("rivals", lambda rival: rival >= F.col("worth"))) < width)
+        .where(F.size(F.filter("rivals", lambda rival: rival >= F.col("worth"))) <= width - F.col("set_size"))
         .select(*search.by, F.explode("row_ids").alias("row_id"))
     )
     return search.among(materialize(search.candidates.join(needed, [*search.by, "row_id"], "left_semi")))

@@ -107,7 +107,10 @@ def _best_swap(path: Column, gain: float) -> Column:
             fields = price, -round6(score), offer["row_id"], out, offer["item_id"], offer["contract_id"], members
             return F.struct(*fields).cast(_SWAP)
 
-        outgoing = present["members"]["item_id"]
+        def could_gain(member: Column) -> Column:
+            return (offer["damage"] > member["damage"]) | (offer["rof"] < member["rof"])
+
+        outgoing = F.filter(present["members"], could_gain)["item_id"]
         return F.zip_with(outgoing, F.transform(outgoing, replacing), swap)
 
     possible = F.flatten(F.transform(F.filter("offers", available), swaps))

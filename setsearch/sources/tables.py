@@ -60,6 +60,12 @@ class Tables:
             rows = files.literal_rows(self.spark, _DEFAULT_SETTINGS[name], INPUTS[name])
         return self.restrict(rows)
 
+    def read_on_all_cores(self, name: str) -> DataFrame:
+        """A table for slow work per row, such as parsing. It is shuffled only if its files make too few splits."""
+        size = files.total_bytes(self.spark, self.locate(name)[0])
+        thin = size < _THIN_INPUT_BYTES * self.spark.sparkContext.defaultParallelism
+        return spread(self.read(name)) if thin else self.read(name)
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows of the chosen category, or all of them."""
         return rows if self.category is None else rows.where(F.col("category") == self.category)
@@ -74,10 +80,7 @@ class Tables:
 
     @cached_property
     def payloads(self) -> DataFrame:
-        """The feed's answers. They compress well and are slow to parse, so a small table is spread over the cores."""
-        size = files.total_bytes(self.spark, self.locate("payloads")[0])
-        thin = size < _THIN_INPUT_BYTES * self.spark.sparkContext.defaultParallelism
-        return spread(self.read("payloads")) if thin else self.read("payloads")
+        return self.read_on_all_cores("payloads")
 
     @cached_property
     def categories(self) -> DataFrame:
