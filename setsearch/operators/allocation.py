@@ -74,7 +74,8 @@ def _pick(ranked: DataFrame, group: Sequence[str], depth: int, once: bool) -> tu
         return F.struct(picks.alias("picks"), taken.alias("taken"), halted_at.alias("halted_at"))
 
     def step(so_far: Column, entry: Column) -> Column:
-        wanting = so_far["halted_at"].isNull() & ~(F.lit(once) & F.array_contains(so_far["picks"]["turn"], entry["turn"]))
+        served = F.lit(once) & F.array_contains(so_far["picks"]["turn"], entry["turn"])
+        blocked = F.arrays_overlap(entry["contracts"], so_far["taken"])
         out_of_sets = F.when(entry["set_rank"] == depth, entry["turn"])
         passed = state(so_far["picks"], so_far["taken"], out_of_sets)
         took = state(
@@ -82,7 +83,7 @@ def _pick(ranked: DataFrame, group: Sequence[str], depth: int, once: bool) -> tu
             F.concat(so_far["taken"], entry["contracts"]),
             F.when(F.lit(not once), out_of_sets),
         )
-        return F.when(~wanting, so_far).when(F.arrays_overlap(entry["contracts"], so_far["taken"]), passed).otherwise(took)
+        return F.when(so_far["halted_at"].isNotNull() | served, so_far).when(blocked, passed).otherwise(took)
 
     start = state(F.slice("entries", 1, 0), F.array().cast("array<string>"), F.lit(None).cast("int"))
     walked = materialize(walks.select(*group, F.aggregate("entries", start, step).alias("walk")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from setsearch.functions.slots import member_array, slot_columns
 from setsearch.operators.ranking import first_per
 from setsearch.operators.search import Search
-from setsearch.runtime import materialize, spread
+from setsearch.runtime import join_summary, materialize, spread
 
 _SALTS = 16
 
@@ -48,15 +48,17 @@ def _options(search: Search, basket: Sequence[str]) -> DataFrame:
     contract = [*basket, "contract_id"]
     users = search.candidates.groupBy(*contract).agg(F.count_distinct(*search.by).alias("users"))
     is_shared = F.col("users") > 1
-    terms = F.struct("contract_id", F.col("contract_price").alias("price"), F.expr("contract_price div users").alias("share"))
+    even_share = F.expr("contract_price div users").alias("share")
+    terms = F.struct("contract_id", F.col("contract_price").alias("price"), even_share)
     # A set whose unshared contracts cost more than the search's cheapest set is never needed.
-    candidates = (
-        search.candidates.join(users, contract)
-        .join(search.lowest_prices().withColumnRenamed("lowest_price", "price_ceiling"), search.by)
+    ceilings = search.lowest_prices().withColumnRenamed("lowest_price", "price_ceiling")
+    candidates = materialize(
+        join_summary(join_summary(search.candidates, users, contract), ceilings, search.by)
         .withColumn("shared", F.when(is_shared, terms))
         .withColumn("contract_price", F.when(is_shared, 0).otherwise(F.col("contract_price")))
+        .drop("users")
     )
-    sets = replace(search, candidates=materialize(candidates.drop("users")), terms=["price_ceiling"], carry=["shared"]).sets()
+    sets = replace(search, candidates=candidates, terms=["price_ceiling"], carry=["shared"]).sets()
     choices = sets.select(
         *search.by,
         F.col("price_ceiling").alias("alone"),

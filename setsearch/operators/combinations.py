@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from setsearch.functions.slots import member_sum, slots
 from setsearch.operators.pricing import added_cost
-from setsearch.runtime import spread
+from setsearch.runtime import join_summary, spread
 
 TILE_SETS = 400_000
 LARGEST_BLOCK = 512
@@ -76,7 +76,7 @@ def tiles(candidates: DataFrame, by: Sequence[str], search: Sequence[str], width
     flagged = candidates.withColumns(flags)
     counts = flagged.groupBy(*by).agg(F.count("*").alias("_count"), F.count_if(~F.col("_optional")).alias("_required"))
     blocks, tile, slot_bits = _tiling(width, tile_sets)
-    possible = flagged.join(counts, list(by)).where(F.col("set_size").between(F.col("_required"), F.col("_count")))
+    possible = join_summary(flagged, counts, by).where(F.col("set_size").between(F.col("_required"), F.col("_count")))
     placements = (
         spread(possible, *by, "row_id")
         .withColumn("_blocks", blocks)

@@ -27,7 +27,8 @@ _RANK_STRIPES = 4_096
 def beats(one: Column, other: Column) -> Column:
     """Whether one struct of damage, rof and price beats another."""
     no_worse = (one["damage"] >= other["damage"]) & (one["rof"] <= other["rof"]) & (one["price"] <= other["price"])
-    return no_worse & ((one["damage"] > other["damage"]) | (one["rof"] < other["rof"]) | (one["price"] < other["price"]))
+    differs = (one["damage"] > other["damage"]) | (one["rof"] < other["rof"]) | (one["price"] < other["price"])
+    return no_worse & differs
 
 
 def least_beaten(rows: DataFrame, by: Sequence[str], k: int, sieve_above: int = SIEVE_ABOVE) -> DataFrame:
@@ -54,7 +55,9 @@ def _sieve(points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """
     axes = {"x": -F.col("damage"), "y": F.col("rof")}
     quantiles = [step / _GRID for step in range(1, _GRID)]
-    edges = points.groupBy(*by).agg(*[F.percentile_approx(value, quantiles).alias(axis) for axis, value in axes.items()])
+    sketches = [F.percentile_approx(value, quantiles).alias(axis) for axis, value in axes.items()]
+    # A sketch may come out differently when it is recomputed, and both uses of the grid must agree.
+    edges = materialize(points.groupBy(*by).agg(*sketches))
 
     def cell(axis: str) -> Column:
         return F.size(F.filter(axis, lambda edge: edge < axes[axis]))
@@ -82,8 +85,9 @@ def _count_rivals(points: DataFrame, by: Sequence[str], k: int, levels: int) ->
         points = materialize(spread(points.join(ranks, [*by, name])))
 
     def rectangles(nodes: Callable[[Column, int], Column]) -> DataFrame:
-        columns = points.withColumns({axis: nodes(F.col(axis), levels) for axis in "xy"}).withColumn("x", F.explode("x"))
-        return columns.select(*by, "x", F.explode("y").alias("y"), F.struct(*POINT, "copies").alias("point"))
+        sides = points.withColumns({axis: nodes(F.col(axis), levels) for axis in "xy"})
+        strips = sides.withColumn("x", F.explode("x"))
+        return strips.select(*by, "x", F.explode("y").alias("y"), F.struct(*POINT, "copies").alias("point"))
 
     rectangle = [*by, "x", "y"]
     rivals = top_per(rectangles(nodes_holding), rectangle, ["point.price"], k + 1).withColumnRenamed("point", "rival")

@@ -11,7 +11,7 @@ from setsearch.functions.numeric import log_band
 from setsearch.functions.slots import slot_columns
 from setsearch.operators.ranking import first_per, preceding
 from setsearch.operators.search import Search
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 
 _PILOT_BANDS = 1
 _STAIR_BANDS = 12
@@ -23,20 +23,22 @@ def frontier(search: Search) -> DataFrame:
     A pilot search over a few good candidates of every price range shows what score each price band is sure to buy.
     The full search then drops any set, whole or partial, that cannot match what a cheaper band already has.
     """
-    stairs = materialize(search.candidates.join(_pilot_stairs(search), search.by))
+    stairs = materialize(join_summary(search.candidates, _pilot_stairs(search), search.by))
     step = F.least(log_band("total_price", _STAIR_BANDS) - F.col("first_band"), F.size("stairs")) - 1
     to_match = F.coalesce(F.get("stairs", step.cast("int")), F.lit(0.0))
     contenders = search.among(stairs, "first_band", "stairs").sets(to_match).drop("first_band", "stairs")
 
-    best = materialize(first_per(contenders, [*search.by, "total_price"], [-F.col("score"), *slot_columns(contenders, "row")]))
-    ranked = preceding(best, search.by, log_band("total_price", 1), ["total_price"], cheaper_best=(F.max, F.col("score")))
-    return ranked.where(F.col("score") > F.coalesce("cheaper_best", F.lit(-math.inf))).drop("cheaper_best")
+    score = F.col("score")
+    best = materialize(first_per(contenders, [*search.by, "total_price"], [-score, *slot_columns(contenders, "row")]))
+    ranked = preceding(best, search.by, log_band("total_price", 1), ["total_price"], cheaper_best=(F.max, score))
+    return ranked.where(score > F.coalesce("cheaper_best", F.lit(-math.inf))).drop("cheaper_best")
 
 
 def _pilot_stairs(search: Search) -> DataFrame:
     """``stairs[i]``: the best score that the pilot finds in the price bands up to ``first_band + i``."""
     pilot = search.pilot(max(search.sizes), log_band("contract_price", _PILOT_BANDS))
-    bands = pilot.groupBy(*search.by, log_band("total_price", _STAIR_BANDS).alias("band")).agg(F.max("score").alias("best"))
+    banded = pilot.withColumn("band", log_band("total_price", _STAIR_BANDS))
+    bands = banded.groupBy(*search.by, "band").agg(F.max("score").alias("best"))
     found = bands.groupBy(*search.by).agg(
         F.min("band").alias("first_band"),
         F.max("band").alias("last_band"),

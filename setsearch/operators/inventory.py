@@ -47,19 +47,19 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     """Every line once, parsed, as ``unflagged``, ``invalid``, ``repeat``, ``required`` or ``optional``."""
     used = usable_lines(lines).select("row_id", F.lit(True).alias("used"))
     status = F.when(F.col("status").isin(*USABLE) & F.col("used").isNull(), "repeat").otherwise(F.col("status"))
-    return _parse(lines).dropDuplicates(["row_id"]).join(used, "row_id", "left").withColumn("status", status).drop("used")
+    parsed = _parse(lines).dropDuplicates(["row_id"])
+    return parsed.join(used, "row_id", "left").withColumn("status", status).drop("used")
 
 
 def sheet_sets(lines: DataFrame, limits: DataFrame) -> DataFrame:
     """Every set that holds all of its sheet's required items and meets the category's limits, optional items first."""
+    terms = ["min_damage", "min_rof", "max_price"]
     candidates = (
         usable_lines(lines)
         .join(limits, "category")
         .select(
             *SHEET,
-            "min_damage",
-            "min_rof",
-            "max_price",
+            *terms,
             F.lit(SET_SIZE).alias("set_size"),
             "row_id",
             "item_id",
@@ -73,7 +73,7 @@ def sheet_sets(lines: DataFrame, limits: DataFrame) -> DataFrame:
     damage = round6(ranked_sum(slots("damage", SET_SIZE)))
     rof = round6(ranked_sum([-negated for negated in slots("rof", SET_SIZE)]))
     strong_enough = (damage >= F.col("min_damage")) & (rof >= F.col("min_rof"))
-    sets = combinations(materialize(candidates), SHEET, [SET_SIZE], ["min_damage", "min_rof", "max_price"], strong_enough)
+    sets = combinations(materialize(candidates), SHEET, [SET_SIZE], terms, strong_enough)
 
     found = slots("member", SET_SIZE)
     required_count = member_sum(member["required"].cast("int") for member in found)

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setsearch.runtime import broadcast_if_small, materialize
+from setsearch.runtime import broadcast_if_small
 
 # With fewer examples per feature than this, a fit is mostly noise.
 _EXAMPLES_PER_FEATURE = 20
@@ -39,8 +39,8 @@ def _fit(estimator, examples: DataFrame, features: Sequence[Column], label: Colu
 
 
 def _margin(model, features: Sequence[Column]) -> Column:
-    terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    weighted = zip(model.coefficients, features, strict=True)
+    return sum((float(weight) * feature for weight, feature in weighted), F.lit(model.intercept))
 
 
 def k_means(
@@ -55,8 +55,12 @@ def k_means(
     means = [F.avg(F.when(F.col("cluster") == cluster, F.col(axis))) for cluster in range(k) for axis in axes]
     centres = [mean.alias(name) for mean, name in zip(means, names, strict=True)]
     shift = F.greatest(*[F.abs(mean - F.max(name)) for mean, name in zip(means, names, strict=True)]).alias("shift")
-    # A cluster that has lost all its points has no centre, and so no distance.
-    distances = F.array(*[sum((F.col(axis) - F.col(f"{axis}_{cluster}")) ** 2 for axis in axes) for cluster in range(k)])
+
+    def distance(cluster: int) -> Column:
+        """Null for a cluster that has lost all its points."""
+        return sum((F.col(axis) - F.col(f"{axis}_{cluster}")) ** 2 for axis in axes)
+
+    distances = F.array(*map(distance, range(k)))
     closest = F.array_position(distances, F.array_min(distances)) - 1
 
     def assigned(state: DataFrame) -> DataFrame:

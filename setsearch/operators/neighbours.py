@@ -1,7 +1,7 @@
 """Find the items most like a given one, by damage, rof and cpu.
 
-Points are hashed into a grid and a query looks only into the cells within its *reach*. If its neighbours lie within that
-reach, they are the true ones; otherwise it tries again with a wider reach, and at last with its whole group.
+Points are hashed into a grid and a query looks only into the cells within its *reach*. If its neighbours lie within
+that reach, they are the true ones; otherwise it tries again with a wider reach, and at last with its whole group.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from setsearch.functions.numeric import log_band
 from setsearch.functions.ranges import nodes_holding, nodes_up_to
 from setsearch.operators.ranking import preceding
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 
 _CELLS_PER_RADIUS = 8
 _DPS_STRIPES = 1_024
@@ -26,7 +26,7 @@ def rarely_undercut(rows: DataFrame, by: Sequence[str], radius: float, one_in: i
     Peers have a dps within ``radius``, ends included. Both counts are exact.
     """
     points = rows.groupBy(*by, "dps", "price").agg(F.count("*").alias("copies"))
-    points = materialize(points.join(_peer_ranges(rows, by, radius), [*by, "dps"]))
+    points = materialize(join_summary(points, _peer_ranges(rows, by, radius), [*by, "dps"]))
     hopeful = _surely_cheaper(points, by, radius).where(F.col("surely_cheaper") * one_in <= F.col("peer_count"))
     counted = _count_cheaper(points, hopeful, by).where(F.col("cheaper_peers") * one_in <= F.col("peer_count"))
     return rows.join(counted, [*by, "dps", "price"])
@@ -57,13 +57,14 @@ def _peer_ranges(rows: DataFrame, by: Sequence[str], radius: float) -> DataFrame
 def _surely_cheaper(points: DataFrame, by: Sequence[str], radius: float) -> DataFrame:
     """Add a lower bound on the cheaper peers, from a coarse histogram. It rules out most points in one pass."""
     grid = [*by, "cell", "band"]
-    placed = points.withColumns({"cell": F.rint(F.col("dps") * (_CELLS_PER_RADIUS / radius)), "band": log_band("price")})
-    reach = _CELLS_PER_RADIUS - 1
+    cell = F.rint(F.col("dps") * (_CELLS_PER_RADIUS / radius))
+    placed = points.withColumns({"cell": cell, "band": log_band("price")})
+    cells_of_peers = F.array(*[F.col("cell") + step for step in range(1 - _CELLS_PER_RADIUS, _CELLS_PER_RADIUS)])
     lower_bands = Window.partitionBy(*by, "cell").orderBy("band")
     histogram = (
         placed.groupBy(*grid)
         .agg(F.sum("copies").alias("copies"))
-        .withColumn("cell", F.explode(F.array_distinct(F.array(*[F.col("cell") + step for step in range(-reach, reach + 1)]))))
+        .withColumn("cell", F.explode(F.array_distinct(cells_of_peers)))
         .groupBy(*grid)
         .agg(F.sum("copies").alias("copies"))
         .select(*grid, (F.sum("copies").over(lower_bands) - F.col("copies")).alias("surely_cheaper"))
@@ -81,15 +82,15 @@ def _count_cheaper(points: DataFrame, asking: DataFrame, by: Sequence[str]) -> D
     questions = materialize(added.unionByName(removed))
 
     node = [*by, "node"]
+    held = points.select(*by, "price", "copies", F.explode(nodes_holding(F.col("rank"), levels)).alias("node"))
     members = (
-        points.select(*by, "price", "copies", F.explode(nodes_holding(F.col("rank"), levels)).alias("node"))
-        .join(questions.groupBy(*node).agg(F.max("price").alias("dearest_asker")), node)
+        join_summary(held, questions.groupBy(*node).agg(F.max("price").alias("dearest_asker")), node)
         .where(F.col("price") < F.col("dearest_asker"))
         .groupBy(*node, "price")
         .agg(F.sum("copies").alias("copies"))
     )
-    prices = members.unionByName(questions.select(*node, "price").distinct(), allowMissingColumns=True)
+    prices = materialize(members.unionByName(questions.select(*node, "price").distinct(), allowMissingColumns=True))
     # At one price the question, whose ``copies`` is null, sorts first and so counts only lower prices.
-    counts = preceding(materialize(prices), node, log_band("price"), ["price", "copies"], below=(F.sum, F.col("copies")))
+    counts = preceding(prices, node, log_band("price"), ["price", "copies"], below=(F.sum, F.col("copies")))
     answered = questions.join(counts.where(F.col("copies").isNull()), [*node, "price"])
     return answered.groupBy(*asker).agg(F.sum(F.col("sign") * F.col("below")).alias("cheaper_peers"))

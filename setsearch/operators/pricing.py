@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from setsearch.functions.slots import member_array, member_sum, slot_columns
 from setsearch.operators.pools import POOL, offers
+from setsearch.runtime import join_summary, materialize
 
 
 def price_list(listings: DataFrame, by: Sequence[str] = POOL) -> DataFrame:
@@ -18,9 +19,9 @@ def price_list(listings: DataFrame, by: Sequence[str] = POOL) -> DataFrame:
     return listings.groupBy(*by, "contract_id").agg(F.min_by("price", "row_id").alias("contract_price"))
 
 
-def priced_offers(listings: DataFrame) -> DataFrame:
+def priced_offers(listings: DataFrame, by: Sequence[str] = POOL) -> DataFrame:
     """The offers with their ``contract_price``, which may differ from the ``price`` on their own row."""
-    return offers(listings).join(price_list(listings), [*POOL, "contract_id"])
+    return join_summary(offers(listings, by), price_list(listings, by), [*by, "contract_id"])
 
 
 def added_cost(price: Column, shares_contract: Sequence[Column]) -> Column:
@@ -34,7 +35,7 @@ def price_sets(sets: DataFrame, listings: DataFrame, by: Sequence[str] = POOL) -
 
     A search prices its sets as it forms them. This is for sets that were stored before prices were corrected.
     """
-    prices = price_list(listings, by)
+    prices = materialize(price_list(listings, by))
     contracts = slot_columns(sets, "contract")
     costs = []
     for slot, contract in enumerate(contracts):

@@ -44,10 +44,8 @@ def sampled_scores(search: Search, draws: int) -> DataFrame:
     # Sorted downwards, the nulls of empty slots come last.
     damages = F.sort_array(F.array(*slots("damage", width)), asc=False)
     negated_rofs = F.sort_array(F.array(*[-rof for rof in slots("rof", width)]), asc=False)
-    ranks = range(width)
-    score = stacked_score(
-        F.col("base_score"), [damages[rank] for rank in ranks], [-negated_rofs[rank] for rank in ranks], min(search.sizes)
-    )
+    ranked = [damages[rank] for rank in range(width)], [-negated_rofs[rank] for rank in range(width)]
+    score = stacked_score(F.col("base_score"), *ranked, min(search.sizes))
     columns = [*search.by, *search.terms, "score"]
     return whole.select(*columns).unionByName(drawn.withColumn("score", round6(score)).select(*columns))
 

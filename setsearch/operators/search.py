@@ -22,7 +22,7 @@ from setsearch.functions.scoring import rate_score, stacked_score
 from setsearch.functions.slots import member_sum, slot_columns, slots
 from setsearch.operators.combinations import TILE_SETS, combinations
 from setsearch.operators.ranking import top_per
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 
 _ITEM_COLUMNS = ("row_id", "item_id", "damage", "rof", "cpu", "contract_id", "contract_price", "required", "focus")
 _SEARCH_COLUMNS = ("set_size", "base_score", "min_score", "price_ceiling")
@@ -174,7 +174,7 @@ class Search:
         cores = self.candidates.sparkSession.sparkContext.defaultParallelism
         if (large.agg(F.sum("sets")).first()[0] or 0) <= self.pilot_above * cores:
             return None
-        return self.among(self.candidates.join(large, list(self.by), "left_semi"))
+        return self.among(join_summary(self.candidates, large, self.by, "left_semi"))
 
     def _nth(self, sets: DataFrame, n: int, order: Column, value: str) -> DataFrame:
         """Each search's ``_bound``: the ``value`` of its ``n``-th set, if it has that many."""
@@ -184,7 +184,7 @@ class Search:
     def _tighten(self, name: str, tighter: Callable[..., Column], bounds: DataFrame) -> DataFrame:
         """The candidates with their search's new bound in column ``name``, unless the old one was tighter."""
         bound = tighter(name, "_bound") if name in self.candidates.columns else F.col("_bound")
-        return self.candidates.join(bounds, list(self.by), "left").withColumn(name, bound).drop("_bound")
+        return join_summary(self.candidates, bounds, self.by, "left").withColumn(name, bound).drop("_bound")
 
 
 def _within_ceiling(price: str) -> Column:
@@ -193,7 +193,8 @@ def _within_ceiling(price: str) -> Column:
 
 def _in_row_order(sets: DataFrame, width: int) -> DataFrame:
     """Put members in order of ``row_id`` again, after required or focus items were placed first."""
-    keyed = [F.when(member.isNotNull(), F.struct(member["row_id"], member.alias("item"))) for member in slots("member", width)]
+    members = slots("member", width)
+    keyed = [F.when(member.isNotNull(), F.struct(member["row_id"], member.alias("item"))) for member in members]
     ordered = sets.withColumn("_ordered", F.array_sort(F.array(*keyed)))
     return ordered.withColumns({f"member_{place + 1}": F.col("_ordered")[place]["item"] for place in range(width)})
 
@@ -208,5 +209,9 @@ def _member_columns(width: int, carry: tuple[str, ...]) -> tuple[Column, ...]:
     """The slot columns of a set, and then its ``total_cpu``."""
     members = slots("member", width)
     fields = {"row": "row_id", "item": "item_id", "contract": "contract_id", **{name: name for name in carry}}
-    per_slot = [member[field].alias(f"{name}_{slot}") for name, field in fields.items() for slot, member in enumerate(members, 1)]
+    per_slot = [
+        member[field].alias(f"{name}_{slot}")
+        for name, field in fields.items()
+        for slot, member in enumerate(members, 1)
+    ]
     return *per_slot, member_sum(member["cpu"] for member in members).alias("total_cpu")

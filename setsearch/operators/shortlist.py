@@ -38,7 +38,8 @@ def shortlist_for_cheapest(search: Search, price_bands: int = PRICE_BANDS) -> Se
     best_packs = first_per(packs, [*contract, "role"], [-F.col("worth")])
     banded = best_packs.withColumn("band", log_band("contract_price", price_bands))
     leaders = top_per(banded, [*search.by, "role", "band"], [-F.col("worth"), "contract_id"], width)
-    no_dearer = Window.partitionBy(*search.by, "role").orderBy("band", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    by_price = Window.partitionBy(*search.by, "role").orderBy("band", "rank")
+    no_dearer = by_price.rowsBetween(Window.unboundedPreceding, -1)
     needed = (
         leaders.withColumn("rivals", F.collect_list("worth").over(no_dearer))
         .where(F.size(F.filter("rivals", lambda rival: rival >= F.col("worth"))) <= width - F.col("set_size"))

@@ -11,7 +11,7 @@ from setsearch.functions.numeric import round6
 from setsearch.functions.scoring import members_score
 from setsearch.operators.pools import KIT, MARKET
 from setsearch.operators.ranking import first_per
-from setsearch.runtime import materialize, spread
+from setsearch.runtime import join_summary, materialize, spread
 
 SHELF_OFFERS = 512
 
@@ -34,7 +34,8 @@ def swap_paths(
     worked out within its row. Otherwise each pass takes the best next swap over all shelves.
     """
     counts = on_sale.groupBy(*MARKET).agg(F.ceil(F.count("*") / shelf_offers).alias("shelf_count"))
-    shelved = materialize(on_sale.join(counts, MARKET).withColumn("shelf", F.pmod(F.xxhash64("row_id"), "shelf_count")))
+    shelf = F.pmod(F.xxhash64("row_id"), "shelf_count")
+    shelved = materialize(join_summary(on_sale, counts, MARKET).withColumn("shelf", shelf))
     offer = F.struct("row_id", "item_id", "damage", "rof", "contract_id", "contract_price")
     shelves = shelved.groupBy(*MARKET, "shelf", "shelf_count").agg(F.collect_list(offer).alias("offers"))
     owned_on_shelf = owned.select(*KIT, "item_id").join(shelved, [*MARKET, "item_id"])

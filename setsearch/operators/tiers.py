@@ -50,7 +50,9 @@ def tier_candidates(listings: DataFrame, tiers: DataFrame, reach: str = "target_
     return priced_offers(listings).join(tiers, "category").where(within_limits()).withColumn("min_score", F.col(reach))
 
 
-def tier_search(listings: DataFrame, tiers: DataFrame, reach: str = "target_score", carry: Sequence[str] = ()) -> Search:
+def tier_search(
+    listings: DataFrame, tiers: DataFrame, reach: str = "target_score", carry: Sequence[str] = ()
+) -> Search:
     """One search per pool and tier of its category."""
     return Search.over(tier_candidates(listings, tiers, reach), POOL_TIER, set_sizes(tiers), carry=carry)
 

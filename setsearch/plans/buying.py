@@ -25,6 +25,7 @@ from setsearch.operators.tiers import (
     tier_search,
 )
 from setsearch.plans.reports import REPORT_LINE
+from setsearch.runtime import join_summary
 from setsearch.sources.tables import Tables
 
 BUDGETS = [500_000_000, 1_000_000_000, 2_000_000_000, 3_000_000_000, 5_000_000_000, 10_000_000_000]
@@ -73,7 +74,8 @@ def cpu_limited_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     fitting = count_and_first(summaries.where(F.col("tightest") <= F.col("cpu_limit")), key)
     asked = pool_tiers(listings, tables.tiers).withColumn("cpu_limit", cpu_limit)
     answers = asked.join(with_texts(fitting), key, "left").fillna({"set_count": 0})
-    return answers.select("market_id", "tier_name", "cpu_limit", "set_count", "members", "score", "total_cpu", "total_price")
+    first_set = ["members", "score", "total_cpu", "total_price"]
+    return answers.select("market_id", "tier_name", "cpu_limit", "set_count", *first_set)
 
 
 def set_size_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +115,11 @@ def cross_category_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     listings = current_listings(tables.listings)
-    entry_tiers = first_per(tables.tiers.where(F.col("set_size") == FULL_SET), ["category"], ["target_score", "tier_name"])
+    full_tiers = tables.tiers.where(F.col("set_size") == FULL_SET)
+    entry_tiers = first_per(full_tiers, ["category"], ["target_score", "tier_name"])
     contract = ["market_id", "contract_id"]
     costs = price_list(listings).groupBy(*contract).agg(F.min("contract_price").alias("contract_price"))
-    candidates = tier_candidates(listings, entry_tiers).drop("contract_price").join(costs, contract)
+    candidates = join_summary(tier_candidates(listings, entry_tiers).drop("contract_price"), costs, contract)
     baskets = cheapest_baskets(Search.over(candidates, MARKET, [FULL_SET]), ["market_id"])
     return baskets.where(F.col("part_count") >= 2).select(
         "market_id",

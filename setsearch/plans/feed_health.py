@@ -59,7 +59,8 @@ def _shapes() -> Column:
 
     def fields(values: Column, prefix: str) -> Column:
         def describe(entry: Column) -> Column:
-            return F.struct(F.concat(F.lit(prefix), entry["key"]).alias("path"), entry["value"].isNull().alias("is_null"))
+            path = F.concat(F.lit(prefix), entry["key"])
+            return F.struct(path.alias("path"), entry["value"].isNull().alias("is_null"))
 
         return F.coalesce(F.transform(F.map_entries(values), describe), F.array())
 
@@ -118,7 +119,9 @@ def refresh_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     pauses = by_time.groupBy(*MARKET).agg(F.max(seconds_between(F.col("previous"), at)).alias("longest_gap_seconds"))
     return (
         lines.groupBy(*MARKET)
-        .agg(F.count("*").alias("line_count"), F.count_if(at.isNull()).alias("unreadable"), F.max(at).alias("latest_at"))
+        .agg(
+            F.count("*").alias("line_count"), F.count_if(at.isNull()).alias("unreadable"), F.max(at).alias("latest_at")
+        )
         .join(disorder, MARKET, "left")
         .join(pauses, MARKET, "left")
         .fillna({"out_of_order": 0})
@@ -152,5 +155,5 @@ def price_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.log("ratio"))).alias("mean_abs_log_error"),
         F.count_if("under_half").alias("under_half"),
     )
-    medians = median_per(guesses, group, "ratio", "median_ratio")
-    return errors.join(medians, group).select(*group, "listing_count", "mean_abs_log_error", "median_ratio", "under_half")
+    measured = errors.join(median_per(guesses, group, "ratio", "median_ratio"), group)
+    return measured.select(*group, "listing_count", "mean_abs_log_error", "median_ratio", "under_half")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setsearch.functions.times import DAY_SECONDS, latest_first, seconds_between
-from setsearch.operators.periods import PERIOD, merge_periods, offer_periods
+from setsearch.operators.periods import merge_periods, offer_periods
 from setsearch.operators.pools import MARKET, POOL, current_pools, listings_of, offers, pool_timeline, pools
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 from setsearch.sources import feed
 from setsearch.sources.sinks import UpsertTable
 from setsearch.sources.tables import Tables
@@ -19,7 +19,7 @@ PRICE_BANDS = {"low": 300_000_000, "middle": 1_000_000_000}
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offers that are ``new``, ``gone``, ``relisted``, ``repriced`` or ``corrected`` since the previous pool."""
+    """List the offers that each refresh found ``new``, ``gone``, ``relisted``, ``repriced`` or ``corrected``."""
     listings = Tables(spark, data_dir).listings
     is_later, old, new = F.col("is_later"), F.col("old"), F.col("new")
     terms = F.struct("contract_id", "price", "damage", "rof", "cpu", "dps")
@@ -43,7 +43,10 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             *POOL,
             "item_id",
             kind.alias("change_kind"),
-            *[F.col(side)[field].alias(f"{side}_{field}") for field in ("price", "contract_id") for side in ("old", "new")],
+            old["price"].alias("old_price"),
+            new["price"].alias("new_price"),
+            old["contract_id"].alias("old_contract_id"),
+            new["contract_id"].alias("new_contract_id"),
         )
         .dropna(subset="change_kind")
     )
@@ -57,33 +60,24 @@ def offer_history_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     listings, history = Tables(spark, data_dir).listings, Warehouse(spark, out_dir).offer_history
     merge_into_history(listings.join(materialize(current_pools(listings)), POOL, "left_anti"), history)
     merge_into_history(listings, history)
-    return read_history(history)
-
-
-def read_history(history: UpsertTable) -> DataFrame:
-    """The stored periods, without the records of merged pools."""
-    return history.read().dropna(subset="item_id")
+    return history.read()
 
 
 def merge_into_history(listings: DataFrame, history: UpsertTable) -> None:
     """Merge whole pools, of any age, into the history. Pools that it has seen are skipped.
 
-    Only periods that reach up to a market's earliest new pool are rewritten, in one batch with the record of the pools.
+    Only the periods that reach up to a market's earliest new pool are rewritten.
     """
-    stored = materialize(history.read())
-    known = stored.where(F.col("item_id").isNull()).select(*MARKET, F.col("valid_from").alias("taken_at"))
+    known = history.index()
     new_pools = materialize(pools(listings).join(known, POOL, "left_anti"))
+    earliest = new_pools.groupBy(*MARKET).agg(F.min("taken_at").alias("earliest"))
+    reaches_new = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("earliest"))
+    touched = materialize(join_summary(history.read(), earliest, MARKET).where(reaches_new).drop("earliest"))
     if history.batches():
-        earliest = new_pools.groupBy(*MARKET).agg(F.min("taken_at").alias("earliest"))
-        reaches_new = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("earliest"))
-        touched = stored.dropna(subset="item_id").join(earliest, MARKET).where(reaches_new).select(*PERIOD)
-        merged = materialize(merge_periods(touched, known, new_pools, offers(listings_of(listings, new_pools))))
-        absorbed = touched.join(merged, list(history.key), "left_anti").withColumn("deleted", F.lit(True))
-        changes = merged.unionByName(absorbed, allowMissingColumns=True)
+        periods = merge_periods(touched, known, new_pools, offers(listings_of(listings, new_pools)))
     else:
-        changes = offer_periods(listings)
-    records = new_pools.select(*MARKET, F.col("taken_at").alias("valid_from"), F.lit(False).alias("deleted"))
-    history.upsert(changes.unionByName(records, allowMissingColumns=True).fillna({"deleted": False}))
+        periods = offer_periods(listings)
+    history.supersede(touched, materialize(periods), new_pools)
 
 
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +90,7 @@ def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     seen_for = seconds_between(F.col("valid_from"), F.coalesce("valid_to", "taken_at"))
     curve = Window.partitionBy("category", "price_band")
     return (
-        offer_periods(listings)
-        .join(current_pools(listings), MARKET)
+        join_summary(offer_periods(listings), current_pools(listings), MARKET)
         .groupBy("category", band.alias("price_band"), F.floor(seen_for / DAY_SECONDS).cast("int").alias("day_count"))
         .agg(F.count("*").alias("at_risk"), F.count("valid_to").alias("ended"))
         .withColumn("at_risk", F.sum("at_risk").over(curve.orderBy(F.desc("day_count"))))
@@ -122,8 +115,7 @@ def upsert_catalog(listings: DataFrame, warehouse: Warehouse) -> None:
     concerned are then derived from those totals, so a repeat, or a stop between the two writes, counts nothing twice.
     """
     log = warehouse.item_sightings
-    counted = log.read().where(F.col("item_id").isNull()).select(*MARKET, F.col("last_seen").alias("taken_at"))
-    new_pools = materialize(pools(listings).join(counted, POOL, "left_anti"))
+    new_pools = materialize(pools(listings).join(log.index(), POOL, "left_anti"))
     totals = (
         offers(listings_of(listings, new_pools))
         .groupBy("item_id", *MARKET)
@@ -136,7 +128,7 @@ def upsert_catalog(listings: DataFrame, warehouse: Warehouse) -> None:
             F.max_by("price", "taken_at").alias("last_price"),
         )
     )
-    log.append(totals.unionByName(new_pools.withColumnRenamed("taken_at", "last_seen"), allowMissingColumns=True))
+    log.append(totals, new_pools)
 
     last = F.struct(F.col("market_id").alias("last_market_id"), "last_contract_id", "last_price")
     catalog = (

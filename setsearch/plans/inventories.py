@@ -9,7 +9,7 @@ from setsearch.functions.numeric import choose
 from setsearch.functions.slots import member_array
 from setsearch.operators.inventory import SET_SIZE, SHEET, classified_lines, rank_sheet_sets, sheet_sets, usable_lines
 from setsearch.plans.reports import read_reports
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
 
@@ -73,6 +73,7 @@ def inventory_item_usage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("total_price").alias("lowest_price"),
         )
     )
+    sheet_totals = usage.groupBy(*SHEET).agg(F.max("last_rank").alias("sheet_sets"))
     verdict = (
         F.when(F.col("sheet_sets").isNull(), "no_sets")
         .when(F.col("set_count") == 0, "surplus")
@@ -80,9 +81,8 @@ def inventory_item_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("useful")
     )
     return (
-        usable_lines(lines)
+        join_summary(usable_lines(lines), sheet_totals, SHEET, "left")
         .join(usage, [*SHEET, "row_id"], "left")
-        .join(usage.groupBy(*SHEET).agg(F.max("last_rank").alias("sheet_sets")), SHEET, "left")
         .fillna({"set_count": 0})
         .select("row_id", *SHEET, "item_id", "set_count", "best_rank", "lowest_price", verdict.alias("verdict"))
     )

@@ -12,7 +12,7 @@ from setsearch.operators.peers import rarely_undercut
 from setsearch.operators.pools import MARKET, POOL, closing_listings, current_listings, is_single, offers, pools
 from setsearch.operators.ranking import median_per
 from setsearch.operators.tiers import FULL_SET
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 from setsearch.sources.tables import Tables
 
 DPS_BANDS = [23, 25, 27, 29, 31]
@@ -92,17 +92,14 @@ def rebundling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = materialize(Tables(spark, data_dir).listings.select("item_id", "contract_id", "market_id").distinct())
     # Linking each item to one item of its contract connects the same groups as linking all pairs would.
     anchors = sales.groupBy("contract_id").agg(F.min("item_id").alias("anchor"))
-    components = connected_components(sales.join(anchors, "contract_id").select("item_id", "anchor"))
-    grouped = materialize(
-        sales.join(components.withColumnRenamed("node", "item_id"), "item_id", "left").withColumn(
-            "component", F.coalesce("component", "item_id")
-        )
-    )
+    components = connected_components(join_summary(sales, anchors, ["contract_id"]).select("item_id", "anchor"))
+    labelled = sales.join(components.withColumnRenamed("node", "item_id"), "item_id", "left")
+    grouped = materialize(labelled.withColumn("component", F.coalesce("component", "item_id")))
     groups = grouped.groupBy("component").agg(
         F.min("item_id").alias("group_id"),
         *[F.count_distinct(f"{thing}_id").alias(f"{thing}_count") for thing in ("item", "contract", "market")],
     )
-    return grouped.select("component", "item_id").distinct().join(groups, "component").drop("component")
+    return join_summary(grouped.select("component", "item_id").distinct(), groups, ["component"]).drop("component")
 
 
 def approx_distinct_supply(spark: SparkSession, data_dir: str) -> DataFrame:

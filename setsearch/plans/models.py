@@ -13,7 +13,7 @@ from setsearch.operators.learning import fit_linear, fit_logistic, k_means
 from setsearch.operators.pools import MARKET, POOL, current_pools, is_single, offers, pool_timeline
 from setsearch.operators.ranking import first_per, numbered, preceding
 from setsearch.operators.tiers import tier_search
-from setsearch.runtime import broadcast_if_small, materialize, spread
+from setsearch.runtime import broadcast_if_small, join_summary, materialize, spread
 from setsearch.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -55,12 +55,12 @@ def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trend = F.col("mean_log_price") + F.col("slope") * dps
 
     believable = examples.where(~held_out & (F.abs(log_price - trend) < _MISTAKE))
-    days = seconds_between(F.col("cutoff"), F.col("taken_at")) / DAY_SECONDS
+    days = _days_between("cutoff", "taken_at")
     worth = trend + fit_linear(believable, [dps, dps * dps, damage, cpu, days], log_price - trend, fallback=F.lit(0.0))
     levels = believable.groupBy("market_id").agg(_shrunk_mean(log_price - worth).alias("market_level"))
 
     estimate = F.greatest("least", F.least("most", worth + F.coalesce("market_level", F.lit(0.0))))
-    priced = examples.where(held_out).join(levels, "market_id", "left")
+    priced = join_summary(examples.where(held_out), levels, ["market_id"], "left")
     predictions = priced.select("category", "item_id", "row_id", "price", F.exp(estimate).alias("predicted_price"))
     return _reported(predictions, mean_abs_log_error=F.avg(F.abs(F.log(F.col("predicted_price") / F.col("price")))))
 
@@ -76,9 +76,9 @@ def sell_through_model(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = pool_timeline(listings)
     current = current_pools(timeline).withColumnRenamed("taken_at", "current_at")
     later = on_sale.select(*MARKET, F.col("taken_at").alias("next_at"), "item_id", F.lit(False).alias("gone"))
-    wait = seconds_between(F.col("taken_at"), F.col("next_at")) / DAY_SECONDS
+    wait = _days_between("taken_at", "next_at")
     examples = materialize(
-        on_sale.join(timeline.dropna(subset="next_at").join(current, MARKET), POOL)
+        on_sale.join(join_summary(timeline.dropna(subset="next_at"), current, MARKET), POOL)
         .join(later, [*MARKET, "next_at", "item_id"], "left")
         .fillna({"gone": True, "multi_item": False})
         .select(
@@ -89,14 +89,16 @@ def sell_through_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     held_out, gone = F.col("held_out"), F.col("gone")
-    overall = examples.where(~held_out).agg((F.count_if(gone) + 1) / (F.count("*") + 2)).first()[0]
-    by_wait = examples.where(~held_out).groupBy("whole_days").agg(_shrunk_mean(gone.cast("int") - overall).alias("lift"))
+    training = examples.where(~held_out)
+    overall = training.agg((F.count_if(gone) + 1) / (F.count("*") + 2)).first()[0]
+    by_wait = training.groupBy("whole_days").agg(_shrunk_mean(gone.cast("int") - overall).alias("lift"))
     examples = examples.join(broadcast_if_small(by_wait), "whole_days", "left")
 
     usual = overall + F.coalesce("lift", F.lit(0.0))
     single = (~F.col("multi_item") & (F.col("price") > 0)).cast("int")
     strength = F.greatest(F.least("dps", F.lit(100.0)), F.lit(-100.0))
-    features = [F.log(usual / (1 - usual)), F.log(F.col("wait") + 0.01), single, single * F.log1p("price"), single * strength]
+    features = [F.log(usual / (1 - usual)), F.log(F.col("wait") + 0.01)]
+    features += [single, single * F.log1p("price"), single * strength]
     probability = fit_logistic(examples.where(~held_out), features, gone, fallback=usual)
     predictions = examples.where(held_out).select("row_id", "item_id", gone, probability.alias("gone_probability"))
     return _reported(predictions, mean_squared_error=F.avg((F.col("gone_probability") - gone.cast("int")) ** 2))
@@ -112,15 +114,17 @@ def item_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     on_sale = offers(Tables(spark, data_dir).listings).select("category", "item_id", "taken_at", "row_id", *statistics)
     items = materialize(first_per(on_sale, ["category", "item_id"], ["taken_at", "row_id"]).drop("taken_at", "row_id"))
     moments = items.groupBy("category").agg(
-        *[F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(f"z_{name}") for name in statistics]
+        *[F.avg(name).alias(f"mean_{name}") for name in statistics],
+        *[F.stddev_pop(name).alias(f"spread_{name}") for name in statistics],
     )
     scaled = {
-        f"z_{name}": F.coalesce(F.try_divide(F.col(name) - F.col(f"z_{name}.mean"), f"z_{name}.spread"), F.lit(0.0))
+        f"z_{name}": F.coalesce(F.try_divide(F.col(name) - F.col(f"mean_{name}"), f"spread_{name}"), F.lit(0.0))
         for name in statistics
     }
     halves = _cut(items, ["category"], "cpu", 2, "half")
-    seeded = _cut(halves, ["category", "half"], "damage", 3, "third").withColumn("cluster", 3 * F.col("half") + F.col("third"))
-    points = materialize(spread(seeded.join(moments, "category").withColumns(scaled)))
+    sixths = _cut(halves, ["category", "half"], "damage", 3, "third")
+    seeded = sixths.withColumn("cluster", 3 * F.col("half") + F.col("third"))
+    points = materialize(spread(seeded.join(broadcast_if_small(moments), "category").withColumns(scaled)))
     clustered = materialize(k_means(points, ["category"], list(scaled), k=2 * 3))
 
     strongest_first = Window.partitionBy("category").orderBy(F.desc("mean_damage"), "cluster")
@@ -145,11 +149,9 @@ def set_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "earlier_total": (F.sum, log_price),
         "previous": (F.max, F.struct("taken_at", "actual_price")),
     }
-    points = materialize(
-        preceding(prices, series, F.to_date("taken_at"), ["taken_at"], **past)
-        .join(prices.groupBy(*series).agg(F.max("taken_at").alias("last_at")), series)
-        .withColumn("wait", F.log1p(seconds_between(F.col("previous.taken_at"), F.col("taken_at")) / DAY_SECONDS))
-    )
+    ends = prices.groupBy(*series).agg(F.max("taken_at").alias("last_at"))
+    points = join_summary(preceding(prices, series, F.to_date("taken_at"), ["taken_at"], **past), ends, series)
+    points = materialize(points.withColumn("wait", F.log1p(_days_between("previous.taken_at", "taken_at"))))
     held_out = F.col("taken_at") == F.col("last_at")
     tier_means = points.where(~held_out).groupBy("tier_name").agg(F.avg(log_price).alias("tier_mean"))
     steps = points.dropna(subset="wait").join(broadcast_if_small(tier_means), "tier_name")
@@ -157,7 +159,9 @@ def set_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     to_series_mean = F.col("earlier_total") / F.col("earlier_points") - log_previous
     to_tier_mean, wait = F.col("tier_mean") - log_previous, F.col("wait")
     features = [to_series_mean, to_series_mean * wait, to_tier_mean, to_tier_mean * wait]
-    forecast = log_previous + fit_linear(steps.where(~held_out), features, log_price - log_previous, fallback=F.lit(0.0))
+    forecast = log_previous + fit_linear(
+        steps.where(~held_out), features, log_price - log_previous, fallback=F.lit(0.0)
+    )
 
     noise = F.sqrt(wait + 0.1)
     misses = steps.where(~held_out).agg(F.percentile_approx((log_price - forecast) / noise, list(FORECAST_RANGE)))
@@ -178,6 +182,10 @@ def set_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _days_between(start: str, end: str) -> Column:
+    return seconds_between(F.col(start), F.col(end)) / DAY_SECONDS
+
+
 def _shrunk_mean(value: Column) -> Column:
     """A group's mean, drawn towards 0 the fewer examples it rests on."""
     return F.sum(value) / (F.count("*") + _PRIOR_WEIGHT)
@@ -188,7 +196,7 @@ def _cut(items: DataFrame, by: list[str], value: str, pieces: int, name: str) ->
     placed = numbered(items, by, log_band(value, 2_048), [value, "item_id"], "place")
     base, extra = F.floor(F.col("count") / pieces), F.col("count") % pieces
     piece = sum((F.col("place") > cut * base + F.least(F.lit(cut), extra)).cast("int") for cut in range(1, pieces))
-    return materialize(placed.join(items.groupBy(*by).count(), by).select(*items.columns, piece.alias(name)))
+    return materialize(join_summary(placed, items.groupBy(*by).count(), by).select(*items.columns, piece.alias(name)))
 
 
 def _reported(predictions: DataFrame, **errors: Column) -> DataFrame:

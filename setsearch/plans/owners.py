@@ -12,7 +12,7 @@ from setsearch.operators.pricing import price_list, priced_offers
 from setsearch.operators.search import Search
 from setsearch.operators.swaps import swap_paths
 from setsearch.operators.tiers import FULL_SET, floors, set_sizes
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 from setsearch.sources.tables import Tables
 
 COMPARABLES = 5
@@ -37,11 +37,11 @@ def owned_item_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("free")
     )
     on_sale = listings.select(*MARKET, "item_id", F.lit(True).alias("on_sale")).distinct()
+    in_kit = kit_items(owned).select("row_id", F.lit(True).alias("in_kit"))
+    items = owned.dropDuplicates(["row_id"]).join(in_kit, "row_id", "left")
+    priced = join_summary(items, price_list(listings, MARKET), [*MARKET, "contract_id"], "left")
     return (
-        owned.dropDuplicates(["row_id"])
-        .join(kit_items(owned).select("row_id", F.lit(True).alias("in_kit")), "row_id", "left")
-        .join(price_list(listings, MARKET), [*MARKET, "contract_id"], "left")
-        .join(on_sale, [*MARKET, "item_id"], "left")
+        join_summary(priced, on_sale, [*MARKET, "item_id"], "left")
         .select("row_id", "owner_id", status.alias("status"), "contract_price")
         .withColumn("charged_price", F.when(F.col("status") == "charged", F.col("contract_price")))
         .drop("contract_price")
@@ -77,7 +77,7 @@ def owned_item_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan each owner's upgrades from their best full set, always by the cheapest swap that gains ten points or more."""
+    """Plan each owner's upgrades from their best full set, always by the cheapest swap that gains ten points."""
     tables = Tables(spark, data_dir)
     owned = materialize(kit_items(tables.read("owned_items")))
     best = kit_search(owned, tables.tiers.where(F.col("set_size") == FULL_SET)).strongest(1)

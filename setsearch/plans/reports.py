@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from setsearch.functions.slots import contracts_text, members_text
 from setsearch.functions.text import price_text, report_title
 from setsearch.functions.times import refresh_label
-from setsearch.operators.pools import MARKET, listings_of, recent_pools
+from setsearch.operators.pools import MARKET, current_listings, listings_of, pools, recent_pools
+from setsearch.operators.pricing import price_sets
 from setsearch.operators.search import top_sets
 from setsearch.operators.tiers import POOL_TIER, select_tiers, tier_search
 from setsearch.plans import refresh
@@ -17,7 +18,7 @@ from setsearch.runtime import materialize
 from setsearch.sources import feed
 from setsearch.sources.sinks import GroupTable
 from setsearch.sources.tables import Tables
-from setsearch.sources.warehouse import PUBLISHED
+from setsearch.sources.warehouse import PUBLISHED, Warehouse
 
 REPORT_LINE = ["members", "score", "total_cpu", "contracts", "total_price"]
 
@@ -32,17 +33,21 @@ def cheapest_sets(
 ) -> DataFrame:
     """Report the 5,000 cheapest sets that reach the target, for every pool and tier. A bundle is paid once.
 
-    With ``reuse_sets``, report on the sets that an earlier search stored in ``out_dir``. Otherwise search first.
+    The sets are searched for, priced from the unfiltered listings, stored, and ranked from the store. With
+    ``reuse_sets``, those that an earlier search stored in ``out_dir`` are priced afresh from the listings instead.
     """
     tables = Tables(spark, data_dir, category)
     tiers, warehouse = select_tiers(tables.tiers, set_size), tables.warehouse(out_dir)
     reported = tiers.select("tier_name")
-    if not reuse_sets:
+    if reuse_sets:
+        sets = price_sets(reaching_target(warehouse.sets.read(), tiers), tables.listings)
+    else:
         # Nothing else will read a scratch store, so there it need not hold the sets between floor and target.
         searched = tiers.withColumn("score_floor", F.col("target_score")) if out_dir is None else tiers
         stage_search(tables.listings, searched, warehouse.sets, clearing=reported).commit()
+        sets = reaching_target(warehouse.sets.read(), tiers)
     index = warehouse.sets.index().join(reported, "tier_name", "left_semi")
-    write_reports(warehouse.pool_reports, rank_stored_sets(warehouse.sets.read(), tiers), index, clearing=reported)
+    write_reports(warehouse.pool_reports, top_sets(sets, POOL_TIER), index, clearing=reported)
     reports = read_reports(warehouse.pool_reports).join(reported, "tier_name", "left_semi")
     return reports.select(*POOL_TIER, "set_rank", *REPORT_LINE)
 
@@ -65,14 +70,20 @@ def market_refresh_reports(
     stored = warehouse.latest_listings.index().join(refreshed, MARKET, "left_semi")
     latest = materialize(stored.withColumn("refresh_label", refresh_label("taken_at")))
     listings = materialize(listings_of(refresh.read_listings(warehouse.latest_listings), latest))
-    stage_search(listings, tables.tiers, warehouse.sets).commit()
-    ranked = rank_stored_sets(listings_of(warehouse.sets.read(), latest), tables.tiers)
-    publish(ranked, latest, tables, warehouse.published)
+    return search_and_publish(listings, latest, tables, warehouse)
 
-    labels = warehouse.published.index().join(tables.categories, "category", "left_semi")
-    reports = read_reports(warehouse.published).join(labels, PUBLISHED)
-    heading = ["market_id", "tier_name", "set_rank", "workbook", "title"]
-    return reports.select(*heading, *REPORT_LINE, "price_text", "refresh_label")
+
+def tier_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, category: str | None = None
+) -> DataFrame:
+    """Search and publish every tier from the listings already stored, without asking the feed; return the reports.
+
+    This is the run to make after changing the tiers. Reports carry the last line of the refresh log as their label.
+    """
+    tables = Tables(spark, data_dir, category)
+    listings, labels = current_listings(tables.listings), refresh.last_log_lines(tables.read("refresh_log"))
+    refreshes = materialize(pools(listings).join(labels, MARKET, "left").withColumn("fetch_id", F.lit(None)))
+    return search_and_publish(listings, refreshes, tables, tables.warehouse(out_dir))
 
 
 def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +98,8 @@ def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     search = tier_search(materialize(listings_of(tables.listings, recent)), tables.tiers)
     for recency in (2, 1):
         edition = recent.where(F.col("recency") == recency).withColumn("fetch_id", F.lit(None))
-        publish(search.among(materialize(listings_of(search.candidates, edition))).cheapest(), edition, tables, published)
+        candidates = materialize(listings_of(search.candidates, edition))
+        publish(search.among(candidates).cheapest(), edition, tables, published)
 
     extremes = F.min("total_price").alias("lowest_price"), F.max("total_price").alias("highest_price")
     contents = published.read().groupBy(*PUBLISHED).agg(F.count("*").alias("set_count"), *extremes)
@@ -96,11 +108,20 @@ def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     return described.select(*heading, "set_count", "lowest_price", "highest_price", "refresh_label")
 
 
-def rank_stored_sets(sets: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Cut stored sets down to each pool and tier's report."""
+def search_and_publish(listings: DataFrame, refreshes: DataFrame, tables: Tables, warehouse: Warehouse) -> DataFrame:
+    """Store every tier's sets for the pools in ``refreshes``, publish their reports, and return all published lines."""
+    stage_search(listings, tables.tiers, warehouse.sets).commit()
+    sets = reaching_target(listings_of(warehouse.sets.read(), refreshes), tables.tiers)
+    publish(top_sets(sets, POOL_TIER), refreshes, tables, warehouse.published)
+    reports = read_reports(warehouse.published).join(tables.restrict(warehouse.published.index()), PUBLISHED)
+    heading = ["market_id", "tier_name", "set_rank", "workbook", "title"]
+    return reports.select(*heading, *REPORT_LINE, "price_text", "refresh_label")
+
+
+def reaching_target(sets: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The stored sets of these tiers that are strong enough to be reported."""
     targets = tiers.select("tier_name", "target_score")
-    reaching = sets.join(targets, "tier_name").where(F.col("score") >= F.col("target_score")).drop("target_score")
-    return top_sets(reaching, POOL_TIER)
+    return sets.join(targets, "tier_name").where(F.col("score") >= F.col("target_score")).drop("target_score")
 
 
 def publish(ranked: DataFrame, refreshes: DataFrame, tables: Tables, published: GroupTable) -> None:

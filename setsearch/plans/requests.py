@@ -17,7 +17,7 @@ from setsearch.operators.ranking import first_per
 from setsearch.operators.search import Search, top_sets
 from setsearch.operators.tiers import floors, set_sizes
 from setsearch.plans.reports import REPORT_LINE, read_reports, write_reports
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 from setsearch.sources.tables import Tables
 
 REQUEST = ["request_id"]
@@ -45,12 +45,14 @@ def upgrade_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     warehouse = tables.warehouse(out_dir)
     requests = resolve_requests(tables, personal=True)
     search = personal_search(requests, tables)
-    raised = search.candidates.join(free_baselines(search), REQUEST).withColumn("min_score", F.col("baseline"))
+    baselines = free_baselines(search)
+    raised = join_summary(search.candidates, baselines, REQUEST).withColumn("min_score", F.col("baseline"))
     upgrades = search.among(materialize(raised), "baseline").for_cheapest(REPORT_SIZE)
     warehouse.upgrade_sets.replace(upgrades.sets(), requests)
     stored = warehouse.upgrade_sets.read().join(requests, REQUEST, "left_semi")
     write_reports(warehouse.upgrade_reports, top_sets(stored, REQUEST), requests)
-    return read_reports(warehouse.upgrade_reports).select("request_id", "set_rank", "owner_id", *REPORT_LINE, "baseline")
+    reports = read_reports(warehouse.upgrade_reports)
+    return reports.select("request_id", "set_rank", "owner_id", *REPORT_LINE, "baseline")
 
 
 def free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def request_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     # Requests with the same pool and limits share one count.
     with_limits = admitted.withColumn("limits", F.struct("min_dps", "max_price"))
     fitting = with_limits.select(*POOL, "limits", "limits.*").distinct().join(on_sale, POOL).where(within_limits())
-    listed = with_limits.join(fitting.groupBy(*POOL, "limits").count(), [*POOL, "limits"])
+    listed = join_summary(with_limits, fitting.groupBy(*POOL, "limits").count(), [*POOL, "limits"])
     only_owned = (
         admitted.join(kit_items(tables.read("owned_items")).select(*KIT, "item_id"), KIT)
         .join(on_sale, [*POOL, "item_id"], "left")
@@ -150,11 +152,8 @@ def personal_search(requests: DataFrame, tables: Tables) -> Search:
     runnable = requests.dropna(subset="score_floor").withColumnRenamed("score_floor", "min_score")
     listings = materialize(listings_of(tables.listings, runnable))
     listed = runnable.join(priced_offers(listings), POOL).where(within_limits())
-    owned = (
-        runnable.join(kit_items(tables.read("owned_items")).fillna({"contract_id": ""}), KIT)
-        .join(price_list(listings), [*POOL, "contract_id"], "left")
-        .fillna({"contract_price": 0})
-    )
+    kits = runnable.join(kit_items(tables.read("owned_items")).fillna({"contract_id": ""}), KIT)
+    owned = join_summary(kits, price_list(listings), [*POOL, "contract_id"], "left").fillna({"contract_price": 0})
     columns = [*REQUEST, "owner_id", "set_size", "base_score", "min_score"]
     columns += ["item_id", "damage", "rof", "cpu", "contract_id", "contract_price"]
 

@@ -12,7 +12,7 @@ from setsearch.functions.slots import slot_columns, slots, with_texts
 from setsearch.operators.combinations import combinations
 from setsearch.operators.inventory import SET_SIZE
 from setsearch.operators.pools import MARKET, POOL, current_listings, offers, within_limits
-from setsearch.operators.pricing import price_list, priced_offers
+from setsearch.operators.pricing import priced_offers
 from setsearch.operators.sampling import sampled_scores, search_sizes
 from setsearch.operators.search import Search, count_and_first
 from setsearch.operators.tiers import POOL_SIZE, POOL_TIER, floors, open_search, pool_tiers, set_sizes, tier_candidates
@@ -95,7 +95,8 @@ def tier_limit_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     safe = 100 * F.col("pools_matched") >= MATCHED_PERCENT * F.col("pools_reported")
     preference = Window.partitionBy("tier_name").orderBy(~safe, "candidate_sets", "dps_raise", F.desc("price_percent"))
-    results = _with_tried_pairs(tables.read("tiers").select("tier_name")).join(work, pair, "left").join(matches, pair, "left")
+    tried = _with_tried_pairs(tables.read("tiers").select("tier_name"))
+    results = tried.join(work, pair, "left").join(matches, pair, "left")
     return results.fillna(0).withColumn("chosen", F.row_number().over(preference) == 1)
 
 
@@ -114,8 +115,7 @@ def plex_rate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     bodies = materialize(feed.latest_bodies(feed.parse_attempts(tables.payloads)))
     elements = feed.flatten(bodies, tables.categories).withColumn("plex_rate", rate)
     listings = feed.buyable(elements, "plex_rate", plex_rate=F.col("plex_rate"))
-    on_sale = offers(listings, scenario).join(price_list(listings, scenario), [*scenario, "contract_id"])
-    candidates = on_sale.join(tables.tiers, "category").where(within_limits())
+    candidates = priced_offers(listings, scenario).join(tables.tiers, "category").where(within_limits())
 
     key = [*POOL_TIER, "plex_rate"]
     search = Search.over(candidates.withColumn("min_score", F.col("target_score")), key, set_sizes(tables.tiers))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,15 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate over the keys ``on``, such that the rows of one key need not meet in one task.
+
+    Adaptive execution splits a skewed key only if both sides come straight from a shuffle. An aggregate would be joined
+    where it was computed, so it is rebalanced first.
+    """
+    return rows.join(summary.hint("rebalance"), list(on), how)
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of work that is much heavier than its input.
 

@@ -35,7 +35,7 @@ _CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-# Writing sets is most of a search's cost. Their figures hardly repeat, so a dictionary would be built only to be dropped.
+# Writing sets is most of a search's cost. Their figures hardly repeat, so dictionaries of them would be wasted work.
 _PARQUET_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
     **{f"parquet.enable.dictionary#{figure}": "false" for figure in ("score", "total_cpu", "total_price")},

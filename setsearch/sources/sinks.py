@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from setsearch.runtime import join_summary
 from setsearch.sources import files
 
 _FRESH_START = "-full"
@@ -34,12 +35,34 @@ class StagedBatch:
 
 @dataclass(frozen=True)
 class Table:
-    """The committed batches under ``path``, read as one table."""
+    """The committed batches under ``path``, read as one table that is appended to or reset.
+
+    With an ``index_schema``, each batch also has an *index* that says what it covers, such as the pools that went into
+    it. Rows and index become visible together, so a job can rely on the index to skip finished work.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     file_format: files.Format = files.PARQUET
+    index_schema: str | None = None
+
+    def read(self) -> DataFrame:
+        return self._load("rows", self.batches()).drop("batch")
+
+    def index(self) -> DataFrame:
+        return self._load("index", self.batches()).drop("batch")
+
+    def append(self, rows: DataFrame, index: DataFrame | None = None) -> None:
+        self._stage(rows, index).commit()
+
+    def reset(self, rows: DataFrame | None = None, index: DataFrame | None = None) -> None:
+        """Start afresh, empty or with ``rows``."""
+        self._stage(self._load("rows", []) if rows is None else rows, index, _FRESH_START).commit()
+
+    def compact(self) -> None:
+        """Rewrite the table as one batch, which is read without a join or a shuffle."""
+        self.reset(self.read(), self.index() if self.index_schema else None)
 
     def batches(self) -> list[str]:
         """The batches that count, oldest first: those committed since the table last started afresh."""
@@ -52,48 +75,31 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders of batches that were never committed, or that came before a fresh start."""
         live = {f"batch={name}" for name in self.batches()}
-        parts = [f"{self.path}/{part}" for part in ("rows", "index")]
+        parts = [f"{self.path}/{part}" for part in self._parts()]
         return [f"{part}/{name}" for part in parts for name in files.names_in(self.spark, part) if name not in live]
 
-    def _stage(self, parts: dict[str, tuple[DataFrame, str, files.Format]], fresh_start: bool) -> StagedBatch:
+    def _parts(self) -> dict[str, tuple[str, files.Format]]:
+        index = {"index": (self.index_schema, files.PARQUET)} if self.index_schema else {}
+        return {"rows": (self.schema, self.file_format), **index}
+
+    def _stage(self, rows: DataFrame, index: DataFrame | None, suffix: str = "") -> StagedBatch:
         number = 1 + max((int(name.partition("-")[0]) for name in self.batches()), default=0)
-        batch = f"{number:010d}-{uuid.uuid4().hex[:8]}{_FRESH_START if fresh_start else ''}"
-        for part, (rows, schema, file_format) in parts.items():
-            declared = rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
+        batch = f"{number:010d}-{uuid.uuid4().hex[:8]}{suffix}"
+        for part, (schema, file_format) in self._parts().items():
+            columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in StructType.fromDDL(schema)]
+            declared = {"rows": rows, "index": index}[part].selectExpr(*columns)
             file_format.writer(declared).save(self.folder_of(batch, part))
         return StagedBatch(self.spark, f"{self.path}/committed/{batch}")
 
-    def _write(self, rows: DataFrame, fresh_start: bool = False) -> None:
-        self._stage({"rows": (rows, self.schema, self.file_format)}, fresh_start).commit()
-
-    def _load(self, part: str, batches: Sequence[str], schema: str, file_format: files.Format) -> DataFrame:
+    def _load(self, part: str, batches: Sequence[str]) -> DataFrame:
+        """The rows or index entries of ``batches``, each with the name of its ``batch``."""
+        schema, file_format = self._parts()[part]
         schema = f"{schema}, batch STRING"
         if not batches:
             return files.literal_rows(self.spark, [], schema)
         reader = file_format.reader(self.spark, schema).option("basePath", f"{self.path}/{part}")
         return reader.load([self.folder_of(batch, part) for batch in batches])
 
-    def _rows(self, batches: Sequence[str]) -> DataFrame:
-        return self._load("rows", batches, self.schema, self.file_format)
-
-
-class LogTable(Table):
-    """A table that is only appended to, or reset."""
-
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows)
-
-    def reset(self, rows: DataFrame | None = None) -> None:
-        """Start afresh, empty or with ``rows``."""
-        self._write(self._rows([]) if rows is None else rows, fresh_start=True)
-
-    def read(self) -> DataFrame:
-        return self._rows(self.batches()).drop("batch")
-
-    def compact(self) -> None:
-        """Rewrite the table as one batch."""
-        self.reset(self.read())
-
 
 @dataclass(frozen=True, kw_only=True)
 class UpsertTable(Table):
@@ -105,24 +111,24 @@ class UpsertTable(Table):
     key: Sequence[str]
     prefer: Sequence[str] = ()
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, index: DataFrame | None = None) -> None:
         """Insert or update ``rows``, which hold each key at most once."""
-        self._write(rows)
+        self.append(rows, index)
 
-    def reset(self, rows: DataFrame) -> None:
-        """Start afresh with ``rows``."""
-        self._write(rows, fresh_start=True)
+    def supersede(self, old: DataFrame, new: DataFrame, index: DataFrame | None = None) -> None:
+        """In one batch, upsert ``new`` and withdraw the keys of ``old`` that it lacks."""
+        gone = old.select(*self.key).join(new, list(self.key), "left_anti").withColumn("deleted", F.lit(True))
+        self.upsert(new.withColumn("deleted", F.lit(False)).unionByName(gone, allowMissingColumns=True), index)
 
     def read(self) -> DataFrame:
         return self._live().drop("deleted")
 
     def compact(self) -> None:
-        """Rewrite the table as one batch, which is read without a shuffle."""
-        self.reset(self._live())
+        self.reset(self._live(), self.index() if self.index_schema else None)
 
     def _live(self) -> DataFrame:
         batches = self.batches()
-        rows = self._rows(batches)
+        rows = self._load("rows", batches)
         names = [name for name in rows.columns if name != "batch"]
         if len(batches) > 1:
             values = F.struct(*[name for name in names if name not in self.key])
@@ -135,22 +141,13 @@ class UpsertTable(Table):
 class GroupTable(Table):
     """A table whose rows are replaced a whole ``key`` at a time, possibly by none.
 
-    Each batch has an *index*, with one entry per key that it replaces and whatever describes that group. Of the entries
-    for a key, the one with the greatest ``precedence`` holds, and then the one written last.
+    A batch's index has one entry per key that it replaces, with whatever describes that group. Of the entries for a
+    key, the one with the greatest ``precedence`` holds, and then the one written last.
     """
 
     key: Sequence[str]
-    index_schema: str
     precedence: Column | None = None
 
-    def stage(self, rows: DataFrame, index: DataFrame, clearing: DataFrame | None = None) -> StagedBatch:
-        """Write what :meth:`replace` would, without making it visible."""
-        entries = index.withColumn("withdrawn", F.lit(False))
-        if clearing is not None and self.batches():
-            stale = self.index().join(clearing, clearing.columns, "left_semi").join(index, list(self.key), "left_anti")
-            entries = entries.unionByName(stale.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
-        return self._stage_groups(rows, entries, fresh_start=False)
-
     def replace(self, rows: DataFrame, index: DataFrame, clearing: DataFrame | None = None) -> None:
         """Replace the groups named in ``index`` by ``rows``, all at once. Every key of ``rows`` must be named.
 
@@ -158,37 +155,36 @@ class GroupTable(Table):
         """
         self.stage(rows, index, clearing).commit()
 
+    def stage(self, rows: DataFrame, index: DataFrame, clearing: DataFrame | None = None) -> StagedBatch:
+        """Write what :meth:`replace` would, without making it visible."""
+        entries = index.withColumn("withdrawn", F.lit(False))
+        if clearing is not None and self.batches():
+            stale = self.index().join(clearing, clearing.columns, "left_semi").join(index, list(self.key), "left_anti")
+            entries = entries.unionByName(stale.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
+        return self._stage(rows, entries)
+
     def index(self) -> DataFrame:
         """The entry that holds for each key, empty groups included."""
         batches = self.batches()
-        entries = self._entries(batches)
+        entries = self._load("index", batches)
         holding = self._holding(entries) if len(batches) > 1 else entries
         return holding.where(~F.col("withdrawn")).drop("withdrawn", "batch")
 
     def read(self) -> DataFrame:
         """The rows of the groups that hold. A filter on the result reaches the files."""
         batches = self.batches()
-        rows = self._rows(batches)
+        rows = self._load("rows", batches)
         if len(batches) > 1:
-            entries, group = self._entries(batches), [*self.key, "batch"]
-            superseded = entries.join(self._holding(entries), group, "left_anti")
-            rows = rows.join(superseded, group, "left_anti").select(*rows.columns)
+            entries, group = self._load("index", batches), [*self.key, "batch"]
+            superseded = entries.join(self._holding(entries), group, "left_anti").select(*group)
+            rows = join_summary(rows, superseded, group, "left_anti").select(*rows.columns)
         return rows.drop("batch")
 
     def compact(self) -> None:
-        """Rewrite the table as one batch, which is read without a join."""
-        self._stage_groups(self.read(), self.index().withColumn("withdrawn", F.lit(False)), fresh_start=True).commit()
-
-    @property
-    def _entry_schema(self) -> str:
-        return f"{self.index_schema}, withdrawn BOOLEAN"
-
-    def _stage_groups(self, rows: DataFrame, entries: DataFrame, fresh_start: bool) -> StagedBatch:
-        parts = {"rows": (rows, self.schema, self.file_format), "index": (entries, self._entry_schema, files.PARQUET)}
-        return self._stage(parts, fresh_start)
+        self.reset(self.read(), self.index().withColumn("withdrawn", F.lit(False)))
 
-    def _entries(self, batches: Sequence[str]) -> DataFrame:
-        return self._load("index", batches, self._entry_schema, files.PARQUET)
+    def _parts(self) -> dict[str, tuple[str, files.Format]]:
+        return {**super()._parts(), "index": (f"{self.index_schema}, withdrawn BOOLEAN", files.PARQUET)}
 
     def _holding(self, entries: DataFrame) -> DataFrame:
         details = F.struct(*[name for name in entries.columns if name not in self.key])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 
 from setsearch.operators.inventory import SET_SIZE, SHEET
 from setsearch.operators.pools import MARKET, POOL
@@ -12,7 +12,7 @@ from setsearch.operators.tiers import FULL_SET, POOL_TIER
 from setsearch.runtime import scratch_folder
 from setsearch.sources import files, schemas
 from setsearch.sources.feed import freshness
-from setsearch.sources.sinks import GroupTable, LogTable, UpsertTable
+from setsearch.sources.sinks import GroupTable, Table, UpsertTable
 
 PUBLISHED = ["market_id", "workbook", "title", "tier_name"]
 
@@ -43,6 +43,13 @@ class Warehouse:
         self.folder = scratch_folder(spark) if folder is None else str(folder).rstrip("/")
         self.width = width
 
+    def compact(self, most_batches: int = 1) -> None:
+        """Rewrite each table that has more than ``most_batches`` batches as one."""
+        for name in files.names_in(self.spark, self.folder):
+            table = getattr(self, name, None)
+            if isinstance(table, Table) and len(table.batches()) > most_batches:
+                table.compact()
+
     @property
     def listings(self) -> GroupTable:
         """The listings of all loaded refreshes, as CSV, replaced a category at a time."""
@@ -52,13 +59,13 @@ class Warehouse:
     def latest_listings(self) -> GroupTable:
         """Each market and category's latest listings, as CSV. An older refresh never displaces a newer one."""
         index = f"{schemas.POOL}, fetch_id BIGINT"
-        return self._groups("latest_listings", _LISTING, MARKET, index, freshness(), files.CSV)
+        return self._groups("latest_listings", _LISTING, MARKET, index, precedence=freshness(), file_format=files.CSV)
 
     @property
     def streamed_listings(self) -> GroupTable:
         """The listings of every refresh seen by the stream, from the earliest good attempt so far."""
         index = f"{schemas.POOL}, fetch_id BIGINT"
-        return self._groups("streamed_listings", f"{_LISTING}, fetch_id BIGINT", POOL, index, freshness())
+        return self._groups("streamed_listings", f"{_LISTING}, fetch_id BIGINT", POOL, index, precedence=freshness())
 
     @property
     def quarantine(self) -> GroupTable:
@@ -73,9 +80,9 @@ class Warehouse:
         return self._keyed("failed_refreshes", rows, POOL)
 
     @property
-    def refresh_log(self) -> LogTable:
+    def refresh_log(self) -> Table:
         """A line per successful refresh. Lines taken over from an earlier log have no ``taken_at``."""
-        return LogTable(self.spark, f"{self.folder}/refresh_log", f"seq BIGINT, {schemas.POOL}, log_text STRING")
+        return self._log("refresh_log", f"seq BIGINT, {schemas.POOL}, log_text STRING")
 
     @property
     def sets(self) -> GroupTable:
@@ -85,10 +92,10 @@ class Warehouse:
 
     @property
     def live_sets(self) -> UpsertTable:
-        """Each market and tier's sets as of its latest merged refresh, whatever the order of their members."""
-        members = _per_slot(self.width, item="STRING", contract="STRING")
-        rows = f"market_id BIGINT, tier_name STRING, item_key STRING, {members}, score DOUBLE, total_cpu DOUBLE"
-        return self._keyed("live_sets", f"{rows}, deleted BOOLEAN", ["market_id", "tier_name", "item_key"])
+        """Each market and tier's sets, by their sorted items. The index lists the pools that were merged."""
+        search, members = "market_id BIGINT, tier_name STRING", _per_slot(self.width, item="STRING", contract="STRING")
+        rows = f"{search}, item_key STRING, {members}, score DOUBLE, total_cpu DOUBLE, deleted BOOLEAN"
+        return self._keyed("live_sets", rows, ["market_id", "tier_name", "item_key"], index_schema=_POOL_TIER)
 
     @property
     def pool_reports(self) -> GroupTable:
@@ -100,7 +107,7 @@ class Warehouse:
         """Each market's latest reports. The index lists them, empty ones too, with their refresh labels."""
         index = f"{_PUBLISHED}, category STRING, taken_at TIMESTAMP_NTZ, fetch_id BIGINT, refresh_label STRING"
         rows = f"{_PUBLISHED}, {self._report_line()}, price_text STRING"
-        return self._groups("published", rows, PUBLISHED, index, freshness())
+        return self._groups("published", rows, PUBLISHED, index, precedence=freshness())
 
     @property
     def request_reports(self) -> GroupTable:
@@ -122,14 +129,14 @@ class Warehouse:
         return self._groups("upgrade_reports", rows, ["request_id"], _REQUEST_INDEX)
 
     @property
-    def inventory_lines(self) -> LogTable:
+    def inventory_lines(self) -> Table:
         """The inventory lines seen by the stream."""
-        return LogTable(self.spark, f"{self.folder}/inventory_lines", schemas.INPUTS["inventory_lines"])
+        return self._log("inventory_lines", schemas.INPUTS["inventory_lines"])
 
     @property
-    def set_log(self) -> LogTable:
+    def set_log(self) -> Table:
         """The sets kept by the latest inventory search, as CSV without a header."""
-        return LogTable(self.spark, f"{self.folder}/set_log", _SHEET_SET, files.HEADERLESS_CSV)
+        return self._log("set_log", _SHEET_SET, file_format=files.HEADERLESS_CSV)
 
     @property
     def sheet_reports(self) -> GroupTable:
@@ -138,16 +145,16 @@ class Warehouse:
 
     @property
     def offer_history(self) -> UpsertTable:
-        """The periods in which items were offered. A row without ``item_id`` records a pool that was merged."""
+        """The periods in which items were offered. The index lists the pools that were merged."""
         period = "valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, contract_id STRING, price BIGINT, pool_count BIGINT"
         rows = f"{schemas.MARKET}, item_id STRING, {period}, deleted BOOLEAN"
-        return self._keyed("offer_history", rows, [*MARKET, "item_id", "valid_from"])
+        return self._keyed("offer_history", rows, [*MARKET, "item_id", "valid_from"], index_schema=schemas.POOL)
 
     @property
-    def item_sightings(self) -> LogTable:
-        """Each load's totals per item and market. A row without ``item_id`` records a pool that was counted."""
+    def item_sightings(self) -> Table:
+        """Each load's totals per item and market. The index lists the pools that were counted."""
         rows = f"item_id STRING, {schemas.MARKET}, sightings BIGINT, {_SEEN}, {_LAST_TERMS}"
-        return LogTable(self.spark, f"{self.folder}/item_sightings", rows)
+        return self._log("item_sightings", rows, index_schema=schemas.POOL)
 
     @property
     def item_catalog(self) -> UpsertTable:
@@ -170,26 +177,26 @@ class Warehouse:
         return self._keyed("tier_supply", rows, ["market_id", "tier_name", "window_start"])
 
     @property
-    def fetch_failures(self) -> LogTable:
+    def fetch_failures(self) -> Table:
         """The bad attempts seen by the stream."""
         rows = f"fetch_id BIGINT, {schemas.POOL}, landed_at TIMESTAMP_NTZ"
-        return LogTable(self.spark, f"{self.folder}/fetch_failures", rows)
+        return self._log("fetch_failures", rows)
 
     @property
-    def outages(self) -> GroupTable:
+    def outages(self) -> UpsertTable:
         """Each market's runs of failed fetches."""
         outage = "started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, failure_count BIGINT, refresh_count BIGINT"
-        return self._groups("outages", f"market_id BIGINT, {outage}", ["market_id"], "market_id BIGINT")
+        return self._keyed("outages", f"market_id BIGINT, {outage}, deleted BOOLEAN", ["market_id", "started_at"])
 
     @property
-    def watched_requests(self) -> LogTable:
+    def watched_requests(self) -> Table:
         """The search requests seen by the alert stream."""
-        return LogTable(self.spark, f"{self.folder}/watched_requests", schemas.INPUTS["search_requests"])
+        return self._log("watched_requests", schemas.INPUTS["search_requests"])
 
     @property
-    def watched_listings(self) -> LogTable:
+    def watched_listings(self) -> Table:
         """The usable listings seen by the alert stream."""
-        return LogTable(self.spark, f"{self.folder}/watched_listings", schemas.INPUTS["listings"])
+        return self._log("watched_listings", schemas.INPUTS["listings"])
 
     @property
     def alerts(self) -> UpsertTable:
@@ -206,17 +213,11 @@ class Warehouse:
         members = _per_slot(self.width, item="STRING")
         return f"set_rank INT, {members}, score DOUBLE, total_cpu DOUBLE, contracts STRING, total_price BIGINT"
 
-    def _keyed(self, name: str, schema: str, key: Sequence[str], prefer: Sequence[str] = ()) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key=key, prefer=prefer)
-
-    def _groups(
-        self,
-        name: str,
-        schema: str,
-        key: Sequence[str],
-        index_schema: str,
-        precedence: Column | None = None,
-        file_format: files.Format = files.PARQUET,
-    ) -> GroupTable:
-        path = f"{self.folder}/{name}"
-        return GroupTable(self.spark, path, schema, file_format, key=key, index_schema=index_schema, precedence=precedence)
+    def _log(self, name: str, schema: str, **options) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, **options)
+
+    def _keyed(self, name: str, schema: str, key: Sequence[str], **options) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key=key, **options)
+
+    def _groups(self, name: str, schema: str, key: Sequence[str], index_schema: str, **options) -> GroupTable:
+        return GroupTable(self.spark, f"{self.folder}/{name}", schema, key=key, index_schema=index_schema, **options)

@@ -88,7 +88,8 @@ def stream_request_alerts(spark: SparkSession, data_dir: str, out_dir: str | Non
     listings = read_stream(tables, "listings", warehouse).where(is_usable()).select(F.struct("*").alias("listing"))
 
     def alert(arrived: DataFrame) -> None:
-        new_requests, new_listings = (arrived.dropna(subset=side).select(f"{side}.*") for side in ("request", "listing"))
+        new_requests = arrived.dropna(subset="request").select("request.*")
+        new_listings = arrived.dropna(subset="listing").select("listing.*")
         earlier_listings = warehouse.watched_listings.read()
         warehouse.watched_requests.append(new_requests)
         warehouse.watched_listings.append(new_listings)
@@ -109,17 +110,19 @@ def matches(requests: DataFrame, listings: DataFrame) -> DataFrame:
     hardly more pairs than alerts.
     """
     terms = [*MARKET, "item_id", "dps", "price"]
-    sightings = first_per(listings.select(*terms, "taken_at", "row_id", "contract_id"), [*terms, "taken_at"], ["row_id"])
+    sighting = [*terms, "taken_at"]
     same_terms = Window.partitionBy(*terms, F.trunc(F.to_date("taken_at"), "week")).orderBy("taken_at")
-    since = F.greatest(F.lag("taken_at").over(same_terms), F.col("taken_at") - _alert_span())
+    reaches = (
+        first_per(listings.select(*sighting, "row_id", "contract_id"), sighting, ["row_id"])
+        .withColumn("since", F.greatest(F.lag("taken_at").over(same_terms), F.col("taken_at") - _alert_span()))
+        .withColumn("slot", F.explode(F.sequence(_slot("since"), _slot("taken_at"))))
+    )
+    requested_at = F.col("requested_at")
     return (
         requests.distinct()
         .withColumn("slot", _slot("requested_at"))
-        .join(
-            sightings.withColumn("since", since).withColumn("slot", F.explode(F.sequence(_slot("since"), _slot("taken_at")))),
-            [*MARKET, "slot"],
-        )
-        .where((F.col("requested_at") >= F.col("since")) & (F.col("requested_at") < F.col("taken_at")) & within_limits())
+        .join(reaches, [*MARKET, "slot"])
+        .where((requested_at >= F.col("since")) & (requested_at < F.col("taken_at")) & within_limits())
         .select("request_id", "item_id", F.col("taken_at").alias("first_seen"), "contract_id", "price", "row_id")
     )
 

@@ -57,7 +57,9 @@ def scores(base: float, damages, rofs) -> np.ndarray:
     """The score of each row of two matrices."""
     damages, rofs = -np.sort(-np.asarray(damages)), np.sort(np.asarray(rofs))
     size = damages.shape[-1]
-    gain = np.prod(1 + (damages - 1) * WEIGHTS[:size], axis=-1) / np.prod(1 - (1 - rofs) * WEIGHTS[1 : size + 1], axis=-1)
+    gain = np.prod(1 + (damages - 1) * WEIGHTS[:size], axis=-1) / np.prod(
+        1 - (1 - rofs) * WEIGHTS[1 : size + 1], axis=-1
+    )
     return np.round(base * gain, 6)
 
 
@@ -103,7 +105,9 @@ def peel(rows) -> dict[int, int]:
 
 
 def distance(one, other) -> float:
-    return math.hypot(100 * (one["damage"] - other["damage"]), 100 * (one["rof"] - other["rof"]), (one["cpu"] - other["cpu"]) / 5)
+    return math.hypot(
+        100 * (one["damage"] - other["damage"]), 100 * (one["rof"] - other["rof"]), (one["cpu"] - other["cpu"]) / 5
+    )
 
 
 def greedy_swaps(base: float, members, on_sale, barred):
@@ -115,7 +119,9 @@ def greedy_swaps(base: float, members, on_sale, barred):
             for new in on_sale
             if new["item_id"] not in barred
             for old in members
-            if (score := score_of(base, [new if kept is old else kept for kept in members])) >= score_of(base, members) + 10
+            if (score := score_of(base, [new if kept is old else kept for kept in members])) >= score_of(
+                base, members
+            ) + 10
         ]
         if not swaps:
             return
@@ -202,7 +208,9 @@ class Data:
         return all_sets(self.bases[tier["category"]], fitting, tier["set_size"], tier["target_score"])
 
     def across_markets(self, tier: dict, least_price: int = 0) -> list[dict]:
-        on_sale = [offer for (_, category), pool in self.current.items() if category == tier["category"] for offer in pool]
+        on_sale = [
+            offer for (_, category), pool in self.current.items() if category == tier["category"] for offer in pool
+        ]
         wanted = [offer for offer in on_sale if fits(offer, tier) and offer["contract_price"] >= least_price]
         return firsts(wanted, itemgetter("item_id"))
 
@@ -227,10 +235,16 @@ def check_request_allocation(rows, data: Data) -> None:
     for request in firsts(requests, itemgetter("request_id"), itemgetter("requested_at", "request_id")):
         earlier = [pool for pool in data.timelines.get(MARKET(request), []) if pool[2] <= request["requested_at"]]
         pool = earlier[-1] if earlier else (None, None, None)
-        floors = [tier["score_floor"] for tier in data.tiers_of(request["category"]) if tier["set_size"] == request["set_size"]]
+        floors = [
+            tier["score_floor"]
+            for tier in data.tiers_of(request["category"])
+            if tier["set_size"] == request["set_size"]
+        ]
         sets = []
         if earlier and floors:
-            sets = data.tier_sets(data.pools[pool], request | {"target_score": max(min(floors), request["target_score"] or 0)})
+            sets = data.tier_sets(
+                data.pools[pool], request | {"target_score": max(min(floors), request["target_score"] or 0)}
+            )
         free = next((found for found in sets if taken[pool].isdisjoint(found.contracts)), None)
         if free:
             taken[pool] |= free.contracts
@@ -274,14 +288,24 @@ def check_rebundling_groups(rows, data: Data) -> None:
     assert_rows(rows, expected, key_width=1)
 
 
-def cheapest_union(choices: list[list[frozenset]], costs: dict[str, int], bought=frozenset(), best=math.inf) -> int:
+def cheapest_union(choices: list[list[frozenset]], costs: dict[str, int]) -> int:
     """The lowest cost of one choice from each list, trying all that are not already too dear."""
-    cost = sum(costs[contract] for contract in bought)
-    if cost >= best or not choices:
-        return min(cost, best)
-    for choice in choices[0]:
-        best = cheapest_union(choices[1:], costs, bought | choice, best)
-    return best
+    prices = np.array(list(costs.values()), dtype=float)
+
+    def extend(bought: np.ndarray, remaining: list[np.ndarray], best: float) -> float:
+        totals = [prices @ bought + options @ (prices * (1 - bought)) for options in remaining]
+        if len(remaining) == 1:
+            return totals[0].min(initial=best)
+        hopeful = [options[total < best] for options, total in zip(remaining[1:], totals[1:])]
+        for place in np.argsort(totals[0]):
+            if totals[0][place] < best:
+                best = extend(np.maximum(bought, remaining[0][place]), hopeful, best)
+        return best
+
+    matrices = [
+        np.array([[name in choice for name in costs] for choice in options], dtype=float) for options in choices
+    ]
+    return int(extend(np.zeros(len(costs)), matrices, sum((options @ prices).min() for options in matrices)))
 
 
 def check_cross_category_basket(rows, data: Data) -> None:
@@ -299,7 +323,9 @@ def check_cross_category_basket(rows, data: Data) -> None:
             bought = answer["contract_ids"].split(",")
             assert answer["category_count"] == len(choices)
             assert answer["separate_price"] == sum(cheapest_union([options], costs) for options in choices)
-            assert answer["basket_price"] == sum(costs[contract] for contract in bought) == cheapest_union(choices, costs)
+            assert answer["basket_price"] == sum(costs[contract] for contract in bought) == cheapest_union(
+                choices, costs
+            )
             assert all(any(option <= set(bought) for option in options) for options in choices)
     assert not answers
 
@@ -307,7 +333,9 @@ def check_cross_category_basket(rows, data: Data) -> None:
 def lowest_price(base: float, items, size: int, least: float) -> float:
     """The lowest price of any set that reaches ``least``, where a contract belongs to its market."""
     codes = {}
-    contracts = np.array([codes.setdefault((item["market_id"], item["contract_id"]), len(codes)) for item in items], dtype=int)
+    contracts = np.array(
+        [codes.setdefault((item["market_id"], item["contract_id"]), len(codes)) for item in items], dtype=int
+    )
     prices = np.zeros(len(codes))
     prices[contracts] = column(items, "contract_price")
     places, set_scores = all_scores(base, items, size)
@@ -343,17 +371,25 @@ def check_approx_tier_yield(rows, data: Data) -> None:
         else:
             places = np.sort(np.random.default_rng(0).integers(len(items), size=(3_000_000, size)))
             places = places[(np.diff(places) > 0).all(axis=1)]
-            set_scores = scores(data.bases[tier["category"]], column(items, "damage")[places], column(items, "rof")[places])
+            set_scores = scores(
+                data.bases[tier["category"]], column(items, "damage")[places], column(items, "rof")[places]
+            )
         assert answer["offer_count"] == len(items)
         for share, least in (("floor_share", "score_floor"), ("target_share", "target_score")):
-            assert answer[share] == (pytest.approx(np.mean(set_scores >= tier[least]), abs=0.005) if len(set_scores) else None)
+            assert answer[share] == (
+                pytest.approx(np.mean(set_scores >= tier[least]), abs=0.005)
+                if len(set_scores)
+                else None
+            )
 
 
 def check_approx_set_score_quantiles(rows, data: Data) -> None:
     answers = {(*MARKET(row), row["set_size"]): row for row in rows}
     for (market, category), on_sale in data.current.items():
         for size in {tier["set_size"] for tier in data.tiers_of(category) if tier["set_size"] <= len(on_sale)}:
-            answer, (_, set_scores) = answers.pop((market, category, size)), all_scores(data.bases[category], on_sale, size)
+            answer, (_, set_scores) = answers.pop((market, category, size)), all_scores(
+                data.bases[category], on_sale, size
+            )
             assert answer["set_count"] == len(set_scores)
             for percent in (50, 90, 97):
                 assert_quantile(set_scores, answer[f"p{percent}"], percent / 100, 0.02)
@@ -363,7 +399,9 @@ def check_approx_set_score_quantiles(rows, data: Data) -> None:
 def check_approx_price_quantiles(rows, data: Data) -> None:
     answers, by_category = {row["tier_name"]: row for row in rows}, grouped(data.offers, itemgetter("category"))
     for tier in data.tiers:
-        strong = [offer for offer in by_category[tier["category"]] if offer["dps"] >= tier["min_dps"] and offer["price"] > 0]
+        strong = [
+            offer for offer in by_category[tier["category"]] if offer["dps"] >= tier["min_dps"] and offer["price"] > 0
+        ]
         if strong:
             answer, prices = answers.pop(tier["tier_name"]), column(strong, "price")
             assert (answer["offer_count"], answer["within_limit"]) == (len(prices), np.sum(prices <= tier["max_price"]))
@@ -383,7 +421,9 @@ def check_approx_distinct_supply(rows, data: Data) -> None:
         group = groups.pop((answer["category"], answer["week_start"]))
         assert answer["pool_count"] == len(set(map(POOL, group)))
         for thing in ("item", "contract"):
-            assert answer[f"{thing}_count"] == pytest.approx(len({row[f"{thing}_id"] for row in group}), rel=0.05, abs=3)
+            assert answer[f"{thing}_count"] == pytest.approx(
+                len({row[f"{thing}_id"] for row in group}), rel=0.05, abs=3
+            )
 
 
 def check_approx_substitutes(rows, data: Data) -> None:
@@ -399,7 +439,10 @@ def check_approx_substitutes(rows, data: Data) -> None:
             if others:
                 answer = answers.pop(offer["row_id"])
                 found = others[answer["substitute_row_id"]]
-                assert (answer["item_id"], answer["price_difference"]) == (offer["item_id"], found["price"] - offer["price"])
+                assert (answer["item_id"], answer["price_difference"]) == (
+                    offer["item_id"],
+                    found["price"] - offer["price"],
+                )
                 assert answer["distance"] == pytest.approx(distance(offer, found))
                 assert answer["distance"] <= 1.2 * min(distance(offer, other) for other in others.values()) + 1e-3
     assert not answers
@@ -450,16 +493,22 @@ def check_item_archetypes(rows, data: Data) -> None:
     describe = itemgetter("category", "item_id", "damage", "rof", "cpu")
     assert sorted(map(describe, rows)) == sorted(map(describe, items))
     for group in grouped(sorted(rows, key=describe), itemgetter("category")).values():
-        labels, raw = column(group, "archetype"), np.column_stack([column(group, name) for name in ("damage", "rof", "cpu")])
+        labels, raw = column(group, "archetype"), np.column_stack(
+            [column(group, name) for name in ("damage", "rof", "cpu")]
+        )
         clusters = [np.flatnonzero(labels == label) for label in range(1, int(labels.max()) + 1)]
         assert len(clusters) <= 6 and all(len(cluster) for cluster in clusters)
         assert (np.diff([raw[cluster, 0].mean() for cluster in clusters]) <= 1e-12).all()
         if len(group) >= 100:
             points = (raw - raw.mean(axis=0)) / np.where(raw.std(axis=0) > 1e-12, raw.std(axis=0), np.inf)
-            nearest = np.argmin([((points - points[cluster].mean(axis=0)) ** 2).sum(axis=1) for cluster in clusters], axis=0)
+            nearest = np.argmin(
+                [((points - points[cluster].mean(axis=0)) ** 2).sum(axis=1) for cluster in clusters], axis=0
+            )
             assert np.mean(nearest + 1 == labels) >= 0.95
             halves = map(np.sort, np.array_split(np.argsort(raw[:, 2], kind="stable"), 2))
-            split = [third for half in halves for third in np.array_split(half[np.argsort(raw[half, 0], kind="stable")], 3)]
+            split = [
+                third for half in halves for third in np.array_split(half[np.argsort(raw[half, 0], kind="stable")], 3)
+            ]
             spreads = [sum(points[part].var(axis=0).sum() * len(part) for part in parts) for parts in (clusters, split)]
             assert spreads[0] <= spreads[1] + 1e-9
 
@@ -469,7 +518,9 @@ def check_set_price_forecast(rows, data: Data) -> None:
     for (market, category), pools in data.timelines.items():
         for tier in data.tiers_of(category):
             fitting = [[offer for offer in data.pools[pool] if fits(offer, tier)] for pool in pools]
-            prices = [lowest_price(data.bases[category], items, tier["set_size"], tier["target_score"]) for items in fitting]
+            prices = [
+                lowest_price(data.bases[category], items, tier["set_size"], tier["target_score"]) for items in fitting
+            ]
             series = [(pool[2], int(price)) for pool, price in zip(pools, prices) if 0 < price < math.inf]
             if len(series) >= 4:
                 expected.append((market, tier["tier_name"], *series[-1], series[-2][1]))
@@ -477,6 +528,8 @@ def check_set_price_forecast(rows, data: Data) -> None:
     assert all(0 < row["low_price"] <= row["predicted_price"] <= row["high_price"] < math.inf for row in rows)
     if len(rows) >= 150:
         actual = column(rows, "actual_price")
-        model, naive = (np.mean(np.log(column(rows, name) / actual) ** 2) for name in ("predicted_price", "previous_price"))
+        model, naive = (
+            np.mean(np.log(column(rows, name) / actual) ** 2) for name in ("predicted_price", "previous_price")
+        )
         assert model <= naive
         assert 0.7 <= np.mean((column(rows, "low_price") <= actual) & (actual <= column(rows, "high_price"))) <= 0.9

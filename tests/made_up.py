@@ -15,7 +15,16 @@ START = datetime(2024, 3, 20, 2, 30)
 TYPE_IDS = {category: int(code) for category, code, _ in defaults.CATEGORIES}
 
 # Deliberately corrupted answers and pasted text, made up for the tests.
-BAD_BODIES = [None, "", "[]", " [ ] ", '{"detail": "busy"}', "<html>resting</html>", '[{"id": 1}, {"id"', '[{"id": 1}] x']
+BAD_BODIES = [
+    None,
+    "",
+    "[]",
+    " [ ] ",
+    '{"detail": "busy"}',
+    "<html>resting</html>",
+    '[{"id": 1}, {"id"',
+    '[{"id": 1}] x',
+]
 BAD_NUMBERS = [None, "", " 1.13 x", "1,13 x", "1.13x", "NaN", "n/a", "1.13 x", "1. x", "١.١ x", "1.13\n"]
 ODD_IDS = [None, "", " padded ", 'a, "quoted" id', "two\nlines", "予備", "\\N", "#1", "ITEM/1/"]
 
@@ -38,7 +47,12 @@ def roll(rng: random.Random) -> dict:
         damage, rof = round(damage, 2), round(rof, 2)
     if rng.random() < 0.05:
         damage, rof = rng.choice([(0.97, 0.75), (1.35, 1.04)])
-    return {"damage": damage, "rof": rof, "cpu": rng.choice([20.0, 22.5, 27.5, 32.5, 40.1]), "dps": 100 * (damage / rof - 1)}
+    return {
+        "damage": damage,
+        "rof": rof,
+        "cpu": rng.choice([20.0, 22.5, 27.5, 32.5, 40.1]),
+        "dps": 100 * (damage / rof - 1),
+    }
 
 
 def listing(row_id: int, item: int | str, **values) -> dict:
@@ -133,16 +147,22 @@ def _payloads(rng: random.Random, listings: list[dict]) -> list[dict]:
     latest = {(row["market_id"], row["category"]): row["taken_at"] for row in listings} | {(6, "HeatSink"): START}
     rows, ids = [], itertools.count(90_000)
     for (market, category), last in latest.items():
-        for taken_at in rng.sample([START - timedelta(1), last, datetime(2024, 3, 31, 2, 30, 5, 999_999), START + timedelta(40)], 3):
+        for taken_at in rng.sample(
+            [START - timedelta(1), last, datetime(2024, 3, 31, 2, 30, 5, 999_999), START + timedelta(40)], 3
+        ):
             for attempt in range(rng.choice([1, 2, 3])):
                 stock = [_stock(rng, market, ids) | {"category": category} for _ in range(rng.choice([1, 12, 14]))]
                 dates = [None, "2024-03-19", "2024-03-30", "2024-02-30", "2024-3-9", "2025-01-01", "2024-03-19 "]
                 body = [
-                    element(row, price_prediction=rng.choice([None, 0, 2e8, 9e8]), price_prediction_date=rng.choice(dates))
+                    element(
+                        row, price_prediction=rng.choice([None, 0, 2e8, 9e8]), price_prediction_date=rng.choice(dates)
+                    )
                     | (rng.choice(faults) if rng.random() < 0.15 or len(stock) == 1 else {})
                     for row in stock + stock[:1]
                 ]
-                text = rng.choice(BAD_BODIES) if rng.random() < 0.45 else f" {json.dumps(body, indent=attempt or None)}\n"
+                text = (
+                    rng.choice(BAD_BODIES) if rng.random() < 0.45 else f" {json.dumps(body, indent=attempt or None)}\n"
+                )
                 landed_at = taken_at + timedelta(minutes=10 * attempt, microseconds=rng.choice([0, 0, 1, -1]))
                 refresh = {"market_id": market, "category": category, "taken_at": taken_at, "landed_at": landed_at}
                 rows.append(payload(len(rows), text, http_status=rng.choice([200, 500, None]), **refresh))
@@ -153,11 +173,24 @@ def _owned_items(rng: random.Random, listings: list[dict]) -> list[dict]:
     rows = []
     for owner, category in itertools.product(range(1, 9), [*TYPE_IDS, "HullPatch"]):
         kit = {"owner_id": owner, "market_id": owner % 7, "category": category}
-        listed = [row for row in listings if (row["market_id"], row["category"]) == (kit["market_id"], category)] or listings
+        listed = [
+            row for row in listings if (row["market_id"], row["category"]) == (kit["market_id"], category)
+        ] or listings
         for _ in range(rng.choice([2, 5, 7, 9])):
-            row = {"row_id": len(rows), "item_id": f"own/{len(rows)}", "contract_id": rng.choice(["owned", "", None]), **roll(rng)}
+            row = {
+                "row_id": len(rows),
+                "item_id": f"own/{len(rows)}",
+                "contract_id": rng.choice(["owned", "", None]),
+                **roll(rng),
+            }
             on_sale = rng.choice(listed[-20:])
-            dirt = [{"item_id": rng.choice(ODD_IDS)}, {"item_id": "twice"}, {"cpu": math.nan}, {"rof": 0.0}, {"dps": None}]
+            dirt = [
+                {"item_id": rng.choice(ODD_IDS)},
+                {"item_id": "twice"},
+                {"cpu": math.nan},
+                {"rof": 0.0},
+                {"dps": None},
+            ]
             dirt += [{"item_id": on_sale["item_id"]}, {"contract_id": on_sale["contract_id"]}] * 2
             rows.append(kit | row | (rng.choice(dirt) if rng.random() < 0.4 else {}))
     return rows
@@ -168,7 +201,9 @@ def _inventory_lines(rng: random.Random) -> list[dict]:
     for owner, category in itertools.product(range(12), TYPE_IDS):
         for place in range(rng.choice([3, 8, 12])):
             statistics = roll(rng)
-            amount, unit = rng.choice([(0.5, "billion isk"), (200.0, "million"), (100.0, "plex"), (10.0, None), (500.9, "")])
+            amount, unit = rng.choice(
+                [(0.5, "billion isk"), (200.0, "million"), (100.0, "plex"), (10.0, None), (500.9, "")]
+            )
             row = {
                 "item_id": f"inv/{len(rows)}",
                 "cpu": f"{statistics['cpu']} tf",
@@ -189,11 +224,15 @@ def _inventory_lines(rng: random.Random) -> list[dict]:
 def _saved_sets(rng: random.Random, listings: list[dict]) -> list[dict]:
     rows = []
     for set_id in range(150):
-        pool = {name: value for name, value in rng.choice(listings).items() if name in ("market_id", "category", "taken_at")}
+        pool = {
+            name: value for name, value in rng.choice(listings).items() if name in ("market_id", "category", "taken_at")
+        }
         ids = sorted({row["item_id"] for row in listings if pool.items() <= row.items()})
         chosen = rng.sample(ids, min(len(ids), rng.choice([1, 2, 3, 4, 4, 4, 5, 6])))
         odd = [None, [], [None], [*chosen[:3], None], [*chosen[:3], "item/0"], chosen[:2] + chosen[:1]]
-        rows.append({"set_id": set_id, "owner_id": 1, **pool, "item_ids": rng.choice(odd) if rng.random() < 0.2 else chosen})
+        rows.append(
+            {"set_id": set_id, "owner_id": 1, **pool, "item_ids": rng.choice(odd) if rng.random() < 0.2 else chosen}
+        )
     return rows + [rows[0] | {"set_id": 999, "market_id": 99}]
 
 
@@ -220,10 +259,19 @@ def _requests(rng: random.Random, listings: list[dict]) -> list[dict]:
 
 def _refresh_log(rng: random.Random) -> list[dict]:
     # Deliberately garbled lines, made up for the tests.
-    garbled = [None, "", "[30.02.24] Time - 10_00_00", "[01.03.24] Time - 24_00_00", "[01.03.24] Time - 10_00_00\n", "[1.3.24]"]
+    garbled = [
+        None,
+        "",
+        "[30.02.24] Time - 10_00_00",
+        "[01.03.24] Time - 24_00_00",
+        "[01.03.24] Time - 10_00_00\n",
+        "[1.3.24]",
+    ]
     rows = [{"seq": -5, "market_id": 9, "category": "HeatSink", "log_text": None}]
     for seq in rng.sample(range(10**12), 90):
         time = START + timedelta(days=rng.randrange(14))
         text = rng.choice(garbled) if rng.random() < 0.25 else time.strftime("[%d.%m.%y] Time - %H_%M_%S")
-        rows.append({"seq": seq, "market_id": rng.randrange(1, 5), "category": rng.choice(list(TYPE_IDS)), "log_text": text})
+        rows.append(
+            {"seq": seq, "market_id": rng.randrange(1, 5), "category": rng.choice(list(TYPE_IDS)), "log_text": text}
+        )
     return rows

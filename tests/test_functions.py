@@ -87,7 +87,9 @@ def test_report_texts(spark):
 def test_empty_slots_are_left_out_of_texts(spark):
     schema = "item_1 STRING, item_2 STRING, item_3 STRING, contract_1 STRING, contract_2 STRING, contract_3 STRING"
     sets = literal_rows(spark, [("b", "a", None, "7", "", None)], schema)
-    shown = slots.with_texts(sets).select("members", "contracts", slots.set_identity(sets), slots.member_array(sets, "item"))
+    shown = slots.with_texts(sets).select(
+        "members", "contracts", slots.set_identity(sets), slots.member_array(sets, "item")
+    )
     assert tuple(shown.first()) == ("b,a", "['7', '']", "a,b", ["b", "a"])
 
 
@@ -95,16 +97,25 @@ def test_refresh_label_survives_an_hour_that_the_session_zone_skips(spark):
     label = "[31.03.24] Time - 02_30_05"
     assert_maps(spark, times.refresh_label("x"), "x TIMESTAMP_NTZ", {datetime(2024, 3, 31, 2, 30, 5, 999_999): label})
     # Deliberately garbled labels, made up for the test.
-    cases = dict.fromkeys([f" {label}", f"{label}\n", label * 2, "[30.02.24] Time - 01_00_00", "[01.02.24] Time - 01_00_60"])
-    assert_maps(spark, times.parse_refresh_label(F.col("x")), "x STRING", cases | {label: datetime(2024, 3, 31, 2, 30, 5)})
+    cases = dict.fromkeys(
+        [f" {label}", f"{label}\n", label * 2, "[30.02.24] Time - 01_00_00", "[01.02.24] Time - 01_00_60"]
+    )
+    assert_maps(
+        spark, times.parse_refresh_label(F.col("x")), "x STRING", cases | {label: datetime(2024, 3, 31, 2, 30, 5)}
+    )
 
 
 def test_seconds_are_rounded_down(spark):
     start = datetime(2024, 3, 31, 1)
-    cases = {(start, datetime(2024, 3, 31, 4, 0, 0, 999_999)): 10_800, (start, datetime(2024, 3, 31, 0, 59, 59, 999_999)): -1}
+    cases = {
+        (start, datetime(2024, 3, 31, 4, 0, 0, 999_999)): 10_800,
+        (start, datetime(2024, 3, 31, 0, 59, 59, 999_999)): -1,
+    }
     assert_maps(spark, times.seconds_between(F.col("a"), F.col("b")), "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", cases)
 
 
 def test_iso_dates_are_parsed_strictly(spark):
-    cases = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-09 ", "2024-02-09T00", None])
+    cases = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(
+        ["2023-02-29", "2024-2-9", "2024-02-09 ", "2024-02-09T00", None]
+    )
     assert_maps(spark, times.parse_iso_date(F.col("x")), "x STRING", cases)

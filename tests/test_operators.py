@@ -16,6 +16,7 @@ from setsearch.operators.neighbours import nearest
 from setsearch.operators.peers import rarely_undercut
 from setsearch.operators.pools import with_pool_as_of
 from setsearch.operators.ranking import median_per, numbered, preceding, top_per, with_neighbours
+from setsearch.runtime import join_summary
 from tests.exhaustive import beats, distance, grouped, peel
 from tests.made_up import START, listing, roll
 from tests.support import frame, tuples
@@ -25,7 +26,12 @@ def offers(count: int, seed: int = 0) -> list[dict]:
     """Offers in one large group and two small ones, with many ties."""
     rng = random.Random(seed)
     return [
-        {"row_id": row, "group": rng.choice("aaaaaaaabc"), "price": rng.choice([1, 7, 1000]) * rng.randrange(1, 30), **roll(rng)}
+        {
+            "row_id": row,
+            "group": rng.choice("aaaaaaaabc"),
+            "price": rng.choice([1, 7, 1000]) * rng.randrange(1, 30),
+            **roll(rng),
+        }
         for row in range(count)
     ]
 
@@ -37,8 +43,12 @@ def others(rows: list[dict], row: dict) -> list[dict]:
 def test_striped_windows_equal_whole_ones(spark):
     rows, stripe = offers(200), F.floor(F.col("row_id") / 7)
     sparse = F.when(F.col("price") > 20_000, F.col("price"))
-    result = preceding(frame(spark, rows), ["group"], stripe, ["row_id"], total=(F.sum, F.col("price")), top=(F.max, sparse))
-    result = with_neighbours(numbered(result, ["group"], stripe, ["row_id"], "place"), ["group"], stripe, "row_id", "price")
+    result = preceding(
+        frame(spark, rows), ["group"], stripe, ["row_id"], total=(F.sum, F.col("price")), top=(F.max, sparse)
+    )
+    result = with_neighbours(
+        numbered(result, ["group"], stripe, ["row_id"], "place"), ["group"], stripe, "row_id", "price"
+    )
     expected = []
     for group in grouped(rows, itemgetter("group")).values():
         prices = [row["price"] for row in group]
@@ -50,7 +60,9 @@ def test_striped_windows_equal_whole_ones(spark):
 
 def test_medians_are_exact(spark):
     small = {"one": [5], "two": [1, 10**12], "close": [10**9, 10**9 + 1, 10**9 + 2, 10**9 + 7], "tied": [3, 3, 3, 9]}
-    groups = small | {name: [row["price"] for row in rows] for name, rows in grouped(offers(301), itemgetter("group")).items()}
+    groups = small | {
+        name: [row["price"] for row in rows] for name, rows in grouped(offers(301), itemgetter("group")).items()
+    }
     rows = frame(spark, [{"group": name, "price": price} for name, prices in groups.items() for price in prices])
     assert dict(tuples(median_per(rows, ["group"], "price", "median"))) == {
         name: statistics.median(prices) for name, prices in groups.items()
@@ -65,7 +77,10 @@ def test_a_long_top_list_is_cut_before_the_shuffle(spark, capsys):
 def test_a_pool_counts_from_its_own_microsecond(spark):
     listings = frame(spark, [listing(day, day, taken_at=START + timedelta(day)) for day in (0, 9)], "listings")
     offsets = [timedelta(microseconds=-1), timedelta(0), timedelta(9, microseconds=-1), timedelta(30)]
-    asked = [{"request_id": n, "market_id": 1, "category": "HeatSink", "requested_at": START + gap} for n, gap in enumerate(offsets)]
+    asked = [
+        {"request_id": n, "market_id": 1, "category": "HeatSink", "requested_at": START + gap}
+        for n, gap in enumerate(offsets)
+    ]
     requests = frame(spark, [*asked, asked[3] | {"request_id": 4, "market_id": 2}], "search_requests")
     found = tuples(with_pool_as_of(requests, "requested_at", listings), "request_id", "taken_at")
     assert found == list(enumerate([None, START, START, START + timedelta(9), None]))
@@ -82,7 +97,9 @@ def test_layers_of_a_group_of_several_blocks(spark):
     rows = offers(150)
     rows += [row | {"row_id": -place - 1} for place, row in enumerate(rows[:40])]
     expected = [pair for group in grouped(rows, itemgetter("group")).values() for pair in peel(group).items()]
-    assert tuples(dominance_layers(frame(spark, rows), ["group"], block_size=32), "row_id", "layer_no") == sorted(expected)
+    assert tuples(
+        dominance_layers(frame(spark, rows), ["group"], block_size=32), "row_id", "layer_no"
+    ) == sorted(expected)
 
 
 @pytest.mark.parametrize("one_in", [1, 20])
@@ -101,7 +118,10 @@ def test_peer_counts_are_exact(spark, one_in):
 def crowded_points() -> list[dict]:
     """Scattered points, a third of all in one shop and nearly at one spot, and a group with a single shop."""
     rng = random.Random(1)
-    rows = [row | {"shop": 0 if row["group"] == "c" else rng.randrange(4), "item": row["row_id"] // 2} for row in offers(200)]
+    rows = [
+        row | {"shop": 0 if row["group"] == "c" else rng.randrange(4), "item": row["row_id"] // 2}
+        for row in offers(200)
+    ]
     crowd = {"group": "a", "shop": 9, "damage": 1.13, "rof": 0.88}
     rows += [rows[0] | crowd | {"row_id": row, "item": row, "cpu": 30 + row % 40 * 0.001} for row in range(200, 300)]
     return list({(row["shop"], row["item"]): row for row in rows}.values())
@@ -119,10 +139,14 @@ def test_nearest_points_are_exact_on_a_grid(spark):
 
 def test_nearest_point_with_slack_stays_within_it(spark):
     rows = crowded_points()
-    pairs = nearest(frame(spark, rows), frame(spark, rows), ["group"], ["shop", "item"], slack=0.2, cell_points=60).collect()
+    pairs = nearest(
+        frame(spark, rows), frame(spark, rows), ["group"], ["shop", "item"], slack=0.2, cell_points=60
+    ).collect()
     found = {pair.query.row_id: distance(pair.query, pair.point) for pair in pairs}
     for row in rows:
-        allowed = [other for other in others(rows, row) if other["shop"] != row["shop"] and other["item"] != row["item"]]
+        allowed = [
+            other for other in others(rows, row) if other["shop"] != row["shop"] and other["item"] != row["item"]
+        ]
         if allowed:
             best = min(distance(row, other) for other in allowed)
             assert best <= found.pop(row["row_id"]) <= 1.2 * best + 1e-3
@@ -146,3 +170,17 @@ def test_k_means_finds_each_groups_own_clusters(spark):
         for place in range(10)
     ]
     assert k_means(frame(spark, rows), ["group"], ["x"], k=3).where("cluster != side").isEmpty()
+
+
+def test_a_hot_key_is_split_when_joined_to_its_summary(spark, capsys):
+    session = spark.newSession()
+    tiny_limits = {"autoBroadcastJoinThreshold": -1, "advisoryPartitionSizeInBytes": "8k"}
+    for name, value in {**tiny_limits, "skewJoin.skewedPartitionThresholdInBytes": "16k"}.items():
+        session.conf.set(f"spark.sql.adaptive.{name}", value)
+    rows = session.range(0, 90_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 9 > 0, 0).otherwise(F.col("id"))
+    )
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 90_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

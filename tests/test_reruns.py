@@ -44,12 +44,17 @@ def stop_at_commit(monkeypatch, table: str) -> None:
 def test_refresh_of_one_category_replaces_only_its_listings(spark, tmp_path):
     out = tmp_path / "out"
     first = write_tables(tmp_path / "first", payloads=[answer(1, 10, 2), answer(2, 20, 1, category="MagStab")])
-    second = write_tables(tmp_path / "second", payloads=[answer(3, 30, 1, taken_at=LATER), answer(4, 40, category="MagStab")])
+    second = write_tables(
+        tmp_path / "second", payloads=[answer(3, 30, 1, taken_at=LATER), answer(4, 40, category="MagStab")]
+    )
     refresh.normalize_listings(spark, first, out)
     for _ in range(2):
         assert tuples(refresh.normalize_listings(spark, second, out, "HeatSink"), "item_id") == [("item/30/",)]
     warehouse = Warehouse(spark, out)
-    assert tuples(warehouse.listings.read(), "category", "item_id") == [("HeatSink", "item/30/"), ("MagStab", "item/20/")]
+    assert tuples(warehouse.listings.read(), "category", "item_id") == [
+        ("HeatSink", "item/30/"),
+        ("MagStab", "item/20/"),
+    ]
     assert tuples(warehouse.refresh_log.read(), "seq", "category", "log_text") == [
         (1, "HeatSink", "[20.03.24] Time - 02_30_00"),
         (2, "MagStab", "[20.03.24] Time - 02_30_00"),
@@ -74,12 +79,16 @@ def test_an_older_refresh_cannot_refill_an_emptied_market(spark, tmp_path):
     emptying = payload(2, [{"id": 1, "static": True}], taken_at=LATER + timedelta(1))
     for name, arrived in (("first", emptying), ("second", answer(1, 10, taken_at=LATER))):
         folder = write_tables(tmp_path / name, listings=listings, payloads=[arrived])
-        assert tuples(refresh.listing_store_replace(spark, folder, tmp_path / "out"), "market_id", "item_id") == [(2, "item/5/")]
+        assert tuples(refresh.listing_store_replace(spark, folder, tmp_path / "out"), "market_id", "item_id") == [
+            (2, "item/5/")
+        ]
 
 
 def test_search_logs_its_limits_and_a_rerun_can_leave_no_sets(spark, tmp_path, caplog):
     out = tmp_path / "out"
-    full = write_tables(tmp_path / "full", listings=pool(0) + pool(4, market_id=2) + pool(8, 1, dps=1.0) + pool(9, 1, price=10**10))
+    full = write_tables(
+        tmp_path / "full", listings=pool(0) + pool(4, market_id=2) + pool(8, 1, dps=1.0) + pool(9, 1, price=10**10)
+    )
     with caplog.at_level(logging.INFO, "setsearch"):
         assert searches.score_sets(spark, full, out).count() == 6
     assert "heat4_a: 10 offers, 9 after the dps limit, 8 after the price limit, 2 sets to try" in caplog.messages
@@ -95,7 +104,9 @@ def test_a_size_without_a_floor_is_refused(spark, tmp_path):
 
 def test_whole_run_restarts_without_doubling_anything(spark, tmp_path, monkeypatch):
     failing = [payload(fetch_id, None, market_id=2) for fetch_id in (7, 8, 9)]
-    folder, out = write_tables(tmp_path / "in", payloads=[payload(1, ""), answer(2, 10), answer(3, 20), *failing]), tmp_path / "out"
+    folder, out = write_tables(
+        tmp_path / "in", payloads=[payload(1, ""), answer(2, 10), answer(3, 20), *failing]
+    ), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at_commit(patch, "published")
         reports.market_refresh_reports(spark, folder, out)
@@ -107,12 +118,16 @@ def test_whole_run_restarts_without_doubling_anything(spark, tmp_path, monkeypat
         ("Market HeatSinks", f"4 Set: DPS {target}", "item/10/,item/11/,item/12/,item/13/", "400,000,000")
         for target in (3350, 3400, 3450)
     ]
-    assert [table.read().count() for table in (warehouse.latest_listings, warehouse.refresh_log, warehouse.sets)] == [4, 1, 3]
+    assert [
+        table.read().count() for table in (warehouse.latest_listings, warehouse.refresh_log, warehouse.sets)
+    ] == [4, 1, 3]
     assert tuples(warehouse.failed_refreshes.read(), "market_id", "outcome") == [(2, "failed")]
 
 
 def test_backfill_skips_finished_pools_even_if_they_had_no_sets(spark, tmp_path):
-    days = [row for day, count in enumerate([2, 4, 5]) for row in pool(10 * day, count, taken_at=START + timedelta(day))]
+    days = [
+        row for day, count in enumerate([2, 4, 5]) for row in pool(10 * day, count, taken_at=START + timedelta(day))
+    ]
     tables, store = Tables(spark, write_tables(tmp_path / "in", listings=days)), Warehouse(spark, tmp_path / "out").sets
     stopped = searches.staged_backfill(tables.listings, tables.tiers, store, days=1)
     next(stopped).commit()
@@ -125,14 +140,19 @@ def test_backfill_skips_finished_pools_even_if_they_had_no_sets(spark, tmp_path)
     assert tuples(manifest, "stored_sets") == [(0,), (1,), (5,)]
 
 
-def test_merged_sets_equal_a_fresh_search_also_when_merged_twice(spark, tmp_path):
-    folder, out = write_tables(tmp_path / "in", **dirty_tables(seed=2)), tmp_path / "out"
-    tables = Tables(spark, folder)
+def test_merged_sets_equal_a_fresh_search_after_skipped_refreshes(spark, tmp_path):
+    rows, out = dirty_tables(seed=2)["listings"], tmp_path / "out"
+    early = write_tables(tmp_path / "early", listings=[row for row in rows if row["taken_at"] < START + timedelta(3)])
+    folder = write_tables(tmp_path / "all", listings=rows)
+    assert [searches.incremental_set_merge(spark, data, out).isEmpty() for data in (early, folder, folder)] == [
+        False,
+        False,
+        True,
+    ]
+    tables, columns = Tables(spark, folder), ["market_id", "tier_name", "item_key", "score"]
     fresh = tier_search(current_listings(tables.listings), tables.tiers, reach="score_floor").sets()
-    expected = tuples(fresh.withColumn("item_key", set_identity(fresh)), "market_id", "tier_name", "item_key", "score")
-    for _ in range(2):
-        searches.incremental_set_merge(spark, folder, out)
-        assert tuples(Warehouse(spark, out).live_sets.read(), "market_id", "tier_name", "item_key", "score") == expected
+    merged = Warehouse(spark, out).live_sets.read()
+    assert tuples(merged, *columns) == tuples(fresh.withColumn("item_key", set_identity(fresh)), *columns)
 
 
 def test_pools_can_be_loaded_in_any_order_and_twice(spark, tmp_path):
@@ -144,14 +164,19 @@ def test_pools_can_be_loaded_in_any_order_and_twice(spark, tmp_path):
         listings = frame(spark, [row for rows in batch for row in rows], "listings")
         history.merge_into_history(listings, warehouse.offer_history)
         history.upsert_catalog(listings, warehouse)
-    assert sql_differences("offer_history_merge", history.read_history(warehouse.offer_history).toArrow(), folder) is None
+    warehouse.compact()
+    assert len(warehouse.offer_history.batches()) == 1 and warehouse.item_sightings.index().count() == len(pools)
+    assert sql_differences("offer_history_merge", warehouse.offer_history.read().toArrow(), folder) is None
     assert sql_differences("item_catalog_upsert", warehouse.item_catalog.read().toArrow(), folder) is None
 
 
 def test_refused_requests_are_named_and_an_upgrade_report_can_be_emptied(spark, tmp_path):
     out, asked = tmp_path / "out", {"owner_id": 1, "market_id": 1, "category": "HeatSink", "requested_at": START}
     variants = [{"set_size": 4}, {"set_size": 40}, {"set_size": 4, "category": "heatsink"}]
-    tables = {"listings": [], "search_requests": [asked | {"request_id": n} | variant for n, variant in enumerate(variants)]}
+    tables = {
+        "listings": [],
+        "search_requests": [asked | {"request_id": n} | variant for n, variant in enumerate(variants)],
+    }
     for count, set_count in ((4, 1), (3, 0)):
         folder = write_tables(tmp_path / str(count), owned_items=pool(0, count, owner_id=1), **tables)
         assert requests.upgrade_sets(spark, folder, out).count() == set_count
@@ -161,9 +186,13 @@ def test_refused_requests_are_named_and_an_upgrade_report_can_be_emptied(spark,
 
 def test_inventory_run_for_one_category_keeps_the_other_reports(spark, tmp_path):
     tables, out = dirty_tables(seed=2), tmp_path / "out"
-    before = tuples(inventories.inventory_sets(spark, write_tables(tmp_path / "first", **tables), out), "category", "total_price")
+    before = tuples(
+        inventories.inventory_sets(spark, write_tables(tmp_path / "first", **tables), out), "category", "total_price"
+    )
     unflagged = [line | {"required": None} for line in tables["inventory_lines"]]
-    assert inventories.inventory_sets(spark, write_tables(tmp_path / "second", inventory_lines=unflagged), out, "HeatSink").isEmpty()
+    assert inventories.inventory_sets(
+        spark, write_tables(tmp_path / "second", inventory_lines=unflagged), out, "HeatSink"
+    ).isEmpty()
     after = tuples(Warehouse(spark, out).sheet_reports.read(), "category", "total_price")
     assert before != after == [row for row in before if row[0] == "MagStab"] != []
 

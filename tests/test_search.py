@@ -28,29 +28,39 @@ from tests.support import frame, tuples
 BASE = 1886.0
 
 
-def candidates(name: int, count: int, set_size: int, min_score: float = 0.0, seed: int | None = None, **terms) -> list[dict]:
+def candidates(
+    name: int, count: int, set_size: int, min_score: float = 0.0, seed: int | None = None, **terms
+) -> list[dict]:
     """One search's items, of which many share a contract and many tie in price."""
     rng = random.Random(name if seed is None else seed)
     search = {"name": name, "set_size": set_size, "base_score": BASE, "min_score": min_score, **terms}
     contracts = [rng.randrange(2 * count) for _ in range(count)]
     return [
-        search | roll(rng) | {"row_id": row, "item_id": f"i{row}", "contract_id": f"c{deal}", "contract_price": deal * 7 % 40}
+        search
+        | roll(rng)
+        | {"row_id": row, "item_id": f"i{row}", "contract_id": f"c{deal}", "contract_price": deal * 7 % 40}
         for row, deal in enumerate(contracts)
     ]
 
 
 def search_over(spark, rows: list[dict], terms=(), **tuning) -> Search:
     shuffled = random.Random(0).sample(rows, len(rows))
-    return replace(Search.over(frame(spark, shuffled), ["name"], sorted({row["set_size"] for row in rows}), terms), **tuning)
+    return replace(
+        Search.over(frame(spark, shuffled), ["name"], sorted({row["set_size"] for row in rows}), terms), **tuning
+    )
 
 
 def expected_sets(rows: list[dict]) -> dict:
     searches = grouped(rows, itemgetter("name"))
-    return {name: all_sets(BASE, items, items[0]["set_size"], items[0]["min_score"]) for name, items in searches.items()}
+    return {
+        name: all_sets(BASE, items, items[0]["set_size"], items[0]["min_score"]) for name, items in searches.items()
+    }
 
 
 def assert_same_sets(sets, expected: dict) -> None:
-    wanted = sorted((name, found.members, found.price, found.score) for name, group in expected.items() for found in group)
+    wanted = sorted(
+        (name, found.members, found.price, found.score) for name, group in expected.items() for found in group
+    )
     actual = tuples(with_texts(sets), "name", "members", "total_price", "score")
     assert [row[:3] for row in actual] == [row[:3] for row in wanted]
     assert [row[3] for row in actual] == pytest.approx([row[3] for row in wanted], abs=2e-6)
@@ -58,23 +68,35 @@ def assert_same_sets(sets, expected: dict) -> None:
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
-    shapes=st.lists(st.tuples(st.integers(1, 13), st.integers(1, 6), st.sampled_from([0.0, 3000.0, 3450.0])), min_size=8, max_size=12),
+    shapes=st.lists(
+        st.tuples(st.integers(1, 13), st.integers(1, 6), st.sampled_from([0.0, 3000.0, 3450.0])),
+        min_size=8,
+        max_size=12,
+    ),
     tile_sets=st.sampled_from([30, 200, 400_000]),
 )
 def test_every_set_is_formed_once_however_searches_are_tiled(spark, shapes, tile_sets):
-    rows = [row for name, shape in enumerate([(12, 6, 3500.0), (9, 1, 0.0), *shapes]) for row in candidates(name, *shape)]
+    rows = [
+        row for name, shape in enumerate([(12, 6, 3500.0), (9, 1, 0.0), *shapes]) for row in candidates(name, *shape)
+    ]
     assert_same_sets(search_over(spark, rows, tile_sets=tile_sets).sets(), expected_sets(rows))
 
 
 def test_one_large_search_is_spread_over_all_partitions_in_small_tiles(spark):
     pieces = tiles(frame(spark, candidates(1, 600, 3)), ["name"], ["name", "set_size"], 3, tile_sets=5_000)
     assert pieces.agg(F.max(F.size("_items"))).first()[0] < 150
-    counts = [count for _, count in pieces.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
+    counts = [
+        count for _, count in pieces.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+    ]
     assert len(counts) >= 8 and max(counts) < 1.5 * min(counts)
 
 
 def test_sets_hold_all_required_items(spark):
-    rows = [row | {"required": row["row_id"] % 2 == 1 and row["row_id"] < 2 * name} for name in range(6) for row in candidates(name, 12, 4)]
+    rows = [
+        row | {"required": row["row_id"] % 2 == 1 and row["row_id"] < 2 * name}
+        for name in range(6)
+        for row in candidates(name, 12, 4)
+    ]
     expected = {
         name: [found for found in group if set(range(1, 2 * name, 2)) <= set(found.row_ids)]
         for name, group in expected_sets(rows).items()
@@ -86,14 +108,26 @@ def test_sets_hold_all_required_items(spark):
 
 
 def test_sets_hold_at_least_one_item_in_focus(spark):
-    rows = [row | {"focus": row["row_id"] >= 12 - 3 * name} for name in range(5) for row in candidates(name, 12, 3 + name % 2)]
-    expected = {name: [found for found in group if found.row_ids[-1] >= 12 - 3 * name] for name, group in expected_sets(rows).items()}
+    rows = [
+        row | {"focus": row["row_id"] >= 12 - 3 * name}
+        for name in range(5)
+        for row in candidates(name, 12, 3 + name % 2)
+    ]
+    expected = {
+        name: [found for found in group if found.row_ids[-1] >= 12 - 3 * name]
+        for name, group in expected_sets(rows).items()
+    }
     assert_same_sets(search_over(spark, rows, tile_sets=20).sets(), expected)
 
 
 @pytest.mark.parametrize("n", [1, 40])
 def test_pilots_save_work_and_change_no_result(spark, n):
-    rows = [*candidates(1, 34, 4, 3400.0), *candidates(2, 50, 3, 3250.0), *candidates(3, 30, 4, 9000.0), *candidates(4, 5, 4)]
+    rows = [
+        *candidates(1, 34, 4, 3400.0),
+        *candidates(2, 50, 3, 3250.0),
+        *candidates(3, 30, 4, 9000.0),
+        *candidates(4, 5, 4),
+    ]
     search, everything = search_over(spark, rows, pilot_above=0), expected_sets(rows)
     assert_same_sets(search.cheapest(n), {name: group[:n] for name, group in everything.items()})
     by_score = {name: sorted(group, key=lambda found: -found.score)[:n] for name, group in everything.items()}
@@ -102,7 +136,10 @@ def test_pilots_save_work_and_change_no_result(spark, n):
 
 
 def test_frontier_is_the_unbeaten_sets(spark):
-    rows = [row | {"contract_price": 3 ** (row["contract_price"] // 4)} for row in candidates(1, 30, 4) + candidates(2, 30, 3)]
+    rows = [
+        row | {"contract_price": 3 ** (row["contract_price"] // 4)}
+        for row in candidates(1, 30, 4) + candidates(2, 30, 3)
+    ]
     expected = {name: [] for name in (1, 2)}
     for name, group in expected_sets(rows).items():
         for found in sorted(group, key=lambda found: (found.price, -found.score)):
@@ -150,7 +187,11 @@ def test_shortlist_is_short_and_keeps_a_nearly_cheapest_set(spark):
         for row in candidates(name, count, size, least, market_id=1):
             price = int(1e6 * math.exp(25 * (row["damage"] / row["rof"] - 1.2)) * (40 + row["contract_price"]))
             in_big_bundle = name == 2 and row["row_id"] % 3 == 0
-            deal = {"contract_id": "big", "contract_price": 10**9} if in_big_bundle else {"contract_id": row["item_id"], "contract_price": price}
+            deal = (
+                {"contract_id": "big", "contract_price": 10**9}
+                if in_big_bundle
+                else {"contract_id": row["item_id"], "contract_price": price}
+            )
             if 1 < row["damage"] < 1.2:
                 rows.append(row | deal)
     shortlist = shortlist_for_cheapest(search_over(spark, rows))
@@ -187,8 +228,22 @@ def test_swaps_over_several_shelves(spark):
 
 def test_stored_sets_can_be_priced_again(spark):
     contracts = dict(zip(itertools.count(), [("a", "a", "b"), ("b", "gone", None), ("gone", "gone", None)]))
-    sets = frame(spark, [{"pool": 1, "name": name, "contract_1": a, "contract_2": b, "contract_3": c} for name, (a, b, c) in contracts.items()])
+    sets = frame(
+        spark,
+        [
+            {"pool": 1, "name": name, "contract_1": a, "contract_2": b, "contract_3": c}
+            for name, (a, b, c) in contracts.items()
+        ],
+    )
     rows = [(2, "a", 999), (1, "a", 10), (3, "b", 5)]
-    listings = frame(spark, [{"pool": 1, "row_id": row, "contract_id": contract, "price": price} for row, contract, price in rows])
+    listings = frame(
+        spark, [{"pool": 1, "row_id": row, "contract_id": contract, "price": price} for row, contract, price in rows]
+    )
     assert tuples(price_sets(sets, listings, ["pool"]), "name", "total_price") == [(0, 15), (1, 5), (2, 0)]
-    assert tuples(set_contracts(sets), "name", "contract_id") == [(0, "a"), (0, "b"), (1, "b"), (1, "gone"), (2, "gone")]
+    assert tuples(set_contracts(sets), "name", "contract_id") == [
+        (0, "a"),
+        (0, "b"),
+        (1, "b"),
+        (1, "gone"),
+        (2, "gone"),
+    ]

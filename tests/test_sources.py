@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from setsearch.runtime import broadcast_if_small, materialize, scratch_folder, shared_folder
 from setsearch.sources import feed, files
-from setsearch.sources.sinks import GroupTable, LogTable, UpsertTable
+from setsearch.sources.sinks import GroupTable, Table, UpsertTable
 from setsearch.sources.tables import Tables
 from tests.made_up import BAD_BODIES, ODD_IDS, START, dirty_tables, payload
 from tests.support import differences, frame, tuples
@@ -28,7 +28,16 @@ def group_table(spark, path, **options) -> GroupTable:
 
 def test_only_whole_non_empty_arrays_are_good_bodies(spark):
     # Deliberately malformed JSON, made up for the test.
-    bad = [*BAD_BODIES, '{"id": 1}', '[{"id": 1},]', "[{'id': 1}]", '[{"x": NaN}]', '[{"id": 1}][{"id": 2}]', '[{"id": 1}]}', "null"]
+    bad = [
+        *BAD_BODIES,
+        '{"id": 1}',
+        '[{"id": 1},]',
+        "[{'id': 1}]",
+        '[{"x": NaN}]',
+        '[{"id": 1}][{"id": 2}]',
+        '[{"id": 1}]}',
+        "null",
+    ]
     good = ["[{}]", ' \n[{"\\u0069d": 7, "new": {"field": [1]}}]\t']
     attempts = feed.parse_attempts(frame(spark, [payload(n, body) for n, body in enumerate(good + bad)], "payloads"))
     assert tuples(attempts.where(feed.is_good()), "fetch_id", "elements.id") == [(0, [None]), (1, [7])]
@@ -44,8 +53,10 @@ def test_text_inputs_keep_empty_null_and_nan_apart(spark, tmp_path, suffix, file
 
 def test_headerless_log_keeps_any_text(spark, tmp_path):
     schema = "text STRING, number DOUBLE, at TIMESTAMP_NTZ"
-    rows = [(text, math.pi, START + timedelta(microseconds=1)) for text in [*filter(None, ODD_IDS), "a\r\nb", "\\", '"']]
-    log = LogTable(spark, str(tmp_path), schema, files.HEADERLESS_CSV)
+    rows = [
+        (text, math.pi, START + timedelta(microseconds=1)) for text in [*filter(None, ODD_IDS), "a\r\nb", "\\", '"']
+    ]
+    log = Table(spark, str(tmp_path), schema, files.HEADERLESS_CSV)
     log.append(files.literal_rows(spark, [("stale", 0.0, START)], schema))
     log.reset()
     assert log.read().isEmpty()

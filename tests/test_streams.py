@@ -33,11 +33,15 @@ def hours(count: float):
 
 
 def test_an_earlier_good_attempt_replaces_a_later_one_after_a_crash(spark, deliver, tmp_path, monkeypatch):
-    assert tuples(deliver(feed.stream_listing_ingest, payloads=[payload(1, "["), answer(3, 30, 3)]), "fetch_id") == [(3,)]
+    assert tuples(
+        deliver(feed.stream_listing_ingest, payloads=[payload(1, "["), answer(3, 30, 3)]), "fetch_id"
+    ) == [(3,)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_at_commit(patch, "quarantine")
         deliver(feed.stream_listing_ingest, payloads=[answer(2, 20, 2), payload(1, "["), payload(0, None)])
-    assert tuples(deliver(feed.stream_listing_ingest, payloads=[answer(3, 30, 3)]), "fetch_id", "listing_count") == [(2, 2)]
+    assert tuples(
+        deliver(feed.stream_listing_ingest, payloads=[answer(3, 30, 3)]), "fetch_id", "listing_count"
+    ) == [(2, 2)]
     assert tuples(Warehouse(spark, tmp_path / "out").quarantine.read(), "fetch_id") == [(0,), (1,)]
 
 
@@ -65,7 +69,9 @@ def test_a_late_required_line_withdraws_the_sets_without_it(deliver):
     def report(*lines):
         sheet = {"owner_id": 1, "category": "HeatSink", "damage": "1.14 x", "rof": "13 %", "price": 1.0, "unit": "isk"}
         rows = [sheet | {"row_id": row_id, "item_id": item, "required": flag} for row_id, item, flag in lines]
-        return tuples(deliver(inventories.stream_inventory_reports, inventory_lines=rows), "line_count", "set_count", "members")
+        return tuples(
+            deliver(inventories.stream_inventory_reports, inventory_lines=rows), "line_count", "set_count", "members"
+        )
 
     assert report(*[(row_id, item, "FALSE") for row_id, item in enumerate("abcde", 1)]) == [(5, 5, "a,b,c,d")]
     assert report((0, "b", "TRUE"), (1, "a", "FALSE")) == [(6, 4, "a,c,d,b")]
@@ -85,7 +91,11 @@ def test_supply_counts_a_redelivered_item_once_after_a_restart(deliver):
     deliver(listings.stream_tier_supply, listings=[listing(1, 1)])
     supply = deliver(listings.stream_tier_supply, listings=[listing(1, 1), listing(2, 1, taken_at=hours(3.5), price=5)])
     windows = tuples(supply.where("tier_name = 'heat4_a'"), "window_start", "item_count", "pool_count", "lowest_price")
-    assert windows == [(hours(-20.5), 1, 1, 100_000_000), *[(hours(at), 1, 2, 5) for at in (-14.5, -8.5, -2.5)], (hours(3.5), 1, 1, 5)]
+    assert windows == [
+        (hours(-20.5), 1, 1, 100_000_000),
+        *[(hours(at), 1, 2, 5) for at in (-14.5, -8.5, -2.5)],
+        (hours(3.5), 1, 1, 5),
+    ]
 
 
 def test_alerts_do_not_depend_on_which_side_comes_first(deliver):

@@ -56,7 +56,11 @@ def test_order_of_members_does_not_change_a_score(spark, tmp_path):
 
 def test_upgrades_must_match_the_best_free_set(spark, tmp_path):
     kit = {"damage": 1.13, "rof": 0.875, "cpu": 25.0, "contract_id": "owned"}
-    owned = [listing(10 * owner + n, n, item_id=f"O{n}", owner_id=owner, **kit) for owner in (3, 4) for n in range(1, owner + 1)]
+    owned = [
+        listing(10 * owner + n, n, item_id=f"O{n}", owner_id=owner, **kit)
+        for owner in (3, 4)
+        for n in range(1, owner + 1)
+    ]
     asked = {"market_id": 1, "category": "HeatSink", "requested_at": START, "set_size": 4}
     limits = {"min_dps": 23.0, "max_price": 1_500 * MILLION}
     requests = [{"request_id": owner, "owner_id": owner, **asked, **limits} for owner in (3, 4)]
