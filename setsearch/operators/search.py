@@ -1,8 +1,8 @@
 """Searches under the stacked score: all sets that reach a score, the cheapest of them, or the strongest.
 
 A large top-n search first runs a *pilot* over a few promising candidates. Any n sets that the pilot finds prove a price
-that need not be exceeded, or a score that must be matched, and the full search forms nothing beyond that bound. The
-pilot only saves work: the result is exact with any pilot, or with none.
+that need not be exceeded, or a score that must be matched, and the full search forms nothing beyond that bound. A very
+large one is also cut down to a *shortlist* of the candidates that can matter. Both only save work: results are exact.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from setsearch.functions.scoring import rate_score, stacked_score
 from setsearch.functions.slots import member_sum, slot_columns, slots
 from setsearch.operators.combinations import TILE_SETS, combinations
 from setsearch.operators.ranking import top_per
+from setsearch.operators.shortlist import needed_for_cheapest, needed_for_strongest
 from setsearch.runtime import join_summary, materialize
 
 _ITEM_COLUMNS = ("row_id", "item_id", "damage", "rof", "cpu", "contract_id", "contract_price", "required", "focus")
@@ -32,6 +33,8 @@ PILOT_ABOVE = 2_000_000
 # About how many sets a pilot forms per search, and the price bands, per factor of e, from which it takes candidates.
 _PILOT_SETS = 1_000
 _PILOT_PRICE_BANDS = 1.5
+# Of fewer candidates than this, a shortlist would keep most.
+SHORTLIST_ABOVE = 200
 
 
 def profile_bases(factors: DataFrame) -> DataFrame:
@@ -78,6 +81,7 @@ class Search:
     carry: Sequence[str] = ()
     tile_sets: int = TILE_SETS
     pilot_above: int = PILOT_ABOVE
+    shortlist_above: int = SHORTLIST_ABOVE
 
     @classmethod
     def over(
@@ -136,22 +140,37 @@ class Search:
         return top_per(sets, self.by, [-F.col("score"), *report_order(sets)], n, "set_rank")
 
     def for_cheapest(self, n: int) -> Search:
-        """Give large searches a price ceiling that spares their ``n`` cheapest sets, and all that tie with those."""
+        """Narrow large searches in ways that spare their ``n`` cheapest sets, and all that tie with those in price."""
         large = self._larger_than(_PILOT_SETS + 200 * n)
         if large is None:
             return self
         found = large.pilot(max(2, self._enough_for(n) // 3), log_band("contract_price", _PILOT_PRICE_BANDS))
         bounded = self._tighten("price_ceiling", F.least, self._nth(found, n, F.col("total_price"), "total_price"))
-        return self.among(materialize(bounded.where(_within_ceiling("contract_price") | self._required())))
+        affordable = self.among(materialize(bounded.where(_within_ceiling("contract_price") | self._required())))
+        return affordable.shortlisted(needed_for_cheapest, n)
 
     def for_strongest(self, n: int) -> Search:
-        """Give large searches a least score that spares their ``n`` strongest sets, and all that tie with those."""
+        """Narrow large searches in ways that spare their ``n`` strongest sets, and all that tie with those in score."""
         large = self._larger_than(_PILOT_SETS + 20 * n)
         if large is None:
             return self
         found = large.pilot(self._enough_for(n) + max(self.sizes), F.lit(0))
         bounded = self._tighten("min_score", F.greatest, self._nth(found, n, -F.col("score"), "score"))
-        return self.among(materialize(bounded.fillna({"min_score": 0.0})))
+        search = self.among(materialize(bounded.fillna({"min_score": 0.0})))
+        # Under a ceiling, a stronger set may be too dear to count as a rival.
+        return search if "price_ceiling" in bounded.columns else search.shortlisted(needed_for_strongest, n)
+
+    def shortlisted(self, needed: Callable[..., DataFrame], n: int) -> Search:
+        """Cut the searches that have very many candidates down to those ``needed`` for their best ``n`` sets."""
+        if not {"required", "focus"}.isdisjoint(self.candidates.columns):
+            return self
+        counts = self.candidates.groupBy(*self.by).count()
+        huge = counts.where(F.col("count") > self.shortlist_above + 2 * n).drop("count")
+        if huge.isEmpty():
+            return self
+        huge = materialize(huge)
+        kept = needed(self.candidates.join(huge, list(self.by), "left_semi"), self.by, max(self.sizes), n)
+        return self.among(materialize(self.candidates.join(huge, list(self.by), "left_anti").unionByName(kept)))
 
     def pilot(self, per_band: int, band: Column) -> DataFrame:
         """The sets of each search's required items and of the ``per_band`` strongest others in every ``band``."""

@@ -1,9 +1,11 @@
-"""Shrink a search of any size to a few hundred candidates, at a small and known cost in its lowest price.
+"""Shrink a search of any size to the few hundred candidates that its best sets can be made of.
 
 In a set, the members that come from one contract are a *pack*, and the damage ranks and rof ranks that they occupy are
 the pack's *role*. With the roles held fixed, the logarithm of the score is a sum of one *worth* per pack, and ranking
-the members afresh can only raise it. So a pack can be swapped for any other that is worth as much in its role. For each
-role and price band it is then enough to keep the ``set_size`` worthiest contracts: one of them is not in the set yet.
+the members afresh can only raise it. So swapping a pack for another that is worth as much in its role never lowers the
+score. A pack is not needed if it has so many better rivals that enough of them must be outside any set that holds it.
+
+Candidates are as :class:`~setsearch.operators.search.Search` holds them, and sets have up to ``width`` members.
 """
 
 from __future__ import annotations
@@ -20,32 +22,61 @@ from setsearch.functions.scoring import DAMAGE_OFFSET, ROF_OFFSET, effect, rank_
 from setsearch.functions.slots import member_sum, slots
 from setsearch.operators.combinations import combinations
 from setsearch.operators.ranking import first_per, top_per
-from setsearch.operators.search import Search
-from setsearch.runtime import materialize
+from setsearch.runtime import join_summary, materialize
 
 # Prices in one band differ by a factor of at most e^(1/32), which is 3.2%.
 PRICE_BANDS = 32
 
-
-def shortlist_for_cheapest(search: Search, price_bands: int = PRICE_BANDS) -> Search:
-    """Keep candidates among which each search's cheapest set is at most one price band dearer than among all."""
-    width = max(search.sizes)
-    contract = [*search.by, "contract_id"]
-    roles = _roles(width)
-    items = search.candidates.select(*contract, "contract_price", "row_id", "damage", "rof")
-    packs = _with_worth(_packs(_best_of_each_contract(items, contract, roles, width), search.by, width), roles, width)
-
-    best_packs = first_per(packs, [*contract, "role"], [-F.col("worth")])
-    banded = best_packs.withColumn("band", log_band("contract_price", price_bands))
-    leaders = top_per(banded, [*search.by, "role", "band"], [-F.col("worth"), "contract_id"], width)
-    by_price = Window.partitionBy(*search.by, "role").orderBy("band", "rank")
-    no_dearer = by_price.rowsBetween(Window.unboundedPreceding, -1)
-    needed = (
-        leaders.withColumn("rivals", F.collect_list("worth").over(no_dearer))
-        .where(F.size(F.filter("rivals", lambda rival: rival >= F.col("worth"))) <= width - F.col("set_size"))
-        .select(*search.by, F.explode("row_ids").alias("row_id"))
+# A gain in worth that still shows in a score after rounding.
+_VISIBLE_GAIN = 1e-6
+
+
+def needed_for_cheapest(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
+    """Drop the candidates whose every set has ``n`` others that are cheaper and no weaker."""
+    role, contract = [*by, "role"], [*by, "contract_id"]
+    packs = materialize(_rated_packs(candidates, by, width))
+    leaders = top_per(first_per(packs, [*contract, "role"], [_worthiest()]), [*role, "band"], [_worthiest()], n + width)
+    lower_bands = Window.partitionBy(*role).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    rivals = F.sort_array(F.flatten(F.collect_list("worths").over(lower_bands)), asc=False)
+    bars = (
+        leaders.groupBy(*role, "band", "set_size")
+        .agg(F.collect_list("worth").alias("worths"))
+        .select(*role, "band", F.get(rivals, n - 1 + width - F.col("set_size")).alias("bar"))
     )
-    return search.among(materialize(search.candidates.join(needed, [*search.by, "row_id"], "left_semi")))
+    needed = packs.join(bars, [*role, "band"]).where(F.col("bar").isNull() | (F.col("worth") > F.col("bar")))
+    return _members_of(needed, candidates, by)
+
+
+def needed_for_strongest(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
+    """Drop the candidates whose every set has ``n`` others with a higher score. Here each item is a pack of its own."""
+    role, items = [*by, "role"], _rated_items(candidates.select(*by, "row_id", "damage", "rof"), width)
+    bars = top_per(items, role, [_worthiest()], n + width - 1).groupBy(*role).agg(F.min("worth").alias("bar"))
+    needed = join_summary(items, bars, role).where(F.col("worth") >= F.col("bar") - _VISIBLE_GAIN)
+    return _members_of(needed.withColumn("row_ids", F.array("row_id")), candidates, by)
+
+
+def enough_for_nearly_cheapest(candidates: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    """Keep candidates among which reaching any score costs at most one price band more than among all.
+
+    Rivals from the same band count too, so the result is bounded even if very many prices tie or one bundle is huge.
+    """
+    role, contract = [*by, "role"], [*by, "contract_id"]
+    packs = _rated_packs(_best_of_each_contract(candidates, contract, width), by, width)
+    best_packs = first_per(packs, [*contract, "role"], [_worthiest()])
+    leaders = top_per(best_packs, [*role, "band"], [_worthiest(), "contract_id"], width)
+    no_dearer = Window.partitionBy(*role).orderBy("band", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    rivalled = leaders.withColumn("rivals", F.collect_list("worth").over(no_dearer))
+    better_rivals = F.size(F.filter("rivals", lambda rival: rival >= F.col("worth")))
+    return _members_of(rivalled.where(better_rivals <= width - F.col("set_size")), candidates, by)
+
+
+def _worthiest() -> Column:
+    return -F.col("worth")
+
+
+def _members_of(packs: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+    members = packs.select(*by, F.explode("row_ids").alias("row_id")).distinct()
+    return candidates.join(members, [*by, "row_id"], "left_semi")
 
 
 def _roles(width: int) -> Column:
@@ -66,37 +97,43 @@ def _roles(width: int) -> Column:
     return F.from_json(F.lit(json.dumps(roles)), f"ARRAY<ARRAY<{role}>>")
 
 
-def _with_worth(packs: DataFrame, roles: Column, width: int) -> DataFrame:
-    """One row per pack and role of its size, with its ``worth`` in that role in place of its statistics."""
+def _with_worth(packs: DataFrame, largest: int, width: int) -> DataFrame:
+    """One row per pack, of up to ``largest`` items, and role of its size, with its ``worth`` in that role."""
     gains = [
         sign * F.log(effect(value, F.get(f"{field}_weights", rank)))
         for field, sign in (("damage", 1), ("rof", -1))
-        for rank, value in enumerate(slots(field, width))
+        for rank, value in enumerate(slots(field, largest))
     ]
-    rated = packs.select("*", F.inline(roles[F.col("set_size")])).withColumn("worth", member_sum(gains))
-    return rated.drop("damage_weights", "rof_weights", *slots("damage", width), *slots("rof", width))
+    rated = packs.select("*", F.inline(_roles(width)[F.col("set_size")])).withColumn("worth", member_sum(gains))
+    return rated.drop("damage_weights", "rof_weights", *slots("damage", largest), *slots("rof", largest))
 
 
-def _best_of_each_contract(items: DataFrame, contract: Sequence[str], roles: Column, width: int) -> DataFrame:
-    """Cut large bundles down to the items that are among their ``width`` worthiest in some role. This loses nothing."""
-    large = materialize(items.groupBy(*contract).count().where(F.col("count") > 2 * width))
-    alone = items.join(large, list(contract), "left_semi").withColumns(
-        {"set_size": F.lit(1), "damage_1": F.col("damage"), "rof_1": F.col("rof")}
-    )
-    best = top_per(_with_worth(alone, roles, 1), [*contract, "role"], [-F.col("worth"), "row_id"], width)
-    return items.join(large, list(contract), "left_anti").unionByName(best.select(*items.columns).distinct())
+def _rated_items(items: DataFrame, width: int) -> DataFrame:
+    """Each item's worth in every role of one."""
+    alone = items.withColumns({"set_size": F.lit(1), "damage_1": F.col("damage"), "rof_1": F.col("rof")})
+    return _with_worth(alone, 1, width)
 
 
-def _packs(items: DataFrame, by: Sequence[str], width: int) -> DataFrame:
-    """All choices of one to ``width`` items from a single contract, with their ``row_ids``."""
+def _rated_packs(candidates: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    """Every choice of items from one contract, as ``row_ids``, with its price ``band`` and its worth in every role."""
     sizes = list(range(1, width + 1))
+    items = candidates.select(*by, "contract_id", "contract_price", "row_id", "damage", "rof")
     sized = items.withColumn("set_size", F.explode(F.lit(sizes))).withColumn("bundle", F.col("contract_id"))
-    return combinations(materialize(sized), [*by, "bundle", "set_size"], sizes).select(
+    packs = combinations(materialize(sized), [*by, "bundle", "set_size"], sizes).select(
         *by,
         "set_size",
         F.col("bundle").alias("contract_id"),
-        F.col("total_price").alias("contract_price"),
+        log_band("total_price", PRICE_BANDS).alias("band"),
         F.array(*[member["row_id"] for member in slots("member", width)]).alias("row_ids"),
         *slots("damage", width),
         *slots("rof", width),
     )
+    return _with_worth(packs, width, width)
+
+
+def _best_of_each_contract(items: DataFrame, contract: Sequence[str], width: int) -> DataFrame:
+    """Cut large bundles down to the items that are among their ``width`` worthiest in some role."""
+    large = materialize(items.groupBy(*contract).count().where(F.col("count") > 2 * width))
+    rated = _rated_items(items.join(large, list(contract), "left_semi"), width)
+    best = top_per(rated, [*contract, "role"], [_worthiest(), "row_id"], width)
+    return items.join(large, list(contract), "left_anti").unionByName(best.select(*items.columns).distinct())

@@ -10,8 +10,9 @@ from setsearch.operators.pools import current_listings, offers, within_limits
 from setsearch.operators.ranking import first_per
 from setsearch.operators.sampling import sampled_scores, search_sizes
 from setsearch.operators.search import Search
-from setsearch.operators.shortlist import shortlist_for_cheapest
+from setsearch.operators.shortlist import enough_for_nearly_cheapest
 from setsearch.operators.tiers import set_sizes, tier_candidates
+from setsearch.runtime import materialize
 from setsearch.sources.tables import Tables
 
 TIER = ["tier_name"]
@@ -32,7 +33,8 @@ def cross_market_cheapest_set(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("contract_id", F.concat_ws("/", "market_id", "contract_id"))
     )
     search = Search.over(_once_per_item(candidates), TIER, set_sizes(tables.tiers), carry=["market_id"])
-    cheapest = with_texts(shortlist_for_cheapest(search.for_cheapest(1)).cheapest(1))
+    shortlist = materialize(enough_for_nearly_cheapest(search.candidates, TIER, max(search.sizes)))
+    cheapest = with_texts(search.among(shortlist).cheapest(1))
     markets = F.concat_ws(",", *slot_columns(cheapest, "market_id"))
     counted = cheapest.join(search_sizes(search), TIER)
     return counted.select("tier_name", "offer_count", "members", markets.alias("markets"), "score", "total_price")

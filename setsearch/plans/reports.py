@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setsearch.defaults import REPORT_SIZE
 from setsearch.functions.slots import contracts_text, members_text
 from setsearch.functions.text import price_text, report_title
 from setsearch.functions.times import refresh_label
 from setsearch.operators.pools import MARKET, current_listings, listings_of, pools, recent_pools
 from setsearch.operators.pricing import price_sets
 from setsearch.operators.search import top_sets
-from setsearch.operators.tiers import POOL_TIER, select_tiers, tier_search
+from setsearch.operators.tiers import POOL_TIER, filter_counts, select_tiers, tier_search
 from setsearch.plans import refresh
 from setsearch.plans.searches import stage_search
 from setsearch.runtime import materialize
@@ -40,12 +41,17 @@ def cheapest_sets(
     tiers, warehouse = select_tiers(tables.tiers, set_size), tables.warehouse(out_dir)
     reported = tiers.select("tier_name")
     if reuse_sets:
-        sets = price_sets(reaching_target(warehouse.sets.read(), tiers), tables.listings)
+        if not warehouse.sets.batches():
+            raise ValueError(f"no sets are stored in {warehouse.folder}")
+    elif out_dir is None:
+        # Nothing else will read a scratch store, so it need hold only the sets that a report could show.
+        reportable = tier_search(tables.listings, tiers).for_cheapest(REPORT_SIZE)
+        warehouse.sets.replace(reportable.sets(), filter_counts(tables.listings, tiers))
     else:
-        # Nothing else will read a scratch store, so there it need not hold the sets between floor and target.
-        searched = tiers.withColumn("score_floor", F.col("target_score")) if out_dir is None else tiers
-        stage_search(tables.listings, searched, warehouse.sets, clearing=reported).commit()
-        sets = reaching_target(warehouse.sets.read(), tiers)
+        stage_search(tables.listings, tiers, warehouse.sets, clearing=reported).commit()
+    sets = reaching_target(warehouse.sets.read(), tiers)
+    if reuse_sets:
+        sets = price_sets(sets, tables.listings)
     index = warehouse.sets.index().join(reported, "tier_name", "left_semi")
     write_reports(warehouse.pool_reports, top_sets(sets, POOL_TIER), index, clearing=reported)
     reports = read_reports(warehouse.pool_reports).join(reported, "tier_name", "left_semi")

@@ -19,8 +19,9 @@ from setsearch.operators.frontier import frontier
 from setsearch.operators.pricing import price_sets, set_contracts
 from setsearch.operators.sampling import sampled_scores
 from setsearch.operators.search import Search
-from setsearch.operators.shortlist import shortlist_for_cheapest
+from setsearch.operators.shortlist import enough_for_nearly_cheapest
 from setsearch.operators.swaps import swap_paths
+from setsearch.runtime import materialize
 from tests.exhaustive import all_sets, cheapest_union, greedy_swaps, grouped, lowest_price, score_of
 from tests.made_up import roll
 from tests.support import frame, tuples
@@ -121,14 +122,14 @@ def test_sets_hold_at_least_one_item_in_focus(spark):
 
 
 @pytest.mark.parametrize("n", [1, 40])
-def test_pilots_save_work_and_change_no_result(spark, n):
+def test_pilots_and_shortlists_save_work_and_change_no_result(spark, n):
     rows = [
         *candidates(1, 34, 4, 3400.0),
         *candidates(2, 50, 3, 3250.0),
         *candidates(3, 30, 4, 9000.0),
         *candidates(4, 5, 4),
     ]
-    search, everything = search_over(spark, rows, pilot_above=0), expected_sets(rows)
+    search, everything = search_over(spark, rows, pilot_above=0, shortlist_above=-100), expected_sets(rows)
     assert_same_sets(search.cheapest(n), {name: group[:n] for name, group in everything.items()})
     by_score = {name: sorted(group, key=lambda found: -found.score)[:n] for name, group in everything.items()}
     assert_same_sets(search.strongest(n), by_score)
@@ -145,7 +146,7 @@ def test_frontier_is_the_unbeaten_sets(spark):
         for found in sorted(group, key=lambda found: (found.price, -found.score)):
             if not expected[name] or found.score > expected[name][-1].score:
                 expected[name].append(found)
-    assert_same_sets(frontier(search_over(spark, rows, tile_sets=2_000)), expected)
+    assert_same_sets(frontier(search_over(spark, rows, tile_sets=2_000, shortlist_above=0)), expected)
 
 
 def test_disjoint_sets_over_several_passes(spark):
@@ -194,7 +195,8 @@ def test_shortlist_is_short_and_keeps_a_nearly_cheapest_set(spark):
             )
             if 1 < row["damage"] < 1.2:
                 rows.append(row | deal)
-    shortlist = shortlist_for_cheapest(search_over(spark, rows))
+    search = search_over(spark, rows)
+    shortlist = search.among(materialize(enough_for_nearly_cheapest(search.candidates, ["name"], 4)))
     assert shortlist.candidates.count() < len(rows) * 0.9
     found = dict(tuples(shortlist.lowest_prices()))
     for name, items in grouped(rows, itemgetter("name")).items():
