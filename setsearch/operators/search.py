@@ -33,6 +33,8 @@ PILOT_ABOVE = 2_000_000
 # About how many sets a pilot forms per search, and the price bands, per factor of e, from which it takes candidates.
 _PILOT_SETS = 1_000
 _PILOT_PRICE_BANDS = 1.5
+# A further pilot pays while a search has this many times the candidates that it would take from one band.
+_PILOT_REACH = 10
 # Of fewer candidates than this, a shortlist would keep most.
 SHORTLIST_ABOVE = 200
 
@@ -141,13 +143,18 @@ class Search:
 
     def for_cheapest(self, n: int) -> Search:
         """Narrow large searches in ways that spare their ``n`` cheapest sets, and all that tie with those in price."""
+        search, per_band = self, max(2, self._enough_for(n) // 3)
         large = self._larger_than(_PILOT_SETS + 200 * n)
-        if large is None:
-            return self
-        found = large.pilot(max(2, self._enough_for(n) // 3), log_band("contract_price", _PILOT_PRICE_BANDS))
-        bounded = self._tighten("price_ceiling", F.least, self._nth(found, n, F.col("total_price"), "total_price"))
-        affordable = self.among(materialize(bounded.where(_within_ceiling("contract_price") | self._required())))
-        return affordable.shortlisted(needed_for_cheapest, n)
+        while large is not None:
+            found = large.pilot(per_band, log_band("contract_price", _PILOT_PRICE_BANDS))
+            bounded = search._tighten("price_ceiling", F.least, self._nth(found, n, "total_price"))
+            search = self.among(materialize(bounded.where(_within_ceiling("contract_price") | self._required())))
+            if n <= SHORTLIST_ABOVE:
+                return search.shortlisted(needed_for_cheapest, n)
+            # A shortlist for so many sets would be long, so what is still large gets ever wider pilots instead.
+            per_band *= 2
+            large = search._larger_than(math.comb(_PILOT_REACH * per_band, max(self.sizes)))
+        return search
 
     def for_strongest(self, n: int) -> Search:
         """Narrow large searches in ways that spare their ``n`` strongest sets, and all that tie with those in score."""
@@ -155,7 +162,7 @@ class Search:
         if large is None:
             return self
         found = large.pilot(self._enough_for(n) + max(self.sizes), F.lit(0))
-        bounded = self._tighten("min_score", F.greatest, self._nth(found, n, -F.col("score"), "score"))
+        bounded = self._tighten("min_score", F.greatest, self._nth(found, n, "score", descending=True))
         search = self.among(materialize(bounded.fillna({"min_score": 0.0})))
         # Under a ceiling, a stronger set may be too dear to count as a rival.
         return search if "price_ceiling" in bounded.columns else search.shortlisted(needed_for_strongest, n)
@@ -195,9 +202,9 @@ class Search:
             return None
         return self.among(join_summary(self.candidates, large, self.by, "left_semi"))
 
-    def _nth(self, sets: DataFrame, n: int, order: Column, value: str) -> DataFrame:
+    def _nth(self, sets: DataFrame, n: int, value: str, descending: bool = False) -> DataFrame:
         """Each search's ``_bound``: the ``value`` of its ``n``-th set, if it has that many."""
-        ranked = top_per(sets.select(*self.by, value), self.by, [order], n)
+        ranked = top_per(sets.select(*self.by, value), self.by, [-F.col(value) if descending else value], n)
         return ranked.groupBy(*self.by).agg(F.max(F.when(F.col("rank") == n, F.col(value))).alias("_bound"))
 
     def _tighten(self, name: str, tighter: Callable[..., Column], bounds: DataFrame) -> DataFrame:

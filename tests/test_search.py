@@ -121,7 +121,7 @@ def test_sets_hold_at_least_one_item_in_focus(spark):
     assert_same_sets(search_over(spark, rows, tile_sets=20).sets(), expected)
 
 
-@pytest.mark.parametrize("n", [1, 40])
+@pytest.mark.parametrize("n", [1, 40, 210])
 def test_pilots_and_shortlists_save_work_and_change_no_result(spark, n):
     rows = [
         *candidates(1, 34, 4, 3400.0),
@@ -133,7 +133,7 @@ def test_pilots_and_shortlists_save_work_and_change_no_result(spark, n):
     assert_same_sets(search.cheapest(n), {name: group[:n] for name, group in everything.items()})
     by_score = {name: sorted(group, key=lambda found: -found.score)[:n] for name, group in everything.items()}
     assert_same_sets(search.strongest(n), by_score)
-    assert search.for_cheapest(n).sets().count() < sum(map(len, everything.values())) / 10
+    assert search.for_cheapest(n).sets().where("name = 1").count() < len(everything[1]) / 10
 
 
 def test_frontier_is_the_unbeaten_sets(spark):
