@@ -17,7 +17,7 @@ from setsearch.functions.slots import member_array
 from setsearch.operators.pricing import set_contracts
 from setsearch.operators.ranking import top_per
 from setsearch.operators.search import Search
-from setsearch.runtime import materialize
+from setsearch.runtime import carry_over, materialize
 
 SETS_PER_PASS = 4_000
 TURNS_PER_PASS = 16
@@ -57,7 +57,7 @@ def serve_in_turn(
 
 
 def _without_taken(candidates: DataFrame, picked: DataFrame, group: Sequence[str]) -> DataFrame:
-    return materialize(candidates.join(set_contracts(picked), [*group, "contract_id"], "left_anti"))
+    return carry_over(candidates.join(set_contracts(picked), [*group, "contract_id"], "left_anti"))
 
 
 def _pick(ranked: DataFrame, group: Sequence[str], depth: int, once: bool) -> tuple[DataFrame, DataFrame]:

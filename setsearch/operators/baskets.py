@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from setsearch.functions.slots import member_array, slot_columns
 from setsearch.operators.ranking import first_per
 from setsearch.operators.search import Search
-from setsearch.runtime import join_summary, materialize, spread
+from setsearch.runtime import carry_over, join_summary, materialize, spread
 
 _SALTS = 16
 
@@ -29,7 +29,7 @@ def cheapest_baskets(search: Search, basket: Sequence[str]) -> DataFrame:
     options = materialize(_options(search, basket))
     baskets = options.where(F.col("part") == 1).drop("part")
     for part in range(2, (options.agg(F.max("part")).first()[0] or 0) + 1):
-        baskets = materialize(_extended(baskets, options.where(F.col("part") == part), basket, part))
+        baskets = carry_over(_extended(baskets, options.where(F.col("part") == part), basket, part))
     priced = baskets.withColumn("basket_price", F.col("own_price") + _shared_total("price"))
     cheapest = first_per(priced, basket, ["basket_price", "contracts"])
     return cheapest.select(*basket, "part_count", "basket_price", "separate_price", "contracts")

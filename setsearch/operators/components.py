@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setsearch.runtime import materialize
+from setsearch.runtime import carry_over, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     between_two = edges.where(F.col("a") != F.col("b"))
-    return materialize(between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return carry_over(between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _ticket(end: str, seed: int) -> Column:

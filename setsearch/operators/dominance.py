@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from setsearch.functions.numeric import log_band
 from setsearch.functions.ranges import nodes_holding, nodes_up_to
 from setsearch.operators.ranking import numbered, top_per
-from setsearch.runtime import materialize, spread
+from setsearch.runtime import carry_over, materialize, spread
 
 POINT = ["damage", "rof", "price"]
 
@@ -40,7 +40,7 @@ def least_beaten(rows: DataFrame, by: Sequence[str], k: int, sieve_above: int =
     points = materialize(rows.groupBy(*by, *POINT).agg(F.count("*").alias("copies")))
     size = points.count()
     while size > sieve_above:
-        points = materialize(_sieve(points, by, k))
+        points = carry_over(_sieve(points, by, k))
         before, size = size, points.count()
         if 2 * size > before:
             break
@@ -118,7 +118,7 @@ def dominance_layers(rows: DataFrame, by: Sequence[str], block_size: int = LAYER
         settled = _layer_block(waiting.where(F.col("place") <= end), by, order)
         if end < largest:
             settled = materialize(settled)
-            waiting = materialize(_hand_on(settled, waiting.where(F.col("place") > end), by))
+            waiting = carry_over(_hand_on(settled, waiting.where(F.col("place") > end), by))
         layers.append(settled.select(*names, "layer_no"))
     return reduce(DataFrame.unionByName, layers)
 

@@ -72,9 +72,13 @@ def nearest(
 
         wider = F.when(reach * _GROWTH < F.col("extent"), reach * _GROWTH).otherwise(math.inf)
         grid = materialize(grid.where(reach < math.inf).withColumns({"cleared": reach, "reach": wider}))
+        if grid.isEmpty():
+            break
         unanswered = waiting.join(found[-1].select("query.row_id"), "row_id", "left_anti")
-        if grid.isEmpty() or (waiting := materialize(unanswered.join(grid, list(by), "left_semi"))).isEmpty():
-            return reduce(DataFrame.unionByName, found)
+        waiting = materialize(unanswered.join(grid, list(by), "left_semi"))
+        if waiting.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
 def _cell(item: Column, axis: str, shift: float = 0.0) -> Column:

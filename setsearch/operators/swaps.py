@@ -11,7 +11,7 @@ from setsearch.functions.numeric import round6
 from setsearch.functions.scoring import members_score
 from setsearch.operators.pools import KIT, MARKET
 from setsearch.operators.ranking import first_per
-from setsearch.runtime import join_summary, materialize, spread
+from setsearch.runtime import carry_over, join_summary, materialize, spread
 
 SHELF_OFFERS = 512
 
@@ -51,7 +51,7 @@ def swap_paths(
         tried = browsing.select(
             *KIT, "base_score", "shelf_count", F.size("path").alias("before"), _walk(gain).alias("path")
         )
-        best = materialize(first_per(tried, KIT, [-F.size("path"), F.element_at("path", -1)]))
+        best = carry_over(first_per(tried, KIT, [-F.size("path"), F.element_at("path", -1)]))
         may_go_on = (F.col("shelf_count") > 1) & (F.size("path") > F.col("before"))
         finished.append(best.where(~may_go_on))
         moving = best.where(may_go_on).select(*moving.columns)

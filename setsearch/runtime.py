@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 10_000
 
+# Streams drop nothing as late, so their state grows with the data and must not live on the heap.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -23,6 +26,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
@@ -39,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="setsearch-")
     if context.getCheckpointDir() is None:
@@ -58,6 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def carry_over(rows: DataFrame) -> DataFrame:
+    """Materialize what one pass of a loop hands to the next, as a table in the shared folder.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes that number has
+    millions of digits and planning stalls. A written table has its true size.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``rows`` as a broadcast table if there are at most ``limit``; otherwise materialized, for a shuffled join."""
     head = rows.limit(limit + 1).toArrow()
@@ -80,6 +95,15 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
     The count is explicit because adaptive execution sizes partitions by bytes and would merge these.
     """
-    spark = rows.sparkSession
-    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(count, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, but at least one per core and, on one machine, at most two."""
+    cores = spark.sparkContext.defaultParallelism
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(count, 2 * cores) if _is_local(spark) else count
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

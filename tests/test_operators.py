@@ -154,12 +154,12 @@ def test_nearest_point_with_slack_stays_within_it(spark):
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
-    nodes = random.Random(0).sample(range(1_000), 1_000)
-    chain, star = nodes[:600], nodes[600:998]
-    edges = [*itertools.pairwise(chain), *[(star[0], leaf) for leaf in star], nodes[998:], nodes[998:]]
+    nodes = random.Random(0).sample(range(30_000), 30_000)
+    chain, star = nodes[:20_000], nodes[20_000:-2]
+    edges = [*itertools.pairwise(chain), *[(star[0], leaf) for leaf in star], nodes[-2:], nodes[-2:]]
     labels = connected_components(frame(spark, [{"a": a, "b": b} for a, b in edges])).collect()
     found = [sorted(row.node for row in rows) for rows in grouped(labels, itemgetter("component")).values()]
-    assert sorted(found) == sorted(map(sorted, [chain, star, nodes[998:]]))
+    assert sorted(found) == sorted(map(sorted, [chain, star, nodes[-2:]]))
 
 
 def test_k_means_finds_each_groups_own_clusters(spark):
