@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from setsearch.functions.slots import member_array
 from setsearch.operators.pricing import set_contracts
-from setsearch.operators.ranking import top_per
+from setsearch.operators.ranking import first_per, top_per
 from setsearch.operators.search import Search
 from setsearch.runtime import carry_over, materialize
 
@@ -40,20 +40,24 @@ def serve_in_turn(
 ) -> DataFrame:
     """Serve the searches of each ``queue`` in ``order``: each takes its first set that is still wholly on sale.
 
-    ``queue`` and ``order`` name columns of the search. A search whose sets are all blocked gets no row.
+    ``queue`` and ``order`` name columns of the search. There is one row per search that has any set; if all of them are
+    blocked, its set columns are null.
     """
-    picks = []
+    asker = list(dict.fromkeys([*search.by, *search.terms]))
+    first_choices = materialize(search.cheapest(1).drop("set_rank"))
+    served = picked = materialize(first_per(first_choices, queue, order))
+    search = search.among(search.candidates.join(first_choices, search.by, "left_semi"))
+    picks = [picked]
     while True:
-        waiting = search.candidates.select(*dict.fromkeys([*search.by, *queue, *order])).distinct()
-        called = materialize(top_per(waiting, queue, order, turns, "turn"))
-        serving = materialize(search.candidates.join(called.select(*search.by, "turn"), search.by))
+        search = search.among(_without_taken(search.candidates.join(served, search.by, "left_anti"), picked, queue))
+        if search.candidates.isEmpty():
+            return first_choices.select(*asker).join(reduce(DataFrame.unionByName, picks), asker, "left")
+        called = materialize(top_per(search.candidates.select(*asker).distinct(), queue, order, turns, "turn"))
+        serving = materialize(search.candidates.join(called, asker))
         picked, unfinished = _pick(search.among(serving, "turn").cheapest(depth), queue, depth, once=True)
         picks.append(picked)
         before_halt = F.col("halted_at").isNull() | (F.col("turn") < F.col("halted_at"))
         served = called.join(unfinished, list(queue), "left").where(before_halt)
-        search = search.among(_without_taken(search.candidates.join(served, search.by, "left_anti"), picked, queue))
-        if search.candidates.isEmpty():
-            return reduce(DataFrame.unionByName, picks)
 
 
 def _without_taken(candidates: DataFrame, picked: DataFrame, group: Sequence[str]) -> DataFrame:

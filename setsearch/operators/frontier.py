@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import log_band
@@ -15,7 +15,6 @@ from setsearch.operators.shortlist import needed_for_cheapest
 from setsearch.runtime import join_summary, materialize
 
 _PILOT_BANDS = 1
-_STAIR_BANDS = 12
 
 
 def frontier(search: Search) -> DataFrame:
@@ -26,7 +25,7 @@ def frontier(search: Search) -> DataFrame:
     """
     search = search.shortlisted(needed_for_cheapest, 1)
     stairs = materialize(join_summary(search.candidates, _pilot_stairs(search), search.by))
-    step = F.least(log_band("total_price", _STAIR_BANDS) - F.col("first_band"), F.size("stairs")) - 1
+    step = F.least(_price_band() - F.col("first_band"), F.size("stairs")) - 1
     to_match = F.coalesce(F.get("stairs", step.cast("int")), F.lit(0.0))
     contenders = search.among(stairs, "first_band", "stairs").sets(to_match).drop("first_band", "stairs")
 
@@ -36,10 +35,15 @@ def frontier(search: Search) -> DataFrame:
     return ranked.where(score > F.coalesce("cheaper_best", F.lit(-math.inf))).drop("cheaper_best")
 
 
+def _price_band() -> Column:
+    """Bands about 8% wide at usual prices. In the innermost loop, roots cost far less than a logarithm."""
+    return F.floor(8 * F.sqrt(F.sqrt(F.sqrt("total_price"))))
+
+
 def _pilot_stairs(search: Search) -> DataFrame:
     """``stairs[i]``: the best score that the pilot finds in the price bands up to ``first_band + i``."""
     pilot = search.pilot(max(search.sizes), log_band("contract_price", _PILOT_BANDS))
-    banded = pilot.withColumn("band", log_band("total_price", _STAIR_BANDS))
+    banded = pilot.withColumn("band", _price_band())
     bands = banded.groupBy(*search.by, "band").agg(F.max("score").alias("best"))
     found = bands.groupBy(*search.by).agg(
         F.min("band").alias("first_band"),

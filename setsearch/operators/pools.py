@@ -101,7 +101,8 @@ def with_pool_as_of(rows: DataFrame, time: str, listings: DataFrame) -> DataFram
     Rows and pools are merged into one timeline and the pools' times carried forward, so no pairs are formed.
     """
     asking = rows.select(*MARKET, F.col(time).alias("at"), F.struct(*rows.columns).alias("row"))
-    timeline = asking.unionByName(pools(listings).withColumn("at", F.col("taken_at")), allowMissingColumns=True)
+    refreshes = pools(listings).withColumn("at", F.col("taken_at"))
+    timeline = materialize(asking.unionByName(refreshes, allowMissingColumns=True))
     order = ["at", F.col("row").isNotNull()]
     carried = preceding(timeline, MARKET, F.to_date("at"), order, latest=(F.max, F.col("taken_at")))
     return carried.where(F.col("row").isNotNull()).select("row.*", F.col("latest").alias("taken_at"))

@@ -30,28 +30,30 @@ PRICE_BANDS = 32
 # A gain in worth that still shows in a score after rounding.
 _VISIBLE_GAIN = 1e-6
 
+_ROLE = ["search", "role"]
+_CONTRACT = ["search", "contract_id"]
+
 
 def needed_for_cheapest(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
     """Drop the candidates whose every set has ``n`` others that are cheaper and no weaker."""
-    role, contract = [*by, "role"], [*by, "contract_id"]
-    packs = materialize(_rated_packs(candidates, by, width))
-    leaders = top_per(first_per(packs, [*contract, "role"], [_worthiest()]), [*role, "band"], [_worthiest()], n + width)
-    lower_bands = Window.partitionBy(*role).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    packs = materialize(_rated_packs(_items(candidates, by), width))
+    leaders = top_per(_best_packs(packs), [*_ROLE, "band"], [_worthiest()], n + width - 1)
+    lower_bands = Window.partitionBy(*_ROLE).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     rivals = F.sort_array(F.flatten(F.collect_list("worths").over(lower_bands)), asc=False)
     bars = (
-        leaders.groupBy(*role, "band", "set_size")
+        leaders.groupBy(*_ROLE, "band", "set_size")
         .agg(F.collect_list("worth").alias("worths"))
-        .select(*role, "band", F.get(rivals, n - 1 + width - F.col("set_size")).alias("bar"))
+        .select(*_ROLE, "band", F.get(rivals, n - 1 + width - F.col("set_size")).alias("bar"))
     )
-    needed = packs.join(bars, [*role, "band"]).where(F.col("bar").isNull() | (F.col("worth") > F.col("bar")))
+    needed = packs.join(bars, [*_ROLE, "band"]).where(F.col("bar").isNull() | (F.col("worth") > F.col("bar")))
     return _members_of(needed, candidates, by)
 
 
 def needed_for_strongest(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
     """Drop the candidates whose every set has ``n`` others with a higher score. Here each item is a pack of its own."""
-    role, items = [*by, "role"], _rated_items(candidates.select(*by, "row_id", "damage", "rof"), width)
-    bars = top_per(items, role, [_worthiest()], n + width - 1).groupBy(*role).agg(F.min("worth").alias("bar"))
-    needed = join_summary(items, bars, role).where(F.col("worth") >= F.col("bar") - _VISIBLE_GAIN)
+    items = _rated_items(_items(candidates, by), width)
+    bars = top_per(items, _ROLE, [_worthiest()], n + width - 1).groupBy(*_ROLE).agg(F.min("worth").alias("bar"))
+    needed = join_summary(items, bars, _ROLE).where(F.col("worth") >= F.col("bar") - _VISIBLE_GAIN)
     return _members_of(needed.withColumn("row_ids", F.array("row_id")), candidates, by)
 
 
@@ -60,25 +62,33 @@ def enough_for_nearly_cheapest(candidates: DataFrame, by: Sequence[str], width:
 
     Rivals from the same band count too, so the result is bounded even if very many prices tie or one bundle is huge.
     """
-    role, contract = [*by, "role"], [*by, "contract_id"]
-    packs = _rated_packs(_best_of_each_contract(candidates, contract, width), by, width)
-    best_packs = first_per(packs, [*contract, "role"], [_worthiest()])
-    leaders = top_per(best_packs, [*role, "band"], [_worthiest(), "contract_id"], width)
-    no_dearer = Window.partitionBy(*role).orderBy("band", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    packs = _rated_packs(_best_of_each_contract(_items(candidates, by), width), width)
+    leaders = top_per(_best_packs(packs), [*_ROLE, "band"], [_worthiest(), "contract_id"], width)
+    no_dearer = Window.partitionBy(*_ROLE).orderBy("band", "rank").rowsBetween(Window.unboundedPreceding, -1)
     rivalled = leaders.withColumn("rivals", F.collect_list("worth").over(no_dearer))
     better_rivals = F.size(F.filter("rivals", lambda rival: rival >= F.col("worth")))
     return _members_of(rivalled.where(better_rivals <= width - F.col("set_size")), candidates, by)
 
 
-def _worthiest() -> Column:
-    return -F.col("worth")
+def _items(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The candidates with their search's key in one struct. From here on, ``set_size`` is the size of a pack."""
+    return candidates.select(F.struct(*by).alias("search"), "row_id", "damage", "rof", "contract_id", "contract_price")
 
 
 def _members_of(packs: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
-    members = packs.select(*by, F.explode("row_ids").alias("row_id")).distinct()
+    members = packs.select("search.*", F.explode("row_ids").alias("row_id")).distinct()
     return candidates.join(members, [*by, "row_id"], "left_semi")
 
 
+def _worthiest() -> Column:
+    return -F.col("worth")
+
+
+def _best_packs(packs: DataFrame) -> DataFrame:
+    """Each contract's worthiest pack in every role."""
+    return first_per(packs, [*_CONTRACT, "role"], [_worthiest()])
+
+
 def _roles(width: int) -> Column:
     """For packs of each size: every choice of that many damage ranks and rof ranks, with the weights of those ranks."""
 
@@ -114,13 +124,12 @@ def _rated_items(items: DataFrame, width: int) -> DataFrame:
     return _with_worth(alone, 1, width)
 
 
-def _rated_packs(candidates: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+def _rated_packs(items: DataFrame, width: int) -> DataFrame:
     """Every choice of items from one contract, as ``row_ids``, with its price ``band`` and its worth in every role."""
     sizes = list(range(1, width + 1))
-    items = candidates.select(*by, "contract_id", "contract_price", "row_id", "damage", "rof")
     sized = items.withColumn("set_size", F.explode(F.lit(sizes))).withColumn("bundle", F.col("contract_id"))
-    packs = combinations(materialize(sized), [*by, "bundle", "set_size"], sizes).select(
-        *by,
+    packs = combinations(materialize(sized), ["search", "bundle", "set_size"], sizes).select(
+        "search",
         "set_size",
         F.col("bundle").alias("contract_id"),
         log_band("total_price", PRICE_BANDS).alias("band"),
@@ -131,9 +140,9 @@ def _rated_packs(candidates: DataFrame, by: Sequence[str], width: int) -> DataFr
     return _with_worth(packs, width, width)
 
 
-def _best_of_each_contract(items: DataFrame, contract: Sequence[str], width: int) -> DataFrame:
+def _best_of_each_contract(items: DataFrame, width: int) -> DataFrame:
     """Cut large bundles down to the items that are among their ``width`` worthiest in some role."""
-    large = materialize(items.groupBy(*contract).count().where(F.col("count") > 2 * width))
-    rated = _rated_items(items.join(large, list(contract), "left_semi"), width)
-    best = top_per(rated, [*contract, "role"], [_worthiest(), "row_id"], width)
-    return items.join(large, list(contract), "left_anti").unionByName(best.select(*items.columns).distinct())
+    large = materialize(items.groupBy(*_CONTRACT).count().where(F.col("count") > 2 * width))
+    rated = _rated_items(items.join(large, _CONTRACT, "left_semi"), width)
+    best = top_per(rated, [*_CONTRACT, "role"], [_worthiest(), "row_id"], width)
+    return items.join(large, _CONTRACT, "left_anti").unionByName(best.select(*items.columns).distinct())

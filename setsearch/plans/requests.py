@@ -100,15 +100,10 @@ def request_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     requests = resolve_requests(tables, personal=False)
     search = market_search(requests, tables, [*POOL, "requested_at"])
-    satisfiable = materialize(search.lowest_prices())
-    queued = search.among(materialize(search.candidates.join(satisfiable, REQUEST, "left_semi")))
-    grants = with_texts(serve_in_turn(queued, POOL, ["requested_at", "request_id"])).drop("taken_at")
-    status = (
-        F.when(F.col("members").isNotNull(), "granted")
-        .when(F.col("lowest_price").isNotNull(), "sold_out")
-        .otherwise("no_set")
-    )
-    outcomes = requests.join(satisfiable, REQUEST, "left").join(grants, REQUEST, "left")
+    served = with_texts(serve_in_turn(search, POOL, ["requested_at", "request_id"]))
+    served = served.withColumn("outcome", F.when(F.col("members").isNull(), "sold_out").otherwise("granted"))
+    outcomes = requests.join(served.drop("taken_at"), REQUEST, "left")
+    status = F.coalesce("outcome", F.lit("no_set"))
     return outcomes.select("request_id", "taken_at", status.alias("status"), "members", "score", "total_price")
 
 

@@ -129,7 +129,9 @@ def test_pilots_and_shortlists_save_work_and_change_no_result(spark, n):
         *candidates(3, 30, 4, 9000.0),
         *candidates(4, 5, 4),
     ]
-    search, everything = search_over(spark, rows, pilot_above=0, shortlist_above=-100), expected_sets(rows)
+    search, everything = search_over(
+        spark, rows, by=["name", "set_size"], pilot_above=0, shortlist_above=-100
+    ), expected_sets(rows)
     assert_same_sets(search.cheapest(n), {name: group[:n] for name, group in everything.items()})
     by_score = {name: sorted(group, key=lambda found: -found.score)[:n] for name, group in everything.items()}
     assert_same_sets(search.strongest(n), by_score)
@@ -146,7 +148,9 @@ def test_frontier_is_the_unbeaten_sets(spark):
         for found in sorted(group, key=lambda found: (found.price, -found.score)):
             if not expected[name] or found.score > expected[name][-1].score:
                 expected[name].append(found)
-    assert_same_sets(frontier(search_over(spark, rows, tile_sets=2_000, shortlist_above=0)), expected)
+    assert_same_sets(
+        frontier(search_over(spark, rows, by=["name", "set_size"], tile_sets=2_000, shortlist_above=0)), expected
+    )
 
 
 def test_disjoint_sets_over_several_passes(spark):
@@ -166,7 +170,9 @@ def test_a_queue_is_served_in_turn_over_several_passes(spark):
     for name, group in expected_sets(rows).items():
         expected[name] = [found for found in group if taken.isdisjoint(found.contracts)][:1]
         taken.update(*[found.contracts for found in expected[name]])
-    assert_same_sets(serve_in_turn(search_over(spark, rows, ["pool"]), ["pool"], ["name"], depth=6, turns=3), expected)
+    assert_same_sets(
+        serve_in_turn(search_over(spark, rows, ["pool"]), ["pool"], ["name"], depth=6, turns=3).dropna(), expected
+    )
 
 
 def test_baskets_when_most_contracts_are_shared(spark):
