@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 # A line of the refresh log, as in "[30.01.24] Time - 23_57_12": how it is written and how it is read.

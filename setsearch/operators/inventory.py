@@ -78,7 +78,7 @@ def sheet_sets(lines: DataFrame, limits: DataFrame) -> DataFrame:
     found = slots("member", SET_SIZE)
     required_count = member_sum(member["required"].cast("int") for member in found)
     members = [F.array(*found)[(place + required_count) % SET_SIZE] for place in range(SET_SIZE)]
-    # A pasted price may be negative, so only a whole set can be judged too dear.
+    # A pasted price may be negative, so only a whole set is known to be too dear.
     return sets.where(F.col("max_price").isNull() | (F.col("total_price") <= F.col("max_price"))).select(
         *SHEET,
         *[member["row_id"].alias(f"row_{slot}") for slot, member in enumerate(members, 1)],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from setsearch.functions.numeric import is_finite
 from setsearch.functions.times import latest_first
 from setsearch.operators.ranking import first_per, preceding, top_per, with_neighbours
-from setsearch.runtime import materialize
+from setsearch.runtime import broadcast_if_small, materialize
 
 MARKET = ["market_id", "category"]
 POOL = [*MARKET, "taken_at"]
@@ -74,8 +74,8 @@ def recent_pools(listings: DataFrame, count: int) -> DataFrame:
 
 
 def listings_of(listings: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The listings of the pools named in ``chosen``."""
-    return listings.join(chosen.select(*POOL), POOL, "left_semi")
+    """The listings of the pools named in ``chosen``. If those are few enough, the listings are not shuffled."""
+    return listings.join(broadcast_if_small(pools(chosen)), POOL, "left_semi")
 
 
 def current_listings(listings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models of prices, sales and kinds of item. Those that predict are judged on later data than they learn from."""
+"""Models of prices, sales and kinds of item. Those that predict are measured on later data than they learn from."""
 
 from __future__ import annotations
 

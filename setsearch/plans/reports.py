@@ -116,9 +116,9 @@ def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def search_and_publish(listings: DataFrame, refreshes: DataFrame, tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Store every tier's sets for the pools in ``refreshes``, publish their reports, and return all published lines."""
-    stage_search(listings, tables.tiers, warehouse.sets).commit()
-    sets = reaching_target(listings_of(warehouse.sets.read(), refreshes), tables.tiers)
-    publish(top_sets(sets, POOL_TIER), refreshes, tables, warehouse.published)
+    stored = stage_search(listings, tables.tiers, warehouse.sets)
+    stored.commit()
+    publish(top_sets(reaching_target(stored.read(), tables.tiers), POOL_TIER), refreshes, tables, warehouse.published)
     reports = read_reports(warehouse.published).join(tables.restrict(warehouse.published.index()), PUBLISHED)
     heading = ["market_id", "tier_name", "set_rank", "workbook", "title"]
     return reports.select(*heading, *REPORT_LINE, "price_text", "refresh_label")

@@ -8,7 +8,7 @@ WITH on_sale AS MATERIALIZED (
     JOIN on_sale c USING (market_id, category)
     JOIN on_sale d USING (market_id, category)
     WHERE a.row_id < b.row_id AND b.row_id < c.row_id AND c.row_id < d.row_id
-), judged AS (
+), tested AS (
     SELECT market_id, category,
            round(8000 * base_damage * list_product([1 + (d - 1) * exp(-pow((i - 1) / 2.67e0, 2)) FOR d, i IN damages])
                  / (base_cycle * list_product([1 - (1 - r) * exp(-pow(i / 2.67e0, 2)) FOR r, i IN rofs])), 6)
@@ -25,5 +25,5 @@ WITH on_sale AS MATERIALIZED (
 SELECT market_id, category,
        count(*) FILTER (stacked AND additive) AS both_pass, count(*) FILTER (stacked AND NOT additive) AS stacked_only,
        count(*) FILTER (NOT stacked AND additive) AS additive_only, count(*) FILTER (NOT stacked AND NOT additive) AS neither_pass
-FROM judged
+FROM tested
 GROUP BY ALL

@@ -24,13 +24,17 @@ _FRESH_START = "-full"
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """A batch that is written, but that readers do not see yet."""
+    """A batch that is written. Readers of its table see it only once it is committed."""
 
-    spark: SparkSession
-    marker: str
+    table: Table
+    name: str
 
     def commit(self) -> None:
-        files.touch(self.spark, self.marker)
+        files.touch(self.table.spark, f"{self.table.path}/committed/{self.name}")
+
+    def read(self) -> DataFrame:
+        """The rows of this batch alone, read back from its files."""
+        return self.table.file_format.reader(self.table.spark, self.table.schema).load(self.table.folder_of(self.name))
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,7 @@ class Table:
             columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in StructType.fromDDL(schema)]
             declared = {"rows": rows, "index": index}[part].selectExpr(*columns)
             file_format.writer(declared).save(self.folder_of(batch, part))
-        return StagedBatch(self.spark, f"{self.path}/committed/{batch}")
+        return StagedBatch(self, batch)
 
     def _load(self, part: str, batches: Sequence[str]) -> DataFrame:
         """The rows or index entries of ``batches``, each with the name of its ``batch``."""

@@ -34,7 +34,7 @@ def stop_at_commit(monkeypatch, table: str) -> None:
     commit = StagedBatch.commit
 
     def commit_or_stop(batch: StagedBatch) -> None:
-        if f"/{table}/" in batch.marker:
+        if batch.table.path.endswith(f"/{table}"):
             raise InterruptedError(table)
         commit(batch)
 
