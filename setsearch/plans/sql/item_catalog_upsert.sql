@@ -1,5 +1,6 @@
 WITH landed AS (
     SELECT * FROM ${feed_listings} ANTI JOIN ${pools} USING (market_id, category, taken_at)
+    WHERE damage > 0 AND rof > 0
     QUALIFY pos = min(pos) OVER (PARTITION BY fetch_id, item_id)
 )
 SELECT item_id, count(*) AS sightings, count(DISTINCT market_id) AS market_count, min(taken_at) AS first_seen,

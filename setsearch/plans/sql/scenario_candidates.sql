@@ -5,7 +5,7 @@ WITH priced AS (
 ), on_sale AS MATERIALIZED (
     SELECT *, arg_min(price, pos) OVER (PARTITION BY fetch_id, plex_rate, contract_id) AS contract_price
     FROM priced
-    QUALIFY pos = min(pos) OVER (PARTITION BY fetch_id, plex_rate, item_id)
+    QUALIFY pos = min(pos) FILTER (damage > 0 AND rof > 0) OVER (PARTITION BY fetch_id, plex_rate, item_id)
 )
 SELECT *, struct_pack(market_id, taken_at, tier_name, plex_rate) AS search, target_score AS min_score, false AS required
 FROM on_sale JOIN tiers USING (category)

@@ -123,7 +123,8 @@ def _listings(rng: random.Random) -> list[dict]:
             for change in ({"price": 250_000_000}, {"contract_id": str(next(ids))}, {"cpu": 21.0}):
                 stock[rng.randrange(len(stock))] |= change
             spoiled = rng.random() < 0.06
-            for row in rng.sample(stock, len(stock)) + [rng.choice(stock) | {"price": 7}]:
+            again = [rng.choice(stock) | {name: rng.choice(stock)[name]} for name in ("price", "contract_id", "dps")]
+            for row in rng.sample(stock + again, len(stock) + len(again)):
                 fault = {rng.choice(["damage", "rof", "cpu", "dps"]): rng.choice([None, math.nan, math.inf, 0.0, -1.0])}
                 dirt = {"rof": 0.0} if spoiled else fault if rng.random() < 0.06 else {}
                 rows.append({"market_id": market, "category": category, "taken_at": taken_at, **row, **dirt})
@@ -142,6 +143,7 @@ def _payloads(rng: random.Random, listings: list[dict]) -> list[dict]:
         {"contract": {"id": 9, "price": {"isk": 1.0}, "auction": False}},
         {"attributes": {"64": {"real_value": 1.1}, "204": None, "731": {}}},
         {"attributes": None},
+        {"attributes": {code: {"real_value": 0 if code == "204" else 30} for code in ("64", "204", "50", "100004")}},
         {"remark": '{"id": 1, "fake": 2}', "crafter": {"name": "é"}},
     ]
     latest = {(row["market_id"], row["category"]): row["taken_at"] for row in listings} | {(6, "HeatSink"): START}
