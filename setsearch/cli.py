@@ -19,6 +19,7 @@ _OPTIONS = {
     "out_dir": {"help": "folder of the output tables; a new scratch folder if omitted"},
     "category": {"help": "work on this category only"},
     "set_size": {"type": int, "help": "run the tiers of this size only"},
+    "max_sets": {"type": int, "help": "fail at once if one pool and tier has more sets to try than this"},
     "strict": {"action": "store_true", "help": "fail if a buyable item lacks a price or a statistic"},
     "reuse_sets": {"action": "store_true", "help": "report on the sets already stored instead of searching"},
 }

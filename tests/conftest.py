@@ -12,6 +12,7 @@ pytest.register_assert_rewrite("tests.exhaustive")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",

@@ -85,6 +85,16 @@ def payload(fetch_id: int, body: list[dict] | str | None, **values) -> dict:
     return {"fetch_id": fetch_id, "landed_at": refresh["taken_at"] + timedelta(seconds=3), "body": text, **refresh}
 
 
+def pool(first_row: int, count: int = 4, **values) -> list[dict]:
+    """Listings that are all alike, any four of which reach every target of their tiers."""
+    return [listing(row, row, **values) for row in range(first_row, first_row + count)]
+
+
+def answer(fetch_id: int, first_item: int, count: int = 4, **refresh_key) -> dict:
+    """A good answer that holds such a pool."""
+    return payload(fetch_id, [element(row) for row in pool(first_item, count, **refresh_key)], **refresh_key)
+
+
 def dirty_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     listings = _listings(rng)

@@ -1,5 +1,7 @@
 """Every query against its SQL definition or, where it has none, against brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from setsearch.cli import jobs
@@ -17,9 +19,18 @@ def check(spark, name: str, folder: str) -> int:
     return result.num_rows
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, world):
+    """The selected queries, checked a few at a time: on small tables one alone leaves most cores idle."""
+    selected = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(check, spark, name, world) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(jobs()))
-def test_result_on_dirty_tables(spark, world, name):
-    assert check(spark, name, world) > 0
+def test_result_on_dirty_tables(outcomes, name):
+    assert outcomes[name].result() > 0
 
 
 @pytest.mark.parametrize(

@@ -11,36 +11,15 @@ from setsearch.functions.slots import set_identity
 from setsearch.operators.pools import current_listings
 from setsearch.operators.tiers import tier_search
 from setsearch.plans import history, inventories, refresh, reports, requests, searches
-from setsearch.sources.sinks import StagedBatch
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
 from tests.exhaustive import POOL, grouped
-from tests.made_up import START, dirty_tables, element, listing, payload
-from tests.support import frame, sql_differences, tuples, write_tables
+from tests.made_up import START, answer, dirty_tables, element, listing, payload, pool
+from tests.support import frame, sql_differences, stop_at_commit, tuples, write_tables
 
 LATER = START + timedelta(1)
 
 
-def pool(first_row: int, count: int = 4, **values) -> list[dict]:
-    return [listing(row, row, **values) for row in range(first_row, first_row + count)]
-
-
-def answer(fetch_id: int, first_item: int, count: int = 4, **refresh_key) -> dict:
-    return payload(fetch_id, [element(row) for row in pool(first_item, count, **refresh_key)], **refresh_key)
-
-
-def stop_at_commit(monkeypatch, table: str) -> None:
-    """Make the job die once it has written a batch of ``table``, before that batch counts."""
-    commit = StagedBatch.commit
-
-    def commit_or_stop(batch: StagedBatch) -> None:
-        if batch.table.path.endswith(f"/{table}"):
-            raise InterruptedError(table)
-        commit(batch)
-
-    monkeypatch.setattr(StagedBatch, "commit", commit_or_stop)
-
-
 def test_refresh_of_one_category_replaces_only_its_listings(spark, tmp_path):
     out = tmp_path / "out"
     first = write_tables(tmp_path / "first", payloads=[answer(1, 10, 2), answer(2, 20, 1, category="MagStab")])
@@ -102,6 +81,12 @@ def test_a_size_without_a_floor_is_refused(spark, tmp_path):
         searches.score_sets(spark, write_tables(tmp_path, listings=pool(0)), category="HeatSink", set_size=3)
 
 
+def test_an_oversized_search_is_refused_before_anything_is_written(spark, tmp_path):
+    with pytest.raises(ValueError, match="more than 14 sets"):
+        searches.score_sets(spark, write_tables(tmp_path / "in", listings=pool(0, 6)), tmp_path / "out", max_sets=14)
+    assert not (tmp_path / "out").exists()
+
+
 def test_whole_run_restarts_without_doubling_anything(spark, tmp_path, monkeypatch):
     failing = [payload(fetch_id, None, market_id=2) for fetch_id in (7, 8, 9)]
     folder, out = write_tables(

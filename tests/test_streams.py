@@ -9,9 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from setsearch.sources.warehouse import Warehouse
 from setsearch.streaming import feed, inventories, listings
-from tests.made_up import START, listing, payload
-from tests.support import arrow_table, tuples
-from tests.test_reruns import answer, stop_at_commit
+from tests.made_up import START, answer, listing, payload
+from tests.support import arrow_table, stop_at_commit, tuples
 
 
 @pytest.fixture
