@@ -25,7 +25,7 @@ _DEFAULT_SETTINGS = {
 }
 
 # Below this many bytes per core, a scan has too few splits to keep the cores busy.
-_THIN_INPUT_BYTES = 32 << 20
+_THIN_INPUT_BYTES = 16 << 20
 
 
 class Tables:

@@ -21,6 +21,7 @@ def stream_inventory_reports(spark: SparkSession, data_dir: str, out_dir: str |
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
 
     def search(arrived: DataFrame) -> None:
+        arrived = materialize(arrived)
         warehouse.inventory_lines.append(arrived)
         lines = materialize(join_summary(warehouse.inventory_lines.read(), arrived.select(*SHEET).distinct(), SHEET))
         sets = materialize(sheet_sets(lines, tables.inventory_limits))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from setsearch.functions.times import hour_number
 from setsearch.operators.pools import MARKET, is_single, is_usable, within_limits
 from setsearch.operators.ranking import first_per
+from setsearch.runtime import materialize
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
 from setsearch.streaming.runner import catch_up, read_stream
@@ -88,6 +89,7 @@ def stream_request_alerts(spark: SparkSession, data_dir: str, out_dir: str | Non
     listings = read_stream(tables, "listings", warehouse).where(is_usable()).select(F.struct("*").alias("listing"))
 
     def alert(arrived: DataFrame) -> None:
+        arrived = materialize(arrived)
         new_requests = arrived.dropna(subset="request").select("request.*")
         new_listings = arrived.dropna(subset="listing").select("listing.*")
         earlier_listings = warehouse.watched_listings.read()
