@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from setsearch import plans, streaming
+from setsearch.defaults import PLEX_RATE
 from setsearch.runtime import build_session
 
 # A job is offered an option if it has a parameter of that name.
@@ -19,6 +20,10 @@ _OPTIONS = {
     "out_dir": {"help": "folder of the output tables; a new scratch folder if omitted"},
     "category": {"help": "work on this category only"},
     "set_size": {"type": int, "help": "run the tiers of this size only"},
+    "min_dps": {"type": float, "help": "use only listings with at least this dps"},
+    "max_price": {"type": int, "help": "use only listings that cost at most this much"},
+    "target_score": {"type": float, "help": "report only sets with at least this score"},
+    "plex_rate": {"type": int, "default": PLEX_RATE, "help": "what one plex is worth in isk (%(default)s)"},
     "max_sets": {"type": int, "help": "fail at once if one pool and tier has more sets to try than this"},
     "strict": {"action": "store_true", "help": "fail if a buyable item lacks a price or a statistic"},
     "reuse_sets": {"action": "store_true", "help": "report on the sets already stored instead of searching"},

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setsearch.functions.numeric import log_band
 from setsearch.functions.ranges import nodes_holding, nodes_up_to
 from setsearch.operators.ranking import numbered, top_per
 from setsearch.runtime import carry_over, materialize, spread
@@ -21,7 +20,6 @@ POINT = ["damage", "rof", "price"]
 SIEVE_ABOVE = 20_000
 LAYER_BLOCK = 1_024
 _GRID = 64
-_RANK_STRIPES = 4_096
 
 
 def beats(one: Column, other: Column) -> Column:
@@ -81,7 +79,7 @@ def _count_rivals(points: DataFrame, by: Sequence[str], k: int, levels: int) ->
     cheapest can matter.
     """
     for name, axis, value in (("damage", "x", -F.col("damage")), ("rof", "y", F.col("rof"))):
-        ranks = numbered(points.select(*by, name).distinct(), by, log_band(value, _RANK_STRIPES), [value], axis)
+        ranks = numbered(points.select(*by, name).distinct(), by, [value], axis)
         points = materialize(spread(points.join(ranks, [*by, name])))
 
     def rectangles(nodes: Callable[[Column, int], Column]) -> DataFrame:
@@ -109,7 +107,7 @@ def dominance_layers(rows: DataFrame, by: Sequence[str], block_size: int = LAYER
     largest = large.agg(F.max("count")).first()[0] or 1
     waiting = rows.withColumn("place", F.lit(1))
     if largest > block_size:
-        ordered = numbered(rows.join(large, list(by), "left_semi"), by, log_band("price"), order, "place")
+        ordered = numbered(rows.join(large, list(by), "left_semi"), by, order, "place")
         waiting = materialize(waiting.join(large, list(by), "left_anti").unionByName(ordered))
     waiting = waiting.withColumn("beaten_from", F.lit(0))
 

@@ -31,7 +31,7 @@ def frontier(search: Search) -> DataFrame:
 
     score = F.col("score")
     best = materialize(first_per(contenders, [*search.by, "total_price"], [-score, *slot_columns(contenders, "row")]))
-    ranked = preceding(best, search.by, log_band("total_price", 1), ["total_price"], cheaper_best=(F.max, score))
+    ranked = preceding(best, search.by, ["total_price"], cheaper_best=(F.max, score))
     return ranked.where(score > F.coalesce("cheaper_best", F.lit(-math.inf))).drop("cheaper_best")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setsearch.functions.numeric import log_band, round6
+from setsearch.functions.numeric import round6
 from setsearch.functions.prices import unit_price
 from setsearch.functions.scoring import ADDITIVE_WEIGHTS, ranked_sum
 from setsearch.functions.slots import member_sum, slot_columns, slots
@@ -92,5 +92,4 @@ def sheet_sets(lines: DataFrame, limits: DataFrame) -> DataFrame:
 def rank_sheet_sets(sets: DataFrame) -> DataFrame:
     """Add ``set_rank`` to all sets of each sheet: cheapest first, and at one price the weaker first."""
     order = ["total_price", "weighted_damage", "weighted_rof", *slot_columns(sets, "row")]
-    ranked = numbered(sets, SHEET, log_band("total_price"), order, "set_rank")
-    return ranked.withColumn("set_rank", F.col("set_rank").cast("int"))
+    return numbered(sets, SHEET, order, "set_rank").withColumn("set_rank", F.col("set_rank").cast("int"))

@@ -17,7 +17,6 @@ from setsearch.operators.ranking import preceding
 from setsearch.runtime import join_summary, materialize
 
 _CELLS_PER_RADIUS = 8
-_DPS_STRIPES = 1_024
 
 
 def rarely_undercut(rows: DataFrame, by: Sequence[str], radius: float, one_in: int) -> DataFrame:
@@ -43,7 +42,7 @@ def _peer_ranges(rows: DataFrame, by: Sequence[str], radius: float) -> DataFrame
     )
     sums = {"values": (F.sum, F.when(side == 0, 1)), "offers": (F.sum, F.when(side == 0, F.col("count")))}
     return (
-        preceding(marks, by, log_band("at", _DPS_STRIPES), ["at", "side"], **sums)
+        preceding(marks, by, ["at", "side"], **sums)
         .groupBy(*by, "dps")
         .agg(
             F.max(F.when(side == 0, F.col("values") + 1)).alias("rank"),
@@ -91,6 +90,6 @@ def _count_cheaper(points: DataFrame, asking: DataFrame, by: Sequence[str]) -> D
     )
     prices = materialize(members.unionByName(questions.select(*node, "price").distinct(), allowMissingColumns=True))
     # At one price the question, whose ``copies`` is null, sorts first and so counts only lower prices.
-    counts = preceding(prices, node, log_band("price"), ["price", "copies"], below=(F.sum, F.col("copies")))
+    counts = preceding(prices, node, ["price", "copies"], below=(F.sum, F.col("copies")))
     answered = questions.join(counts.where(F.col("copies").isNull()), [*node, "price"])
     return answered.groupBy(*asker).agg(F.sum(F.col("sign") * F.col("below")).alias("cheaper_peers"))

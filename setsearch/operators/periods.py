@@ -45,7 +45,7 @@ def merge_periods(periods: DataFrame, known_pools: DataFrame, new_pools: DataFra
 
 def _numbered_timeline(pools: DataFrame) -> DataFrame:
     """Each pool as a stretch: the ``number`` and time of its ``start``, and of its ``end`` at the next pool."""
-    timeline = numbered(pool_timeline(pools), MARKET, F.to_date("taken_at"), ["taken_at"], "number")
+    timeline = numbered(pool_timeline(pools), MARKET, ["taken_at"], "number")
     start = F.struct("number", F.col("taken_at").alias("at"))
     end = F.struct((F.col("number") + 1).alias("number"), F.col("next_at").alias("at"))
     return materialize(timeline.select(*POOL, start.alias("start"), end.alias("end")))

@@ -91,7 +91,7 @@ def closing_listings(listings: DataFrame) -> DataFrame:
 
 def pool_timeline(listings: DataFrame) -> DataFrame:
     """Every pool with ``previous_at`` and ``next_at``, the adjacent pools of its market and category."""
-    timeline = with_neighbours(pools(listings), MARKET, F.to_date("taken_at"), "taken_at", "taken_at")
+    timeline = with_neighbours(materialize(pools(listings)), MARKET, "taken_at", "taken_at")
     return materialize(timeline.withColumnsRenamed({"previous": "previous_at", "next": "next_at"}))
 
 
@@ -104,5 +104,5 @@ def with_pool_as_of(rows: DataFrame, time: str, listings: DataFrame) -> DataFram
     refreshes = pools(listings).withColumn("at", F.col("taken_at"))
     timeline = materialize(asking.unionByName(refreshes, allowMissingColumns=True))
     order = ["at", F.col("row").isNotNull()]
-    carried = preceding(timeline, MARKET, F.to_date("at"), order, latest=(F.max, F.col("taken_at")))
+    carried = preceding(timeline, MARKET, order, latest=(F.max, F.col("taken_at")))
     return carried.where(F.col("row").isNotNull()).select("row.*", F.col("latest").alias("taken_at"))

@@ -31,9 +31,10 @@ def added_cost(price: Column, shares_contract: Sequence[Column]) -> Column:
 
 
 def price_sets(sets: DataFrame, listings: DataFrame, by: Sequence[str] = POOL) -> DataFrame:
-    """Give sets the ``total_price`` that their contracts have in ``listings``. An unknown contract is free.
+    """Give sets the ``total_price`` that their contracts have in ``listings``.
 
-    A search prices its sets as it forms them. This is for sets that were stored before prices were corrected.
+    An unknown contract is free, and the members that it supplies are counted as ``unlisted_members``. A search prices
+    its sets as it forms them; this is for sets that were formed before prices changed.
     """
     prices = materialize(price_list(listings, by))
     contracts = slot_columns(sets, "contract")
@@ -41,7 +42,9 @@ def price_sets(sets: DataFrame, listings: DataFrame, by: Sequence[str] = POOL) -
     for slot, contract in enumerate(contracts):
         sets = sets.join(prices.toDF(*by, contract, f"_{contract}"), [*by, contract], "left")
         costs.append(added_cost(F.col(f"_{contract}"), [F.col(contract) == F.col(name) for name in contracts[:slot]]))
-    return sets.withColumn("total_price", member_sum(costs)).drop(*[f"_{name}" for name in contracts])
+    unlisted = [(F.col(name).isNotNull() & F.col(f"_{name}").isNull()).cast("int") for name in contracts]
+    priced = sets.withColumns({"total_price": member_sum(costs), "unlisted_members": member_sum(unlisted)})
+    return priced.drop(*[f"_{name}" for name in contracts])
 
 
 def set_contracts(sets: DataFrame) -> DataFrame:

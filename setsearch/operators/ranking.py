@@ -1,18 +1,24 @@
 """Ranks, running aggregates and medians that never put a whole group into one task.
 
-The best rows of a group are reduced on the map side. Whatever needs a group's full order is *striped*: the caller
-names a coarse function of the order (an hour, a price band), windows run inside each stripe, and only one summary row
-per stripe meets the rest of its group. Group keys and stripes must not be null.
+The best rows of a group are reduced on the map side. Whatever needs a group's full order is a plain window as long as
+the group is small. A large group is *striped*: it is range-partitioned along the order, windows run inside each stripe,
+and only one summary row per stripe meets the rest of its group. Stripes are even however many rows tie.
+
+Group keys must not be null. Groups are counted first, so materialize rows that are slow to compute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import log_band
+from setsearch.runtime import materialize, task_count
+
+# The largest group that one task may sort.
+WINDOW_ROWS = 250_000
 
 _GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -48,49 +54,72 @@ def top_per(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], n
 def preceding(
     rows: DataFrame,
     by: Sequence[str],
-    stripe: Column,
     order: Sequence[str | Column],
     **aggregates: tuple[Callable[[Column], Column], Column],
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the group, each given as ``name=(F.sum | F.min | F.max, value)``.
 
-    ``stripe`` must never fall along ``order``. Before the first row a sum is 0 and an extreme is null.
+    Before the first row a sum is 0 and an extreme is null.
     """
-    rows = rows.withColumn("_stripe", stripe)
-    earlier_rows = Window.partitionBy(*by, "_stripe").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_stripes = Window.partitionBy(*by).orderBy("_stripe").rowsBetween(Window.unboundedPreceding, -1)
+
+    def running(key: Sequence[str], start: Callable[[str], Column]) -> dict[str, Column]:
+        frame = _earlier(key, order)
+        return {name: _MERGE[fold](start(name), fold(value).over(frame)) for name, (fold, value) in aggregates.items()}
+
+    striped = _striped(rows, by, order)
+    if striped is None:
+        return rows.withColumns(running(by, lambda _: F.lit(None)))
+    earlier_stripes = _earlier(by, ["_stripe"])
     carried = (
-        rows.groupBy(*by, "_stripe")
+        striped.groupBy(*by, "_stripe")
         .agg(*[fold(value).alias(f"_{name}") for name, (fold, value) in aggregates.items()])
         .withColumns({f"_{name}": fold(f"_{name}").over(earlier_stripes) for name, (fold, _) in aggregates.items()})
     )
-    merged = {
-        name: _MERGE[fold](F.col(f"_{name}"), fold(value).over(earlier_rows))
-        for name, (fold, value) in aggregates.items()
-    }
-    return _with_summaries(rows, carried, by).withColumns(merged).drop("_stripe", *[f"_{name}" for name in merged])
+    merged = running([*by, "_stripe"], lambda name: F.col(f"_{name}"))
+    return _with_summaries(striped, carried, by).withColumns(merged).drop("_stripe", *[f"_{name}" for name in merged])
 
 
-def numbered(rows: DataFrame, by: Sequence[str], stripe: Column, order: Sequence[str | Column], name: str) -> DataFrame:
+def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows of each group from 1."""
-    return preceding(rows, by, stripe, order, **{name: (F.sum, F.lit(1))}).withColumn(name, F.col(name) + 1)
+    return preceding(rows, by, order, **{name: (F.sum, F.lit(1))}).withColumn(name, F.col(name) + 1)
 
 
-def with_neighbours(rows: DataFrame, by: Sequence[str], stripe: Column, order: str, value: str) -> DataFrame:
+def with_neighbours(rows: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
     """Add ``previous`` and ``next``: the ``value``, never null itself, of the adjacent rows in a unique ``order``."""
-    rows = rows.withColumn("_stripe", stripe)
-    inside = Window.partitionBy(*by, "_stripe").orderBy(order)
+
+    def adjacent(key: Sequence[str]) -> dict[str, Column]:
+        window = Window.partitionBy(*key).orderBy(order)
+        return {"previous": F.lag(value).over(window), "next": F.lead(value).over(window)}
+
+    striped = _striped(rows, by, [order])
+    if striped is None:
+        return rows.withColumns(adjacent(by))
     across = Window.partitionBy(*by).orderBy("_stripe")
     borders = (
-        rows.groupBy(*by, "_stripe")
+        striped.groupBy(*by, "_stripe")
         .agg(F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last"))
         .withColumns({"previous": F.lag("_last").over(across), "next": F.lead("_first").over(across)})
     )
-    stitched = {
-        "previous": F.coalesce(F.lag(value).over(inside), "previous"),
-        "next": F.coalesce(F.lead(value).over(inside), "next"),
-    }
-    return _with_summaries(rows, borders, by).withColumns(stitched).drop("_stripe", "_first", "_last")
+    stitched = {name: F.coalesce(inside, name) for name, inside in adjacent([*by, "_stripe"]).items()}
+    return _with_summaries(striped, borders, by).withColumns(stitched).drop("_stripe", "_first", "_last")
+
+
+def _earlier(by: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _striped(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame | None:
+    """The rows with a ``_stripe`` that never falls along ``order``; None if no group is large enough to need one.
+
+    The bounds of the ranges are sampled, so the stripes are materialized: a retry must not draw them differently.
+    """
+    large = materialize(rows.groupBy(*by).count().where(F.col("count") > WINDOW_ROWS))
+    if large.isEmpty():
+        return None
+    total_order = [*by, *order, F.xxhash64(*rows.columns)]
+    ranges = rows.join(large, list(by), "left_semi").repartitionByRange(task_count(rows.sparkSession), *total_order)
+    small = rows.join(large, list(by), "left_anti").withColumn("_stripe", F.lit(0))
+    return small.unionByName(materialize(ranges.withColumn("_stripe", F.spark_partition_id())))
 
 
 def _with_summaries(rows: DataFrame, summaries: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -32,9 +32,8 @@ def sampled_scores(search: Search, draws: int) -> DataFrame:
     large = sizes.where(F.col("set_count").isNull() | (F.col("set_count") > draws))
     whole = search.among(materialize(search.candidates.join(large, search.by, "left_anti"))).sets()
 
-    width, scrambled = max(search.sizes), F.xxhash64("row_id")
-    items = search.candidates.join(large, search.by, "left_semi")
-    items = numbered(items, search.by, F.shiftright(scrambled, 54), [scrambled, "row_id"], "number")
+    width = max(search.sizes)
+    items = numbered(search.candidates.join(large, search.by, "left_semi"), search.by, ["row_id"], "number")
     items = materialize(items.select(*search.by, "number", "damage", "rof"))
     drawn = _draw_numbers(large, search.by, width, draws)
     for slot in range(1, width + 1):

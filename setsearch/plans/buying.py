@@ -21,6 +21,8 @@ from setsearch.operators.tiers import (
     floors,
     open_search,
     pool_tiers,
+    select_tiers,
+    set_sizes,
     tier_candidates,
     tier_search,
 )
@@ -34,6 +36,32 @@ TRIED_SIZES = [3, 4, 5]
 STRONGEST_COUNT = 100
 
 
+def custom_market_sets(
+    spark: SparkSession,
+    data_dir: str,
+    category: str | None = None,
+    set_size: int | None = None,
+    min_dps: float | None = None,
+    max_price: int | None = None,
+    target_score: float | None = None,
+) -> DataFrame:
+    """Search every current pool with limits and a target of your own, and give its 5,000 cheapest sets of each size.
+
+    This tries a search out without making it a tier. A limit that is left out does not apply, and the target is never
+    below the lowest floor of the category and size.
+    """
+    tables = Tables(spark, data_dir, category)
+    tiers = select_tiers(tables.tiers, set_size)
+    terms = {
+        "min_dps": F.lit(min_dps).cast("double"),
+        "max_price": F.lit(max_price).cast("long"),
+        "target_score": F.greatest("score_floor", F.lit(target_score).cast("double")),
+    }
+    candidates = tier_candidates(current_listings(tables.listings), floors(tiers).withColumns(terms))
+    sets = Search.over(candidates, POOL_SIZE, set_sizes(tiers)).cheapest()
+    return with_texts(sets).select(*MARKET, "set_size", "set_rank", *REPORT_LINE)
+
+
 def price_score_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each market's whole trade-off: the sets, by ``step``, for which any higher score costs more."""
     tables = Tables(spark, data_dir)

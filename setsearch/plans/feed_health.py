@@ -19,7 +19,6 @@ KNOWN_PATHS = (
 )
 
 DPS_TOLERANCE = 0.1
-_SEQ_STRIPES = 4096
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +109,9 @@ def refresh_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Tables(spark, data_dir).read("refresh_log")
     lines = materialize(log.select(*MARKET, "seq", parse_refresh_label(F.col("log_text")).alias("at")))
     readable, at = lines.dropna(subset="at"), F.col("at")
-    first_seq, last_seq = lines.agg(F.min("seq"), F.max("seq")).first()
-    seq_stripe = F.floor(F.col("seq") / (((last_seq or 0) - (first_seq or 0)) // _SEQ_STRIPES + 1))
 
-    as_appended = with_neighbours(readable, MARKET, seq_stripe, "seq", "at")
-    by_time = with_neighbours(readable.drop("seq").distinct(), MARKET, F.to_date(at), "at", "at")
+    as_appended = with_neighbours(readable, MARKET, "seq", "at")
+    by_time = with_neighbours(readable.drop("seq").distinct(), MARKET, "at", "at")
     disorder = as_appended.groupBy(*MARKET).agg(F.count_if(at < F.col("previous")).alias("out_of_order"))
     pauses = by_time.groupBy(*MARKET).agg(F.max(seconds_between(F.col("previous"), at)).alias("longest_gap_seconds"))
     return (

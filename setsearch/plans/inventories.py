@@ -62,7 +62,7 @@ def inventory_item_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell owners which items are ``surplus`` (in no set), ``essential`` (in every set) or merely ``useful``."""
     tables = Tables(spark, data_dir)
     lines = tables.read("inventory_lines")
-    sets = rank_sheet_sets(sheet_sets(lines, tables.inventory_limits))
+    sets = rank_sheet_sets(materialize(sheet_sets(lines, tables.inventory_limits)))
     usage = materialize(
         sets.withColumn("row_id", F.explode(member_array(sets, "row")))
         .groupBy(*SHEET, "row_id")

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from setsearch.functions.numeric import log_band
 from setsearch.functions.times import DAY_SECONDS, seconds_between
 from setsearch.operators.learning import fit_linear, fit_logistic, k_means
 from setsearch.operators.pools import MARKET, POOL, current_pools, is_single, offers, pool_timeline
@@ -150,7 +149,7 @@ def set_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "previous": (F.max, F.struct("taken_at", "actual_price")),
     }
     ends = prices.groupBy(*series).agg(F.max("taken_at").alias("last_at"))
-    points = join_summary(preceding(prices, series, F.to_date("taken_at"), ["taken_at"], **past), ends, series)
+    points = join_summary(preceding(prices, series, ["taken_at"], **past), ends, series)
     points = materialize(points.withColumn("wait", F.log1p(_days_between("previous.taken_at", "taken_at"))))
     held_out = F.col("taken_at") == F.col("last_at")
     tier_means = points.where(~held_out).groupBy("tier_name").agg(F.avg(log_price).alias("tier_mean"))
@@ -193,7 +192,7 @@ def _shrunk_mean(value: Column) -> Column:
 
 def _cut(items: DataFrame, by: list[str], value: str, pieces: int, name: str) -> DataFrame:
     """Number each group's pieces from 0 by ascending ``value``, as ``ntile`` would: the earlier pieces are larger."""
-    placed = numbered(items, by, log_band(value, 2_048), [value, "item_id"], "place")
+    placed = numbered(items, by, [value, "item_id"], "place")
     base, extra = F.floor(F.col("count") / pieces), F.col("count") % pieces
     piece = sum((F.col("place") > cut * base + F.least(F.lit(cut), extra)).cast("int") for cut in range(1, pieces))
     return materialize(join_summary(placed, items.groupBy(*by).count(), by).select(*items.columns, piece.alias(name)))

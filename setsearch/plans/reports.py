@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setsearch.defaults import REPORT_SIZE
+from setsearch.defaults import PLEX_RATE, REPORT_SIZE
 from setsearch.functions.slots import contracts_text, members_text
 from setsearch.functions.text import price_text, report_title
 from setsearch.functions.times import refresh_label
 from setsearch.operators.pools import MARKET, current_listings, listings_of, pools, recent_pools
 from setsearch.operators.pricing import price_sets
 from setsearch.operators.search import top_sets
-from setsearch.operators.tiers import POOL_TIER, filter_counts, select_tiers, tier_search
+from setsearch.operators.tiers import POOL_TIER, pool_tiers, select_tiers, tier_search
 from setsearch.plans import refresh
 from setsearch.plans.searches import stage_search
 from setsearch.runtime import materialize
@@ -34,8 +34,8 @@ def cheapest_sets(
 ) -> DataFrame:
     """Report the 5,000 cheapest sets that reach the target, for every pool and tier. A bundle is paid once.
 
-    The sets are searched for, priced from the unfiltered listings, stored, and ranked from the store. With
-    ``reuse_sets``, those that an earlier search stored in ``out_dir`` are priced afresh from the listings instead.
+    The sets that a report could show are searched for, priced from the unfiltered listings, stored, and ranked from the
+    store. With ``reuse_sets``, those that ``score_sets`` stored in ``out_dir`` are priced afresh instead.
     """
     tables = Tables(spark, data_dir, category)
     tiers, warehouse = select_tiers(tables.tiers, set_size), tables.warehouse(out_dir)
@@ -43,23 +43,23 @@ def cheapest_sets(
     if reuse_sets:
         if not warehouse.sets.batches():
             raise ValueError(f"no sets are stored in {warehouse.folder}")
-    elif out_dir is None:
-        # Nothing else will read a scratch store, so it need hold only the sets that a report could show.
-        reportable = tier_search(tables.listings, tiers).for_cheapest(REPORT_SIZE)
-        warehouse.sets.replace(reportable.sets(), filter_counts(tables.listings, tiers))
+        index = warehouse.sets.index().join(reported, "tier_name", "left_semi")
+        sets = price_sets(reaching_target(warehouse.sets.read(), tiers), tables.listings)
     else:
-        stage_search(tables.listings, tiers, warehouse.sets, clearing=reported).commit()
-    sets = reaching_target(warehouse.sets.read(), tiers)
-    if reuse_sets:
-        sets = price_sets(sets, tables.listings)
-    index = warehouse.sets.index().join(reported, "tier_name", "left_semi")
+        index = materialize(pool_tiers(tables.listings, tiers).select(*POOL_TIER))
+        search = tier_search(tables.listings, tiers).for_cheapest(REPORT_SIZE)
+        sets = warehouse.reportable_sets.replace(search.sets(), index, clearing=reported).read()
     write_reports(warehouse.pool_reports, top_sets(sets, POOL_TIER), index, clearing=reported)
     reports = read_reports(warehouse.pool_reports).join(reported, "tier_name", "left_semi")
     return reports.select(*POOL_TIER, "set_rank", *REPORT_LINE)
 
 
 def market_refresh_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, category: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    category: str | None = None,
+    plex_rate: int = PLEX_RATE,
 ) -> DataFrame:
     """Run everything from the feed's answers to every market's published reports, and return those.
 
@@ -70,7 +70,7 @@ def market_refresh_reports(
     warehouse = tables.warehouse(out_dir)
     attempts = materialize(feed.parse_attempts(tables.payloads))
     refresh.record_failures(attempts, warehouse)
-    refreshed = refresh.store_latest(attempts, tables.categories, warehouse.latest_listings)
+    refreshed = refresh.store_latest(attempts, tables.categories, warehouse.latest_listings, plex_rate)
     refresh.log_refreshes(attempts, warehouse.refresh_log)
 
     stored = warehouse.latest_listings.index().join(refreshed, MARKET, "left_semi")

@@ -48,8 +48,7 @@ def upgrade_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     baselines = free_baselines(search)
     raised = join_summary(search.candidates, baselines, REQUEST).withColumn("min_score", F.col("baseline"))
     upgrades = search.among(materialize(raised), "baseline").for_cheapest(REPORT_SIZE)
-    stored = warehouse.upgrade_sets.stage(upgrades.sets(), requests)
-    stored.commit()
+    stored = warehouse.upgrade_sets.replace(upgrades.sets(), requests)
     write_reports(warehouse.upgrade_reports, top_sets(stored.read(), REQUEST), requests)
     reports = read_reports(warehouse.upgrade_reports)
     return reports.select("request_id", "set_rank", "owner_id", *REPORT_LINE, "baseline")

@@ -35,10 +35,14 @@ _CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-# Writing sets is most of a search's cost. Their figures hardly repeat, so dictionaries of them would be wasted work.
+# Writing sets is most of a search's cost. Their figures hardly repeat, so dictionaries of them would be wasted work. So
+# would the extremes of their members, which span the whole pool in every page.
+_FIGURES = ["score", "total_cpu", "total_price"]
+_MEMBERS = ["contracts", *(f"{name}_{slot}" for name in ("row", "item", "contract") for slot in range(1, 7))]
 _PARQUET_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
-    **{f"parquet.enable.dictionary#{figure}": "false" for figure in ("score", "total_cpu", "total_price")},
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _FIGURES},
+    **{f"parquet.column.statistics.enabled#{column}": "false" for column in _MEMBERS},
 }
 
 PARQUET = Format("parquet", _PARQUET_OPTIONS)

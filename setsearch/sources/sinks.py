@@ -152,12 +152,14 @@ class GroupTable(Table):
     key: Sequence[str]
     precedence: Column | None = None
 
-    def replace(self, rows: DataFrame, index: DataFrame, clearing: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, index: DataFrame, clearing: DataFrame | None = None) -> StagedBatch:
         """Replace the groups named in ``index`` by ``rows``, all at once. Every key of ``rows`` must be named.
 
         Other groups that match a row of ``clearing``, such as all those of a category, are withdrawn with it.
         """
-        self.stage(rows, index, clearing).commit()
+        batch = self.stage(rows, index, clearing)
+        batch.commit()
+        return batch
 
     def stage(self, rows: DataFrame, index: DataFrame, clearing: DataFrame | None = None) -> StagedBatch:
         """Write what :meth:`replace` would, without making it visible."""

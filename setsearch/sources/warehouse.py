@@ -90,6 +90,11 @@ class Warehouse:
         counts = "line_count BIGINT, offer_count BIGINT, after_dps BIGINT, after_price BIGINT, candidate_sets BIGINT"
         return self._groups("sets", f"{_POOL_TIER}, {self._scored_set()}", POOL_TIER, f"{_POOL_TIER}, {counts}")
 
+    @property
+    def reportable_sets(self) -> GroupTable:
+        """The sets of each pool and tier that reach its target and were not proven too dear for its report."""
+        return self._groups("reportable_sets", f"{_POOL_TIER}, {self._scored_set()}", POOL_TIER, _POOL_TIER)
+
     @property
     def live_sets(self) -> UpsertTable:
         """Each market and tier's sets, by their sorted items. The index lists the pools that were merged."""

@@ -11,7 +11,7 @@ from setsearch.operators.ranking import first_per
 from setsearch.runtime import materialize
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
-from setsearch.streaming.runner import catch_up, read_stream
+from setsearch.streaming.runner import catch_up, read_stream, time_span
 
 DROP_PERCENT = 10
 SUPPLY_WINDOW, SUPPLY_SLIDE = "24 hours", "6 hours"
@@ -138,7 +138,6 @@ def _slot(time: str) -> Column:
 
 
 def _near_in_time(stored: DataFrame, time: str, arrived: DataFrame, arrived_time: str) -> DataFrame:
-    """The stored rows within an alert's span of the arrived ones. Literal bounds let the scan skip older files."""
-    bounds = F.min(arrived_time) - _alert_span(), F.max(arrived_time) + _alert_span()
-    first, last = arrived.agg(*[bound.cast("string") for bound in bounds]).first()
-    return stored.where(F.col(time).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+    """The stored rows within an alert's span of the arrived ones."""
+    first, last = time_span(arrived, arrived_time)
+    return stored.where(F.col(time).between(first - _alert_span(), last + _alert_span()))

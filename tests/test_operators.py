@@ -9,6 +9,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
+from setsearch.operators import ranking
 from setsearch.operators.components import connected_components
 from setsearch.operators.dominance import dominance_layers, least_beaten
 from setsearch.operators.learning import k_means
@@ -40,15 +41,12 @@ def others(rows: list[dict], row: dict) -> list[dict]:
     return [other for other in rows if other["group"] == row["group"] and other is not row]
 
 
-def test_striped_windows_equal_whole_ones(spark):
-    rows, stripe = offers(200), F.floor(F.col("row_id") / 7)
-    sparse = F.when(F.col("price") > 20_000, F.col("price"))
-    result = preceding(
-        frame(spark, rows), ["group"], stripe, ["row_id"], total=(F.sum, F.col("price")), top=(F.max, sparse)
-    )
-    result = with_neighbours(
-        numbered(result, ["group"], stripe, ["row_id"], "place"), ["group"], stripe, "row_id", "price"
-    )
+@pytest.mark.parametrize("window_rows", [0, 50, 200])
+def test_striped_windows_equal_whole_ones(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", window_rows)
+    rows, sparse = offers(200), F.when(F.col("price") > 20_000, F.col("price"))
+    result = preceding(frame(spark, rows), ["group"], ["row_id"], total=(F.sum, F.col("price")), top=(F.max, sparse))
+    result = with_neighbours(numbered(result, ["group"], ["row_id"], "place"), ["group"], "row_id", "price")
     expected = []
     for group in grouped(rows, itemgetter("group")).values():
         prices = [row["price"] for row in group]
@@ -58,6 +56,12 @@ def test_striped_windows_equal_whole_ones(spark):
     assert tuples(result, "row_id", "place", "total", "top", "previous", "next") == sorted(expected)
 
 
+def test_a_large_group_is_cut_into_even_stripes_though_all_its_rows_tie(spark):
+    rows = spark.range(ranking.WINDOW_ROWS + 1).withColumns({"group": F.lit("a"), "price": F.lit(0)})
+    sizes = [count for _, count in ranking._striped(rows, ["group"], ["price"]).groupBy("_stripe").count().collect()]
+    assert len(sizes) >= 8 and max(sizes) < 2 * min(sizes)
+
+
 def test_medians_are_exact(spark):
     small = {"one": [5], "two": [1, 10**12], "close": [10**9, 10**9 + 1, 10**9 + 2, 10**9 + 7], "tied": [3, 3, 3, 9]}
     groups = small | {

@@ -10,7 +10,7 @@ from setsearch import cli
 from setsearch.functions.slots import set_identity
 from setsearch.operators.pools import current_listings
 from setsearch.operators.tiers import tier_search
-from setsearch.plans import history, inventories, refresh, reports, requests, searches
+from setsearch.plans import buying, history, inventories, refresh, reports, requests, searches
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
 from tests.exhaustive import POOL, grouped
@@ -76,6 +76,24 @@ def test_search_logs_its_limits_and_a_rerun_can_leave_no_sets(spark, tmp_path, c
     assert reports.cheapest_sets(spark, full, out, reuse_sets=True).isEmpty()
 
 
+def test_a_report_leaves_the_stored_sets_alone_and_a_rerun_can_empty_it(spark, tmp_path):
+    out = tmp_path / "out"
+    assert reports.cheapest_sets(spark, write_tables(tmp_path / "full", listings=pool(0, 5)), out).count() == 15
+    warehouse = Warehouse(spark, out)
+    assert not warehouse.sets.batches()
+    assert warehouse.pool_reports.read().where("item_1 = 'item/1/'").count() == 3
+    elsewhere = write_tables(tmp_path / "thin", listings=pool(0, 3, market_id=2))
+    assert reports.cheapest_sets(spark, elsewhere, out).isEmpty()
+
+
+def test_a_custom_search_applies_each_of_its_terms(spark, tmp_path):
+    left_out = [listing(4, 4, dps=29.9), listing(5, 5, price=100_000_001), listing(6, 6, damage=1.01, rof=0.99)]
+    folder = write_tables(tmp_path, listings=pool(0) + left_out)
+    terms = {"min_dps": 30.0, "max_price": 100_000_000, "target_score": 3450.0}
+    found = buying.custom_market_sets(spark, folder, "HeatSink", 4, **terms)
+    assert tuples(found, "members") == [("item/0/,item/1/,item/2/,item/3/",)]
+
+
 def test_a_size_without_a_floor_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no tier gives a score floor"):
         searches.score_sets(spark, write_tables(tmp_path, listings=pool(0)), category="HeatSink", set_size=3)
@@ -183,8 +201,10 @@ def test_inventory_run_for_one_category_keeps_the_other_reports(spark, tmp_path)
 
 
 def test_command_line_runs_a_job_with_its_options(spark, tmp_path):
-    folder = write_tables(tmp_path / "in", payloads=[answer(1, 10), answer(2, 20, 1, category="MagStab")])
+    contract = {"id": 5, "auction": False, "price": {"isk": 7, "plex": 2}}
+    sold_for_plex = element(listing(20, 20, category="MagStab"), contract=contract)
+    folder = write_tables(tmp_path / "in", payloads=[answer(1, 10), payload(2, [sold_for_plex], category="MagStab")])
     options = ["--category", "MagStab", "--out-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/result"]
-    cli.main(["normalize_listings", folder, *options])
-    assert tuples(spark.read.parquet(f"{tmp_path}/result"), "item_id") == [("item/20/",)]
+    cli.main(["normalize_listings", folder, *options, "--plex-rate", "1000"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/result"), "item_id", "price") == [("item/20/", 2007)]
     assert "bargain_offers" in cli.build_parser().format_help()

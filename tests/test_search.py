@@ -17,6 +17,7 @@ from setsearch.operators.baskets import cheapest_baskets
 from setsearch.operators.combinations import tiles
 from setsearch.operators.frontier import frontier
 from setsearch.operators.pricing import price_sets, set_contracts
+from setsearch.operators.repairs import repair_search
 from setsearch.operators.sampling import sampled_scores
 from setsearch.operators.search import Search
 from setsearch.operators.shortlist import enough_for_nearly_cheapest
@@ -138,6 +139,24 @@ def test_pilots_and_shortlists_save_work_and_change_no_result(spark, n):
     assert search.for_cheapest(n).sets().where("name = 1").count() < len(everything[1]) / 10
 
 
+def test_repairs_from_a_shortlist_are_the_cheapest_of_the_whole_market(spark):
+    on_sale = [row | {"contract_price": 2 ** (row["contract_price"] // 2)} for row in candidates(1, 44, 4)]
+    everything = {size: all_sets(BASE, on_sale, size, 0.0) for size in (3, 4)}
+    rng, broken, expected = random.Random(0), [], {}
+    for name in range(40):
+        size = rng.choice([3, 4])
+        saved = rng.choice(everything[size])
+        kept, least = set(rng.sample(saved.row_ids, 2)), saved.score + rng.choice([0.5, 40.5, 80.5])
+        contracts = sorted({on_sale[row]["contract_id"] for row in kept})
+        demands = {"name": name, "market": 1, "set_size": size, "base_score": BASE, "min_score": least}
+        broken.append(demands | {"kept_items": [f"i{row}" for row in kept], "kept_contracts": contracts})
+        expected[name] = [found for found in everything[size] if found.score >= least and kept <= {*found.row_ids}][:1]
+    offers = frame(spark, on_sale).drop("set_size", "base_score", "min_score").withColumnRenamed("name", "market")
+    search = repair_search(frame(spark, broken), ["name"], Search(offers, ["market"], [3, 4], shortlist_above=0))
+    assert search.candidates.count() < len(broken) * len(on_sale)
+    assert_same_sets(search.cheapest(1), expected)
+
+
 def test_frontier_is_the_unbeaten_sets(spark):
     rows = [
         row | {"contract_price": 3 ** (row["contract_price"] // 4)}
