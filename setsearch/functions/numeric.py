@@ -18,6 +18,12 @@ def round6(value: Column) -> Column:
     return F.rint(value * 1e6) / 1e6
 
 
+def round6_half_up(value: Column) -> Column:
+    """Like :func:`round6`, but a tie goes away from zero. Sums of short decimals often land on one."""
+    size = F.abs(value)
+    return F.when(size < 1e9, F.signum(value) * F.floor(size * 1e6 + 0.5) / 1e6).otherwise(value)
+
+
 def choose(n: Column, k: Column) -> Column:
     """The exact number of ways to choose ``k`` of ``n``: 0 if impossible, null if it overflows a BIGINT."""
     exact = "decimal(38,0)"

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setsearch.functions.ranges import nodes_holding, nodes_up_to
@@ -98,27 +98,25 @@ def dominance_layers(rows: DataFrame, by: Sequence[str], block_size: int = LAYER
     """Add ``layer_no``: 1 for the unbeaten rows of a group, otherwise 1 more than the deepest row that beats it.
 
     Sorted by price, a row can only be beaten by earlier rows. Groups are therefore cut into blocks in that order, and a
-    pass settles one block of every group and hands its layers on to the later blocks. Most groups are a single block.
+    pass settles one block of every group. Most groups are a single block. A later block is compared only with the
+    *fronts* of the layers so far, never with all earlier rows.
     """
     order = [F.col("price"), -F.col("damage"), F.col("rof")]
-    names = rows.columns
-    rows = materialize(rows)
+    result = [*rows.columns, "layer_no"]
+    rows = materialize(rows).withColumn("beaten_from", F.lit(0))
     large = materialize(rows.groupBy(*by).count().where(F.col("count") > block_size))
-    largest = large.agg(F.max("count")).first()[0] or 1
-    waiting = rows.withColumn("place", F.lit(1))
-    if largest > block_size:
-        ordered = numbered(rows.join(large, list(by), "left_semi"), by, order, "place")
-        waiting = materialize(waiting.join(large, list(by), "left_anti").unionByName(ordered))
-    waiting = waiting.withColumn("beaten_from", F.lit(0))
-
-    layers = []
-    for end in range(block_size, largest + block_size, block_size):
-        settled = _layer_block(waiting.where(F.col("place") <= end), by, order)
-        if end < largest:
-            settled = materialize(settled)
-            waiting = carry_over(_hand_on(settled, waiting.where(F.col("place") > end), by))
-        layers.append(settled.select(*names, "layer_no"))
-    return reduce(DataFrame.unionByName, layers)
+    largest = large.agg(F.max("count")).first()[0]
+    if largest is None:
+        return _layer_block(rows, by, order).select(*result)
+
+    layers = [_layer_block(rows.join(large, list(by), "left_anti"), by, order)]
+    waiting = carry_over(numbered(rows.join(large, list(by), "left_semi"), by, order, "place"))
+    fronts = layers[0].select(*by, *POINT, "layer_no").limit(0)
+    for start in range(0, largest, block_size):
+        block = waiting.where(F.col("place").between(start + 1, start + block_size))
+        layers.append(carry_over(_layer_block(_behind(fronts, block, by), by, order)))
+        fronts = carry_over(_fronts(fronts.unionByName(layers[-1].select(*fronts.columns)), by))
+    return reduce(DataFrame.unionByName, [settled.select(*result) for settled in layers])
 
 
 def _layer_block(block: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -135,14 +133,16 @@ def _layer_block(block: DataFrame, by: Sequence[str], order: Sequence[Column]) -
     return grouped.select(*by, F.inline(F.arrays_zip("rows", "layer_no"))).select(*by, "rows.*", "layer_no")
 
 
-def _hand_on(settled: DataFrame, waiting: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Raise ``beaten_from`` of the waiting rows to the deepest layer of a settled block that beats them."""
-    rivals = settled.groupBy(*by).agg(F.collect_list(F.struct(*POINT, "layer_no")).alias("rivals"))
-    depth = F.when(beats(F.col("rival"), F.struct(*POINT)), F.col("rival.layer_no"))
-    return (
-        spread(waiting, *by, "place")
-        .join(rivals, list(by))
-        .withColumn("rival", F.explode("rivals"))
-        .groupBy(*[name for name in waiting.columns if name != "beaten_from"])
-        .agg(F.max(F.greatest("beaten_from", depth)).alias("beaten_from"))
-    )
+def _fronts(settled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows that no other of their layer outdoes on damage and rof. They beat every later row that it beats."""
+    by_damage = Window.partitionBy(*by, "layer_no").orderBy(F.desc("damage"), "rof")
+    best_rof = F.min("rof").over(by_damage.rowsBetween(Window.unboundedPreceding, -1))
+    return settled.withColumn("best_rof", best_rof).where("best_rof IS NULL OR rof < best_rof").drop("best_rof")
+
+
+def _behind(fronts: DataFrame, block: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Set ``beaten_from`` of a block's rows to the deepest layer whose front beats them."""
+    rivals = fronts.select(*by, F.struct(*POINT, "layer_no").alias("rival"))
+    depth = F.when(beats(F.col("rival"), F.struct(*POINT)), F.col("rival.layer_no")).otherwise(0)
+    met = spread(block, *by, "place").join(rivals, list(by), "left")
+    return met.groupBy(*block.drop("beaten_from").columns).agg(F.max(depth).alias("beaten_from"))

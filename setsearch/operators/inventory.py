@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setsearch.functions.numeric import round6
+from setsearch.functions.numeric import round6_half_up
 from setsearch.functions.prices import unit_price
 from setsearch.functions.scoring import ADDITIVE_WEIGHTS, ranked_sum
 from setsearch.functions.slots import member_sum, slot_columns, slots
@@ -70,8 +70,8 @@ def sheet_sets(lines: DataFrame, limits: DataFrame) -> DataFrame:
             (F.col("status") == "required").alias("required"),
         )
     )
-    damage = round6(ranked_sum(slots("damage", SET_SIZE)))
-    rof = round6(ranked_sum([-negated for negated in slots("rof", SET_SIZE)]))
+    damage = round6_half_up(ranked_sum(slots("damage", SET_SIZE)))
+    rof = round6_half_up(ranked_sum([-negated for negated in slots("rof", SET_SIZE)]))
     strong_enough = (damage >= F.col("min_damage")) & (rof >= F.col("min_rof"))
     sets = combinations(materialize(candidates), SHEET, [SET_SIZE], terms, strong_enough)
 

@@ -37,16 +37,14 @@ _CONTRACT = ["search", "contract_id"]
 def needed_for_cheapest(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
     """Drop the candidates whose every set has ``n`` others that are cheaper and no weaker."""
     packs = materialize(_rated_packs(_items(candidates, by), width))
-    leaders = top_per(_best_packs(packs), [*_ROLE, "band"], [_worthiest()], n + width - 1)
-    lower_bands = Window.partitionBy(*_ROLE).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    rivals = F.sort_array(F.flatten(F.collect_list("worths").over(lower_bands)), asc=False)
-    bars = (
-        leaders.groupBy(*_ROLE, "band", "set_size")
-        .agg(F.collect_list("worth").alias("worths"))
-        .select(*_ROLE, "band", F.get(rivals, n - 1 + width - F.col("set_size")).alias("bar"))
-    )
-    needed = packs.join(bars, [*_ROLE, "band"]).where(F.col("bar").isNull() | (F.col("worth") > F.col("bar")))
-    return _members_of(needed, candidates, by)
+    return _members_of(_unrivalled(packs, width, n), candidates, by)
+
+
+def needed_for_one_purchase(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
+    """Drop the contracts whose every item, whichever set it joins, has ``n`` others that are cheaper and no weaker."""
+    items = _rated_items(_items(candidates, by), width).withColumn("band", log_band("contract_price", PRICE_BANDS))
+    contracts = _unrivalled(materialize(items), width, n).select("search.*", "contract_id").distinct()
+    return candidates.join(contracts, [*by, "contract_id"], "left_semi")
 
 
 def needed_for_strongest(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
@@ -75,6 +73,19 @@ def _items(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
     return candidates.select(F.struct(*by).alias("search"), "row_id", "damage", "rof", "contract_id", "contract_price")
 
 
+def _unrivalled(packs: DataFrame, width: int, n: int) -> DataFrame:
+    """The packs that, in some role, may have fewer than ``n`` cheaper and no less worthy rivals outside their set."""
+    leaders = top_per(_best_packs(packs), [*_ROLE, "band"], [_worthiest()], n + width - 1)
+    lower_bands = Window.partitionBy(*_ROLE).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    rivals = F.sort_array(F.flatten(F.collect_list("worths").over(lower_bands)), asc=False)
+    bars = (
+        leaders.groupBy(*_ROLE, "band", "set_size")
+        .agg(F.collect_list("worth").alias("worths"))
+        .select(*_ROLE, "band", F.get(rivals, n - 1 + width - F.col("set_size")).alias("bar"))
+    )
+    return packs.join(bars, [*_ROLE, "band"]).where(F.col("bar").isNull() | (F.col("worth") > F.col("bar")))
+
+
 def _members_of(packs: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
     members = packs.select("search.*", F.explode("row_ids").alias("row_id")).distinct()
     return candidates.join(members, [*by, "row_id"], "left_semi")

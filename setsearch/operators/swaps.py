@@ -11,9 +11,14 @@ from setsearch.functions.numeric import round6
 from setsearch.functions.scoring import members_score
 from setsearch.operators.pools import KIT, MARKET
 from setsearch.operators.ranking import first_per
+from setsearch.operators.search import Search
+from setsearch.operators.shortlist import needed_for_one_purchase
+from setsearch.operators.tiers import FULL_SET
 from setsearch.runtime import carry_over, join_summary, materialize, spread
 
 SHELF_OFFERS = 512
+# The steps for which the first shortlist of a large market is exact. Few paths are longer.
+SHORTLIST_STEPS = 16
 
 # The first four fields are the order of preference; the score is negated so that the least struct is the best swap.
 _SWAP = (
@@ -23,12 +28,47 @@ _SWAP = (
 
 
 def swap_paths(
-    starts: DataFrame, owned: DataFrame, on_sale: DataFrame, gain: float, shelf_offers: int = SHELF_OFFERS
+    starts: DataFrame,
+    owned: DataFrame,
+    on_sale: DataFrame,
+    gain: float,
+    shelf_offers: int = SHELF_OFFERS,
+    depth: int = SHORTLIST_STEPS,
 ) -> DataFrame:
     """One row per kit and swap, until no swap with an offer of the kit's market adds ``gain`` to the score.
 
-    ``starts`` has each kit's ``members`` (structs of item_id, damage and rof), ``score`` and ``base_score``. Items in
-    ``owned`` are never bought, nothing is bought twice, and a contract that an earlier step paid is free.
+    ``starts`` has each kit's full set of ``members`` (structs of item_id, damage and rof), its ``score`` and its
+    ``base_score``. Items in ``owned`` are never bought, nothing is bought twice, and a contract that an earlier step
+    paid is free.
+
+    The kits of a large market see only its shortlist, which holds the best swap for as long as fewer than ``depth``
+    offers are barred to them. A path that outruns this is cut back, and goes on from there with a deeper shortlist.
+    """
+    markets = Search(materialize(on_sale), MARKET, [FULL_SET], shortlist_above=shelf_offers)
+    owned = owned.select(*KIT, "item_id")
+    owned_on_sale = owned.join(markets.candidates, [*MARKET, "item_id"], "left_semi").groupBy(*KIT).count()
+    nothing = F.lit(None)
+    members = F.transform("members", _as_member)
+    origin = F.struct(F.lit(0), -F.col("score"), nothing, nothing, nothing, nothing, members).cast(_SWAP)
+    moving = starts.select(*KIT, "base_score", F.array(origin).alias("path"))
+    finished = []
+    while True:
+        shortlist = markets.shortlisted(needed_for_one_purchase, depth)
+        paths = _extended(moving, owned, shortlist.candidates, gain, shelf_offers)
+        if shortlist is markets:
+            return _steps([*finished, paths])
+        paths = paths.join(owned_on_sale, KIT, "left")
+        sure_steps = F.greatest(depth - F.coalesce("count", F.lit(0)), F.lit(0))
+        finished.append(paths.where(F.size("path") <= sure_steps).drop("count"))
+        outrun = paths.where(F.size("path") > sure_steps)
+        moving = carry_over(outrun.withColumn("path", F.slice("path", 1, sure_steps + 1)).drop("count"))
+        if moving.isEmpty():
+            return _steps(finished)
+        depth *= 4
+
+
+def _extended(moving: DataFrame, owned: DataFrame, on_sale: DataFrame, gain: float, shelf_offers: int) -> DataFrame:
+    """Each kit's ``path``, continued until these offers allow no further swap.
 
     A market's offers are hashed onto shelves of bounded size. Where one shelf holds them all, a kit's whole path is
     worked out within its row. Otherwise each pass takes the best next swap over all shelves.
@@ -36,15 +76,11 @@ def swap_paths(
     counts = on_sale.groupBy(*MARKET).agg(F.ceil(F.count("*") / shelf_offers).alias("shelf_count"))
     shelf = F.pmod(F.xxhash64("row_id"), "shelf_count")
     shelved = materialize(join_summary(on_sale, counts, MARKET).withColumn("shelf", shelf))
-    offer = F.struct("row_id", "item_id", "damage", "rof", "contract_id", "contract_price")
-    shelves = shelved.groupBy(*MARKET, "shelf", "shelf_count").agg(F.collect_list(offer).alias("offers"))
-    owned_on_shelf = owned.select(*KIT, "item_id").join(shelved, [*MARKET, "item_id"])
+    offer = F.struct("contract_price", "row_id", "item_id", "damage", "rof", "contract_id")
+    shelves = shelved.groupBy(*MARKET, "shelf", "shelf_count").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    owned_on_shelf = owned.join(shelved, [*MARKET, "item_id"])
     barred = owned_on_shelf.groupBy(*KIT, "shelf").agg(F.collect_list("item_id").alias("barred"))
 
-    nothing = F.lit(None)
-    members = F.transform("members", _as_member)
-    origin = F.struct(F.lit(0), -F.col("score"), nothing, nothing, nothing, nothing, members).cast(_SWAP)
-    moving = starts.select(*KIT, "base_score", F.array(origin).alias("path"))
     finished = []
     while True:
         browsing = spread(moving.join(shelves, MARKET).join(barred, [*KIT, "shelf"], "left"), *KIT, "shelf")
@@ -53,11 +89,14 @@ def swap_paths(
         )
         best = carry_over(first_per(tried, KIT, [-F.size("path"), F.element_at("path", -1)]))
         may_go_on = (F.col("shelf_count") > 1) & (F.size("path") > F.col("before"))
-        finished.append(best.where(~may_go_on))
+        finished.append(best.where(~may_go_on).select(*moving.columns))
         moving = best.where(may_go_on).select(*moving.columns)
         if moving.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, finished)
+
 
+def _steps(finished: list[DataFrame]) -> DataFrame:
+    """One row per swap of the finished paths."""
     paid = F.aggregate(F.slice("path.step_price", 1, F.col("step") + 1), F.lit(0).cast("long"), lambda a, b: a + b)
     steps = reduce(DataFrame.unionByName, finished).select(*KIT, "path", F.posexplode("path").alias("step", "swap"))
     return steps.where(F.col("step") > 0).select(
@@ -87,7 +126,10 @@ def _walk(gain: float) -> Column:
 
 
 def _best_swap(path: Column, gain: float) -> Column:
-    """An array of the best next swap from the row's shelf; empty if there is none."""
+    """An array of the best next swap from the row's shelf; empty if there is none.
+
+    The shelf is in order of price, so few offers are scored after the first that gains.
+    """
     present = F.element_at(path, -1)
 
     def holds(values: Column, value: Column) -> Column:
@@ -96,8 +138,7 @@ def _best_swap(path: Column, gain: float) -> Column:
     def available(offer: Column) -> Column:
         return ~holds(F.col("barred"), offer["item_id"]) & ~holds(path["item_in"], offer["item_id"])
 
-    def swaps(offer: Column) -> Column:
-        price = F.when(holds(path["contract_id"], offer["contract_id"]), 0).otherwise(offer["contract_price"])
+    def swaps(offer: Column, price: Column) -> Column:
         bought = _as_member(offer)
 
         def replacing(out: Column) -> Column:
@@ -114,6 +155,11 @@ def _best_swap(path: Column, gain: float) -> Column:
         outgoing = F.filter(present["members"], could_gain)["item_id"]
         return F.zip_with(outgoing, F.transform(outgoing, replacing), swap)
 
-    possible = F.flatten(F.transform(F.filter("offers", available), swaps))
-    gaining = F.filter(possible, lambda swap: swap["negated_score"] <= present["negated_score"] - gain)
-    return F.slice(F.sort_array(gaining), 1, 1)
+    def consider(best: Column, offer: Column) -> Column:
+        price = F.when(holds(path["contract_id"], offer["contract_id"]), 0).otherwise(offer["contract_price"])
+        undercut = (F.get(best, 0)["step_price"] < price).eqNullSafe(True)
+        gaining = F.filter(swaps(offer, price), lambda swap: swap["negated_score"] <= present["negated_score"] - gain)
+        better = F.slice(F.sort_array(F.concat(best, gaining)), 1, 1)
+        return F.when(undercut | ~available(offer), best).otherwise(better)
+
+    return F.aggregate("offers", F.array().cast(f"ARRAY<{_SWAP}>"), consider)

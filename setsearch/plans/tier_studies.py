@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setsearch.defaults import PLEX_RATE
-from setsearch.functions.numeric import choose, round6
+from setsearch.functions.numeric import choose, round6, round6_half_up
 from setsearch.functions.scoring import ranked_sum, stacked_score
 from setsearch.functions.slots import slot_columns, slots, with_texts
 from setsearch.operators.combinations import combinations
@@ -138,8 +138,8 @@ def score_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     damages, rofs = slots("damage", SET_SIZE), slots("rof", SET_SIZE)
     stacked = round6(stacked_score(F.col("base_score"), damages, rofs)) >= F.col("score_floor")
-    rof_bonus = round6(ranked_sum([100 * (1 - rof) for rof in rofs]))
-    additive = (round6(ranked_sum(damages)) >= F.col("min_damage")) & (rof_bonus >= F.col("min_rof"))
+    rof_bonus = round6_half_up(ranked_sum([100 * (1 - rof) for rof in rofs]))
+    additive = (round6_half_up(ranked_sum(damages)) >= F.col("min_damage")) & (rof_bonus >= F.col("min_rof"))
 
     def count_where(by_stacked: bool, by_additive: bool) -> Column:
         return F.sum(F.when((F.col("stacked") == by_stacked) & (F.col("additive") == by_additive), F.col("count")))

@@ -42,6 +42,11 @@ def test_is_finite(spark):
     assert_maps(spark, numeric.is_finite("x"), "x DOUBLE", cases)
 
 
+def test_a_tie_in_the_seventh_decimal_goes_away_from_zero(spark):
+    cases = {1 / 128: 0.007813, -1 / 128: -0.007813, 3.0779994: 3.077999, 0.0: 0.0, 1e300: 1e300, None: None}
+    assert_maps(spark, numeric.round6_half_up(F.col("x")), "x DOUBLE", cases)
+
+
 def test_log_bands_never_fall(spark):
     bands = evaluate(spark, numeric.log_band("x"), "x DOUBLE", [-1e300, -7.0, -0.01, 0.0, 0.01, 1.0, 1.1, 9e9, 1e300])
     assert bands == sorted(bands)

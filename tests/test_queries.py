@@ -6,6 +6,7 @@ import pytest
 
 from setsearch.cli import jobs
 from setsearch.definitions import has_sql
+from setsearch.operators import ranking
 from tests import exhaustive, made_up
 from tests.support import sql_differences, write_tables
 
@@ -33,6 +34,12 @@ def test_result_on_dirty_tables(outcomes, name):
     assert outcomes[name].result() > 0
 
 
+@pytest.mark.parametrize("name", ["inventory_sets", "request_admission", "refresh_gaps"])
+def test_result_when_groups_are_striped(spark, world, monkeypatch, name):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 5)
+    assert check(spark, name, world) > 0
+
+
 @pytest.mark.parametrize(
     "name",
     ["market_refresh_reports", "refresh_gaps", "bargain_offers", "approx_distinct_supply", "fair_price_model"],

@@ -253,6 +253,22 @@ def test_swaps_over_several_shelves(spark):
     assert tuples(paths, "step", "item_out", "item_in", "step_price") == expected
 
 
+def test_swaps_that_outrun_a_shortlist_go_on_with_a_deeper_one(spark):
+    market, rng = {"market_id": 1, "category": "HeatSink"}, random.Random(0)
+    on_sale = [row | market for row in candidates(3, 150, 4) if 1 < row["damage"] < 1.2]
+    cheapest_first = [row["item_id"] for row in sorted(on_sale, key=itemgetter("contract_price"))]
+    starts, owned, expected = [], [], []
+    for owner in range(20):
+        kit, barred = market | {"owner_id": owner}, cheapest_first[: rng.choice([0, 0, 0, 3, 60])]
+        members = [{"item_id": f"own{place}", "damage": rng.uniform(1.1, 1.155), "rof": 0.87} for place in range(4)]
+        starts.append(kit | {"base_score": BASE, "score": score_of(BASE, members), "members": members})
+        owned += [kit | {"item_id": item} for item in barred]
+        swaps = greedy_swaps(BASE, members, on_sale, barred)
+        expected += [(owner, step, *swap[:3]) for step, swap in enumerate(swaps, 1)]
+    paths = swap_paths(*[frame(spark, rows) for rows in (starts, owned, on_sale)], 10.0, shelf_offers=115, depth=4)
+    assert tuples(paths, "owner_id", "step", "item_out", "item_in", "step_price") == expected
+
+
 def test_stored_sets_can_be_priced_again(spark):
     contracts = dict(zip(itertools.count(), [("a", "a", "b"), ("b", "gone", None), ("gone", "gone", None)]))
     sets = frame(
