@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from setsearch import plans, streaming
-from setsearch.defaults import PLEX_RATE
 from setsearch.runtime import build_session
 
 # A job is offered an option if it has a parameter of that name.
@@ -23,8 +22,10 @@ _OPTIONS = {
     "min_dps": {"type": float, "help": "use only listings with at least this dps"},
     "max_price": {"type": int, "help": "use only listings that cost at most this much"},
     "target_score": {"type": float, "help": "report only sets with at least this score"},
-    "plex_rate": {"type": int, "default": PLEX_RATE, "help": "what one plex is worth in isk (%(default)s)"},
+    "plex_rate": {"type": int, "help": "what one plex is worth in isk (%(default)s)"},
     "max_sets": {"type": int, "help": "fail at once if one pool and tier has more sets to try than this"},
+    "batch_days": {"type": int, "help": "days of refreshes per batch (%(default)s)"},
+    "drill": {"action": argparse.BooleanOptionalAction, "help": "stop and restart once on purpose"},
     "strict": {"action": "store_true", "help": "fail if a buyable item lacks a price or a statistic"},
     "reuse_sets": {"action": "store_true", "help": "report on the sets already stored instead of searching"},
 }
@@ -51,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        for parameter in list(inspect.signature(job).parameters)[2:]:
-            command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
+            command.add_argument(f"--{option.replace('_', '-')}", default=parameter.default, **_OPTIONS[option])
     return parser
 
 

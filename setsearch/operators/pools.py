@@ -73,9 +73,19 @@ def recent_pools(listings: DataFrame, count: int) -> DataFrame:
     return top_per(pools(listings), MARKET, [latest_first("taken_at")], count, "recency")
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The first and last ``time`` of ``rows`` as literals, with which a scan skips the files of other times."""
+    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
+
+
 def listings_of(listings: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The listings of the pools named in ``chosen``. If those are few enough, the listings are not shuffled."""
-    return listings.join(broadcast_if_small(pools(chosen)), POOL, "left_semi")
+    """The listings of the pools named in ``chosen``.
+
+    Only the time that those pools span is scanned, and if they are few enough, the listings are not shuffled.
+    """
+    keys = broadcast_if_small(pools(chosen))
+    return listings.where(F.col("taken_at").between(*time_span(keys, "taken_at"))).join(keys, POOL, "left_semi")
 
 
 def current_listings(listings: DataFrame) -> DataFrame:

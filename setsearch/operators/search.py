@@ -28,8 +28,10 @@ from setsearch.runtime import join_summary, materialize
 _ITEM_COLUMNS = ("row_id", "item_id", "damage", "rof", "cpu", "contract_id", "contract_price", "required", "focus")
 _SEARCH_COLUMNS = ("set_size", "base_score", "min_score", "price_ceiling")
 
-# A pilot takes about as long to plan as one core takes for this many sets.
+# A pilot takes about as long to plan as one core takes to form and rank this many sets.
 PILOT_ABOVE = 2_000_000
+# How many times as much it costs to rank a set as to fold its price into a minimum.
+_RANKING_COST = 5
 # About how many sets a pilot forms per search, and the price bands, per factor of e, from which it takes candidates.
 _PILOT_SETS = 1_000
 _PILOT_PRICE_BANDS = 1.5
@@ -134,7 +136,7 @@ class Search:
 
     def lowest_prices(self) -> DataFrame:
         """The ``lowest_price`` of each search that has a set."""
-        return self.for_cheapest(1).sets().groupBy(*self.by).agg(F.min("total_price").alias("lowest_price"))
+        return self.for_lowest_price().sets().groupBy(*self.by).agg(F.min("total_price").alias("lowest_price"))
 
     def strongest(self, n: int) -> DataFrame:
         """The ``n`` highest-scoring sets of each search, ties in report order, with their ``set_rank``."""
@@ -156,6 +158,10 @@ class Search:
             large = search._larger_than(math.comb(_PILOT_REACH * per_band, max(self.sizes)))
         return search
 
+    def for_lowest_price(self) -> Search:
+        """:meth:`for_cheapest` for a caller that only takes a minimum, which is cheap, so that a pilot repays later."""
+        return replace(self, pilot_above=self.pilot_above * _RANKING_COST).for_cheapest(1)
+
     def for_strongest(self, n: int) -> Search:
         """Narrow large searches in ways that spare their ``n`` strongest sets, and all that tie with those in score."""
         large = self._larger_than(_PILOT_SETS + 20 * n)

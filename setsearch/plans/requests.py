@@ -15,6 +15,7 @@ from setsearch.operators.pools import KIT, POOL, kit_items, listings_of, offers,
 from setsearch.operators.pricing import price_list, priced_offers
 from setsearch.operators.ranking import first_per
 from setsearch.operators.search import Search, top_sets
+from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import floors, set_sizes
 from setsearch.plans.reports import REPORT_LINE, read_reports, write_reports
 from setsearch.runtime import join_summary, materialize
@@ -27,11 +28,17 @@ def requested_market_sets(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Answer each plain market request with the 5,000 cheapest sets under its own size, limits and target.
 
     A request without a floor or a pool gets an empty report, whose index entry says why; the others are not affected.
+    Requests that ask the same of the same pool share one search.
     """
     tables = Tables(spark, data_dir)
     reports = tables.warehouse(out_dir).request_reports
     requests = resolve_requests(tables, personal=False)
-    write_reports(reports, market_search(requests, tables, ["taken_at"]).cheapest(), requests)
+    question = [*POOL, "set_size", "min_dps", "max_price", "target_score"]
+
+    def answer(distinct: DataFrame) -> DataFrame:
+        return market_search(distinct, tables, ["taken_at"]).cheapest()
+
+    write_reports(reports, answer_once(requests, "request_id", question, answer), requests)
     return read_reports(reports).select("request_id", "set_rank", "taken_at", *REPORT_LINE)
 
 

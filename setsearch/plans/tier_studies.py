@@ -66,7 +66,7 @@ def tier_limit_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     graded = tier_candidates(tables.listings, tables.tiers).withColumns(grades)
     search = Search.over(graded, POOL_TIER, set_sizes(tables.tiers), carry=list(grades))
-    sets = search.for_cheapest(1).sets()
+    sets = search.for_lowest_price().sets()
     set_grades = {
         "top_raise": F.least(*slot_columns(sets, "top_raise")),
         "low_percent": F.greatest(*slot_columns(sets, "low_percent")),

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setsearch.functions.times import hour_number
-from setsearch.operators.pools import MARKET, is_single, is_usable, within_limits
+from setsearch.operators.pools import MARKET, is_single, is_usable, time_span, within_limits
 from setsearch.operators.ranking import first_per
 from setsearch.runtime import materialize
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
-from setsearch.streaming.runner import catch_up, read_stream, time_span
+from setsearch.streaming.runner import catch_up, read_stream
 
 DROP_PERCENT = 10
 SUPPLY_WINDOW, SUPPLY_SLIDE = "24 hours", "6 hours"

@@ -15,12 +15,14 @@ from setsearch.operators.dominance import dominance_layers, least_beaten
 from setsearch.operators.learning import k_means
 from setsearch.operators.neighbours import nearest
 from setsearch.operators.peers import rarely_undercut
-from setsearch.operators.pools import with_pool_as_of
+from setsearch.operators.pools import current_pools, listings_of, with_pool_as_of
 from setsearch.operators.ranking import median_per, numbered, preceding, top_per, with_neighbours
+from setsearch.operators.sharing import answer_once
 from setsearch.runtime import join_summary
+from setsearch.sources.tables import Tables
 from tests.exhaustive import beats, distance, grouped, peel
 from tests.made_up import START, listing, roll
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_tables
 
 
 def offers(count: int, seed: int = 0) -> list[dict]:
@@ -90,6 +92,28 @@ def test_a_pool_counts_from_its_own_microsecond(spark):
     assert found == list(enumerate([None, START, START, START + timedelta(9), None]))
 
 
+def test_the_time_of_the_chosen_pools_reaches_the_scan(spark, tmp_path, capsys):
+    rows = [listing(day, day, taken_at=START + timedelta(day, microseconds=1)) for day in (0, 11)]
+    listings = Tables(spark, write_tables(tmp_path, listings=rows)).listings
+    current = listings_of(listings, current_pools(listings))
+    current.explain("formatted")
+    assert "GreaterThanOrEqual(taken_at,2024-03-31T02:30:00.000001)" in capsys.readouterr().out
+    assert tuples(current, "row_id") == [(11,)]
+
+
+def test_a_popular_question_is_answered_once_for_all_who_ask_it(spark):
+    wishes = {asker: [3, 3, None, asker][asker % 4] for asker in range(40)}
+    askers, asked = frame(spark, [{"asker": asker, "wish": wish} for asker, wish in wishes.items()]), []
+
+    def answer(distinct):
+        asked.append(distinct.count())
+        return distinct.select("asker", F.explode_outer(F.sequence(F.lit(1), "wish")).alias("line"))
+
+    answers = answer_once(askers, "asker", ["wish"], answer, askers_per_salt=3)
+    assert asked == [len(set(wishes.values()))]
+    assert tuples(answers) == tuples(answer(askers))
+
+
 def test_least_beaten_after_sieving(spark):
     rows = offers(1_200)
     counts = [(row["row_id"], sum(beats(other, row) for other in others(rows, row))) for row in rows]
@@ -101,9 +125,8 @@ def test_layers_of_a_group_of_several_blocks(spark):
     rows = offers(150)
     rows += [row | {"row_id": -place - 1} for place, row in enumerate(rows[:40])]
     expected = [pair for group in grouped(rows, itemgetter("group")).values() for pair in peel(group).items()]
-    assert tuples(
-        dominance_layers(frame(spark, rows), ["group"], block_size=32), "row_id", "layer_no"
-    ) == sorted(expected)
+    layers = dominance_layers(frame(spark, rows), ["group"], block_size=32)
+    assert tuples(layers, "row_id", "layer_no") == sorted(expected)
 
 
 @pytest.mark.parametrize("one_in", [1, 20])

@@ -107,9 +107,8 @@ def test_an_oversized_search_is_refused_before_anything_is_written(spark, tmp_pa
 
 def test_whole_run_restarts_without_doubling_anything(spark, tmp_path, monkeypatch):
     failing = [payload(fetch_id, None, market_id=2) for fetch_id in (7, 8, 9)]
-    folder, out = write_tables(
-        tmp_path / "in", payloads=[payload(1, ""), answer(2, 10), answer(3, 20), *failing]
-    ), tmp_path / "out"
+    folder = write_tables(tmp_path / "in", payloads=[payload(1, ""), answer(2, 10), answer(3, 20), *failing])
+    out = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at_commit(patch, "published")
         reports.market_refresh_reports(spark, folder, out)
@@ -121,9 +120,8 @@ def test_whole_run_restarts_without_doubling_anything(spark, tmp_path, monkeypat
         ("Market HeatSinks", f"4 Set: DPS {target}", "item/10/,item/11/,item/12/,item/13/", "400,000,000")
         for target in (3350, 3400, 3450)
     ]
-    assert [
-        table.read().count() for table in (warehouse.latest_listings, warehouse.refresh_log, warehouse.sets)
-    ] == [4, 1, 3]
+    written = warehouse.latest_listings, warehouse.refresh_log, warehouse.sets
+    assert [table.read().count() for table in written] == [4, 1, 3]
     assert tuples(warehouse.failed_refreshes.read(), "market_id", "outcome") == [(2, "failed")]
 
 
@@ -147,11 +145,8 @@ def test_merged_sets_equal_a_fresh_search_after_skipped_refreshes(spark, tmp_pat
     rows, out = dirty_tables(seed=2)["listings"], tmp_path / "out"
     early = write_tables(tmp_path / "early", listings=[row for row in rows if row["taken_at"] < START + timedelta(3)])
     folder = write_tables(tmp_path / "all", listings=rows)
-    assert [searches.incremental_set_merge(spark, data, out).isEmpty() for data in (early, folder, folder)] == [
-        False,
-        False,
-        True,
-    ]
+    unchanged = [searches.incremental_set_merge(spark, data, out).isEmpty() for data in (early, folder, folder)]
+    assert unchanged == [False, False, True]
     tables, columns = Tables(spark, folder), ["market_id", "tier_name", "item_key", "score"]
     fresh = tier_search(current_listings(tables.listings), tables.tiers, reach="score_floor").sets()
     merged = Warehouse(spark, out).live_sets.read()

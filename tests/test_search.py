@@ -130,9 +130,8 @@ def test_pilots_and_shortlists_save_work_and_change_no_result(spark, n):
         *candidates(3, 30, 4, 9000.0),
         *candidates(4, 5, 4),
     ]
-    search, everything = search_over(
-        spark, rows, by=["name", "set_size"], pilot_above=0, shortlist_above=-100
-    ), expected_sets(rows)
+    search = search_over(spark, rows, by=["name", "set_size"], pilot_above=0, shortlist_above=-100)
+    everything = expected_sets(rows)
     assert_same_sets(search.cheapest(n), {name: group[:n] for name, group in everything.items()})
     by_score = {name: sorted(group, key=lambda found: -found.score)[:n] for name, group in everything.items()}
     assert_same_sets(search.strongest(n), by_score)

@@ -32,15 +32,13 @@ def hours(count: float):
 
 
 def test_an_earlier_good_attempt_replaces_a_later_one_after_a_crash(spark, deliver, tmp_path, monkeypatch):
-    assert tuples(
-        deliver(feed.stream_listing_ingest, payloads=[payload(1, "["), answer(3, 30, 3)]), "fetch_id"
-    ) == [(3,)]
+    before = deliver(feed.stream_listing_ingest, payloads=[payload(1, "["), answer(3, 30, 3)])
+    assert tuples(before, "fetch_id") == [(3,)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_at_commit(patch, "quarantine")
         deliver(feed.stream_listing_ingest, payloads=[answer(2, 20, 2), payload(1, "["), payload(0, None)])
-    assert tuples(
-        deliver(feed.stream_listing_ingest, payloads=[answer(3, 30, 3)]), "fetch_id", "listing_count"
-    ) == [(2, 2)]
+    after = deliver(feed.stream_listing_ingest, payloads=[answer(3, 30, 3)])
+    assert tuples(after, "fetch_id", "listing_count") == [(2, 2)]
     assert tuples(Warehouse(spark, tmp_path / "out").quarantine.read(), "fetch_id") == [(0,), (1,)]
 
 
