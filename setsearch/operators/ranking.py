@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import log_band
-from setsearch.runtime import materialize, task_count
+from setsearch.runtime import carry_over, materialize, task_count
 
 # The largest group that one task may sort.
 WINDOW_ROWS = 250_000
@@ -111,7 +111,7 @@ def _earlier(by: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
 def _striped(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame | None:
     """The rows with a ``_stripe`` that never falls along ``order``; None if no group is large enough to need one.
 
-    The bounds of the ranges are sampled, so the stripes are materialized: a retry must not draw them differently.
+    The bounds of the ranges are sampled, so the stripes are written out: a retry must not draw them differently.
     """
     large = materialize(rows.groupBy(*by).count().where(F.col("count") > WINDOW_ROWS))
     if large.isEmpty():
@@ -119,7 +119,7 @@ def _striped(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
     total_order = [*by, *order, F.xxhash64(*rows.columns)]
     ranges = rows.join(large, list(by), "left_semi").repartitionByRange(task_count(rows.sparkSession), *total_order)
     small = rows.join(large, list(by), "left_anti").withColumn("_stripe", F.lit(0))
-    return small.unionByName(materialize(ranges.withColumn("_stripe", F.spark_partition_id())))
+    return carry_over(small.unionByName(ranges.withColumn("_stripe", F.spark_partition_id())))
 
 
 def _with_summaries(rows: DataFrame, summaries: DataFrame, by: Sequence[str]) -> DataFrame:
