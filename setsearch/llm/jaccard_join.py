@@ -150,8 +150,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     docs = docs.where(F.col("doc_id").isNotNull())
     groups = JaccardJoin(docs, width, threshold).groups()
     winners = written(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    once = docs.groupBy("doc_id").agg(F.min(F.struct("text", *docs.drop("text").columns)).alias("row"))
-    return once.join(winners, "doc_id", "left_semi").select(*(F.col("row")[name].alias(name) for name in docs.columns))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("row"))
+    once = rows.groupBy("doc_id").agg(F.min_by("row", "text").alias("row"))
+    return once.join(winners, "doc_id", "left_semi").select("row.*")
 
 
 def _reaches(overlap: str, sizes: Column, threshold: Fraction) -> Column:
