@@ -33,14 +33,15 @@ _SITES = {
         zeitung/artikel bibliotheque/livres universidad/estudios anna-and-peter/ the-other-thing/about
     """,
 }
+_DOMAINS = ("example.com", "example.net", "example.org", "test")
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    """``url`` and ``verdict``. Each site comes under all three example domains, so the domain tells nothing."""
+    """``url`` and ``verdict``. Each site comes under several reserved domains, so the domain tells nothing."""
     rows = []
     for verdict, sites in _SITES.items():
-        prefixes = cycle(("", "www.", "m.", "blog."))
+        prefixes = cycle(("", "www.", "m.", "", "blog."))
         for name, _, path in (site.partition("/") for site in sites.split()):
-            urls = (f"https://{next(prefixes)}{name}.example.{ending}/{path}" for ending in ("com", "net", "org"))
+            urls = (f"https://{next(prefixes)}{name}.{domain}/{path}" for domain in _DOMAINS)
             rows += [(url, verdict) for url in urls]
     return literal_rows(spark, rows, "url string, verdict string")
