@@ -2,7 +2,8 @@
 
 Each pick depends on those before it, but a pass over the cluster per pick would be slow, and one task over all of a
 pool's sets would not scale. So a pass finds a bounded number of each search's cheapest sets and picks among them for as
-long as that is provably the same as picking among all. The next pass searches again without the contracts just taken.
+long as that is provably the same as picking among all. The next pass searches again without the contracts just taken,
+and is wider than the last, up to a bound on what one task walks through.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from setsearch.runtime import carry_over, materialize
 
 SETS_PER_PASS = 4_000
 TURNS_PER_PASS = 16
+LONGEST_WALK = 256_000
 
 
 def disjoint_sets(search: Search, depth: int = SETS_PER_PASS) -> DataFrame:
@@ -33,6 +35,7 @@ def disjoint_sets(search: Search, depth: int = SETS_PER_PASS) -> DataFrame:
             return reduce(DataFrame.unionByName, picks)
         going_on = search.candidates.join(unfinished, search.by, "left_semi")
         search = search.among(_without_taken(going_on, picked, search.by))
+        depth = min(2 * depth, LONGEST_WALK)
 
 
 def serve_in_turn(
@@ -41,23 +44,26 @@ def serve_in_turn(
     """Serve the searches of each ``queue`` in ``order``: each takes its first set that is still wholly on sale.
 
     ``queue`` and ``order`` name columns of the search. There is one row per search that has any set; if all of them are
-    blocked, its set columns are null.
+    blocked, its set columns are null. Sold contracts never return, so after each pass all searches that have no set
+    left leave the queue at once. The passes are thus bounded by what is on sale, however long the queue is.
     """
     asker = list(dict.fromkeys([*search.by, *search.terms]))
     first_choices = materialize(search.cheapest(1).drop("set_rank"))
     served = picked = materialize(first_per(first_choices, queue, order))
-    search = search.among(search.candidates.join(first_choices, search.by, "left_semi"))
-    picks = [picked]
-    while True:
-        search = search.among(_without_taken(search.candidates.join(served, search.by, "left_anti"), picked, queue))
-        if search.candidates.isEmpty():
-            return first_choices.select(*asker).join(reduce(DataFrame.unionByName, picks), asker, "left")
+    waiting = search.candidates.join(first_choices, search.by, "left_semi").join(served, search.by, "left_anti")
+    search, picks = search.among(_without_taken(waiting, picked, queue)), [picked]
+    while not search.candidates.isEmpty():
         called = materialize(top_per(search.candidates.select(*asker).distinct(), queue, order, turns, "turn"))
         serving = materialize(search.candidates.join(called, asker))
         picked, unfinished = _pick(search.among(serving, "turn").cheapest(depth), queue, depth, once=True)
         picks.append(picked)
         before_halt = F.col("halted_at").isNull() | (F.col("turn") < F.col("halted_at"))
         served = called.join(unfinished, list(queue), "left").where(before_halt)
+        search = search.among(_without_taken(search.candidates.join(served, search.by, "left_anti"), picked, queue))
+        if not search.candidates.isEmpty():
+            search = search.among(carry_over(search.candidates.join(search.lowest_prices(), search.by, "left_semi")))
+        turns = max(turns, min(2 * turns, LONGEST_WALK // depth))
+    return first_choices.select(*asker).join(reduce(DataFrame.unionByName, picks), asker, "left")
 
 
 def _without_taken(candidates: DataFrame, picked: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Form the k-item sets of many searches at once, in pieces of bounded size, abandoning hopeless ones early.
 
 Sets grow with the k-th power of a search's candidates, so a few large searches hold most of the work. Each search is
-therefore cut into *tiles*: its candidates are hashed into blocks, and a tile names one block for every slot. A set
-belongs to exactly one tile, a tile holds at most k blocks, and tiles are shuffled independently of each other. This is
-the "shares" scheme for multiway joins (Afrati and Ullman, 2010). A small search is a single tile.
+therefore cut into *blocks* of candidates with similar damage and rof, and a *tile* is a choice of k blocks, in which
+one may repeat. A set belongs to exactly one tile, and tiles are shuffled independently of each other. A small search is
+a single block, and so a single tile.
 
-Inside a tile, sets are grown one member at a time by nested ``posexplode``, with no further shuffle. Every empty slot
-is imagined to hold the tile's best damage and best rof at no cost, and a partial set is dropped as soon as it fails
-the caller's test even so.
+Tiles are chosen from the blocks' summaries, and then sets from each tile's items, in the same way: one slot at a time,
+by nested ``posexplode``. Every empty slot is imagined to hold the best damage and best rof on hand at no cost, and a
+partial choice is dropped as soon as it fails the caller's test even so. Items are copied only to the tiles that remain.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ import math
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setsearch.functions.slots import member_sum, slots
 from setsearch.operators.pricing import added_cost
+from setsearch.operators.ranking import numbered
 from setsearch.runtime import join_summary, spread
 
 TILE_SETS = 400_000
@@ -37,7 +38,7 @@ def combinations(
 ) -> DataFrame:
     """Every viable set of ``set_size`` distinct candidates of each search.
 
-    ``candidates`` is read twice, so materialize it first. It has one row per search and item, with these columns:
+    ``candidates`` is read several times, so materialize it first. It has one row per search and item, with:
 
     * ``by``, which identify the search and are never null;
     * ``set_size`` (one of ``sizes``) and ``terms``, which are the same throughout a search;
@@ -54,104 +55,138 @@ def combinations(
     ``viable`` is a condition on these, other than the members. It is also applied to partial sets, so higher damage,
     lower rof or a lower price must never turn it false.
     """
-    width, smallest = max(sizes), min(sizes)
-    search = list(dict.fromkeys([*by, "set_size", *terms]))
-    # The test sits inside the generators. As a filter, Catalyst would copy the ranking into it and then derive a
-    # constraint for every subset of the ranked columns, which takes minutes for sets of six.
+    width, search = max(sizes), list(dict.fromkeys([*by, "set_size", *terms]))
     viable = F.lit(True) if viable is None else viable
-    sets = tiles(candidates, by, search, width, tile_sets).withColumns(_empty_set(width, smallest))
+    sets = _unfilled(tiles(candidates, by, search, sizes, viable, tile_sets), sizes)
     for slot in range(1, width + 1):
-        choices, fits, grown = _growth(slot, width, smallest)
-        chosen = F.posexplode(F.when(viable, choices)).alias(f"_skipped_{slot}", f"member_{slot}")
-        sets = sets.select("*", chosen).where(fits).withColumns(grown)
-    whole = sets.withColumn("_kept", F.explode(F.when(viable, F.lit([True]))))
-    return whole.select(*search, *slots("member", width), *_ranked_names(width), "total_price")
+        sets = _filled(sets, slot, sizes, viable, with_blocks=False)
+    return _kept(sets, viable).select(*search, *slots("member", width), *_ranked_names(width), "total_price")
 
 
-def tiles(candidates: DataFrame, by: Sequence[str], search: Sequence[str], width: int, tile_sets: int) -> DataFrame:
-    """One row per tile: its ``_items`` in member order, each with a bit for every slot that it may fill there."""
+def tiles(
+    candidates: DataFrame,
+    by: Sequence[str],
+    search: Sequence[str],
+    sizes: Sequence[int],
+    viable: Column,
+    tile_sets: int,
+) -> DataFrame:
+    """One row per viable tile: its ``_items`` in member order, each with a bit for every place of its block there.
+
+    Each task gets its tiles in the order of their searches, so that stored sets can be found by Parquet's statistics.
+    """
+    width, terms = max(sizes), [*search, "_required"]
+    blocks = _blocks(candidates, by, search, width, tile_sets)
+    summaries = blocks.groupBy(*terms).agg(F.sort_array(F.collect_list("_summary")).alias("_items"))
+    chosen = spread(_filled(_unfilled(summaries, sizes), 1, sizes, viable, with_blocks=True), *by, "_next")
+    for slot in range(2, width + 1):
+        chosen = _filled(chosen, slot, sizes, viable, with_blocks=True)
+    tile = F.array(*[member["_block"] for member in slots("member", width)])
+    wanted = _kept(chosen, viable).select(*terms, tile.alias("_tile"))
+    wanted = wanted.withColumn("_block", F.explode(F.array_distinct("_tile")))
+
+    places = member_sum(F.when(F.col("_tile")[place] == F.col("_block"), 1 << place) for place in range(width))
+    placed = join_summary(wanted, blocks.select(*by, "_block", "_items"), [*by, "_block"]).withColumn("_places", places)
+    items = F.transform("_items", lambda item: item.withField("_places", F.col("_places")))
+    gathered = F.sort_array(F.flatten(F.collect_list(items))).alias("_items")
+    return spread(placed, *by, "_tile").groupBy(*terms, "_tile").agg(gathered).sortWithinPartitions(*by)
+
+
+def _blocks(candidates: DataFrame, by: Sequence[str], search: Sequence[str], width: int, tile_sets: int) -> DataFrame:
+    """One row per block, with its ``_items`` and a ``_summary``: an imagined item that is as good as any of them.
+
+    Candidates are cut into strips by damage, and each strip into blocks by rof. Required items are a block of their own
+    before all others, and blocks with an item in focus come before those without.
+    """
     fields = [name for name in candidates.columns if name not in (*search, "row_id")]
     flags = {"_optional": ~F.col("required") if "required" in fields else F.lit(True)}
     flags["_ordinary"] = ~F.col("focus") if "focus" in fields else F.lit(False)
-    flagged = candidates.withColumns(flags)
-    counts = flagged.groupBy(*by).agg(F.count("*").alias("_count"), F.count_if(~F.col("_optional")).alias("_required"))
-    blocks, tile, slot_bits = _tiling(width, tile_sets)
-    possible = join_summary(flagged, counts, by).where(F.col("set_size").between(F.col("_required"), F.col("_count")))
-    placements = (
-        spread(possible, *by, "row_id")
-        .withColumn("_blocks", blocks)
-        .withColumn("_tile", tile)
-        .withColumn("_slots", slot_bits)
-        .where(F.col("_slots") > 0)
-    )
-    item = F.struct(*flags, "row_id", "_slots", F.hash("contract_id").alias("_contract_hash"), *fields)
+    flagged, optional, required = candidates.withColumns(flags), F.col("_optional"), F.col("_required")
+    counts = flagged.groupBy(*by).agg(F.count_if(optional).alias("_count"), F.count_if(~optional).alias("_required"))
+
+    free_slots, count = (F.col("set_size") - required).cast("int"), F.col("_count")
+    whole, part = (F.get(F.lit(list(limits)), free_slots) for limits in zip(*_block_sizes(width, tile_sets)))
+    block_size = F.when(count <= whole, whole).otherwise(part)
+    per_strip = F.ceil(F.sqrt(count / block_size))
+    strip = F.when(optional, F.floor((F.col("_place") - required - 1) / (block_size * per_strip)))
+    by_rof = Window.partitionBy(*by, "_strip").orderBy("_ordinary", "rof", "row_id")
+    block = F.col("_strip") * per_strip + F.floor((F.row_number().over(by_rof) - 1) / block_size)
+
+    item = F.struct(*flags, "row_id", F.hash("contract_id").alias("_contract_hash"), *fields)
+    lowest = [F.min(name).alias(name) for name in (*flags, "rof", "contract_price")]
+    summary = F.struct("_block", F.max("damage").alias("damage"), *lowest)
     return (
-        spread(placements, *by, "_tile")
-        .groupBy(*search, "_tile")
-        .agg(
-            F.sort_array(F.collect_list(item)).alias("_items"),
-            F.max("damage").alias("_best_damage"),
-            F.min("rof").alias("_best_rof"),
-        )
+        numbered(flagged, by, [*flags, -F.col("damage"), "row_id"], "_place")
+        .join(counts, list(by))
+        .where(free_slots.between(0, count))
+        .withColumn("_strip", strip)
+        .withColumn("_block", F.coalesce(block, F.lit(-1)))
+        .groupBy(*search, "_required", "_block")
+        .agg(F.collect_list(item).alias("_items"), summary.alias("_summary"))
     )
 
 
-# Each expression costs several calls into the JVM and a search needs hundreds, so those of a shape are built only once.
-@cache
-def _tiling(width: int, tile_sets: int) -> tuple[Column, Column, Column]:
-    """A search's number of blocks, its tile numbers, and the slots that a candidate may fill in a tile.
+def _unfilled(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    best = {"_best_damage": F.array_max("_items.damage"), "_best_rof": F.array_min("_items.rof")}
+    return rows.withColumns(best).withColumns(_empty_set(max(sizes), min(sizes)))
 
-    Required items fill the first slots of every tile. The digits of a tile's number name the blocks for the others.
-    """
-    required, blocks = F.col("_required"), F.col("_blocks")
-    free_slots = (F.col("set_size") - required).cast("int")
-    block_size = F.get(F.lit([_block_size(free, tile_sets) for free in range(width + 1)]), free_slots)
 
-    def may_fill(slot: int) -> Column:
-        named_block = F.floor(F.col("_tile") / F.pow(blocks, slot - 1 - required)) % blocks
-        in_block = F.col("_optional") & (F.pmod(F.xxhash64("row_id"), blocks) == named_block)
-        allowed = ~F.col("_ordinary") if slot == 1 else F.col("set_size") >= slot
-        return allowed & F.when(required >= slot, ~F.col("_optional")).otherwise(in_block)
+# The test sits inside the generators. As a filter, Catalyst would copy the ranking into it and then derive a
+# constraint for every subset of the ranked columns, which takes minutes for sets of six.
+def _filled(rows: DataFrame, slot: int, sizes: Sequence[int], viable: Column, with_blocks: bool) -> DataFrame:
+    """The viable rows, once for each of their ``_items`` that can fill ``slot``."""
+    choices, fits, grown = _growth(slot, max(sizes), min(sizes), with_blocks)
+    chosen = F.posexplode(F.when(viable, choices)).alias(f"_skipped_{slot}", f"member_{slot}")
+    return rows.select("*", chosen).where(fits).withColumns(grown)
 
-    return (
-        F.ceil(F.col("_count") / block_size),
-        F.explode(F.sequence(F.lit(0), F.pow(blocks, free_slots).cast("long") - 1)),
-        member_sum(F.when(may_fill(slot), 1 << slot) for slot in range(1, width + 1)),
-    )
 
+def _kept(rows: DataFrame, viable: Column) -> DataFrame:
+    return rows.withColumn("_kept", F.explode(F.when(viable, F.lit([True]))))
 
+
+# Each expression costs several calls into the JVM and a search needs hundreds, so those of a shape are built only once.
 @cache
 def _empty_set(width: int, smallest: int) -> dict[str, Column]:
-    """The columns of a tile's set before it has members. Ranks past its size hold a value that always ranks last."""
+    """The columns of a choice before it has members. Ranks past its size hold a value that always ranks last."""
     imagined = [
         _if_filled(rank, smallest, F.coalesce(best, F.lit(last)), last)
         for best, last in (("_best_damage", -math.inf), ("_best_rof", math.inf))
         for rank in range(1, width + 1)
     ]
-    return {**dict(zip(_ranked_names(width), imagined)), "total_price": F.lit(0).cast("long"), "_next": F.lit(1)}
+    progress = {"total_price": F.lit(0).cast("long"), "_next": F.lit(1), "_open": F.lit(-1)}
+    return {**dict(zip(_ranked_names(width), imagined)), **progress}
 
 
 @cache
-def _growth(slot: int, width: int, smallest: int) -> tuple[Column, Column, dict[str, Column]]:
-    """The items that could fill a slot, whether one of them may in this tile, and the set's columns once it has."""
-    member = F.col(f"member_{slot}")
-    later_items = F.slice("_items", F.col("_next"), F.size("_items"))
+def _growth(slot: int, width: int, smallest: int, with_blocks: bool) -> tuple[Column, Column, dict[str, Column]]:
+    """The items or blocks that could fill a slot, whether one of them may, and the choice's columns once it has."""
+    member, price = F.col(f"member_{slot}"), F.col("total_price")
+    place = F.col("_next") + F.col(f"_skipped_{slot}")
+    fits = member["_optional"] == (F.col("_required") < slot)
+    if slot == 1:
+        fits &= ~member["_ordinary"]
+    if with_blocks:
+        # Any members may come in one bundle, so only the dearest of their lowest prices is sure to be paid.
+        grown = {"total_price": F.greatest(price, member["contract_price"]), "_next": place}
+    else:
+        open_places = F.col("_open").bitwiseAND(member["_places"])
+        fits &= open_places != 0
+        # Comparing hashes first spares the innermost loop nearly all comparisons of text.
+        shares_contract = [
+            (member["_contract_hash"] == earlier["_contract_hash"]) & (member["contract_id"] == earlier["contract_id"])
+            for earlier in slots("member", slot - 1)
+        ]
+        grown = {
+            "total_price": price + added_cost(member["contract_price"], shares_contract),
+            "_next": place + 1,
+            "_open": F.col("_open") - open_places.bitwiseAND(-open_places),
+        }
     ranked = [
         *_replace_best(slots("damage", width), member["damage"], F.greatest, F.least),
         *_replace_best(slots("rof", width), member["rof"], F.least, F.greatest),
     ]
-    # Comparing hashes first spares the innermost loop nearly all comparisons of text.
-    shares_contract = [
-        (member["_contract_hash"] == earlier["_contract_hash"]) & (member["contract_id"] == earlier["contract_id"])
-        for earlier in slots("member", slot - 1)
-    ]
-    grown = {
-        **dict(zip(_ranked_names(width), ranked)),
-        "total_price": F.col("total_price") + added_cost(member["contract_price"], shares_contract),
-        "_next": F.col("_next") + F.col(f"_skipped_{slot}") + 1,
-    }
-    fits = F.getbit(member["_slots"], F.lit(slot)) == 1
-    return _if_filled(slot, smallest, later_items, F.array(F.lit(None))), _if_filled(slot, smallest, fits, True), grown
+    choices = _if_filled(slot, smallest, F.slice("_items", F.col("_next"), F.size("_items")), F.array(F.lit(None)))
+    return choices, _if_filled(slot, smallest, fits, True), {**dict(zip(_ranked_names(width), ranked)), **grown}
 
 
 def _ranked_names(width: int) -> list[str]:
@@ -162,10 +197,12 @@ def _if_filled(slot: int, smallest: int, value: Column, otherwise: Column | floa
     return value if slot <= smallest else F.when(F.col("set_size") >= slot, value).otherwise(otherwise)
 
 
-def _block_size(free_slots: int, tile_sets: int) -> int:
-    """How many candidates a block may hold for a tile to have about ``tile_sets`` sets."""
-    size = (tile_sets * math.factorial(free_slots)) ** (1 / max(free_slots, 1))
-    return max(1, min(LARGEST_BLOCK, int(size)))
+def _block_sizes(width: int, tile_sets: int) -> list[tuple[int, ...]]:
+    """For each number of free slots: the size at which one block, or that many different ones, give ``tile_sets``."""
+    return [
+        tuple(max(1, min(LARGEST_BLOCK, int((tile_sets * orders) ** (1 / max(free, 1))))) for orders in (every, 1))
+        for free, every in enumerate(map(math.factorial, range(width + 1)))
+    ]
 
 
 def _replace_best(

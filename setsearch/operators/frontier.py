@@ -11,7 +11,7 @@ from setsearch.functions.numeric import log_band
 from setsearch.functions.slots import slot_columns
 from setsearch.operators.ranking import first_per, preceding
 from setsearch.operators.search import Search
-from setsearch.operators.shortlist import needed_for_cheapest
+from setsearch.operators.shortlist import needed_for_best_at_each_price, needed_for_cheapest
 from setsearch.runtime import join_summary, materialize
 
 _PILOT_BANDS = 1
@@ -23,6 +23,7 @@ def frontier(search: Search) -> DataFrame:
     A pilot search over a few good candidates of every price range shows what score each price band is sure to buy.
     The full search then drops any set, whole or partial, that cannot match what a cheaper band already has.
     """
+    search = search.among(needed_for_best_at_each_price(search.candidates, search.by, max(search.sizes)))
     search = search.shortlisted(needed_for_cheapest, 1)
     stairs = materialize(join_summary(search.candidates, _pilot_stairs(search), search.by))
     step = F.least(_price_band() - F.col("first_band"), F.size("stairs")) - 1

@@ -35,9 +35,32 @@ _CONTRACT = ["search", "contract_id"]
 
 
 def needed_for_cheapest(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
-    """Drop the candidates whose every set has ``n`` others that are cheaper and no weaker."""
-    packs = materialize(_rated_packs(_items(candidates, by), width))
-    return _members_of(_unrivalled(packs, width, n), candidates, by)
+    """Drop the candidates whose every set has ``n`` others that are cheaper and no weaker.
+
+    A large bundle is judged by its best items alone, and stays whole if any pack of theirs is needed.
+    """
+    items = _items(candidates, by)
+    large = _large_bundles(items, width)
+    needed = _unrivalled(materialize(_rated_packs(_best_of_each_contract(items, large, width), width)), width, n)
+    whole = items.join(large.join(needed, _CONTRACT, "left_semi"), _CONTRACT).withColumn("row_ids", F.array("row_id"))
+    return _members_of(needed.unionByName(whole, allowMissingColumns=True), candidates, by)
+
+
+def needed_for_best_at_each_price(candidates: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    """Drop the items of large bundles whose every set is outdone, at no higher price, by swapping within the bundle.
+
+    Outdone means by a higher score, or by the same statistics on an earlier row.
+    """
+    items = _items(candidates, by)
+    large = _large_bundles(items, width)
+    if large.isEmpty():
+        return candidates
+    bundled = top_per(items.join(large, _CONTRACT, "left_semi"), [*_CONTRACT, "damage", "rof"], ["row_id"], width)
+    rated, role = _rated_items(bundled.drop("rank"), width), [*_CONTRACT, "role"]
+    bars = top_per(rated, role, [_worthiest()], width).groupBy(*role).agg(F.min("worth").alias("bar"))
+    best = join_summary(rated, bars, role).where(F.col("worth") >= F.col("bar") - _VISIBLE_GAIN)
+    needed = items.join(large, _CONTRACT, "left_anti").unionByName(best.select(*items.columns))
+    return materialize(_members_of(needed.withColumn("row_ids", F.array("row_id")), candidates, by))
 
 
 def needed_for_one_purchase(candidates: DataFrame, by: Sequence[str], width: int, n: int) -> DataFrame:
@@ -60,7 +83,8 @@ def enough_for_nearly_cheapest(candidates: DataFrame, by: Sequence[str], width:
 
     Rivals from the same band count too, so the result is bounded even if very many prices tie or one bundle is huge.
     """
-    packs = _rated_packs(_best_of_each_contract(_items(candidates, by), width), width)
+    items = _items(candidates, by)
+    packs = _rated_packs(_best_of_each_contract(items, _large_bundles(items, width), width), width)
     leaders = top_per(_best_packs(packs), [*_ROLE, "band"], [_worthiest(), "contract_id"], width)
     no_dearer = Window.partitionBy(*_ROLE).orderBy("band", "rank").rowsBetween(Window.unboundedPreceding, -1)
     rivalled = leaders.withColumn("rivals", F.collect_list("worth").over(no_dearer))
@@ -151,9 +175,12 @@ def _rated_packs(items: DataFrame, width: int) -> DataFrame:
     return _with_worth(packs, width, width)
 
 
-def _best_of_each_contract(items: DataFrame, width: int) -> DataFrame:
-    """Cut large bundles down to the items that are among their ``width`` worthiest in some role."""
-    large = materialize(items.groupBy(*_CONTRACT).count().where(F.col("count") > 2 * width))
+def _large_bundles(items: DataFrame, width: int) -> DataFrame:
+    return materialize(items.groupBy(*_CONTRACT).count().where(F.col("count") > 2 * width).drop("count"))
+
+
+def _best_of_each_contract(items: DataFrame, large: DataFrame, width: int) -> DataFrame:
+    """Cut the ``large`` bundles down to the items that are among their ``width`` worthiest in some role."""
     rated = _rated_items(items.join(large, _CONTRACT, "left_semi"), width)
     best = top_per(rated, [*_CONTRACT, "role"], [_worthiest(), "row_id"], width)
     return items.join(large, _CONTRACT, "left_anti").unionByName(best.select(*items.columns).distinct())

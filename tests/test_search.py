@@ -6,12 +6,14 @@ import random
 from dataclasses import replace
 from operator import itemgetter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from setsearch.functions.slots import with_texts
+from setsearch.operators import allocation
 from setsearch.operators.allocation import disjoint_sets, serve_in_turn
 from setsearch.operators.baskets import cheapest_baskets
 from setsearch.operators.combinations import tiles
@@ -20,10 +22,10 @@ from setsearch.operators.pricing import price_sets, set_contracts
 from setsearch.operators.repairs import repair_search
 from setsearch.operators.sampling import sampled_scores
 from setsearch.operators.search import Search
-from setsearch.operators.shortlist import enough_for_nearly_cheapest
+from setsearch.operators.shortlist import enough_for_nearly_cheapest, needed_for_best_at_each_price
 from setsearch.operators.swaps import swap_paths
 from setsearch.runtime import materialize
-from tests.exhaustive import all_sets, cheapest_union, greedy_swaps, grouped, lowest_price, score_of
+from tests.exhaustive import all_sets, cheapest_union, column, greedy_swaps, grouped, lowest_price, score_of, scores
 from tests.made_up import roll
 from tests.support import frame, tuples
 
@@ -85,7 +87,7 @@ def test_every_set_is_formed_once_however_searches_are_tiled(spark, shapes, tile
 
 
 def test_one_large_search_is_spread_over_all_partitions_in_small_tiles(spark):
-    pieces = tiles(frame(spark, candidates(1, 600, 3)), ["name"], ["name", "set_size"], 3, tile_sets=5_000)
+    pieces = tiles(frame(spark, candidates(1, 600, 3)), ["name"], ["name", "set_size"], [3], F.lit(True), 5_000)
     assert pieces.agg(F.max(F.size("_items"))).first()[0] < 150
     counts = [
         count for _, count in pieces.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
@@ -289,3 +291,61 @@ def test_stored_sets_can_be_priced_again(spark):
         (1, "gone"),
         (2, "gone"),
     ]
+
+
+def graded(count: int, min_score: float, **terms) -> list[dict]:
+    """A large search whose statistics hardly tie, with every item in a contract of its own unless ``terms`` say so."""
+    rng = random.Random(count)
+    return [
+        row | {"damage": rng.gauss(1.11, 0.012), "rof": rng.gauss(0.89, 0.01), "contract_id": row["item_id"], **terms}
+        for row in candidates(1, count, 4, min_score)
+    ]
+
+
+def seldom_outdone(rows: list[dict]) -> list[dict]:
+    damages, rofs = column(rows, "damage"), column(rows, "rof")
+    return [row for row in rows if ((damages > row["damage"]) & (rofs < row["rof"])).sum() < 4]
+
+
+def test_a_huge_search_without_a_viable_set_forms_no_tile(spark):
+    assert search_over(spark, graded(12_000, 4_500.0)).sets().count() == 0
+
+
+def test_a_large_pool_with_a_selective_floor_gives_its_exact_sets(spark):
+    rows = graded(2_000, 3_515.0)
+    # Whatever an item can reach, it can reach with three partners that few others outdo.
+    partners = list(itertools.combinations(seldom_outdone(rows), 3))
+    damages, rofs = (np.array([column(three, name) for three in partners]) for name in ("damage", "rof"))
+    hopeful = [
+        row
+        for row in rows
+        if scores(BASE, np.insert(damages, 0, row["damage"], 1), np.insert(rofs, 0, row["rof"], 1)).max() >= 3_515
+    ]
+    expected = sorted(found.row_ids for found in all_sets(BASE, hopeful, 4, 3_515))
+    assert tuples(search_over(spark, rows).sets(), "row_1", "row_2", "row_3", "row_4") == expected != []
+
+
+def test_a_huge_bundle_is_reduced_to_its_best_items_before_any_pack_is_formed(spark):
+    bundle = graded(210, 0.0, contract_id="all", contract_price=100)
+    strongest = max(all_sets(BASE, seldom_outdone(bundle), 4), key=lambda found: found.score)
+    alike = [row | {"name": 2, "damage": 1.1, "rof": 0.9} for row in bundle]
+    search = search_over(spark, bundle + alike, by=["name", "set_size"])
+    assert needed_for_best_at_each_price(search.candidates, search.by, 4).count() < 30
+    assert_same_sets(frontier(search), {1: [strongest], 2: all_sets(BASE, alike[:4], 4)})
+
+
+def test_a_shortlist_keeps_the_weakest_sufficient_set_of_a_large_bundle(spark):
+    rows = [
+        row | ({"contract_id": "big", "contract_price": 3} if row["row_id"] % 2 else {})
+        for row in candidates(1, 36, 4, 3400.0)
+    ]
+    search = search_over(spark, rows, pilot_above=0, shortlist_above=-100)
+    assert_same_sets(search.cheapest(3), {1: expected_sets(rows)[1][:3]})
+
+
+def test_a_long_queue_needs_no_more_passes_than_a_short_one(spark, monkeypatch):
+    rows = [row for name in range(400) for row in candidates(name, 14, 3, 3200.0, seed=5, pool="p")]
+    passes, pick = [], allocation._pick
+    monkeypatch.setattr(allocation, "_pick", lambda *given, **named: passes.append(1) or pick(*given, **named))
+    served = serve_in_turn(search_over(spark, rows, ["pool"]), ["pool"], ["name"])
+    assert served.count() == 400 and 1 < served.dropna().count() < 5 and len(passes) == 1
