@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,30 +13,37 @@ from pyspark.sql import functions as F
 
 from setsearch.runtime import broadcast_if_small
 
-# With fewer examples per feature than this, a fit is mostly noise.
-_EXAMPLES_PER_FEATURE = 20
-_RIDGE = 1e-4
+logger = logging.getLogger(__name__)
+
+_LEAST_RIDGE = 1e-4
+_MOST_ITERATIONS = 1_000
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column, fallback: Column) -> Column:
-    """The least-squares prediction of ``label``; ``fallback`` if the examples are too few or all alike."""
-    model = _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, features, label)
+    """The ridge prediction of ``label``; ``fallback``, with a warning, if no two examples differ in it."""
+    model = _fit(LinearRegression(solver="normal"), examples, features, label)
     return fallback if model is None else _margin(model, features)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column, fallback: Column) -> Column:
-    """The logistic probability that ``label`` is true; ``fallback`` if the examples are too few or all alike."""
-    model = _fit(LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-5), examples, features, label)
+    """The logistic probability that ``label`` is true; ``fallback``, with a warning, if no two examples differ."""
+    model = _fit(LogisticRegression(tol=1e-5), examples, features, label)
     return fallback if model is None else 1 / (1 + F.exp(-_margin(model, features)))
 
 
 def _fit(estimator, examples: DataFrame, features: Sequence[Column], label: Column):
+    """Fit to convergence, or fail. The penalty is that of one more example per feature, and fades as examples grow."""
     label = label.cast("double")
     count, lowest, highest = examples.agg(F.count("*"), F.min(label), F.max(label)).first()
-    if count < _EXAMPLES_PER_FEATURE * len(features) or lowest == highest:
+    if lowest == highest:
+        logger.warning("nothing to learn from %d examples that all have the label %s; using a fallback", count, lowest)
         return None
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    return estimator.fit(examples.select(vector.alias("features"), label.alias("label")))
+    estimator = estimator.setRegParam(_LEAST_RIDGE + len(features) / count).setMaxIter(_MOST_ITERATIONS)
+    model = estimator.fit(examples.select(vector.alias("features"), label.alias("label")))
+    if model.summary.totalIterations >= _MOST_ITERATIONS:
+        raise ArithmeticError(f"the fit did not converge in {_MOST_ITERATIONS} iterations")
+    return model
 
 
 def _margin(model, features: Sequence[Column]) -> Column:
@@ -43,9 +51,7 @@ def _margin(model, features: Sequence[Column]) -> Column:
     return sum((float(weight) * feature for weight, feature in weighted), F.lit(model.intercept))
 
 
-def k_means(
-    points: DataFrame, by: Sequence[str], axes: Sequence[str], k: int, settled: float = 0.03, most_passes: int = 50
-) -> DataFrame:
+def k_means(points: DataFrame, by: Sequence[str], axes: Sequence[str], k: int, settled: float = 0.03) -> DataFrame:
     """Improve the ``cluster`` (0 to ``k - 1``) given to each point by Lloyd's method, for all groups at once.
 
     A pass is one map-side aggregation and never raises the sum of squared distances. Stops once no centre moves by more
@@ -67,8 +73,7 @@ def k_means(
         return points.join(state, list(by)).withColumn("cluster", closest)
 
     state = broadcast_if_small(points.groupBy(*by).agg(*centres))
-    for _ in range(most_passes):
+    while True:
         state = broadcast_if_small(assigned(state).groupBy(*by).agg(shift, *centres))
         if state.where(F.col("shift") > settled).isEmpty():
-            break
-    return assigned(state).select(*points.columns)
+            return assigned(state).select(*points.columns)

@@ -41,14 +41,19 @@ def first_per(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
 def top_per(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group in ascending ``order``, numbered from 1.
 
-    Spark cuts each group to ``n`` rows before the shuffle, but only up to a session setting, which is raised to ``n``.
+    Spark cuts each group to ``n`` rows before the shuffle, but only up to a session setting. Beyond that, the group is
+    salted and each part is cut first.
     """
     if n == 1:
         return first_per(rows, by, order).withColumn(rank, F.lit(1))
-    conf = rows.sparkSession.conf
-    if int(conf.get(_GROUP_LIMIT)) < n:
-        conf.set(_GROUP_LIMIT, n)
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(rank) <= n)
+
+    def first_n(some: DataFrame, *key: str | Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        return some.withColumn(rank, place).where(F.col(rank) <= n)
+
+    if int(rows.sparkSession.conf.get(_GROUP_LIMIT)) < n:
+        rows = first_n(rows, *by, F.pmod(F.xxhash64(*order), F.lit(task_count(rows.sparkSession)))).drop(rank)
+    return first_n(rows, *by)
 
 
 def preceding(
@@ -113,9 +118,10 @@ def _striped(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
 
     The bounds of the ranges are sampled, so the stripes are written out: a retry must not draw them differently.
     """
-    large = materialize(rows.groupBy(*by).count().where(F.col("count") > WINDOW_ROWS))
+    large = rows.groupBy(*by).count().where(F.col("count") > WINDOW_ROWS)
     if large.isEmpty():
         return None
+    large = materialize(large)
     total_order = [*by, *order, F.xxhash64(*rows.columns)]
     ranges = rows.join(large, list(by), "left_semi").repartitionByRange(task_count(rows.sparkSession), *total_order)
     small = rows.join(large, list(by), "left_anti").withColumn("_stripe", F.lit(0))

@@ -27,6 +27,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # Reports are cut to their length before they are shuffled, and sets reach their folders without a sort.
+            "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+            "spark.sql.maxConcurrentOutputFileWriters": "64",
             "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
