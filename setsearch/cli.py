@@ -18,14 +18,16 @@ from setsearch.runtime import build_session
 _OPTIONS = {
     "out_dir": {"help": "folder of the output tables; a new scratch folder if omitted"},
     "category": {"help": "work on this category only"},
-    "set_size": {"type": int, "help": "run the tiers of this size only"},
+    "set_size": {"type": int, "help": "work on sets of this size only"},
     "min_dps": {"type": float, "help": "use only listings with at least this dps"},
     "max_price": {"type": int, "help": "use only listings that cost at most this much"},
     "target_score": {"type": float, "help": "report only sets with at least this score"},
     "plex_rate": {"type": int, "help": "what one plex is worth in isk (%(default)s)"},
     "max_sets": {"type": int, "help": "fail at once if one pool and tier has more sets to try than this"},
     "batch_days": {"type": int, "help": "days of refreshes per batch (%(default)s)"},
-    "drill": {"action": argparse.BooleanOptionalAction, "help": "stop and restart once on purpose"},
+    "owner_id": {"type": int, "help": "work for this owner only"},
+    "targets": {"type": float, "nargs": "+", "help": "report each market search at these scores"},
+    "item_prefix": {"help": "what item ids start with; a site's address makes them links (%(default)s)"},
     "strict": {"action": "store_true", "help": "fail if a buyable item lacks a price or a statistic"},
     "reuse_sets": {"action": "store_true", "help": "report on the sets already stored instead of searching"},
 }

@@ -82,10 +82,17 @@ def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
 def listings_of(listings: DataFrame, chosen: DataFrame) -> DataFrame:
     """The listings of the pools named in ``chosen``.
 
-    Only the time that those pools span is scanned, and if they are few enough, the listings are not shuffled.
+    Only the days of those pools are scanned, and on each day only the markets from the first to the last that has one.
+    If the pools are few enough, the listings are not shuffled.
     """
     keys = broadcast_if_small(pools(chosen))
-    return listings.where(F.col("taken_at").between(*time_span(keys, "taken_at"))).join(keys, POOL, "left_semi")
+    times = [extreme("taken_at").cast("string") for extreme in (F.min, F.max)]
+    spans = keys.dropna().groupBy(F.to_date("taken_at")).agg(*times, F.min("market_id"), F.max("market_id")).collect()
+    days = [
+        f"taken_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}' AND market_id BETWEEN {low} AND {high}"
+        for _, first, last, low, high in sorted(spans)
+    ]
+    return listings.where(" OR ".join(days) or "false").join(keys, POOL, "left_semi")
 
 
 def current_listings(listings: DataFrame) -> DataFrame:

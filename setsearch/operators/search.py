@@ -41,8 +41,8 @@ _PILOT_REACH = 10
 SHORTLIST_ABOVE = 200
 
 
-def profile_bases(factors: DataFrame) -> DataFrame:
-    """Each category's ``base_damage``, ``base_cycle`` and ``base_score``, the score of the empty set.
+def profile_bases(factors: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
+    """Each profile's ``base_damage``, ``base_cycle`` and ``base_score``, the score of the empty set.
 
     Factors are multiplied in name order, so the last bits are the same in every run.
     """
@@ -51,7 +51,7 @@ def profile_bases(factors: DataFrame) -> DataFrame:
         ordered = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("factor_name", "factor"))))
         return F.aggregate(ordered["factor"], F.lit(1.0), lambda so_far, factor: so_far * factor)
 
-    bases = factors.groupBy("category").agg(product("damage").alias("base_damage"), product("rof").alias("base_cycle"))
+    bases = factors.groupBy(*by).agg(product("damage").alias("base_damage"), product("rof").alias("base_cycle"))
     return bases.withColumn("base_score", rate_score(F.col("base_damage"), F.col("base_cycle")))
 
 

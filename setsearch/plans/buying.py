@@ -10,10 +10,10 @@ from setsearch.functions.slots import with_texts
 from setsearch.operators.allocation import disjoint_sets
 from setsearch.operators.baskets import cheapest_baskets
 from setsearch.operators.frontier import frontier
-from setsearch.operators.pools import MARKET, current_listings
+from setsearch.operators.pools import MARKET, current_listings, pools
 from setsearch.operators.pricing import price_list
 from setsearch.operators.ranking import first_per
-from setsearch.operators.search import Search, count_and_first, report_order
+from setsearch.operators.search import Search, count_and_first, report_order, top_sets
 from setsearch.operators.tiers import (
     FULL_SET,
     POOL_SIZE,
@@ -44,11 +44,14 @@ def custom_market_sets(
     min_dps: float | None = None,
     max_price: int | None = None,
     target_score: float | None = None,
+    out_dir: str | None = None,
+    reuse_sets: bool = False,
 ) -> DataFrame:
     """Search every current pool with limits and a target of your own, and give its 5,000 cheapest sets of each size.
 
     This tries a search out without making it a tier. A limit that is left out does not apply, and the target is never
-    below the lowest floor of the category and size.
+    below the lowest floor of the category and size. With ``out_dir``, every set that reaches the floor is stored, so
+    that a later run with ``reuse_sets`` can report at another target without searching again.
     """
     tables = Tables(spark, data_dir, category)
     tiers = select_tiers(tables.tiers, set_size)
@@ -57,8 +60,23 @@ def custom_market_sets(
         "max_price": F.lit(max_price).cast("long"),
         "target_score": F.greatest("score_floor", F.lit(target_score).cast("double")),
     }
-    candidates = tier_candidates(current_listings(tables.listings), floors(tiers).withColumns(terms))
-    sets = Search.over(candidates, POOL_SIZE, set_sizes(tiers)).cheapest()
+    searches, kind = floors(tiers).withColumns(terms), ["category", "set_size"]
+
+    def search(listings: DataFrame, reach: str) -> Search:
+        return Search.over(tier_candidates(listings, searches, reach), POOL_SIZE, set_sizes(tiers))
+
+    if out_dir is None and not reuse_sets:
+        sets = search(current_listings(tables.listings), "target_score").cheapest()
+    else:
+        store = tables.warehouse(out_dir).custom_sets
+        if not reuse_sets:
+            listings = current_listings(tables.listings)
+            index = pools(listings).join(searches, "category")
+            store.replace(search(listings, "score_floor").sets(), index, clearing=searches.select(*kind))
+        elif not store.batches():
+            raise ValueError(f"no custom search is stored in {out_dir}")
+        stored = store.read().join(searches.select(*kind, "target_score"), kind)
+        sets = top_sets(stored.where(F.col("score") >= F.col("target_score")), POOL_SIZE)
     return with_texts(sets).select(*MARKET, "set_size", "set_rank", *REPORT_LINE)
 
 

@@ -19,13 +19,15 @@ def inventory_sets(
 ) -> DataFrame:
     """List, cheapest first, every set of a sheet that holds all its required items and meets the additive limits.
 
-    The sets pass through a CSV log, which is reset first, and then replace each sheet's report as a whole.
+    The sets pass through a CSV log, which is reset first, and then replace each sheet's report as a whole. The report
+    of a sheet that no longer has any line is withdrawn.
     """
     tables, warehouse = Tables(spark, data_dir, category), Warehouse(spark, out_dir)
     lines = tables.read("inventory_lines")
     warehouse.set_log.reset()
     warehouse.set_log.append(sheet_sets(lines, tables.inventory_limits))
-    warehouse.sheet_reports.replace(rank_sheet_sets(warehouse.set_log.read()), sheet_sizes(lines))
+    searched = tables.restrict(warehouse.sheet_reports.index()).select("category").distinct()
+    warehouse.sheet_reports.replace(rank_sheet_sets(warehouse.set_log.read()), sheet_sizes(lines), clearing=searched)
     reports = tables.restrict(read_reports(warehouse.sheet_reports))
     return reports.select(*SHEET, "set_rank", "members", "weighted_damage", "weighted_rof", "total_price")
 

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setsearch.defaults import PLEX_RATE, REPORT_SIZE
+from setsearch.defaults import PLEX_RATE
 from setsearch.functions.slots import contracts_text, members_text
-from setsearch.functions.text import price_text, report_title
+from setsearch.functions.text import ITEM_PREFIX, price_text, report_title
 from setsearch.functions.times import refresh_label
-from setsearch.operators.pools import MARKET, current_listings, listings_of, pools, recent_pools
-from setsearch.operators.pricing import price_sets
+from setsearch.operators.pools import MARKET, POOL, current_pools, listings_of, pools, recent_pools
 from setsearch.operators.search import top_sets
-from setsearch.operators.tiers import POOL_TIER, pool_tiers, select_tiers, tier_search
-from setsearch.plans import refresh
-from setsearch.plans.searches import stage_search
+from setsearch.operators.tiers import POOL_TIER, select_tiers, tier_search
+from setsearch.plans import refresh, searches
 from setsearch.runtime import materialize
 from setsearch.sources import feed
 from setsearch.sources.sinks import GroupTable
@@ -31,26 +29,27 @@ def cheapest_sets(
     category: str | None = None,
     set_size: int | None = None,
     reuse_sets: bool = False,
+    target_score: float | None = None,
 ) -> DataFrame:
     """Report the 5,000 cheapest sets that reach the target, for every pool and tier. A bundle is paid once.
 
-    The sets that a report could show are searched for, priced from the unfiltered listings, stored, and ranked from the
-    store. With ``reuse_sets``, those that ``score_sets`` stored in ``out_dir`` are priced afresh instead.
+    Reports are ranked from the sets that ``score_sets`` keeps in ``out_dir``: all that reach the floor, priced from the
+    unfiltered listings. Pools whose sets are missing or outdated are searched first, unless ``reuse_sets`` is given.
+    ``target_score`` takes the place of the tiers' own targets.
     """
     tables = Tables(spark, data_dir, category)
     tiers, warehouse = select_tiers(tables.tiers, set_size), tables.warehouse(out_dir)
-    reported = tiers.select("tier_name")
-    if reuse_sets:
-        if not warehouse.sets.batches():
-            raise ValueError(f"no sets are stored in {warehouse.folder}")
-        index = warehouse.sets.index().join(reported, "tier_name", "left_semi")
-        sets = price_sets(reaching_target(warehouse.sets.read(), tiers), tables.listings)
-    else:
-        index = materialize(pool_tiers(tables.listings, tiers).select(*POOL_TIER))
-        search = tier_search(tables.listings, tiers).for_cheapest(REPORT_SIZE)
-        sets = warehouse.reportable_sets.replace(search.sets(), index, clearing=reported).read()
-    write_reports(warehouse.pool_reports, top_sets(sets, POOL_TIER), index, clearing=reported)
-    reports = read_reports(warehouse.pool_reports).join(reported, "tier_name", "left_semi")
+    scope = searches.scope_of_run(tables, tiers, set_size)
+    if not reuse_sets:
+        searches.update_sets(*searches.listings_to_search(tables, tiers, warehouse), tiers, warehouse.sets, scope)
+    elif not warehouse.sets.batches():
+        raise ValueError(f"no sets are stored in {warehouse.folder}")
+    if target_score is not None:
+        tiers = tiers.withColumn("target_score", F.lit(target_score))
+    reported = tiers.select("category", "tier_name")
+    index = warehouse.sets.index().join(reported, reported.columns, "left_semi")
+    ranked = top_sets(reaching_target(warehouse.sets.read(), tiers), POOL_TIER)
+    reports = write_reports(warehouse.pool_reports, ranked, index, clearing=scope)
     return reports.select(*POOL_TIER, "set_rank", *REPORT_LINE)
 
 
@@ -60,6 +59,7 @@ def market_refresh_reports(
     out_dir: str | None = None,
     category: str | None = None,
     plex_rate: int = PLEX_RATE,
+    item_prefix: str = ITEM_PREFIX,
 ) -> DataFrame:
     """Run everything from the feed's answers to every market's published reports, and return those.
 
@@ -68,15 +68,44 @@ def market_refresh_reports(
     """
     tables = Tables(spark, data_dir, category)
     warehouse = tables.warehouse(out_dir)
-    attempts = materialize(feed.parse_attempts(tables.payloads))
+    attempts, store = refresh.classified_attempts(tables), warehouse.latest_listings
     refresh.record_failures(attempts, warehouse)
-    refreshed = refresh.store_latest(attempts, tables.categories, warehouse.latest_listings, plex_rate)
+    refresh.store_latest(attempts, tables.payloads, tables.categories, store, plex_rate, item_prefix)
     refresh.log_refreshes(attempts, warehouse.refresh_log)
 
-    stored = warehouse.latest_listings.index().join(refreshed, MARKET, "left_semi")
-    latest = materialize(stored.withColumn("refresh_label", refresh_label("taken_at")))
-    listings = materialize(listings_of(refresh.read_listings(warehouse.latest_listings), latest))
-    return search_and_publish(listings, latest, tables, warehouse)
+    refreshed = store.index().join(attempts.where(feed.is_good()), MARKET, "left_semi")
+    latest = materialize(refreshed.withColumn("refresh_label", refresh_label("taken_at")))
+    return search_and_publish(materialize(refresh.read_listings(store, latest)), latest, tables, warehouse)
+
+
+def search_refreshed_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, item_prefix: str = ITEM_PREFIX
+) -> DataFrame:
+    """Run refresh, search and report as the separate jobs that they are, and summarise each market and tier.
+
+    The jobs are ``listing_store_replace``, ``score_sets`` and ``cheapest_sets``, which meet only in ``out_dir``. A
+    market that the feed did not refresh keeps its given listings, and is not ``from_feed``.
+    """
+    warehouse = Tables(spark, data_dir).warehouse(out_dir)
+    refresh.listing_store_replace(spark, data_dir, warehouse.folder, item_prefix)
+    sets = searches.score_sets(spark, data_dir, warehouse.folder)
+    cheapest_sets(spark, data_dir, warehouse.folder, reuse_sets=True)
+    return (
+        warehouse.latest_listings.index()
+        .join(warehouse.sets.index(), POOL)
+        .join(sets.groupBy(*POOL_TIER).count(), POOL_TIER, "left")
+        .join(report_leaders(warehouse.pool_reports), POOL_TIER)
+        .select(
+            "market_id",
+            "tier_name",
+            F.col("fetch_id").isNotNull().alias("from_feed"),
+            "taken_at",
+            F.col("line_count").alias("listing_count"),
+            F.col("after_price").alias("offer_count"),
+            F.coalesce("count", F.lit(0)).alias("stored_sets"),
+            *["set_count", "members", "score", "total_price", "highest_price"],
+        )
+    )
 
 
 def tier_reports(
@@ -84,12 +113,21 @@ def tier_reports(
 ) -> DataFrame:
     """Search and publish every tier from the listings already stored, without asking the feed; return the reports.
 
-    This is the run to make after changing the tiers. Reports carry the last line of the refresh log as their label.
+    This is the run to make after changing the tiers. Each market and category's latest pool is taken from the given
+    listings or from those that a refresh left in ``out_dir``. Its label is the last line of the given refresh log or,
+    for a pool from the feed, its own time.
     """
     tables = Tables(spark, data_dir, category)
-    listings, labels = current_listings(tables.listings), refresh.last_log_lines(tables.read("refresh_log"))
-    refreshes = materialize(pools(listings).join(labels, MARKET, "left").withColumn("fetch_id", F.lit(None)))
-    return search_and_publish(listings, refreshes, tables, tables.warehouse(out_dir))
+    warehouse = tables.warehouse(out_dir)
+    stored = tables.restrict(refresh.stored_refreshes(warehouse)).where(F.col("fetch_id").isNotNull())
+    latest = refresh.freshest(stored.unionByName(current_pools(tables.listings), allowMissingColumns=True), MARKET)
+    is_given = F.col("store").isNull()
+    label = F.when(is_given, F.col("refresh_label")).otherwise(refresh_label("taken_at"))
+    labels = refresh.last_log_lines(tables.read("refresh_log"))
+    latest = materialize(latest.join(labels, MARKET, "left").withColumn("refresh_label", label))
+    given = listings_of(tables.listings, latest.where(is_given))
+    listings = materialize(given.unionByName(refresh.stored_listings(warehouse, latest)))
+    return search_and_publish(listings, latest, tables, warehouse)
 
 
 def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,16 +145,14 @@ def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
         candidates = materialize(listings_of(search.candidates, edition))
         publish(search.among(candidates).cheapest(), edition, tables, published)
 
-    extremes = F.min("total_price").alias("lowest_price"), F.max("total_price").alias("highest_price")
-    contents = published.read().groupBy(*PUBLISHED).agg(F.count("*").alias("set_count"), *extremes)
-    described = published.index().join(contents, PUBLISHED, "left").fillna({"set_count": 0})
-    heading = ["market_id", "tier_name", "workbook", "title", "taken_at"]
-    return described.select(*heading, "set_count", "lowest_price", "highest_price", "refresh_label")
+    heading = ["market_id", "tier_name", "workbook", "title", "taken_at", "set_count"]
+    lowest_price = F.col("total_price").alias("lowest_price")
+    return report_leaders(published).select(*heading, lowest_price, "highest_price", "refresh_label")
 
 
 def search_and_publish(listings: DataFrame, refreshes: DataFrame, tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Store every tier's sets for the pools in ``refreshes``, publish their reports, and return all published lines."""
-    stored = stage_search(listings, tables.tiers, warehouse.sets)
+    stored = searches.stage_search(listings, tables.tiers, warehouse.sets, refreshes, clearing=pools(refreshes))
     stored.commit()
     publish(top_sets(reaching_target(stored.read(), tables.tiers), POOL_TIER), refreshes, tables, warehouse.published)
     reports = read_reports(warehouse.published).join(tables.restrict(warehouse.published.index()), PUBLISHED)
@@ -131,20 +167,29 @@ def reaching_target(sets: DataFrame, tiers: DataFrame) -> DataFrame:
 
 
 def publish(ranked: DataFrame, refreshes: DataFrame, tables: Tables, published: GroupTable) -> None:
-    """Create or replace, under its market, workbook and title, every report of ``refreshes``, empty or not.
+    """Replace all reports of each market and category in ``refreshes`` by one per tier, empty or not.
 
-    ``refreshes`` names one pool per market and category, with its ``fetch_id`` and ``refresh_label``.
+    Reports under an earlier title, or of a removed tier, go in the same step. ``refreshes`` names one pool per market
+    and category, with its ``fetch_id`` and ``refresh_label``.
     """
     titles = tables.tiers.select("category", "tier_name", report_title("set_size", "target_score").alias("title"))
-    workbooks = tables.categories.select("category", "workbook")
-    rows = ranked.join(titles, ["category", "tier_name"]).join(workbooks, "category")
-    index = refreshes.join(titles, "category").join(workbooks, "category")
-    write_reports(published, rows.withColumn("price_text", price_text("total_price")), index)
+    index = refreshes.join(titles, "category").join(publishing_terms(tables), "category")
+    rows = ranked.withColumn("price_text", price_text("total_price"))
+    write_reports(published, rows, index, clearing=refreshes.select(*MARKET))
+
 
+def publishing_terms(tables: Tables) -> DataFrame:
+    """Each category that has tiers, with its ``workbook`` and a fingerprint of all its settings as ``terms``."""
+    tiers = tables.tiers.join(tables.categories.select("category", "workbook"), "category")
+    return tiers.groupBy("category", "workbook").agg(F.bit_xor(F.xxhash64(*tiers.columns)).alias("terms"))
 
-def write_reports(table: GroupTable, ranked: DataFrame, index: DataFrame, clearing: DataFrame | None = None) -> None:
-    """Replace the reports named in ``index``. A line keeps its rank and one column per member."""
-    table.replace(ranked.withColumn("contracts", contracts_text(ranked)), index, clearing)
+
+def write_reports(
+    table: GroupTable, ranked: DataFrame, index: DataFrame, clearing: DataFrame | None = None
+) -> DataFrame:
+    """Replace the reports named in ``index``, and read them back. A line keeps its rank and one column per member."""
+    lines = table.replace(ranked.withColumn("contracts", contracts_text(ranked)), index, clearing).read()
+    return lines.withColumn("members", members_text(lines))
 
 
 def read_reports(table: GroupTable) -> DataFrame:
@@ -154,8 +199,8 @@ def read_reports(table: GroupTable) -> DataFrame:
 
 
 def report_leaders(table: GroupTable) -> DataFrame:
-    """Every stored report's index entry with its ``set_count`` and its first line, which is null if it is empty."""
+    """Every stored report's index entry with its ``set_count``, and its first line and ``highest_price`` if any."""
     lines, key = read_reports(table), list(table.key)
-    sizes = lines.groupBy(*key).agg(F.count("*").alias("set_count"))
+    sizes = lines.groupBy(*key).agg(F.count("*").alias("set_count"), F.max("total_price").alias("highest_price"))
     described = table.index().join(sizes, key, "left").join(lines.where(F.col("set_rank") == 1), key, "left")
     return described.fillna({"set_count": 0})

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setsearch.defaults import REPORT_SIZE
 from setsearch.functions.numeric import choose
-from setsearch.functions.slots import with_texts
+from setsearch.functions.slots import slot_columns, with_texts
 from setsearch.operators.allocation import serve_in_turn
 from setsearch.operators.pools import KIT, POOL, kit_items, listings_of, offers, with_pool_as_of, within_limits
 from setsearch.operators.pricing import price_list, priced_offers
@@ -18,7 +17,7 @@ from setsearch.operators.search import Search, top_sets
 from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import floors, set_sizes
 from setsearch.plans.reports import REPORT_LINE, read_reports, write_reports
-from setsearch.runtime import join_summary, materialize
+from setsearch.runtime import broadcast_if_small, join_summary, materialize
 from setsearch.sources.tables import Tables
 
 REQUEST = ["request_id"]
@@ -42,25 +41,56 @@ def requested_market_sets(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_reports(reports).select("request_id", "set_rank", "taken_at", *REPORT_LINE)
 
 
-def upgrade_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upgrade_sets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    category: str | None = None,
+    owner_id: int | None = None,
+) -> DataFrame:
     """Answer each owner's request with the cheapest sets that match or beat the best they can have for free.
 
     The owner's items join the market's offers regardless of the request's limits, and cost nothing unless their
-    contract is on sale. The best free set that reaches the floor is the ``baseline``; without one the report is empty.
+    contract is on sale. Every set that reaches the floor is stored, and the report is taken from the store. The best
+    free set there is the ``baseline``; without one the report is empty.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, category)
     warehouse = tables.warehouse(out_dir)
     requests = resolve_requests(tables, personal=True)
-    search = personal_search(requests, tables)
-    baselines = free_baselines(search)
-    raised = join_summary(search.candidates, baselines, REQUEST).withColumn("min_score", F.col("baseline"))
-    upgrades = search.among(materialize(raised), "baseline").for_cheapest(REPORT_SIZE)
-    stored = warehouse.upgrade_sets.replace(upgrades.sets(), requests)
-    write_reports(warehouse.upgrade_reports, top_sets(stored.read(), REQUEST), requests)
-    reports = read_reports(warehouse.upgrade_reports)
+    if owner_id is not None:
+        requests = requests.where(F.col("owner_id") == owner_id)
+    sets = warehouse.upgrade_sets.replace(personal_search(requests, tables).sets(), requests).read()
+    upgrades = sets.join(stored_baselines(sets, REQUEST), REQUEST).where(F.col("score") >= F.col("baseline"))
+    reports = write_reports(warehouse.upgrade_reports, top_sets(upgrades, REQUEST), requests)
     return reports.select("request_id", "set_rank", "owner_id", *REPORT_LINE, "baseline")
 
 
+def required_item_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer each request that has pinned items with the 5,000 cheapest sets that hold them all and reach its target.
+
+    A pin may be an owned item, or an offer even outside the request's limits; pinned members are listed last. A request
+    without a floor, or with pins that no set can hold, gets an empty report whose index entry says why.
+    """
+    tables = Tables(spark, data_dir)
+    listed = F.sort_array(F.array_distinct(F.array_compact(F.coalesce("item_ids", F.array()))))
+    pins = tables.read("request_pins").select("request_id", listed.alias("pins")).distinct()
+    requests = materialize(resolve_requests(tables).join(pins, REQUEST))
+    search = personal_search(requests, tables, reach=F.greatest("score_floor", "target_score"))
+
+    found = search.candidates.groupBy(*REQUEST).agg(F.count_if("required").alias("found"))
+    status = (
+        F.when(F.col("score_floor").isNull(), F.col("status"))
+        .when(F.size("pins") > F.col("set_size"), "too_many_pins")
+        .when(F.size("pins") > F.coalesce("found", F.lit(0)), "unknown_pin")
+        .otherwise("ok")
+    )
+    requests = materialize(requests.join(found, REQUEST, "left").withColumn("status", status))
+    admitted = materialize(search.candidates.join(requests.where(F.col("status") == "ok"), REQUEST, "left_semi"))
+    ranked = _pinned_last(search.among(admitted).cheapest())
+    reports = write_reports(tables.warehouse(out_dir).pinned_reports, ranked, requests)
+    return reports.select("request_id", "set_rank", *REPORT_LINE)
+
+
 def free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each owner what an upgrade must beat: the best free set's score, or null if none reaches the floor."""
     tables = Tables(spark, data_dir)
@@ -145,28 +175,53 @@ def market_search(requests: DataFrame, tables: Tables, terms: Sequence[str]) ->
     return Search.over(reaching, REQUEST, set_sizes(tables.tiers), terms)
 
 
-def personal_search(requests: DataFrame, tables: Tables) -> Search:
-    """One search per resolved request, over the offers within its limits followed by the owner's kit.
+def personal_search(requests: DataFrame, tables: Tables, reach: Column | None = None) -> Search:
+    """One search per resolved request, over the offers within its limits followed by the owner's kit, if any.
 
-    An item that is both offered and owned counts once, as owned. A request without a pool still has its kit.
+    An item that is both offered and owned counts once, as owned. A request without a pool still has its kit. Sets must
+    ``reach`` a score, by default the floor. If requests have ``pins``, those items are required and exempt from limits.
     """
-    runnable = requests.dropna(subset="score_floor").withColumnRenamed("score_floor", "min_score")
+    has_pins = "pins" in requests.columns
+    is_pinned = F.array_contains("pins", F.col("item_id")) if has_pins else F.lit(False)
+    flags = {"required": is_pinned} if has_pins else {}
+    least_score = F.col("score_floor") if reach is None else reach
+    runnable = requests.dropna(subset="score_floor").withColumn("min_score", least_score)
     listings = materialize(listings_of(tables.listings, runnable))
-    listed = runnable.join(priced_offers(listings), POOL).where(within_limits())
+    listed = runnable.join(priced_offers(listings), POOL).where(within_limits() | is_pinned)
     kits = runnable.join(kit_items(tables.read("owned_items")).fillna({"contract_id": ""}), KIT)
     owned = join_summary(kits, price_list(listings), [*POOL, "contract_id"], "left").fillna({"contract_price": 0})
     columns = [*REQUEST, "owner_id", "set_size", "base_score", "min_score"]
     columns += ["item_id", "damage", "rof", "cpu", "contract_id", "contract_price"]
 
     def placed(items: DataFrame, is_owned: bool) -> DataFrame:
-        return items.select(*columns, F.struct(F.lit(is_owned).alias("owned"), "row_id").alias("row_id"))
+        place = F.struct(F.lit(is_owned).alias("owned"), "row_id")
+        return items.withColumns(flags).select(*columns, *flags, place.alias("row_id"))
 
     items = placed(listed, False).unionByName(placed(owned, True))
     candidates = first_per(items, [*REQUEST, "item_id"], [~F.col("row_id.owned")])
-    return Search.over(candidates, REQUEST, set_sizes(tables.tiers), ["owner_id"])
+    return Search.over(candidates, REQUEST, set_sizes(tables.tiers), ["owner_id"], carry=list(flags))
 
 
 def free_baselines(search: Search) -> DataFrame:
     """The ``baseline`` of each search that has one: the best score among its sets that cost nothing."""
     free = search.among(search.candidates.where(F.col("contract_price") == 0))
     return free.for_strongest(1).sets().groupBy(*search.by).agg(F.max("score").alias("baseline"))
+
+
+def stored_baselines(sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same ``baseline``, from stored sets."""
+    return broadcast_if_small(sets.where(F.col("total_price") == 0).groupBy(*by).agg(F.max("score").alias("baseline")))
+
+
+def _pinned_last(sets: DataFrame) -> DataFrame:
+    """Move each set's required members behind the others, and leave its empty slots at the end."""
+    slots = range(1, len(slot_columns(sets, "item")) + 1)
+
+    def member(slot: int) -> Column:
+        required = F.col(f"required_{slot}")
+        order = {"empty": required.isNull(), "required": required, "slot": F.lit(slot)}
+        fields = {field: F.col(f"{field}_{slot}") for field in ("item", "contract")}
+        return F.struct(*[value.alias(name) for name, value in {**order, **fields}.items()])
+
+    moved = {f"{field}_{slot}": F.col("ordered")[slot - 1][field] for field in ("item", "contract") for slot in slots}
+    return sets.withColumn("ordered", F.sort_array(F.array(*map(member, slots)))).withColumns(moved)

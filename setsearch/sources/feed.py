@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from setsearch.defaults import PLEX_RATE
 from setsearch.functions.prices import combined_price
-from setsearch.functions.text import item_key
+from setsearch.functions.text import ITEM_PREFIX, item_key
 from setsearch.functions.times import seconds_between
 from setsearch.operators.pools import MARKET, POOL
+from setsearch.runtime import broadcast_if_small
 
 MAX_ATTEMPTS = 3
 
@@ -35,17 +36,27 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_attempts(payloads: DataFrame, element_schema: str = ELEMENT_SCHEMA) -> DataFrame:
-    """Replace each ``body`` by its ``elements``, which are null unless the body is good.
+    """Replace each ``body`` by a ``digest`` of it, and by its ``elements``, which are null unless the body is good.
 
-    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows an array. Inside an
-    envelope, the closing field is reached only after one whole value.
+    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows an array. So the body is put
+    into an envelope that closes with a key which it cannot forge: its own digest. The envelope has just its two keys
+    only if the body is exactly one value.
     """
-    envelope = F.concat(F.lit('{"elements":'), "body", F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"elements ARRAY<{element_schema}>, whole BOOLEAN", _STRICT_JSON)
-    good = F.col("whole") & (F.size("elements") > 0)
+    digest = F.xxhash64("body")
+    envelope = F.concat(F.lit('{"":'), "body", F.lit(',"'), digest, F.lit('":null}'))
+    parsed = F.from_json(envelope, f"MAP<STRING, ARRAY<{element_schema}>>", _STRICT_JSON)
     # A generator keeps later filters from being pushed below it, where each would parse the body again.
-    opened = payloads.select("fetch_id", *POOL, "landed_at", F.inline(F.array(parsed)))
-    return opened.withColumn("elements", F.when(good, F.col("elements"))).drop("whole")
+    contents = F.explode(F.array(parsed)).alias("contents")
+    opened = payloads.select("fetch_id", *POOL, "landed_at", digest.alias("digest"), contents)
+    elements = F.get(F.map_values("contents"), 0)
+    whole = F.map_keys("contents") == F.array(F.lit(""), F.col("digest").cast("string"))
+    return opened.withColumn("elements", F.when(whole & (F.size(elements) > 0), elements)).drop("contents")
+
+
+def open_bodies(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Parse in full only the attempts that ``chosen`` names, at most one per refresh, as :func:`used_bodies` gives."""
+    wanted = payloads.join(broadcast_if_small(chosen.select("fetch_id")), "fetch_id", "left_semi")
+    return used_bodies(parse_attempts(wanted))
 
 
 def is_good() -> Column:
@@ -53,8 +64,8 @@ def is_good() -> Column:
 
 
 def used_bodies(attempts: DataFrame) -> DataFrame:
-    """One row per successful refresh, with the ``fetch_id`` and ``elements`` of its first good body."""
-    first = F.min("fetch_id").alias("fetch_id"), F.min_by("elements", "fetch_id").alias("elements")
+    """One row per successful refresh, with the ``fetch_id``, ``digest`` and ``elements`` of its first good body."""
+    first = [F.min_by(name, "fetch_id").alias(name) for name in ("fetch_id", "digest", "elements")]
     return attempts.where(is_good()).groupBy(*POOL).agg(*first)
 
 
@@ -100,12 +111,14 @@ def flatten(bodies: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def buyable(elements: DataFrame, *keep: str, plex_rate: int | Column = PLEX_RATE) -> DataFrame:
+def buyable(
+    elements: DataFrame, *keep: str, plex_rate: int | Column = PLEX_RATE, item_prefix: str = ITEM_PREFIX
+) -> DataFrame:
     """The elements that can be bought, as listings. An element's place in its body is its ``row_id``."""
     return elements.where(F.col("reason").isNull()).select(
         F.col("pos").cast("long").alias("row_id"),
         *POOL,
-        item_key(F.col("source_id")).alias("item_id"),
+        item_key(F.col("source_id"), item_prefix).alias("item_id"),
         *ATTRIBUTE_IDS,
         "contract_id",
         "multi_item",

@@ -42,9 +42,13 @@ _PARQUET_OPTIONS = {
 }
 
 PARQUET = Format("parquet", _PARQUET_OPTIONS)
+# Small row groups let a reader skip most of a file, and keep memory low while a task writes to many folders.
+FINE_PARQUET = Format("parquet", {**_PARQUET_OPTIONS, "parquet.block.size": str(8 << 20)})
 JSON_LINES = Format("json", {"timestampNTZFormat": _CSV_OPTIONS["timestampNTZFormat"], "mode": "FAILFAST"})
 # Null is written as \N, which keeps it apart from empty text.
 CSV = Format("csv", {**_CSV_OPTIONS, "header": "true", "enforceSchema": "false", "nullValue": r"\N"})
+# Listings hold no line breaks, so a large file of them can be split among many tasks.
+SPLITTABLE_CSV = Format("csv", {**CSV.options, "multiLine": "false"})
 # Null is written as nothing, which suits tables whose text is never empty but may be anything else.
 HEADERLESS_CSV = Format("csv", {**_CSV_OPTIONS, "header": "false", "lineSep": "\n"})
 
@@ -72,6 +76,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """The length and time of a file, which change when it is written again."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()}@{status.getModificationTime()}"
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

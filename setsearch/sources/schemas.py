@@ -21,6 +21,7 @@ INPUTS = {
         f"request_id BIGINT, owner_id BIGINT, {MARKET}, requested_at TIMESTAMP_NTZ, set_size INT, min_dps DOUBLE,"
         " max_price BIGINT, target_score DOUBLE"
     ),
+    "request_pins": "request_id BIGINT, item_ids ARRAY<STRING>",
     "categories": "category STRING, type_code STRING, workbook STRING",
     "profile_factors": "factor_name STRING, category STRING, kind STRING, factor DOUBLE",
     "tiers": (

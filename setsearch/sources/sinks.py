@@ -9,14 +9,15 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from setsearch.runtime import join_summary
+from setsearch.runtime import broadcast_if_small, join_summary
 from setsearch.sources import files
 
 _FRESH_START = "-full"
@@ -34,7 +35,7 @@ class StagedBatch:
 
     def read(self) -> DataFrame:
         """The rows of this batch alone, read back from its files."""
-        return self.table.file_format.reader(self.table.spark, self.table.schema).load(self.table.folder_of(self.name))
+        return self.table._load("rows", [self.name]).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,8 @@ class Table:
 
     With an ``index_schema``, each batch also has an *index* that says what it covers, such as the pools that went into
     it. Rows and index become visible together, so a job can rely on the index to skip finished work.
+
+    ``partitions`` puts a batch's rows into subfolders. It maps each level, as ``name TYPE``, to a SQL expression.
     """
 
     spark: SparkSession
@@ -50,10 +53,16 @@ class Table:
     schema: str
     file_format: files.Format = files.PARQUET
     index_schema: str | None = None
+    partitions: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         return self._load("rows", self.batches()).drop("batch")
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``. Only the subfolders in which those can lie are opened."""
+        rows = self._load("rows", self.batches(), self._subfolders_of(keys)).drop("batch")
+        return join_summary(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
     def index(self) -> DataFrame:
         return self._load("index", self.batches()).drop("batch")
 
@@ -90,19 +99,33 @@ class Table:
         number = 1 + max((int(name.partition("-")[0]) for name in self.batches()), default=0)
         batch = f"{number:010d}-{uuid.uuid4().hex[:8]}{suffix}"
         for part, (schema, file_format) in self._parts().items():
-            columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in StructType.fromDDL(schema)]
-            declared = {"rows": rows, "index": index}[part].selectExpr(*columns)
-            file_format.writer(declared).save(self.folder_of(batch, part))
+            columns = [f"CAST({one.name} AS {one.dataType.simpleString()})" for one in StructType.fromDDL(schema)]
+            levels = {level.split()[0]: F.expr(value) for level, value in self._levels(part).items()}
+            declared = {"rows": rows, "index": index}[part].selectExpr(*columns).withColumns(levels)
+            file_format.writer(declared).partitionBy(*levels).save(self.folder_of(batch, part))
         return StagedBatch(self, batch)
 
-    def _load(self, part: str, batches: Sequence[str]) -> DataFrame:
+    def _load(self, part: str, batches: Sequence[str], subfolders: Sequence[Column] = ()) -> DataFrame:
         """The rows or index entries of ``batches``, each with the name of its ``batch``."""
         schema, file_format = self._parts()[part]
         schema = f"{schema}, batch STRING"
         if not batches:
             return files.literal_rows(self.spark, [], schema)
-        reader = file_format.reader(self.spark, schema).option("basePath", f"{self.path}/{part}")
-        return reader.load([self.folder_of(batch, part) for batch in batches])
+        names = StructType.fromDDL(schema).names
+        derived = [level for level in self._levels(part) if level.split()[0] not in names]
+        reader = file_format.reader(self.spark, ", ".join([schema, *derived])).option("basePath", f"{self.path}/{part}")
+        rows = reader.load([self.folder_of(batch, part) for batch in batches])
+        return reduce(lambda kept, condition: kept.where(condition), subfolders, rows).select(*names)
+
+    def _levels(self, part: str) -> Mapping[str, str]:
+        return self.partitions if part == "rows" else {}
+
+    def _subfolders_of(self, keys: DataFrame) -> list[Column]:
+        """One condition for each level of subfolders, which names those that ``keys`` fall into."""
+        if not self.partitions:
+            return []
+        values = keys.agg(*[F.collect_set(F.expr(value)) for value in self.partitions.values()]).first()
+        return [F.col(level.split()[0]).isin(names) for level, names in zip(self.partitions, values, strict=True)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -177,14 +200,23 @@ class GroupTable(Table):
         return holding.where(~F.col("withdrawn")).drop("withdrawn", "batch")
 
     def read(self) -> DataFrame:
-        """The rows of the groups that hold. A filter on the result reaches the files."""
+        """The rows of the groups that hold. Batches without any are not opened, and filters reach the files."""
         batches = self.batches()
-        rows = self._load("rows", batches)
         if len(batches) > 1:
-            entries, group = self._load("index", batches), [*self.key, "batch"]
-            superseded = entries.join(self._holding(entries), group, "left_anti").select(*group)
-            rows = join_summary(rows, superseded, group, "left_anti").select(*rows.columns)
-        return rows.drop("batch")
+            return self._rows_of(self._holding(self._load("index", batches)))
+        return self._load("rows", batches).drop("batch")
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The groups whose index entries match a row of ``keys``. Only their batches and subfolders are opened."""
+        return self._rows_of(self._holding(self._load("index", self.batches())).join(keys, keys.columns, "left_semi"))
+
+    def lookup(self, **key: object) -> DataFrame:
+        """The groups with these values in their key. Within the files that are opened, other groups are skipped."""
+        entries = self._load("index", self.batches())
+        types = dict(entries.dtypes)
+        matches = [F.col(name) == F.lit(str(value)).cast(types[name]) for name, value in key.items()]
+        wanted = reduce(lambda both, match: both & match, matches)
+        return self._rows_of(self._holding(entries.where(wanted))).where(wanted)
 
     def compact(self) -> None:
         self.reset(self.read(), self.index().withColumn("withdrawn", F.lit(False)))
@@ -192,6 +224,13 @@ class GroupTable(Table):
     def _parts(self) -> dict[str, tuple[str, files.Format]]:
         return {**super()._parts(), "index": (f"{self.index_schema}, withdrawn BOOLEAN", files.PARQUET)}
 
+    def _rows_of(self, holding: DataFrame) -> DataFrame:
+        group = [*self.key, "batch"]
+        live = broadcast_if_small(holding.where(~F.col("withdrawn")).select(*group))
+        batches = sorted(row.batch for row in live.select("batch").distinct().collect())
+        rows = self._load("rows", batches, self._subfolders_of(live))
+        return rows.join(live, group, "left_semi").select(*rows.columns).drop("batch")
+
     def _holding(self, entries: DataFrame) -> DataFrame:
         details = F.struct(*[name for name in entries.columns if name not in self.key])
         order = F.col("batch") if self.precedence is None else F.struct(self.precedence, "batch")

@@ -46,7 +46,7 @@ class Tables:
         for suffix, file_format in _FORMATS.items():
             path = f"{self.folder}/{name}.{suffix}"
             if files.exists(self.spark, path):
-                return path, file_format
+                return path, files.SPLITTABLE_CSV if (name, suffix) == ("listings", "csv") else file_format
         raise FileNotFoundError(f"no table {name!r} in {self.folder}")
 
     def read(self, name: str) -> DataFrame:

@@ -8,21 +8,29 @@ from pyspark.sql import SparkSession
 
 from setsearch.operators.inventory import SET_SIZE, SHEET
 from setsearch.operators.pools import MARKET, POOL
-from setsearch.operators.tiers import FULL_SET, POOL_TIER
+from setsearch.operators.tiers import FULL_SET, POOL_SIZE, POOL_TIER
 from setsearch.runtime import scratch_folder
 from setsearch.sources import files, schemas
 from setsearch.sources.feed import freshness
 from setsearch.sources.sinks import GroupTable, Table, UpsertTable
 
-PUBLISHED = ["market_id", "workbook", "title", "tier_name"]
+PUBLISHED = [*MARKET, "tier_name"]
+SEARCH_REPORT = ["search_id", "report_no"]
 
 _POOL_TIER = f"{schemas.POOL}, tier_name STRING"
-_PUBLISHED = "market_id BIGINT, workbook STRING, title STRING, tier_name STRING"
+_PUBLISHED = f"{schemas.MARKET}, tier_name STRING"
 _LISTING = f"{schemas.POOL}, pos BIGINT, {schemas.LISTED_ITEM}"
 _SHEET = "owner_id BIGINT, category STRING"
 _REQUEST_INDEX = "request_id BIGINT, owner_id BIGINT, taken_at TIMESTAMP_NTZ, status STRING"
 _SEEN = "first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, lowest_price BIGINT"
 _LAST_TERMS = "last_contract_id STRING, last_price BIGINT"
+_OFFERED_OR_OWNED = "STRUCT<owned: BOOLEAN, row_id: BIGINT>"
+_WEEK = {"taken_week DATE": "trunc(taken_at, 'week')"}
+_BUCKETS = 8
+
+
+def _bucketed(column: str) -> dict[str, str]:
+    return {"bucket BIGINT": f"pmod(xxhash64({column}), {_BUCKETS})"}
 
 
 def _per_slot(width: int, **types: str) -> str:
@@ -52,14 +60,21 @@ class Warehouse:
 
     @property
     def listings(self) -> GroupTable:
-        """The listings of all loaded refreshes, as CSV, replaced a category at a time."""
-        return self._groups("listings", _LISTING, ["category"], "category STRING", file_format=files.CSV)
+        """The listings of all loaded refreshes, as CSV. The index says from which body and settings each came."""
+        index = f"{schemas.POOL}, fetch_id BIGINT, fingerprint BIGINT"
+        return self._groups("listings", _LISTING, POOL, index, file_format=files.SPLITTABLE_CSV)
+
+    @property
+    def given_listings(self) -> GroupTable:
+        """The input's listings in the same form, for the categories of which no refresh has been loaded."""
+        index = "category STRING"
+        return self._groups("given_listings", _LISTING, ["category"], index, file_format=files.SPLITTABLE_CSV)
 
     @property
     def latest_listings(self) -> GroupTable:
         """Each market and category's latest listings, as CSV. An older refresh never displaces a newer one."""
-        index = f"{schemas.POOL}, fetch_id BIGINT"
-        return self._groups("latest_listings", _LISTING, MARKET, index, precedence=freshness(), file_format=files.CSV)
+        index, as_csv = f"{schemas.POOL}, fetch_id BIGINT", files.SPLITTABLE_CSV
+        return self._groups("latest_listings", _LISTING, MARKET, index, precedence=freshness(), file_format=as_csv)
 
     @property
     def streamed_listings(self) -> GroupTable:
@@ -86,14 +101,20 @@ class Warehouse:
 
     @property
     def sets(self) -> GroupTable:
-        """The scored sets of each pool and tier. The index says how many offers each limit left."""
+        """Every set of each pool and tier that reaches the floor, in folders by week and tier, in order of market.
+
+        The index says how many offers each limit left, and has a fingerprint of the pool's rows and the tier's terms.
+        """
         counts = "line_count BIGINT, offer_count BIGINT, after_dps BIGINT, after_price BIGINT, candidate_sets BIGINT"
-        return self._groups("sets", f"{_POOL_TIER}, {self._scored_set()}", POOL_TIER, f"{_POOL_TIER}, {counts}")
+        rows, index = f"{_POOL_TIER}, {self._scored_set()}", f"{_POOL_TIER}, {counts}, fingerprint BIGINT"
+        return self._set_store("sets", rows, POOL_TIER, index, {**_WEEK, "tier_name STRING": "tier_name"})
 
     @property
-    def reportable_sets(self) -> GroupTable:
-        """The sets of each pool and tier that reach its target and were not proven too dear for its report."""
-        return self._groups("reportable_sets", f"{_POOL_TIER}, {self._scored_set()}", POOL_TIER, _POOL_TIER)
+    def custom_sets(self) -> GroupTable:
+        """Every set that reaches the floor in the latest custom search of each category and set size."""
+        key = f"{schemas.POOL}, set_size INT"
+        index = f"{key}, min_dps DOUBLE, max_price BIGINT"
+        return self._set_store("custom_sets", f"{key}, {self._scored_set()}", POOL_SIZE, index, _bucketed("market_id"))
 
     @property
     def live_sets(self) -> UpsertTable:
@@ -109,8 +130,12 @@ class Warehouse:
 
     @property
     def published(self) -> GroupTable:
-        """Each market's latest reports. The index lists them, empty ones too, with their refresh labels."""
-        index = f"{_PUBLISHED}, category STRING, taken_at TIMESTAMP_NTZ, fetch_id BIGINT, refresh_label STRING"
+        """Each market's latest reports. The index lists them, empty ones too, with their workbook, title and label.
+
+        An entry's ``terms`` is a fingerprint of the settings under which the report was made.
+        """
+        heading = "workbook STRING, title STRING, refresh_label STRING"
+        index = f"{_PUBLISHED}, {heading}, taken_at TIMESTAMP_NTZ, fetch_id BIGINT, terms BIGINT"
         rows = f"{_PUBLISHED}, {self._report_line()}, price_text STRING"
         return self._groups("published", rows, PUBLISHED, index, precedence=freshness())
 
@@ -122,10 +147,9 @@ class Warehouse:
 
     @property
     def upgrade_sets(self) -> GroupTable:
-        """The scored sets of each owner's request."""
-        scored_set = self._scored_set("STRUCT<owned: BOOLEAN, row_id: BIGINT>")
-        rows = f"request_id BIGINT, owner_id BIGINT, baseline DOUBLE, {scored_set}"
-        return self._groups("upgrade_sets", rows, ["request_id"], _REQUEST_INDEX)
+        """Every set of each owner's request that reaches the floor."""
+        rows = f"request_id BIGINT, owner_id BIGINT, {self._scored_set(_OFFERED_OR_OWNED)}"
+        return self._set_store("upgrade_sets", rows, ["request_id"], _REQUEST_INDEX, _bucketed("request_id"))
 
     @property
     def upgrade_reports(self) -> GroupTable:
@@ -133,10 +157,30 @@ class Warehouse:
         rows = f"request_id BIGINT, owner_id BIGINT, baseline DOUBLE, {self._report_line()}"
         return self._groups("upgrade_reports", rows, ["request_id"], _REQUEST_INDEX)
 
+    @property
+    def pinned_reports(self) -> GroupTable:
+        """The report of each request with pinned items. The index says which requests were refused."""
+        rows = f"request_id BIGINT, {self._report_line()}"
+        return self._groups("pinned_reports", rows, ["request_id"], _REQUEST_INDEX)
+
+    @property
+    def search_sets(self) -> GroupTable:
+        """Every set of each distinct requested search that reaches the floor. The index says what was searched."""
+        rows = f"search_id BIGINT, {self._scored_set(_OFFERED_OR_OWNED)}"
+        terms = "set_size INT, min_dps DOUBLE, max_price BIGINT, owner_id BIGINT, score_floor INT"
+        index = f"search_id BIGINT, {schemas.POOL}, {terms}"
+        return self._set_store("search_sets", rows, ["search_id"], index, _bucketed("search_id"))
+
+    @property
+    def search_reports(self) -> GroupTable:
+        """The reports made from those sets. The index has each one's target."""
+        key = "search_id BIGINT, report_no INT"
+        return self._groups("search_reports", f"{key}, {self._report_line()}", SEARCH_REPORT, f"{key}, target DOUBLE")
+
     @property
     def inventory_lines(self) -> Table:
-        """The inventory lines seen by the stream."""
-        return self._log("inventory_lines", schemas.INPUTS["inventory_lines"])
+        """The inventory lines seen by the stream, bucketed by owner."""
+        return self._log("inventory_lines", schemas.INPUTS["inventory_lines"], partitions=_bucketed("owner_id"))
 
     @property
     def set_log(self) -> Table:
@@ -224,5 +268,8 @@ class Warehouse:
     def _keyed(self, name: str, schema: str, key: Sequence[str], **options) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key=key, **options)
 
+    def _set_store(self, name: str, schema: str, key: Sequence[str], index: str, levels: dict[str, str]) -> GroupTable:
+        return self._groups(name, schema, key, index, file_format=files.FINE_PARQUET, partitions=levels)
+
     def _groups(self, name: str, schema: str, key: Sequence[str], index_schema: str, **options) -> GroupTable:
         return GroupTable(self.spark, f"{self.folder}/{name}", schema, key=key, index_schema=index_schema, **options)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from setsearch.operators.inventory import SHEET, rank_sheet_sets, sheet_sets
 from setsearch.plans.inventories import sheet_sizes
 from setsearch.plans.reports import report_leaders
-from setsearch.runtime import join_summary, materialize
+from setsearch.runtime import materialize
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
 from setsearch.streaming.runner import catch_up, read_stream
@@ -23,7 +23,7 @@ def stream_inventory_reports(spark: SparkSession, data_dir: str, out_dir: str |
     def search(arrived: DataFrame) -> None:
         arrived = materialize(arrived)
         warehouse.inventory_lines.append(arrived)
-        lines = materialize(join_summary(warehouse.inventory_lines.read(), arrived.select(*SHEET).distinct(), SHEET))
+        lines = materialize(warehouse.inventory_lines.read_matching(arrived.select(*SHEET)))
         sets = materialize(sheet_sets(lines, tables.inventory_limits))
         warehouse.sheet_reports.replace(rank_sheet_sets(sets), sheet_sizes(lines))
 

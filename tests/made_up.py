@@ -109,7 +109,7 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
     for rows in tables.values():
         rows += rng.sample(rows, len(rows) // 10)
         rng.shuffle(rows)
-    return {**tables, "refresh_log": _refresh_log(rng), **settings()}
+    return {**tables, "refresh_log": _refresh_log(rng), "request_pins": _pins(rng, tables), **settings()}
 
 
 def _stock(rng: random.Random, market: int, ids: itertools.count) -> dict:
@@ -269,6 +269,18 @@ def _requests(rng: random.Random, listings: list[dict]) -> list[dict]:
     return rows
 
 
+def _pins(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
+    rows = []
+    for request in {row["request_id"]: row for row in tables["search_requests"] if row["request_id"] % 4}.values():
+        market = {name: request[name] for name in ("market_id", "category")}
+        items = tables["listings"] + tables["owned_items"]
+        ids = [row["item_id"] for row in items if market.items() <= row.items()] or ["item/0/"]
+        chosen = rng.choices(ids, k=rng.choice([1, 1, 1, 2, 2, 3, 4, 6]))
+        odd = [None, [], [None], [*chosen, None], chosen * 3, [f" {chosen[0]}"]]
+        rows.append({"request_id": request["request_id"], "item_ids": rng.choice([chosen, chosen, rng.choice(odd)])})
+    return rows + rows[:5]
+
+
 def _refresh_log(rng: random.Random) -> list[dict]:
     # Deliberately garbled lines, made up for the tests.
     garbled = [

@@ -76,11 +76,11 @@ def test_search_logs_its_limits_and_a_rerun_can_leave_no_sets(spark, tmp_path, c
     assert reports.cheapest_sets(spark, full, out, reuse_sets=True).isEmpty()
 
 
-def test_a_report_leaves_the_stored_sets_alone_and_a_rerun_can_empty_it(spark, tmp_path):
+def test_a_report_stores_its_sets_and_a_rerun_can_empty_it(spark, tmp_path):
     out = tmp_path / "out"
     assert reports.cheapest_sets(spark, write_tables(tmp_path / "full", listings=pool(0, 5)), out).count() == 15
     warehouse = Warehouse(spark, out)
-    assert not warehouse.sets.batches()
+    assert warehouse.sets.read().count() == 15
     assert warehouse.pool_reports.read().where("item_1 = 'item/1/'").count() == 3
     elsewhere = write_tables(tmp_path / "thin", listings=pool(0, 3, market_id=2))
     assert reports.cheapest_sets(spark, elsewhere, out).isEmpty()

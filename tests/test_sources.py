@@ -36,6 +36,10 @@ def test_only_whole_non_empty_arrays_are_good_bodies(spark):
         '[{"x": NaN}]',
         '[{"id": 1}][{"id": 2}]',
         '[{"id": 1}]}',
+        '[{"id":1}],"x":[2]',
+        '[{"id":1}],"":[{"id":2}]',
+        '[{"id":1}],"whole":true} junk',
+        '[{"id":1}],"0":null} junk',
         "null",
     ]
     good = ["[{}]", ' \n[{"\\u0069d": 7, "new": {"field": [1]}}]\t']
