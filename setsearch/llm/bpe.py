@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setsearch.llm.arrays import as_lists, from_lists
+from setsearch.llm.arrays import as_binary, as_lists, from_lists
 from setsearch.llm.pieces import python_strings
 from setsearch.llm.tasks import Batches, map_batches, numbered, ship_library, sliced, text_function, texts_of
 from setsearch.llm.tokenizer import Memo, TokenizerFile, open_tokenizer, pre_tokens
@@ -29,17 +29,22 @@ from setsearch.llm.tokenizer import Memo, TokenizerFile, open_tokenizer, pre_tok
 LEAF_SIZE = 32_768
 
 
-def encode(docs: DataFrame, tokenizer: TokenizerFile, decoded: bool = False, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: TokenizerFile, decoded: bool = False, packed: bool = False, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
     """``doc_id`` and ``ids`` for each row, as the ``tokenizers`` library encodes its text without added tokens.
 
-    With ``decoded``, a column of that name holds what the ids decode to. A text of at most ``leaf_size`` bytes is a
-    tree of one leaf, and is not shuffled. Null and empty texts have no ids; repeated rows and null ids are kept.
+    With ``decoded``, a column of that name holds what the ids decode to. With ``packed``, the ids are not a list but
+    bytes: little-endian unsigned 32-bit integers. A text of at most ``leaf_size`` bytes is a tree of one leaf, and is
+    not shuffled. Null and empty texts have no ids; repeated rows and rows without a ``doc_id`` are kept.
     """
-    schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
+    schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}" + (", decoded string" if decoded else "")
 
     def result(doc_ids: pa.Array, offsets: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
         ids = as_lists(offsets, tokens >> 1)
         texts = {"decoded": _codec(tokenizer).decode(ids)} if decoded else {}
+        if packed:
+            ids = as_binary(offsets, (tokens >> 1).astype("<u4"))
         return pa.record_batch({"doc_id": doc_ids, "ids": ids, **texts})
 
     def encode_single_leaves(batches: Batches) -> Batches:

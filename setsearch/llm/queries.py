@@ -6,15 +6,10 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setsearch.llm import bpe
-from setsearch.llm.arrays import from_lists
 from setsearch.llm.decontamination import find_leaks
 from setsearch.llm.jaccard_join import JaccardJoin
 from setsearch.llm.language_id import LanguageIdentifier
@@ -65,10 +60,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests by which two tokenizer builds can be compared."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), TokenizerFile.load(spark, WORD_TOKENIZER)
-    return bpe.encode(docs, tokenizer, decoded=True).select(
+    return bpe.encode(docs, tokenizer, decoded=True, packed=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -116,10 +111,3 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
-
-
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    """The digest of each list as little-endian unsigned 32-bit integers."""
-    offsets, ids = from_lists(lists)
-    rows = np.split(ids.astype("<u4"), offsets[1:])[:-1]
-    return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())

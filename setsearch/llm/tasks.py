@@ -49,7 +49,9 @@ def text_function(work: Callable[..., pa.Array], return_type: str) -> Callable[.
     def in_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         parts = list(slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)) or [slice(0, 0)]
-        return pa.concat_arrays([work(texts[part], *(other[part] for other in others)) for part in parts])
+        results = [work(texts[part], *(other[part] for other in others)) for part in parts]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     ship_library(SparkSession.active())
     return F.arrow_udf(in_slices, return_type)
@@ -65,6 +67,7 @@ def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
     for batch in batches:
         for part in slices(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
