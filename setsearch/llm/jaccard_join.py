@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.llm.arrays import offsets_of
-from setsearch.llm.shingles import ordered_sets
+from setsearch.llm.shingles import ordered_sets, text_digest
 from setsearch.llm.tasks import written
 from setsearch.llm.trie import PrefixTree, Sets
 from setsearch.operators.components import connected_components
@@ -58,28 +58,12 @@ class JaccardJoin:
         The component's id is the smallest ``doc_id`` that links lead to, the row's own included; nulls are ignored.
         Cells report only a spanning forest and counts, so that the pairs of a large group are never written out.
         """
-        folded = written(self._in_cells(_fold_links, "class_id string, root string, n_links long"))
-        labels = connected_components(folded.select("class_id", "root")).toDF("class_id", "component")
-        own_links = F.when(_reaches("shared", 2 * F.col("size"), self._threshold), F.col("copies") - 1).otherwise(0)
-        linked = (
-            self._classes.select("class_id", "first_doc_id", own_links.alias("n_links"))
-            .unionByName(folded.drop("root"), allowMissingColumns=True)
-            .unionByName(labels, allowMissingColumns=True)
-            .groupBy("class_id")
-            .agg(
-                F.min("first_doc_id").alias("first_doc_id"),
-                F.sum("n_links").alias("n_links"),
-                F.coalesce(F.min("component"), "class_id").alias("component"),
-            )
-        )
-        linked = written(linked.where(F.col("n_links") > 0))
-        smallest = linked.groupBy("component").agg(F.min("first_doc_id").alias("component_id"))
-        return join_summary(self._rows(), join_summary(linked, smallest, ["component"]), ["class_id"], "left").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
+        component_id = F.col("leader.doc_id").alias("component_id")
+        return self._grouped().select("doc_id", F.col("size").alias("n_shingles"), component_id, "n_links")
+
+    def leaders(self) -> DataFrame:
+        """The ``identity`` of the first document of each group, and of each document that is in none."""
+        return self._grouped().where(F.col("identity") == F.col("leader")).select("identity")
 
     def links(self) -> DataFrame:
         """All linked pairs of classes: ``class_a`` <= ``class_b``, with their ``overlap`` and ``similarity``.
@@ -95,9 +79,29 @@ class JaccardJoin:
         """``doc_id`` and ``class_id`` of the rows that may occur in ``links``."""
         return self._sets.where(F.col("class_id").isNotNull()).select("doc_id", "class_id")
 
-    def _rows(self) -> DataFrame:
-        """All rows. Those without a class get keys that match none, and that do not crowd into one partition."""
-        return self._sets.select("doc_id", "size", F.coalesce("class_id", F.hex("doc_id")).alias("class_id"))
+    def _grouped(self) -> DataFrame:
+        """All rows with ``n_links`` and their ``leader``: the least identity that links lead to."""
+        folded = written(self._in_cells(_fold_links, "class_id string, root string, n_links long"))
+        labels = connected_components(folded.select("class_id", "root")).toDF("class_id", "component")
+        own_links = F.when(_reaches("shared", 2 * F.col("size"), self._threshold), F.col("copies") - 1).otherwise(0)
+        linked = (
+            self._classes.select("class_id", "first", own_links.alias("n_links"))
+            .unionByName(folded.drop("root"), allowMissingColumns=True)
+            .unionByName(labels, allowMissingColumns=True)
+            .groupBy("class_id")
+            .agg(
+                F.min("first").alias("first"),
+                F.sum("n_links").alias("n_links"),
+                F.coalesce(F.min("component"), "class_id").alias("component"),
+            )
+        )
+        linked = written(linked.where(F.col("n_links") > 0))
+        led = join_summary(linked, linked.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
+        # Rows without a class get keys that match none, and that do not crowd into one partition.
+        key = F.coalesce("class_id", F.hex(F.xxhash64("doc_id", "digest")))
+        rows = self._sets.select("doc_id", "size", _identity(F.col("digest")).alias("identity"), key.alias("class_id"))
+        alone = {"leader": F.coalesce("leader", "identity"), "n_links": F.coalesce("n_links", F.lit(0))}
+        return join_summary(rows, led, ["class_id"], "left").withColumns(alone)
 
     @staticmethod
     def _classes_of(sets: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ class JaccardJoin:
         alike_in_all = [F.first(name).alias(name) for name in ("size", "prefix", "runs")]
         return (
             sets.groupBy("class_id")
-            .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc_id"), *alike_in_all)
+            .agg(F.count("*").alias("copies"), F.min(_identity(F.col("digest"))).alias("first"), *alike_in_all)
             .withColumn("shared", F.aggregate(F.col("runs.weight"), F.lit(0).cast("long"), lambda a, b: a + b))
             .withColumn("home", F.array_min(alike["run_id"]))
         )
@@ -144,15 +148,18 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """``docs`` with all their columns, but of each group of linked documents only the one with the least ``doc_id``.
 
-    A ``doc_id`` is taken to name one document: of rows that repeat it, the one with the least text stays. Rows without
-    an id cannot be told apart in a join, and go. Null and wordless texts are in no group, and stay.
+    Repeated rows stay once. Texts that share a ``doc_id``, or have none, are judged each on its own; a null id counts
+    as the greatest. Null and wordless texts are in no group, and stay.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    groups = JaccardJoin(docs, width, threshold).groups()
-    winners = written(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("row"))
-    once = rows.groupBy("doc_id").agg(F.min_by("row", "text").alias("row"))
-    return once.join(winners, "doc_id", "left_semi").select("row.*")
+    leaders = written(JaccardJoin(docs, width, threshold).leaders())
+    rows = docs.select(_identity(text_digest()).alias("identity"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["identity"]).join(leaders, "identity", "left_semi").select("row.*")
+
+
+def _identity(digest: Column) -> Column:
+    """What tells documents apart, and orders them: the ``doc_id``, nulls last, and then the digest of the text."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
 
 
 def _reaches(overlap: str, sizes: Column, threshold: Fraction) -> Column:

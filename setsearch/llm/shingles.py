@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.llm.arrays import (
@@ -36,17 +36,17 @@ from setsearch.runtime import task_count
 BUCKET_BYTES = 16 << 20
 
 # Rows that describe a set travel in one table with rows of postings, and later with rows of runs.
-_SET = "set_id long, doc_id long, size long, holders array<long>"
+_SET = "set_id long, doc_id long, digest long, size long, holders array<long>"
 _POSTING_TYPES = {"holder_ids": np.int64, "holder_sizes": np.int32, "lengths": np.int32, "shingles": np.uint64}
 _POSTINGS = ", ".join(f"{name} binary" for name in _POSTING_TYPES)
 _RUN = "holder long, frequency long, run_id long, weight long"
 
 
 def ordered_sets(docs: DataFrame, width: int, slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """For each row: ``doc_id``, the ``size`` of its set, and its ``runs`` (frequency, run_id, weight) in global order.
+    """For each row: ``doc_id``, its text's ``digest``, its set's ``size``, and its ``runs`` in global order.
 
-    Words are parted by ASCII white space, and A to Z are lower-cased. A text with fewer than ``width`` words has the
-    one n-gram of them all, and a text without words has none.
+    A run has a frequency, a run_id and a weight. Words are parted by ASCII white space, and A to Z are lower-cased.
+    A text with fewer than ``width`` words has the one n-gram of them all, and a text without words has none.
     """
     texts = texts_of(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -58,7 +58,8 @@ def ordered_sets(docs: DataFrame, width: int, slice_bytes: int = SLICE_BYTES) ->
             sets, postings, next_id = _post(batch, width, buckets, next_id)
             yield from pa.concat_tables([sets, postings], promote_options="default").to_batches()
 
-    posted = map_batches(in_stable_order(texts), post, f"bucket int, {_SET}, {_POSTINGS}")
+    digested = in_stable_order(texts).withColumn("digest", text_digest())
+    posted = map_batches(digested, post, f"bucket int, {_SET}, {_POSTINGS}")
     counted = written(map_batches(posted.repartitionById(buckets, "bucket"), _count_runs, f"{_SET}, {_RUN}"))
 
     runs = (
@@ -69,14 +70,18 @@ def ordered_sets(docs: DataFrame, width: int, slice_bytes: int = SLICE_BYTES) ->
     )
     sets = counted.where(F.col("set_id").isNotNull())
     return (
-        sets.select("set_id", "doc_id", "size", F.explode("holders").alias("holder"))
+        sets.select("set_id", "doc_id", "digest", "size", F.explode("holders").alias("holder"))
         .join(runs, "holder", "left")
-        .groupBy("set_id", "doc_id", "size")
+        .groupBy("set_id", "doc_id", "digest", "size")
         .agg(F.sort_array(F.collect_list("run")).alias("runs"))
         .drop("set_id")
     )
 
 
+def text_digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of an n-gram's hash and a text's number, in ascending order."""
     words = split_words(pc.ascii_lower(texts))
@@ -112,6 +117,7 @@ def _post(batch: pa.RecordBatch, width: int, buckets: int, first_id: int) -> tup
         "bucket": (mix(first_id + singles) % np.uint64(buckets)).astype(np.int32),
         "set_id": first_id + singles,
         "doc_id": batch["doc_id"],
+        "digest": batch["digest"],
         "size": np.bincount(rows, minlength=len(batch)),
         "holders": as_lists(offsets_of(np.bincount(members)), holders),
     }
@@ -142,7 +148,7 @@ def _count_runs(batches: Batches) -> Batches:
     if not batches:
         return
     rows = pa.Table.from_batches(batches)
-    sets = rows.select(["set_id", "doc_id", "size", "holders"]).filter(pc.is_valid(rows["set_id"]))
+    sets = rows.select(["set_id", "doc_id", "digest", "size", "holders"]).filter(pc.is_valid(rows["set_id"]))
     holder_ids, holder_sizes, lengths, shingles = (
         np.concatenate([from_binary(batch[name], dtype)[1] for batch in batches])
         for name, dtype in _POSTING_TYPES.items()

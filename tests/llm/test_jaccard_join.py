@@ -109,3 +109,9 @@ def test_awkward_and_empty_tables(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and in_order(kept, "doc_id", "row") == [(1, "clash"), (2, "clash")]
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
+
+
+def test_different_texts_all_stay_even_with_a_shared_or_missing_id(spark):
+    docs = documents(spark, [prose(seed) for seed in (1, 2, 3, 4, 4, 2)], [5, 5, None, None, None, 3])
+    kept = [(row.doc_id, row.text) for row in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(5, prose(1)), (3, prose(2)), (None, prose(3)), (None, prose(4))}
