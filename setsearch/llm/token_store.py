@@ -44,7 +44,7 @@ def write_token_store(
 
     The code is the best one with codewords of up to ``max_bits`` for the counts of the whole corpus. Blocks hold
     ``block_size`` ids, and frames up to ``frame_size`` or one longer document. A null or empty text is just ``end_id``.
-    Repeated rows are all written; rows with one ``doc_id`` are ordered by their ids' bytes, and null ids come last.
+    Repeated rows are all written; rows with one ``doc_id`` are ordered by a hash, and those without one come last.
     """
     spark, id_count = docs.sparkSession, max(tokenizer.open().size, end_id + 1)
     dtype = np.dtype("<u2" if id_count <= 1 << 16 else "<u4")
@@ -70,8 +70,10 @@ def write_token_store(
             yield pa.record_batch({**place, **lists, "payload": [payload]})
             start += len(ids)
 
-    order = F.col("doc_id").asc_nulls_last()
-    ordered = tokens.repartitionByRange(order).sortWithinPartitions(order, "ids")
+    # The last key only lets very many copies of one row be split among tasks.
+    tokens = tokens.withColumns({"digest": F.xxhash64("ids"), "copy": F.monotonically_increasing_id()})
+    order = [F.col("doc_id").asc_nulls_last(), "digest", "copy"]
+    ordered = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
     frames = map_batches(ordered.withColumn("part", F.spark_partition_id()), pack, _FRAMES)
     frames.write.options(**_FRAME_OPTIONS).parquet(f"{path}/frames")
     _part_starts(spark.read.schema(_FRAMES).parquet(f"{path}/frames")).coalesce(1).write.parquet(f"{path}/parts")
@@ -125,7 +127,7 @@ class TokenStore:
 
 
 def _id_counts(tokens: DataFrame, dtype: np.dtype, id_count: int) -> np.ndarray:
-    """How often each id occurs in the corpus. The driver gets at most one row per id of the vocabulary."""
+    """How often each id occurs in the corpus. At most one row per id of the vocabulary is collected."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(id_count, np.int64)
