@@ -138,10 +138,12 @@ def _calibrate(held_out: DataFrame, trials: dict[int, CharacterModel], order: in
         scaled = entropies / _tolerance(characters)[:, None]
         return as_lists(np.arange(len(texts) + 1) * scaled.shape[1], scaled.ravel())
 
-    entropies = F.map_from_arrays(F.lit(list(trials)), text_function(scaled_entropies, "array<double>")("text"))
-    scored = held_out.select("language", F.explode(entropies).alias("model", "entropy")).where(F.col("entropy") > 0)
-    is_own = F.col("language") == F.col("model")
-    own, foreign = F.when(is_own, F.col("entropy")), F.when(~is_own, F.col("entropy"))
+    scored = held_out.select("language", text_function(scaled_entropies, "array<double>")("text").alias("entropies"))
+    by_model = F.explode(F.map_from_arrays(F.lit(list(trials)), "entropies")).alias("model", "entropy")
+    entropy, is_own = F.col("entropy"), F.col("language") == F.col("model")
+    scored = scored.select("language", F.array_min("entropies").alias("lowest"), by_model).where(entropy > 0)
+    # A limit only ever meets texts for which its language wins, so mislabelled texts must not widen it.
+    own, foreign = F.when(is_own & (entropy == F.col("lowest")), entropy), F.when(~is_own, entropy)
     typical = F.percentile_approx(own, 0.5)
     halfway = F.coalesce((typical + F.percentile_approx(foreign, 0.5)) / 2, 2 * typical)
     limits = scored.groupBy("model").agg(F.greatest(F.percentile_approx(own, 1 - rate), halfway).alias("limit"))
