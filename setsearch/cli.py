@@ -8,12 +8,15 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from setsearch import plans, streaming
 from setsearch.runtime import build_session
 
+Job = Callable[..., DataFrame]
+
 # A job is offered an option if it has a parameter of that name.
 _OPTIONS = {
     "out_dir": {"help": "folder of the output tables; a new scratch folder if omitted"},
@@ -33,21 +36,29 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the batch and streaming packages that takes a session and a data folder."""
+def jobs() -> dict[str, Job]:
+    """The jobs of the batch and streaming packages."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="setsearch", description="Find, score and price the best sets of items.")
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every function of a module that takes a session and a data folder, and needs nothing else."""
+
+    def is_job(function: object) -> bool:
+        parameters = inspect.signature(function).parameters.values() if inspect.isfunction(function) else []
+        return [one.name for one in parameters if one.default is one.empty] == ["spark", "data_dir"]
+
+    return dict(inspect.getmembers(module, is_job))
+
+
+def build_parser(offered: dict[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="setsearch", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
@@ -59,8 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
+    arguments = vars(build_parser(offered).parse_args(argv))
     job, save, master = (arguments.pop(name) for name in ("job", "save", "master"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("setsearch").setLevel(logging.INFO)
