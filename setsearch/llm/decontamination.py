@@ -66,8 +66,8 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with ``leaks``: for each leaked item its best passage, best score first.
 
-    ``items`` has ``item_id`` and either ``question`` and ``answer``, or one ``text``, whose last third then counts as
-    the answer. An empty part has an overlap of 0, and null or empty texts have no leaks. Repeated items count once;
+    ``items`` has ``item_id`` and either a ``text``, whose last third counts as the answer, or else a ``question`` and
+    an ``answer``. An empty part has an overlap of 0, and null or empty texts have no leaks. Repeated items count once;
     repeated documents are all kept. A benchmark of more than ``index_words`` words is dealt to several indexes of about
     that size, which share its statistics and are searched in turn.
     """
@@ -113,7 +113,7 @@ def _item_words(items: DataFrame) -> DataFrame:
         return as_lists(words.offsets, words.hashes().view(np.int64)[words.codes])
 
     words_of, item_id = text_function(hashed, "array<long>"), F.col("item_id").cast("long")
-    if {"question", "answer"} <= set(items.columns):
+    if "text" not in items.columns:
         words, question = F.concat(words_of("question"), words_of("answer")), F.size(words_of("question"))
     else:
         words, question = words_of("text"), F.ceil(F.size(words_of("text")) * 2 / 3)
