@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep one with the smallest id. Rows without an id go."""
+    """Of exact copies, near copies and repeated rows, keep the one with the smallest id. Wordless texts stay."""
     return drop_near_duplicates(docs)
 
 
