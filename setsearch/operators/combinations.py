@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from setsearch.functions.slots import member_sum, slots
 from setsearch.operators.pricing import added_cost
 from setsearch.operators.ranking import numbered
-from setsearch.runtime import join_summary, spread
+from setsearch.runtime import materialize, spread
 
 TILE_SETS = 400_000
 LARGEST_BLOCK = 512
@@ -76,7 +76,7 @@ def tiles(
     Each task gets its tiles in the order of their searches, so that stored sets can be found by Parquet's statistics.
     """
     width, terms = max(sizes), [*search, "_required"]
-    blocks = _blocks(candidates, by, search, width, tile_sets)
+    blocks = materialize(_blocks(candidates, by, search, width, tile_sets))
     summaries = blocks.groupBy(*terms).agg(F.sort_array(F.collect_list("_summary")).alias("_items"))
     chosen = spread(_filled(_unfilled(summaries, sizes), 1, sizes, viable, with_blocks=True), *by, "_next")
     for slot in range(2, width + 1):
@@ -86,7 +86,9 @@ def tiles(
     wanted = wanted.withColumn("_block", F.explode(F.array_distinct("_tile")))
 
     places = member_sum(F.when(F.col("_tile")[place] == F.col("_block"), 1 << place) for place in range(width))
-    placed = join_summary(wanted, blocks.select(*by, "_block", "_items"), [*by, "_block"]).withColumn("_places", places)
+    # Unhinted, Spark may broadcast the tiles: it estimates exploded rows at the size of their source.
+    contents = blocks.select(*by, "_block", "_items").hint("shuffle_hash")
+    placed = wanted.join(contents, [*by, "_block"]).withColumn("_places", places)
     items = F.transform("_items", lambda item: item.withField("_places", F.col("_places")))
     gathered = F.sort_array(F.flatten(F.collect_list(items))).alias("_items")
     return spread(placed, *by, "_tile").groupBy(*terms, "_tile").agg(gathered).sortWithinPartitions(*by)
@@ -181,12 +183,19 @@ def _growth(slot: int, width: int, smallest: int, with_blocks: bool) -> tuple[Co
             "_next": place + 1,
             "_open": F.col("_open") - open_places.bitwiseAND(-open_places),
         }
+    choices = _if_filled(slot, smallest, F.slice("_items", F.col("_next"), F.size("_items")), F.array(F.lit(None)))
+    return choices, _if_filled(slot, smallest, fits, True), {**_ranked_with(slot, width), **grown}
+
+
+@cache
+def _ranked_with(slot: int, width: int) -> dict[str, Column]:
+    """The ranked statistics once the member in ``slot`` has taken the place of an imagined one."""
+    member = F.col(f"member_{slot}")
     ranked = [
         *_replace_best(slots("damage", width), member["damage"], F.greatest, F.least),
         *_replace_best(slots("rof", width), member["rof"], F.least, F.greatest),
     ]
-    choices = _if_filled(slot, smallest, F.slice("_items", F.col("_next"), F.size("_items")), F.array(F.lit(None)))
-    return choices, _if_filled(slot, smallest, fits, True), {**dict(zip(_ranked_names(width), ranked)), **grown}
+    return dict(zip(_ranked_names(width), ranked))
 
 
 def _ranked_names(width: int) -> list[str]:

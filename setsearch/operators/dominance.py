@@ -19,6 +19,7 @@ POINT = ["damage", "rof", "price"]
 
 SIEVE_ABOVE = 20_000
 LAYER_BLOCK = 1_024
+_WIDENING = 8
 _GRID = 64
 
 
@@ -99,7 +100,7 @@ def dominance_layers(rows: DataFrame, by: Sequence[str], block_size: int = LAYER
 
     Sorted by price, a row can only be beaten by earlier rows. Groups are therefore cut into blocks in that order, and a
     pass settles one block of every group. Most groups are a single block. A later block is compared only with the
-    *fronts* of the layers so far, never with all earlier rows.
+    *fronts* of the layers so far, never with all earlier rows, and is twice as wide as the last, up to a bound.
     """
     order = [F.col("price"), -F.col("damage"), F.col("rof")]
     result = [*rows.columns, "layer_no"]
@@ -111,11 +112,14 @@ def dominance_layers(rows: DataFrame, by: Sequence[str], block_size: int = LAYER
 
     layers = [_layer_block(rows.join(large, list(by), "left_anti"), by, order)]
     waiting = carry_over(numbered(rows.join(large, list(by), "left_semi"), by, order, "place"))
-    fronts = layers[0].select(*by, *POINT, "layer_no").limit(0)
-    for start in range(0, largest, block_size):
-        block = waiting.where(F.col("place").between(start + 1, start + block_size))
-        layers.append(carry_over(_layer_block(_behind(fronts, block, by), by, order)))
-        fronts = carry_over(_fronts(fronts.unionByName(layers[-1].select(*fronts.columns)), by))
+    fronts, start, size = layers[0].select(*by, *POINT, "layer_no").limit(0), 0, block_size
+    while start < largest:
+        block = waiting.where(F.col("place").between(start + 1, start + size))
+        known = _layer_block(_behind(fronts, block, by), by, order).unionByName(fronts, allowMissingColumns=True)
+        known = carry_over(known)
+        layers.append(known.where(F.col("place").isNotNull()))
+        fronts = _fronts(known.select(*fronts.columns), by)
+        start, size = start + size, min(2 * size, _WIDENING * block_size)
     return reduce(DataFrame.unionByName, [settled.select(*result) for settled in layers])
 
 

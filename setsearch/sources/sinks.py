@@ -203,7 +203,13 @@ class GroupTable(Table):
         """The rows of the groups that hold. Batches without any are not opened, and filters reach the files."""
         batches = self.batches()
         if len(batches) > 1:
-            return self._rows_of(self._holding(self._load("index", batches)))
+            entries = self._load("index", batches)
+            holding = self._holding(entries)
+            groups = (rows.where(~F.col("withdrawn")).groupBy("batch").count() for rows in (entries, holding))
+            written, live = (dict(counts.collect()) for counts in groups)
+            if not live.items() <= written.items():
+                return self._rows_of(holding)
+            batches = sorted(live)
         return self._load("rows", batches).drop("batch")
 
     def read_matching(self, keys: DataFrame) -> DataFrame:

@@ -9,16 +9,16 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from setsearch.operators import ranking
+from setsearch.operators import dominance, ranking
 from setsearch.operators.components import connected_components
 from setsearch.operators.dominance import dominance_layers, least_beaten
-from setsearch.operators.learning import k_means
+from setsearch.operators.learning import fit_linear, k_means
 from setsearch.operators.neighbours import nearest
 from setsearch.operators.peers import rarely_undercut
 from setsearch.operators.pools import current_pools, listings_of, with_pool_as_of
 from setsearch.operators.ranking import median_per, numbered, preceding, top_per, with_neighbours
 from setsearch.operators.sharing import answer_once
-from setsearch.runtime import join_summary
+from setsearch.runtime import join_summary, session_settings
 from setsearch.sources.tables import Tables
 from tests.exhaustive import beats, distance, grouped, peel
 from tests.made_up import START, listing, roll
@@ -211,3 +211,36 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, capsys):
     assert joined.toArrow().num_rows == 90_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_long_top_n_is_salted_and_leaves_the_session_alone(spark):
+    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
+    rows = spark.range(500).withColumn("group", F.col("id") % 2)
+    with session_settings(spark, {setting: "2"}):
+        top = ranking.top_per(rows, ["group"], [-F.col("id")], 3)
+        assert tuples(top, "id", "rank") == [(494, 3), (495, 3), (496, 2), (497, 2), (498, 1), (499, 1)]
+        assert spark.conf.get(setting) == "2"
+
+
+def test_one_stale_market_does_not_widen_the_scan_to_the_days_between(spark, tmp_path, capsys):
+    rows = [listing(day, day, taken_at=START + timedelta(day)) for day in range(9)] + [listing(9, 9, market_id=2)]
+    listings = Tables(spark, write_tables(tmp_path, listings=rows)).listings
+    listings_of(listings, current_pools(listings)).explain("formatted")
+    plan = capsys.readouterr().out
+    for time in ("2024-03-20T02:30", "2024-03-28T02:30"):
+        assert f"And(GreaterThanOrEqual(taken_at,{time}),LessThanOrEqual(taken_at,{time}))" in plan
+
+
+def test_passes_over_a_large_group_of_layers_widen(spark, monkeypatch):
+    rng, writes, write = random.Random(0), [], dominance.carry_over
+    rows = [{"pool": 1, "row_id": row, "price": rng.randrange(50), **roll(rng)} for row in range(150)]
+    monkeypatch.setattr(dominance, "carry_over", lambda table: writes.append(1) or write(table))
+    layers = dominance_layers(frame(spark, rows), ["pool"], block_size=10)
+    assert dict(tuples(layers, "row_id", "layer_no")) == peel(rows) and len(writes) == 1 + 4
+
+
+def test_few_examples_are_fitted_and_a_fallback_is_announced(spark, caplog):
+    examples, x, unfitted = spark.range(10), F.col("id"), F.lit(-1.0)
+    assert examples.select(fit_linear(examples, [x], x / 10, unfitted)).tail(1)[0][0] == pytest.approx(0.9, abs=0.15)
+    assert not caplog.messages
+    assert fit_linear(examples, [x], F.lit(2.0), unfitted) is unfitted and "using a fallback" in caplog.text
