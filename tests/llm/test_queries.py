@@ -27,6 +27,17 @@ from tests.llm.corpus import (
 )
 from tests.support import differences
 
+DOCUMENT_JOBS = [
+    queries.quality_scores,
+    queries.document_languages,
+    queries.bpe_round_trips,
+    queries.stored_token_ids,
+    queries.document_token_counts,
+    queries.benchmark_leaks,
+    queries.near_duplicate_groups,
+    queries.rule_verdicts,
+]
+
 
 def column(folder: str, table: str, name: str) -> list:
     rows = pq.read_table(f"{folder}/{table}.parquet")
@@ -93,22 +104,20 @@ def test_every_job_runs_on_empty_tables(spark, corpus, tmp_path):
     names = ("documents", "labels", "benchmark", "pages")
     empty = {name: pq.read_table(f"{corpus}/{name}.parquet")[:0] for name in names}
     folder = write_corpus(tmp_path, url_labels=pa.table({"url": ["x"], "verdict": ["allow"]})[:0], **empty)
-    jobs = [
-        corpus_pipeline.run,
-        queries.quality_scores,
-        queries.document_languages,
-        queries.bpe_round_trips,
-        queries.stored_token_ids,
-        queries.url_verdicts,
-        queries.document_token_counts,
-        queries.benchmark_leaks,
-        queries.near_duplicate_groups,
-        queries.rule_verdicts,
-    ]
+    jobs = [corpus_pipeline.run, queries.url_verdicts, *DOCUMENT_JOBS]
     with ThreadPoolExecutor(4) as threads:
         assert list(threads.map(lambda job: job(spark, folder).collect(), jobs)) == [[]] * len(jobs)
 
 
+@pytest.mark.parametrize("texts", [[None, "", " \n"], ["a" * 300_001, "é b\n" * 100_000]], ids=["blank", "monotonous"])
+def test_every_job_gives_a_row_for_each_of_some_extreme_texts(spark, corpus, tmp_path, texts):
+    others = {name: pq.read_table(f"{corpus}/{name}.parquet") for name in ("labels", "benchmark")}
+    folder = write_corpus(tmp_path, documents=document_table(texts, languages=["en"] * len(texts)), **others)
+    with ThreadPoolExecutor(4) as threads:
+        found = list(threads.map(lambda job: in_order(job(spark, folder), "doc_id"), DOCUMENT_JOBS))
+    assert found == [list(range(len(texts)))] * len(DOCUMENT_JOBS)
+
+
 def test_each_stage_of_the_pipeline_drops_what_it_is_for(spark, tmp_path):
     clean, item = [prose(seed, 100 + seed) for seed in range(100)], prose(500, 30)
     dropped = {
