@@ -28,7 +28,7 @@ from setsearch.llm.trie import PrefixTree, Sets
 from setsearch.operators.components import connected_components
 from setsearch.runtime import join_summary, spread
 
-SHARD_LOAD = 1 << 19
+SHARD_LOAD = 1 << 18
 # Besides its runs, each set adds this much to the load of its shard, which thereby also bounds the number of sets.
 _SET_LOAD = 512
 

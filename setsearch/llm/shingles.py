@@ -33,7 +33,7 @@ from setsearch.llm.tasks import SLICE_BYTES, Batches, in_stable_order, map_batch
 from setsearch.runtime import task_count
 
 # One task counts the n-grams that fall into one bucket of hashes. There is a bucket for each so many bytes of text.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 # Rows that describe a set travel in one table with rows of postings, and later with rows of runs.
 _SET = "set_id long, doc_id long, digest long, size long, holders array<long>"

@@ -23,7 +23,14 @@ Batches = Iterator[pa.RecordBatch]
 # Array code needs some tens of bytes for each byte of text, so it gets this much text at a time, or one longer text.
 SLICE_BYTES = 4 << 20
 
+# Arrow batches lie outside the heap, so they are kept just below a slice. Shuffles free their disk space at once.
+_FRUGAL_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 15 // 16),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+_written_tables: weakref.WeakSet = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -50,7 +57,7 @@ def text_function(work: Callable[..., pa.Array], return_type: str) -> Callable[.
         texts = texts.fill_null("")
         parts = list(slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)) or [slice(0, 0)]
         results = [work(texts[part], *(other[part] for other in others)) for part in parts]
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return pa.concat_arrays(results)
 
     ship_library(SparkSession.active())
@@ -58,8 +65,12 @@ def text_function(work: Callable[..., pa.Array], return_type: str) -> Callable[.
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    def tidily(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(tidily, schema)
 
 
 def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Batches:
@@ -67,7 +78,7 @@ def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
     for batch in batches:
         for part in slices(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[part]
-            pa.default_memory_pool().release_unused()
+            _release_memory()
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -86,9 +97,12 @@ def numbered(texts: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table in the shared folder. The shuffles behind it give up their disk space at once."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return carry_over(rows)
+    """``rows`` as a table in the shared folder, unless they are one already. Writing it spares memory and disk."""
+    if rows not in _written_tables:
+        with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
+            rows = carry_over(rows)
+        _written_tables.add(rows)
+    return rows
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
@@ -99,3 +113,9 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 def struct_of(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep whatever Arrow and NumPy needed at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

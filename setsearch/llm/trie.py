@@ -15,7 +15,7 @@ import numpy as np
 from setsearch.llm.arrays import owners, slices
 
 # Probes are taken in batches whose table of runs by probes has at most this many cells.
-_TABLE_CELLS = 4_000_000
+_TABLE_CELLS = 1_000_000
 # The bounds are checked after at most this many runs of a long edge.
 _EDGE_STEP = 96
 
