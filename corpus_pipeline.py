@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: language, quality, near duplicates, benchmark leaks, encoding.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
-last return some of those rows unchanged. A stage that gets no rows returns none.
+last return some of those rows unchanged. A stage that gets no rows returns none. The two stages that need most memory
+write their own results, so that they run in small Arrow batches whoever calls them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from setsearch.llm.tokenizer import TokenizerFile
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts that fit none of them, are null or lack letters."""
-    return LanguageIdentifier.fit(docs).drop_rejected(docs)
+    return written(LanguageIdentifier.fit(docs).drop_rejected(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Each document's ``ids``, their number, and a digest of what they decode to. A null text has no ids."""
     encoded = bpe.encode(docs, TokenizerFile.load(spark, WORD_TOKENIZER), decoded=True)
     n_tokens, digest = F.size("ids").cast("long"), F.sha2("decoded", 256)
-    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))
+    return written(encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256")))
 
 
 STAGES = [
