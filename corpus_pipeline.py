@@ -1,8 +1,7 @@
 """From raw documents to token ids for training: language, quality, near duplicates, benchmark leaks, encoding.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
-last return some of those rows unchanged. A stage that gets no rows returns none. The two stages that need most memory
-write their own results, so that they run in small Arrow batches whoever calls them.
+last return some of those rows unchanged. A stage that gets no rows returns none.
 """
 
 from __future__ import annotations
@@ -16,13 +15,15 @@ from setsearch.llm.jaccard_join import drop_near_duplicates
 from setsearch.llm.language_id import LanguageIdentifier
 from setsearch.llm.quality_rules import LabelModel, measure
 from setsearch.llm.queries import WORD_TOKENIZER, read_table
-from setsearch.llm.tasks import written
+from setsearch.llm.tasks import in_small_batches
 from setsearch.llm.tokenizer import TokenizerFile
+from setsearch.runtime import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts that fit none of them, are null or lack letters."""
-    return written(LanguageIdentifier.fit(docs).drop_rejected(docs))
+    docs = in_small_batches(docs)
+    return LanguageIdentifier.fit(docs).drop_rejected(docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +38,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``ids``, their number, and a digest of what they decode to. A null text has no ids."""
-    encoded = bpe.encode(docs, TokenizerFile.load(spark, WORD_TOKENIZER), decoded=True)
+    encoded = bpe.encode(in_small_batches(docs), TokenizerFile.load(spark, WORD_TOKENIZER), decoded=True)
     n_tokens, digest = F.size("ids").cast("long"), F.sha2("decoded", 256)
-    return written(encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256")))
+    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))
 
 
 STAGES = [
@@ -58,7 +59,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet, and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs

@@ -23,14 +23,11 @@ Batches = Iterator[pa.RecordBatch]
 # Array code needs some tens of bytes for each byte of text, so it gets this much text at a time, or one longer text.
 SLICE_BYTES = 4 << 20
 
-# Arrow batches lie outside the heap, so they are kept just below a slice. Shuffles free their disk space at once.
-_FRUGAL_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 15 // 16),
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Arrow batches lie outside the heap, so they are kept just below a slice.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 15 // 16)}
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-_written_tables: weakref.WeakSet = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -97,12 +94,21 @@ def numbered(texts: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table in the shared folder, unless they are one already. Writing it spares memory and disk."""
-    if rows not in _written_tables:
-        with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
-            rows = carry_over(rows)
-        _written_tables.add(rows)
-    return rows
+    """``rows`` as a table in the shared folder. They are computed in small batches, and leave no shuffle files."""
+    with session_settings(rows.sparkSession, _SMALL_BATCHES | _PROMPT_SHUFFLE_CLEANUP):
+        return carry_over(rows)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, such that whatever is derived from them reaches Python in small batches, whoever runs it.
+
+    The batch size is a setting of the session, so they move to a copy of theirs that differs in nothing else. A union
+    belongs to the session of its left side, which is empty here and vanishes from the plan.
+    """
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _SMALL_BATCHES)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
+    return copy.range(1).select(*columns).limit(0).union(rows)
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
