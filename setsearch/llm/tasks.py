@@ -105,8 +105,9 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     The batch size is a setting of the session, so they move to a copy of theirs that differs in nothing else. A union
     belongs to the session of its left side, which is empty here and vanishes from the plan.
     """
-    spark = rows.sparkSession
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _SMALL_BATCHES)
+    copy = rows.sparkSession.newSession()
+    for key, value in (rows.sparkSession.conf.getAll | _SMALL_BATCHES).items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
     return copy.range(1).select(*columns).limit(0).union(rows)
 
