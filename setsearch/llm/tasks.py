@@ -6,16 +6,18 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import setsearch
 from setsearch.llm.arrays import slices
-from setsearch.runtime import carry_over, scratch_folder, session_settings
+from setsearch.runtime import carry_over, scratch_folder, session_settings, shared_folder
 from setsearch.sources.files import write_bytes
 
 Batches = Iterator[pa.RecordBatch]
@@ -105,9 +107,12 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     The batch size is a setting of the session, so they move to a copy of theirs that differs in nothing else. A union
     belongs to the session of its left side, which is empty here and vanishes from the plan.
     """
+    # A session refuses settings of the whole application, so the shared folder reaches the copy through the context.
+    shared_folder(rows.sparkSession)
     copy = rows.sparkSession.newSession()
     for key, value in (rows.sparkSession.conf.getAll | _SMALL_BATCHES).items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
     return copy.range(1).select(*columns).limit(0).union(rows)
 

@@ -1,4 +1,6 @@
 import pyarrow as pa
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +29,14 @@ def test_small_batches_keep_the_rows_the_plan_and_the_other_settings(spark):
     assert moved.dtypes == rows.dtypes and moved.collect() == rows.collect()
     assert moved.sparkSession.conf.get("spark.sql.shuffle.partitions") == "13"
     assert "Union" not in moved._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_small_batches_pass_over_application_settings_that_a_running_session_was_given(spark):
+    session = spark.newSession()
+    with session_settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        session.conf.set("spark.executor.memory", "3g")
+    session.conf.set("fs.example.endpoint", "store.example")
+    with pytest.raises(AnalysisException):
+        spark.newSession().conf.set("spark.executor.memory", "3g")
+    moved = in_small_batches(session.range(3))
+    assert moved.count() == 3 and moved.sparkSession.conf.get("fs.example.endpoint") == "store.example"
