@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of question and answer.
 
-The items are indexed, and every passage of every document is a query. Passages are twice as long as the longest item
-and overlap by half, so a copy of an item lies wholly within one. A score is BM25 as a share of what the item's own text
-would get, which lets one threshold serve long and short items. Words are runs of letters and digits in lower case, so
+Questions and answers are indexed apart, and every passage of every document is a query. Passages are twice as long as
+the longest item and overlap by half, so a copy of an item lies wholly within one. Each question or answer is retrieved
+from the least BM25 that a passage can have and still pass the check, so retrieval loses no leak. The score reported is
+the whole item's BM25, as a share of what its own text would get. Words are runs of letters and digits in lower case, so
 punctuation and layout hide nothing.
 
 The index is broadcast, and the documents are never shuffled.
@@ -42,15 +43,17 @@ _MATCHES = """array<struct<item_id: long, score: double, question_overlap: doubl
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 _SHORTEST_STRIDE = 64
 _VERIFIED_WORDS = 1 << 20
+# Impacts are scaled so that each part's least score is 1. The rest is room for rounding.
+_RETRIEVED_FROM = 1 - 1e-6
 
 
 @dataclass(frozen=True)
 class Criteria:
     """What counts as a leak.
 
-    Items with a BM25 share of ``min_score`` are retrieved. A question or answer is *present* if the passage has
-    ``min_overlap`` of its ``ngram``-word sequences. An item has leaked if its present parts have ``min_words`` words
-    between them, so that neither a short answer nor a stock phrase convicts on its own.
+    A question or answer is *present* if the passage has ``min_overlap`` of its ``ngram``-word sequences. An item has
+    leaked if its present parts have ``min_words`` words between them, so that neither a short answer nor a stock phrase
+    convicts on its own. A ``min_overlap`` of 0 turns that check off; a part then needs ``min_score`` of its own BM25.
     """
 
     min_score: float = 0.5
@@ -139,11 +142,27 @@ class _ItemIndex:
         self._offsets, words = from_lists(items["words"].combine_chunks())
         self._words, lengths = words.view(np.uint64), np.diff(self._offsets)
 
-        item, term, repeats = count_pairs(owners(lengths), find(self._terms, words), len(terms))
-        frequencies = terms["frequency"].to_numpy()[term]
-        saturation = criteria.k1 * (1 - criteria.b + criteria.b * lengths[item] / mean_length)
-        impacts = np.log1p((count - frequencies + 0.5) / (frequencies + 0.5)) * repeats / (repeats + saturation)
-        self._index = BlockMaxIndex(term, item, impacts / np.bincount(item, impacts)[item])
+        frequencies, words = terms["frequency"].to_numpy(), find(self._terms, words)
+        rarities = np.log1p((count - frequencies + 0.5) / (frequencies + 0.5))
+
+        def postings(firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+            entry, term, repeats = count_pairs(owners(sizes), words[ranges(firsts, sizes)], len(terms))
+            saturation = criteria.k1 * (1 - criteria.b + criteria.b * sizes[entry] / mean_length)
+            impacts = rarities[term] * repeats / (repeats + saturation)
+            return entry, term, repeats, impacts / np.bincount(entry, impacts)[entry]
+
+        item, self._item_terms, _, self._shares = postings(self._offsets[:-1], lengths)
+        self._term_offsets = offsets_of(np.bincount(item, minlength=len(lengths)))
+
+        # A leak has a part that is long enough by itself, or else both parts, and so the longer one.
+        sizes = np.column_stack([self._questions, lengths - self._questions])
+        enough = np.minimum(max(criteria.min_words, 1), sizes.max(axis=1, keepdims=True))
+        self._part_items, is_answer = np.nonzero(sizes >= enough)
+        firsts = self._offsets[self._part_items] + is_answer * self._questions[self._part_items]
+        sizes = sizes[self._part_items, is_answer]
+        part, term, repeats, shares = postings(firsts, sizes)
+        self._is_searched = np.bincount(term, minlength=len(terms)) > 0
+        self._index = BlockMaxIndex(term, part, shares / _least_scores(sizes, repeats, shares, criteria)[part])
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words, criteria = _words(texts), self._criteria
@@ -156,7 +175,10 @@ class _ItemIndex:
         indexed = np.flatnonzero(terms >= 0)
         low, high = np.searchsorted(indexed, starts), np.searchsorted(indexed, starts + lengths)
         queries, terms, _ = count_pairs(owners(high - low), terms[indexed][ranges(low, high - low)], len(self._terms))
-        passages, items, scores = self._index.search(queries, terms, criteria.min_score)
+        searched = self._is_searched[terms]
+        passages, parts, _ = self._index.search(queries[searched], terms[searched], _RETRIEVED_FROM)
+        passages, items, _ = count_pairs(passages, self._part_items[parts], len(self._questions))
+        scores = self._scores(queries * len(self._terms) + terms, passages, items)
 
         around = (hashes[words.codes], starts[passages], lengths[passages])
         firsts, questions = self._offsets[items], self._questions[items]
@@ -177,6 +199,15 @@ class _ItemIndex:
         )
         return as_lists(offsets_of(np.bincount(rows[passages[best]], minlength=len(texts))), leaks)
 
+    def _scores(self, held: np.ndarray, passages: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The BM25 share for pairs of a passage and a whole item, given the sorted (passage, term) cells ``held``."""
+        scores, counts = np.zeros(len(items)), np.diff(self._term_offsets)[items]
+        for part in slices(counts, _VERIFIED_WORDS):
+            pairs, postings = owners(counts[part]), ranges(self._term_offsets[items[part]], counts[part])
+            found = find(held, passages[part][pairs] * len(self._terms) + self._item_terms[postings]) >= 0
+            scores[part] = np.bincount(pairs, self._shares[postings] * found)
+        return scores
+
     def _overlaps(
         self, firsts: np.ndarray, sizes: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
@@ -189,6 +220,20 @@ class _ItemIndex:
         return shares / np.maximum(sizes - widths + 1, 1)
 
 
+def _least_scores(sizes: np.ndarray, repeats: np.ndarray, shares: np.ndarray, criteria: Criteria) -> np.ndarray:
+    """For parts of ``sizes`` words, from their postings: a BM25 share that every passage has in which they are present.
+
+    Any k sequences of n words cover at least k + n - 1 places of the part. Each place is given an equal piece of its
+    term's share, and the passage cannot score less than that many of the cheapest places.
+    """
+    if criteria.min_overlap <= 0:
+        return np.full(len(sizes), max(criteria.min_score, shares.min(initial=1)))
+    widths = np.minimum(sizes, criteria.ngram)
+    covered = np.maximum(np.ceil(criteria.min_overlap * (sizes - widths + 1) - 1e-9), 1) + widths - 1
+    parts, pieces = owners(sizes), np.repeat(shares / repeats, repeats)
+    return np.bincount(parts, pieces[np.lexsort((pieces, parts))] * (ranges(0, sizes) < covered[parts]))
+
+
 def _ngrams(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each n-gram of each range of ``words``: the number of its range, and a hash of that number and the n-gram."""
     counts = np.maximum(lengths - widths + 1, 0)

@@ -86,6 +86,40 @@ def test_question_and_answer_are_verified_apart(spark):
     ]
 
 
+def test_a_question_or_an_answer_leaks_alone_however_long_the_other_is(spark):
+    rows = [(1, prose(1, 9), prose(2, 70)), (2, prose(3, 70), prose(4, 8))]
+    items = spark.createDataFrame(rows, "item_id long, question string, answer string")
+    docs = documents(spark, [f"{prose(90)} {part} {prose(91)}" for part in (rows[0][1], rows[1][2])])
+    [question], [answer] = in_order(find_leaks(docs, items), "leaks")
+    assert (question.item_id, question.question_overlap, question.answer_overlap) == (1, 1.0, 0.0)
+    assert (answer.item_id, answer.question_overlap, answer.answer_overlap) == (2, 0.0, 1.0)
+    assert drop_contaminated(docs, items).isEmpty()
+
+
+def test_retrieval_loses_nothing_that_the_check_accepts(spark):
+    # The stock words are in many items, so they make most of a question and hardly any of its score.
+    stock = prose(50, 14).split()
+    items = [text.split() for text in ITEMS] + [stock + prose(seed, 16).split() for seed in range(60, 80)]
+    items = [[word.strip(",.") for word in item] for item in items]
+    pieces = [stock]
+    for item in items:
+        half = len(item) // 2
+        pieces += [item[:half], item[half:], item[half // 2 :][:half], item[-(len(item) // 3) :]]
+
+    def present_words(part: list[str], piece: list[str]) -> int:
+        text = f" {' '.join(word.strip(',.') for word in piece)} "
+        found = [f" {' '.join(part[start : start + 3])} " in text for start in range(len(part) - 2)]
+        return len(part) * (sum(found) / len(found) >= 0.6)
+
+    def has_leaked(item: list[str], piece: list[str]) -> bool:
+        cut = math.ceil(len(item) * 2 / 3)
+        return present_words(item[:cut], piece) + present_words(item[cut:], piece) >= 8
+
+    expected = [[number for number, item in enumerate(items) if has_leaked(item, piece)] for piece in pieces]
+    found = find_leaks(documents(spark, [*map(" ".join, pieces)]), benchmark(spark, [*map(" ".join, items)]))
+    assert [sorted(leaked) for leaked in leaked_items(found)] == expected and len(expected[0]) == 20
+
+
 def test_awkward_and_empty_tables(spark):
     docs, items = awkward_documents(spark, ITEMS[0]), benchmark(spark, ITEMS)
     assert leaked_items(find_leaks(docs, items)) == [[0], [0], [0], []]
