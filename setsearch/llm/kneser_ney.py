@@ -2,24 +2,33 @@
 
 A word is a run of letters in lower case between two spaces, and contexts do not reach beyond it. An n-gram is written
 newest character first: the predicted character, then its context backwards. So its lower orders are its prefixes.
+
+Models that are too large to broadcast are split into a *head* of frequent n-grams, and a *tail* that stays in a table.
+Each block of texts then fetches what it needs of the tail by a join, so every n-gram counts at any size.
 """
 
 from __future__ import annotations
 
+import copy
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.llm.arrays import find, mix, offsets_of, ranges
 from setsearch.llm.pieces import Pieces, python_strings, split_words
-from setsearch.runtime import materialize
+from setsearch.llm.tasks import SLICE_BYTES, Batches, map_batches, text_function
+from setsearch.runtime import join_summary, materialize
 
 # Below the single characters, every model falls back on a uniform choice among about as many as Unicode has letters.
 _ALPHABET_SIZE = 1 << 17
+# A block's texts are in memory together with their part of the tail.
+_BLOCK_BYTES = SLICE_BYTES // 2
 
 
 @dataclass(frozen=True)
@@ -72,25 +81,35 @@ class CharacterModel:
     """One language: P(c | context) = share(c, context) + backoff(context) * P(c | shorter context).
 
     An n-gram's share is its discounted count over its context's total. The backoff weight is whatever the stored
-    shares leave, so probabilities add up to one even if rare n-grams were left out.
+    shares leave, so probabilities add up to one with or without the tail.
     """
 
     def __init__(self, ngrams: list[str], shares: np.ndarray, order: int):
-        points = np.array(ngrams, f"<U{order}").view(np.uint32).reshape(-1, order)
-        ngram_hashes, context_hashes = prefix_hashes(points)
-        own = np.count_nonzero(points, axis=1) - 1, np.arange(len(points))
-        by_hash = np.argsort(ngram_hashes[own])
-        self._ngrams, shares = ngram_hashes[own][by_hash], shares[by_hash]
-        self._contexts, context_of = np.unique(context_hashes[own][by_hash], return_inverse=True)
+        ngram_hashes, context_hashes = _own_hashes(ngrams, order)
+        by_hash = np.argsort(ngram_hashes)
+        self._ngrams, shares = ngram_hashes[by_hash], shares[by_hash]
+        self._contexts, context_of = np.unique(context_hashes[by_hash], return_inverse=True)
         # The last entries stand for whatever is not found.
         self._shares, self._backoffs = np.append(shares, 0), np.append(1 - np.bincount(context_of, shares), 1)
+        self._tail = None
+
+    def with_tail(self, entries: pa.Table) -> CharacterModel:
+        """This head together with some of its rows of the tail."""
+        whole, entries = copy.copy(self), entries.sort_by("key")
+        keys, shares, spent = (entries[name].to_numpy() for name in ("key", "share", "spent"))
+        whole._tail = keys, np.append(shares, 0), np.append(spent, 0)
+        return whole
 
     def bits(self, ngram_hashes: np.ndarray, context_hashes: np.ndarray) -> np.ndarray:
         """Minus the binary logarithm of each n-gram's probability, given its ``prefix_hashes``."""
         probabilities = 1 / _ALPHABET_SIZE
         for ngrams, contexts in zip(ngram_hashes, context_hashes, strict=True):
-            backoffs = self._backoffs[find(self._contexts, contexts)]
-            probabilities = self._shares[find(self._ngrams, ngrams)] + backoffs * probabilities
+            shares, backoffs = self._shares[find(self._ngrams, ngrams)], self._backoffs[find(self._contexts, contexts)]
+            if self._tail is not None:
+                keys, rare_shares, spent = self._tail
+                shares = shares + rare_shares[find(keys, ngrams.view(np.int64))]
+                backoffs = backoffs - spent[find(keys, contexts.view(np.int64))]
+            probabilities = shares + backoffs * probabilities
         return -np.log2(probabilities)
 
 
@@ -103,11 +122,11 @@ def prefix_hashes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(ngrams), np.stack(contexts)
 
 
-def estimate(occurrences: DataFrame, order: int, max_ngrams: int) -> dict[int, CharacterModel]:
-    """A model for each ``model`` number, from how often (``n``) each distinct ``ngram`` occurs in its texts.
+def estimate(occurrences: DataFrame, order: int, max_ngrams: int) -> tuple[dict[int, CharacterModel], DataFrame | None]:
+    """A head for each ``model`` number and their tail, from how often (``n``) each ``ngram`` occurs in its texts.
 
-    All counts enter the estimate. If the models have more than ``max_ngrams`` n-grams between them, each keeps its
-    equal part of that number, the ones with the highest counts.
+    Models with up to ``max_ngrams`` n-grams between them have no tail. Otherwise each head gets its equal part of that
+    number, the ones with the highest counts, and the tail gets all others.
     """
     ngram = F.col("ngram")
     prefixes = F.transform(F.sequence(F.lit(2), F.length(ngram)), lambda length: F.left(ngram, length))
@@ -124,29 +143,95 @@ def estimate(occurrences: DataFrame, order: int, max_ngrams: int) -> dict[int, C
     )
     discounts, least_counts = _settings(histogram.collect(), order, max_ngrams)
     if not least_counts:
-        return {}
+        return {}, None
 
     counts = counts.withColumn("context", F.substr(ngram, F.lit(2)))
     totals = counts.groupBy("model", "context").agg(F.sum("n").alias("total"))
     least = F.create_map(*(F.lit(value) for pair in least_counts.items() for value in pair))[F.col("model")]
-    kept = counts.where(F.col("n") >= least).join(totals, ["model", "context"]).drop("context").toArrow()
+    counts, in_head = join_summary(counts, totals, ["model", "context"]).drop("context"), F.col("n") >= least
+    kept = counts.where(in_head).toArrow()
 
     models = {}
     for number in least_counts:
         own = kept.filter(pc.field("model") == number)
-        discounted = own["n"].to_numpy() - discounts[number][pc.utf8_length(own["ngram"]).to_numpy()]
-        models[number] = CharacterModel(python_strings(own["ngram"]), discounted / own["total"].to_numpy(), order)
-    return models
+        models[number] = CharacterModel(python_strings(own["ngram"]), _shares(own, discounts[number]), order)
+    return models, _tail(counts.where(~in_head), discounts, order) if max(least_counts.values()) > 1 else None
+
+
+def apply_models(
+    docs: DataFrame,
+    heads: dict[int, CharacterModel],
+    tail: DataFrame | None,
+    order: int,
+    work: Callable[[list[CharacterModel], pa.Array], pa.Array],
+    return_type: str,
+    use: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
+    """What ``use`` makes of ``docs`` and a column, which ``work`` computes from the whole models and the ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(heads)
+    if tail is None:
+        return use(docs, text_function(lambda texts: work(list(shared.value.values()), texts), return_type)("text"))
+
+    def wanted_keys(block: pa.Table) -> pa.Table:
+        ngrams = Ngrams.of(block["text"].combine_chunks(), order)
+        keys = pc.unique(np.concatenate(prefix_hashes(ngrams.distinct)).ravel().view(np.int64))
+        return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
+
+    def results_of(block: pa.Table, entries: pa.Table) -> pa.Table:
+        own = {number: entries.filter(pc.equal(entries["model"], number)) for number in shared.value}
+        models = [head.with_tail(own[number]) for number, head in shared.value.items()]
+        return pa.table({digest: block["digest"], result: work(models, block["text"].combine_chunks())})
+
+    digest, result = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "result"))
+    text = F.coalesce("text", F.lit(""))
+    block_count = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _BLOCK_BYTES + 1
+    texts = docs.select(text.alias("text")).distinct()
+    texts = texts.withColumns({"block": F.pmod(F.hash("text"), F.lit(block_count)), "digest": F.sha2("text", 256)})
+    wanted = texts.groupBy("block").applyInArrow(wanted_keys, "asker int, key long")
+    blocks = texts.groupBy("block").cogroup(wanted.join(tail.hint("merge"), "key").groupBy("asker"))
+    results = blocks.applyInArrow(results_of, f"{digest} string, {result} {return_type}")
+    joined = join_summary(docs.withColumn(digest, F.sha2(text, 256)), results, [digest])
+    return use(joined, F.col(result)).drop(digest, result)
+
+
+def _tail(counts: DataFrame, discounts: dict[int, np.ndarray], order: int) -> DataFrame:
+    """For each ``model`` and hash ``key``: its ``share`` as an n-gram, and the shares ``spent`` on it as a context."""
+
+    def entries(batches: Batches) -> Batches:
+        for batch in batches:
+            for number in pc.unique(batch["model"]):
+                own = batch.filter(pc.equal(batch["model"], number))
+                keys = np.concatenate(_own_hashes(python_strings(own["ngram"]), order)).view(np.int64)
+                shares, zeros = _shares(own, discounts[number.as_py()]), np.zeros(len(own))
+                values = {"share": np.append(shares, zeros), "spent": np.append(zeros, shares)}
+                yield pa.record_batch({"model": pa.repeat(number, len(keys)), "key": keys, **values})
+
+    rows = map_batches(counts, entries, "model int, key long, share double, spent double")
+    return materialize(rows.groupBy("model", "key").agg(*(F.sum(name).alias(name) for name in ("share", "spent"))))
+
+
+def _shares(counts: pa.Table | pa.RecordBatch, discounts: np.ndarray) -> np.ndarray:
+    discounted = counts["n"].to_numpy() - discounts[pc.utf8_length(counts["ngram"]).to_numpy()]
+    return discounted / counts["total"].to_numpy()
+
+
+def _own_hashes(ngrams: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each n-gram and that of its context."""
+    points = np.array(ngrams, f"<U{order}").view(np.uint32).reshape(-1, order)
+    ngram_hashes, context_hashes = prefix_hashes(points)
+    own = np.count_nonzero(points, axis=1) - 1, np.arange(len(points))
+    return ngram_hashes[own], context_hashes[own]
 
 
 def _settings(histogram: list, order: int, max_ngrams: int) -> tuple[dict[int, np.ndarray], dict[int, int]]:
-    """Each model's discounts by order, n1 / (n1 + 2 n2) kept away from 0 and 1, and the least count that it stores."""
+    """Each model's discounts by order, n1 / (n1 + 2 n2) kept away from 0 and 1, and the least count in its head."""
     numbers = sorted({row.model for row in histogram})
+    all_fit = sum(row.ngrams for row in histogram) <= max_ngrams
     discounts, least_counts = {}, {}
     for number in numbers:
         _, orders, bits, ngrams, ones, twos = np.array([row for row in histogram if row.model == number]).T
         ones, twos = (np.bincount(orders, values, order + 1) for values in (ones, twos))
         discounts[number] = (ones + 1) / (ones + 2 * twos + 2)
         with_more_bits = ngrams.sum() - np.bincount(bits, ngrams).cumsum()
-        least_counts[number] = 1 << int(np.argmax(with_more_bits <= max_ngrams // len(numbers)))
+        least_counts[number] = 1 if all_fit else 1 << int(np.argmax(with_more_bits <= max_ngrams // len(numbers)))
     return discounts, least_counts

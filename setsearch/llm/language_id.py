@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.llm.arrays import as_lists
-from setsearch.llm.kneser_ney import CharacterModel, Ngrams, estimate, prefix_hashes
-from setsearch.llm.tasks import Batches, map_batches, sliced, struct_of, text_function, with_fields
+from setsearch.llm.kneser_ney import CharacterModel, Ngrams, apply_models, estimate, prefix_hashes
+from setsearch.llm.tasks import Batches, map_batches, sliced, struct_of, with_fields
 from setsearch.runtime import materialize
 
 UNDETERMINED = "und"
@@ -23,12 +24,17 @@ _NOISY_CHARACTERS = 20
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A character model for each language, and the cross-entropy beyond which a long text is not in that language."""
+    """A character model for each language, and the cross-entropy beyond which a long text is not in that language.
+
+    If there is a ``tail``, the ``models`` are only the heads, and their other n-grams stand in it under ``numbers``.
+    """
 
     languages: list[str]
     models: list[CharacterModel]
     limits: np.ndarray
     order: int
+    numbers: list[int]
+    tail: DataFrame | None
 
     @classmethod
     def fit(
@@ -43,8 +49,8 @@ class LanguageIdentifier:
 
         A tenth of the texts is scored by models of the other nine tenths, and calibrates the limits: each rejects at
         most the share ``false_rejections`` of its own language, and lies at least halfway from what is typical of that
-        language to what is typical of the others. The final models are estimated from all texts. Both sets of models
-        hold at most ``max_ngrams`` n-grams together, which bounds what is broadcast.
+        language to what is typical of the others. The final models are estimated from all texts. Of both sets of
+        models, at most ``max_ngrams`` n-grams are broadcast. The others are joined, with the same result.
         """
         if order < 2:
             raise ValueError("order must be at least 2")
@@ -56,12 +62,14 @@ class LanguageIdentifier:
         calibrates = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
         labelled = labelled.select(language.cast("int").alias("language"), calibrates.alias("calibrates"), "text")
 
-        models = estimate(_occurrences(labelled, order, len(names)), order, max_ngrams)
+        models, tail = estimate(_occurrences(labelled, order, len(names)), order, max_ngrams)
         learned = [number for number in range(len(names)) if number in models]
-        trials = {number: models[len(names) + number] for number in learned if len(names) + number in models}
-        limits = _calibrate(labelled.where("calibrates"), trials, order, false_rejections)
-        limits = np.array([limits.get(number, np.inf) for number in learned])
-        return cls([names[number] for number in learned], [models[number] for number in learned], limits, order)
+        trials = {number: model for number, model in models.items() if number >= len(names)}
+        held_out = labelled.where("calibrates").withColumn("language", F.col("language") + len(names))
+        limits = _calibrate(held_out, trials, tail, order, false_rejections)
+        limits = np.array([limits.get(len(names) + number, np.inf) for number in learned])
+        languages, heads = [names[number] for number in learned], [models[number] for number in learned]
+        return cls(languages, heads, limits, order, learned, tail)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``lang_pred``, ``score``, ``cross_entropy`` (bits per character) and ``rejected``.
@@ -70,21 +78,22 @@ class LanguageIdentifier:
         score weighs it against the other languages and against none of them. A null text, one without a letter, and
         any text if no language was learned, is ``und`` and rejected, with score 0 and no cross-entropy.
         """
-        return with_fields(docs, self._verdict())
+        return self._with_verdict(docs, with_fields)
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are in one of the languages, unchanged."""
-        return docs.where(~self._verdict()["rejected"])
-
-    def _verdict(self) -> Column:
-        shared = SparkSession.active().sparkContext.broadcast(self)
-        fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
-        return text_function(lambda texts: shared.value._judge(texts), fields)("text")
-
-    def _judge(self, texts: pa.Array) -> pa.Array:
-        entropies, characters = cross_entropies(self.models, texts, self.order)
-        known = (characters > 0) & bool(self.models)
-        choices, scores = np.full(len(texts), len(self.models)), np.zeros(len(texts))
+        return self._with_verdict(docs, lambda rows, verdict: rows.where(~verdict["rejected"]))
+
+    def _with_verdict(self, docs: DataFrame, use: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+        fields = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
+        # The models reach the executors by broadcast and join, and must not travel with the function as well.
+        judge = replace(self, models=[], tail=None)._judge
+        return apply_models(docs, dict(zip(self.numbers, self.models)), self.tail, self.order, judge, fields, use)
+
+    def _judge(self, models: list[CharacterModel], texts: pa.Array) -> pa.Array:
+        entropies, characters = cross_entropies(models, texts, self.order)
+        known = (characters > 0) & bool(models)
+        choices, scores = np.full(len(texts), len(models)), np.zeros(len(texts))
         lowest, rejected = np.zeros(len(texts)), ~known
         if known.any():
             entropies, characters = entropies[known], characters[known]
@@ -127,18 +136,22 @@ def _occurrences(labelled: DataFrame, order: int, language_count: int) -> DataFr
     return materialize(partial.groupBy("model", "ngram").agg(F.sum("n").alias("n")))
 
 
-def _calibrate(held_out: DataFrame, trials: dict[int, CharacterModel], order: int, rate: float) -> dict[int, float]:
+def _calibrate(
+    held_out: DataFrame, trials: dict[int, CharacterModel], tail: DataFrame | None, order: int, rate: float
+) -> dict[int, float]:
     """The limit of each language that has held-out texts. With no other language, twice its median is the least."""
     if not trials:
         return {}
-    shared = held_out.sparkSession.sparkContext.broadcast(list(trials.values()))
 
-    def scaled_entropies(texts: pa.Array) -> pa.Array:
-        entropies, characters = cross_entropies(shared.value, texts, order)
+    def scaled_entropies(models: list[CharacterModel], texts: pa.Array) -> pa.Array:
+        entropies, characters = cross_entropies(models, texts, order)
         scaled = entropies / _tolerance(characters)[:, None]
         return as_lists(np.arange(len(texts) + 1) * scaled.shape[1], scaled.ravel())
 
-    scored = held_out.select("language", text_function(scaled_entropies, "array<double>")("text").alias("entropies"))
+    def beside_language(rows: DataFrame, entropies: Column) -> DataFrame:
+        return rows.select("language", entropies.alias("entropies"))
+
+    scored = apply_models(held_out, trials, tail, order, scaled_entropies, "array<double>", beside_language)
     by_model = F.explode(F.map_from_arrays(F.lit(list(trials)), "entropies")).alias("model", "entropy")
     entropy, is_own = F.col("entropy"), F.col("language") == F.col("model")
     scored = scored.select("language", F.array_min("entropies").alias("lowest"), by_model).where(entropy > 0)

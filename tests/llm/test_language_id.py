@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 import regex
 
+from setsearch.llm import kneser_ney
 from setsearch.llm.kneser_ney import prefix_hashes
 from setsearch.llm.language_id import LanguageIdentifier, cross_entropies
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, in_order, prose
@@ -62,6 +63,21 @@ def test_a_pruned_model_is_small_and_still_adds_up_to_one(spark):
         assert np.exp2(-models[0].bits(*prefix_hashes(points.astype(np.uint32)))).sum() == pytest.approx(1)
 
 
+def test_ngrams_beyond_the_broadcast_count_all_the_same(spark, identifier, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 100)
+    split = LanguageIdentifier.fit(training_documents(spark), order=4, max_ngrams=400)
+    assert split.limits == pytest.approx(identifier.limits)
+
+    texts = [prose(700 + seed, 12, language) for seed, language in enumerate(["ka", "or", "zé"] * 2)]
+    docs, columns = documents(spark, [*texts, *ODD_TEXTS]), ("lang_pred", "score", "cross_entropy", "rejected")
+    expected = [pytest.approx(row) for row in in_order(identifier.identify(docs), *columns)]
+    assert in_order(split.identify(docs), *columns) == expected
+
+    docs = awkward_documents(spark, prose(1))
+    kept = split.drop_rejected(docs)
+    assert kept.columns == docs.columns and in_order(kept, "doc_id") == [None, 1, 1]
+
+
 def test_known_languages_are_kept_and_others_rejected(spark, identifier):
     languages = ["ka", "or", "zé"] * 20
     texts = [prose(1_000 + seed, 5 + seed**2, language) for seed, language in enumerate(languages)]
