@@ -26,7 +26,8 @@ from setsearch.llm.tasks import SLICE_BYTES, Batches, map_batches, text_function
 from setsearch.runtime import join_summary, materialize
 
 # Below the single characters, every model falls back on a uniform choice among about as many as Unicode has letters.
-_ALPHABET_SIZE = 1 << 17
+UNIFORM_BITS = 17
+_ALPHABET_SIZE = 1 << UNIFORM_BITS
 # A block's texts are in memory together with their part of the tail.
 _BLOCK_BYTES = SLICE_BYTES // 2
 

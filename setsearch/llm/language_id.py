@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.llm.arrays import as_lists
-from setsearch.llm.kneser_ney import CharacterModel, Ngrams, apply_models, estimate, prefix_hashes
+from setsearch.llm.kneser_ney import UNIFORM_BITS, CharacterModel, Ngrams, apply_models, estimate, prefix_hashes
 from setsearch.llm.tasks import Batches, map_batches, sliced, struct_of, with_fields
 from setsearch.runtime import materialize
 
@@ -51,6 +51,10 @@ class LanguageIdentifier:
         most the share ``false_rejections`` of its own language, and lies at least halfway from what is typical of that
         language to what is typical of the others. The final models are estimated from all texts. Of both sets of
         models, at most ``max_ngrams`` n-grams are broadcast. The others are joined, with the same result.
+
+        Every limit is finite. A language that the tenth cannot calibrate is calibrated on all its texts with the final
+        models, which is stricter. If it wins on no text that is its own alone, it gets the median of the other limits,
+        or, without any, the cost of guessing letters blindly.
         """
         if order < 2:
             raise ValueError("order must be at least 2")
@@ -67,7 +71,13 @@ class LanguageIdentifier:
         trials = {number: model for number, model in models.items() if number >= len(names)}
         held_out = labelled.where("calibrates").withColumn("language", F.col("language") + len(names))
         limits = _calibrate(held_out, trials, tail, order, false_rejections)
-        limits = np.array([limits.get(len(names) + number, np.inf) for number in learned])
+        limits = {number - len(names): limit for number, limit in limits.items()}
+        if rare := [number for number in learned if number not in limits]:
+            texts = _with_one_label(labelled.where(F.col("calibrates") | F.col("language").isin(rare)))
+            finals = {number: models[number] for number in learned}
+            limits = _calibrate(texts, finals, tail, order, false_rejections) | limits
+        pooled = np.median(list(limits.values())) if limits else UNIFORM_BITS
+        limits = np.array([limits.get(number, pooled) for number in learned])
         languages, heads = [names[number] for number in learned], [models[number] for number in learned]
         return cls(languages, heads, limits, order, learned, tail)
 
@@ -136,6 +146,12 @@ def _occurrences(labelled: DataFrame, order: int, language_count: int) -> DataFr
     return materialize(partial.groupBy("model", "ngram").agg(F.sum("n").alias("n")))
 
 
+def _with_one_label(labelled: DataFrame) -> DataFrame:
+    """The distinct texts that have just one ``language``. The others cannot tell languages apart."""
+    labels = labelled.groupBy("text").agg(F.min("language").alias("language"), F.max("language").alias("last"))
+    return labels.where(F.col("language") == F.col("last")).drop("last")
+
+
 def _calibrate(
     held_out: DataFrame, trials: dict[int, CharacterModel], tail: DataFrame | None, order: int, rate: float
 ) -> dict[int, float]:

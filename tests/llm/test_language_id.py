@@ -89,6 +89,19 @@ def test_known_languages_are_kept_and_others_rejected(spark, identifier):
             assert not rejected and predicted == language and 0.9 < score <= 1
 
 
+def test_a_language_of_one_document_still_rejects(spark):
+    # Both rare labels are made up; the second is on a word that a large language explains better.
+    texts = [prose(1, 60, "zé"), "kaki"]
+    rare = documents(spark, texts, languages=["zé", "stray"])
+    assert rare.where("pmod(xxhash64(text), 10) = 0").isEmpty()
+    fitted = LanguageIdentifier.fit(training_documents(spark).unionAll(rare))
+    assert len(fitted.languages) == 4 and np.isfinite(fitted.limits).all()
+
+    unknown = "Это предложение написано на языке, которого нет среди выученных"
+    docs = documents(spark, [texts[0], prose(2, 60, "zé"), prose(3, 60, "ka"), unknown])
+    assert in_order(fitted.identify(docs), "rejected") == [False, False, False, True]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     texts = [*ODD_TEXTS, "́ 1́"]
     found = in_order(identifier.identify(documents(spark, texts)), "lang_pred")
