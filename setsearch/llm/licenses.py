@@ -1,7 +1,9 @@
 """Licence scans, in Spark's own functions: TF-IDF cosine against templates, then inheritance down the directory tree.
 
-A *header* is any line, paragraph or comment block that speaks of rights, wherever in the file it stands. A licence file
-that does so is also compared as a whole. Each distinct passage is scored once, however many files have it.
+A *header* is any sentence, line, paragraph or comment block that speaks of rights, wherever in the file it stands. A
+licence file that does so is also compared as a whole. Around each cue, a window of a template's length is compared with
+that licence too, so other words on the line hide no notice. Each distinct passage is scored once, however many files
+have it.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.llm.license_templates import NO_GRANT, default_templates
-from setsearch.runtime import BROADCAST_ROWS, join_summary, materialize
+from setsearch.runtime import BROADCAST_ROWS, broadcast_if_small, join_summary, materialize
 
 # A passage speaks of rights if it has one of these, in lower case.
 CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "released under", "public domain")
@@ -18,6 +20,9 @@ CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "r
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|go|rs|rb|java|c|h|cpp)$)[a-z0-9]+)*$"
 _TERM = r"[0-9]++(?:\.[0-9]++)?+|\p{L}[\p{L}0-9]*+"
 _BLANK_LINE = r"\n[ \t\r#*/;%-]*+\n"
+# No sentence ends before a number, as in "v. 2.0".
+_SENTENCE_END = r"[.!?]\s++(?![0-9])"
+_CUE_TERM = "|".join(cue.split()[0] for cue in CUES)
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+[#*/;%-].*+\R?+)++"
 
 
@@ -42,18 +47,21 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     evidence = F.when(F.size("passages") > 0, F.xxhash64("passages")).otherwise(F.xxhash64("doc_id", "repo", "path"))
     files = files.withColumn("evidence", evidence)
     stated = files.select("evidence", F.explode("passages").alias("text"))
-    matches = match_templates(stated, default_templates(files.sparkSession) if templates is None else templates)
+    templates = default_templates(files.sparkSession) if templates is None else templates
+    passages = stated.select("text").distinct()
+    matches = match_templates(passages, templates).unionByName(_match_windows(passages, templates))
     matches = matches.where(F.col("similarity") >= min_similarity)
     stated = stated.select("evidence", F.xxhash64("text").alias("passage")).distinct()
     verdicts = _best(join_summary(stated, matches, ["passage"]), ["evidence"])
     return _inherit(materialize(join_summary(files.drop("passages"), verdicts, ["evidence"], "left")))
 
 
-def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
+def match_templates(passages: DataFrame, templates: DataFrame, by_license: bool = False) -> DataFrame:
     """The cosine ``similarity`` of each distinct ``text``, as its hash ``passage``, to each template it has terms of.
 
     A term weighs (1 + ln count) × (1 + ln((1 + templates) / (1 + templates with the term))). Terms that no template has
-    weigh most, so foreign words lower a passage's similarity.
+    weigh most, so foreign words lower a passage's similarity. With ``by_license``, each row names the one ``license``
+    whose templates it is compared with, and the hash covers that name too.
     """
     templates = templates.select("license", F.lower("text").alias("text")).dropna().distinct()
     templates = materialize(templates.withColumn("template", F.xxhash64("license", "text")))
@@ -75,9 +83,11 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     index = weighted(postings)
     index = index.join(lookup(norms(index, "template")), "template")
     index = index.select("term", "template", "license", (F.col("weight") / F.col("norm")).alias("unit_weight"))
-    vectors = weighted(_term_counts(passages.select(F.xxhash64("text").alias("passage"), "text").distinct(), "passage"))
+    named = ["license"] if by_license else []
+    passages = passages.select("text", *named).distinct().withColumn("passage", F.xxhash64("text", *named))
+    vectors = weighted(_term_counts(passages, "passage", *named))
     return (
-        vectors.join(lookup(index), "term")
+        vectors.join(lookup(index), ["term", *named])
         .groupBy("passage", "template", "license")
         .agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
         .join(norms(vectors, "passage"), "passage")
@@ -85,19 +95,52 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _match_windows(passages: DataFrame, templates: DataFrame) -> DataFrame:
+    """As ``match_templates``, for the words that a template covers when its cue is laid on the same one in a passage.
+
+    A window is compared only with the licence that it was cut for, so a licence's bare name is not taken for a notice.
+    """
+    terms = F.col("terms")
+    shapes = templates.select("license", _terms("text").alias("terms"))
+    shapes = shapes.select("license", F.size(terms).alias("length"), F.posexplode(terms).alias("offset", "term"))
+    shapes = broadcast_if_small(shapes.where(F.col("term").rlike(_CUE_TERM)).dropna().distinct())
+    longest = shapes.agg(F.max("length")).first()[0] or 1
+
+    # Stretches overlap by the longest template, so that no cue has to carry all words of a long passage with it.
+    words = passages.select(F.xxhash64("text").alias("source"), F.explode(F.array(_terms("text"))).alias("terms"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(terms) - longest, F.lit(1)), F.lit(longest))
+    stretches = F.explode(F.transform(firsts, lambda first: F.slice(terms, first, 2 * longest)))
+    cues = words.select("source", stretches.alias("terms")).select("*", F.posexplode(terms).alias("place", "term"))
+    start = F.col("place") - F.col("offset")
+    windows = (
+        cues.where(F.col("term").rlike(_CUE_TERM))
+        .join(shapes, "term")
+        .where(start.between(0, F.size(terms) - F.col("length")))
+        .select("source", "license", F.array_join(F.slice(terms, start + 1, F.col("length")), " ").alias("text"))
+    )
+    matches = match_templates(windows, templates, by_license=True)
+    sources = windows.select("source", F.xxhash64("text", "license").alias("passage"))
+    best = matches.groupBy("passage", "license").agg(F.max("similarity").alias("similarity"))
+    return join_summary(sources, best, ["passage"]).select(F.col("source").alias("passage"), "license", "similarity")
+
+
 def _passages(text: Column, is_licence_file: Column) -> Column:
     def has_cue(passage: Column) -> Column:
         return F.array_contains(F.array(*(passage.contains(cue) for cue in CUES)), True)
 
     whole = F.when(is_licence_file, F.array(text)).otherwise(F.array())
     comment_blocks = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
-    parts = F.concat(F.split(text, "\n"), F.split(text, _BLANK_LINE), comment_blocks)
+    parts = F.filter(F.concat(F.split(text, "\n"), F.split(text, _BLANK_LINE), comment_blocks), has_cue)
+    parts = F.flatten(F.transform(parts, lambda part: F.array_append(F.split(part, _SENTENCE_END), part)))
     return F.when(has_cue(text), F.array_union(F.filter(parts, has_cue), whole)).otherwise(F.array())
 
 
+def _terms(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    terms = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-    return texts.select(*keys, terms.alias("term")).groupBy(*keys, "term").count()
+    return texts.select(*keys, F.explode(_terms("text")).alias("term")).groupBy(*keys, "term").count()
 
 
 def _best(matches: DataFrame, keys: list[str], *first: Column, carried: tuple[str, ...] = ()) -> DataFrame:

@@ -57,6 +57,23 @@ def test_every_wording_is_recognised_wherever_it_stands(spark):
     assert in_order(scanned, "license") == [name for _, name in cases]
 
 
+def test_notices_are_recognised_among_other_words_of_their_line(spark):
+    # The copyright holders and their notices are made up for this test.
+    cases = [
+        ("// Copyright (c) 2020 Acme Corp. Licensed under the MIT License.", "MIT"),
+        ("Copyright (c) 2020 Acme Corp. MIT License.", "MIT"),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+        ("Copyright (c) 2020 Acme Corp. All rights reserved.", NO_GRANT),
+        ("Copyright 2020 Acme Corp, all rights reserved worldwide", NO_GRANT),
+        ("# Acme widgets, all rights reserved, are released under\n# the ISC License since 2020", "ISC"),
+        ("Our lawyers have compared the MIT License with several others.", "Apache-2.0"),
+    ]
+    for number, (name, text) in enumerate(TEMPLATES):
+        cases.append((f"{'before ' * 7 * number}{' '.join(text.split()).rstrip('.')} and other words after", name))
+    tree = files(spark, [*(("r", "file.txt", text) for text, _ in cases), ("r", "LICENSE", APACHE)])
+    assert in_order(scan_licenses(tree), "license")[:-1] == [name for _, name in cases]
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
     nothing = (None, None, None)
     cases = {
