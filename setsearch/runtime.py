@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +40,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Hold ``settings`` for the actions run inside the block, and then restore what the session had."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session that differs in ``settings``. Jobs that overlap in the original are not affected."""
+    # A session refuses settings of the whole application, so the shared folder reaches the copy through the context.
+    shared_folder(spark)
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
+    return copy
 
 
 def shared_folder(spark: SparkSession) -> str:

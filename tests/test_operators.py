@@ -18,11 +18,11 @@ from setsearch.operators.peers import rarely_undercut
 from setsearch.operators.pools import current_pools, listings_of, with_pool_as_of
 from setsearch.operators.ranking import median_per, numbered, preceding, top_per, with_neighbours
 from setsearch.operators.sharing import answer_once
-from setsearch.runtime import join_summary, session_settings
+from setsearch.runtime import join_summary
 from setsearch.sources.tables import Tables
 from tests.exhaustive import beats, distance, grouped, peel
 from tests.made_up import START, listing, roll
-from tests.support import frame, tuples, write_tables
+from tests.support import frame, session_settings, tuples, write_tables
 
 
 def offers(count: int, seed: int = 0) -> list[dict]:

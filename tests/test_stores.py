@@ -7,13 +7,12 @@ import pytest
 
 from setsearch.operators.pricing import priced_offers
 from setsearch.plans import buying, inventories, refresh, reports, requests, searches, stored_searches
-from setsearch.runtime import session_settings
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
 from setsearch.streaming.feed import stream_cheapest_sets, stream_listing_ingest
 from tests.exhaustive import all_sets
 from tests.made_up import START, answer, dirty_tables, listing, payload, pool, settings
-from tests.support import tuples, write_tables
+from tests.support import session_settings, tuples, write_tables
 
 LATER = START + timedelta(1)
 ASKED = {"market_id": 1, "category": "HeatSink", "requested_at": START, "set_size": 4}
