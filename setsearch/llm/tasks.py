@@ -5,19 +5,17 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import setsearch
 from setsearch.llm.arrays import slices
-from setsearch.runtime import carry_over, scratch_folder, session_settings, shared_folder
+from setsearch.runtime import private_session, scratch_folder
 from setsearch.sources.files import write_bytes
 
 Batches = Iterator[pa.RecordBatch]
@@ -95,26 +93,29 @@ def numbered(texts: DataFrame) -> DataFrame:
     return in_stable_order(texts).withColumn("row_key", F.monotonically_increasing_id())
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table in the shared folder. They are computed in small batches, and leave no shuffle files."""
-    with session_settings(rows.sparkSession, _SMALL_BATCHES | _PROMPT_SHUFFLE_CLEANUP):
-        return carry_over(rows)
+def written(rows: DataFrame, folder: str | None = None, compression: str | None = None) -> DataFrame:
+    """``rows`` as a table in a new ``folder``, by default within the shared one.
+
+    They are computed in small batches, and leave no shuffle files.
+    """
+    folder = folder or scratch_folder(rows.sparkSession)
+    _with_settings(rows, _SMALL_BATCHES | _PROMPT_SHUFFLE_CLEANUP).write.parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The same rows, such that whatever is derived from them reaches Python in small batches, whoever runs it.
+    """The same rows, such that whatever is derived from them reaches Python in small batches, whoever runs it."""
+    return _with_settings(rows, _SMALL_BATCHES)
 
-    The batch size is a setting of the session, so they move to a copy of theirs that differs in nothing else. A union
-    belongs to the session of its left side, which is empty here and vanishes from the plan.
-    """
-    # A session refuses settings of the whole application, so the shared folder reaches the copy through the context.
-    shared_folder(rows.sparkSession)
-    copy = rows.sparkSession.newSession()
-    for key, value in (rows.sparkSession.conf.getAll | _SMALL_BATCHES).items() - copy.conf.getAll.items():
-        with suppress(AnalysisException):
-            copy.conf.set(key, value)
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
-    return copy.range(1).select(*columns).limit(0).union(rows)
+
+def least_in_head(rows: DataFrame, count: str, most_rows: int) -> int:
+    """The lowest power of two that the ``count`` of at most ``most_rows`` rows reaches, from a histogram of 63 rows."""
+    histogram = rows.groupBy(F.length(F.bin(count)).alias("bits")).count().collect()
+    for bits, reaching in sorted(histogram, reverse=True):
+        most_rows -= reaching
+        if most_rows < 0:
+            return 1 << bits
+    return 1
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
@@ -127,6 +128,15 @@ def struct_of(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The rows in a private copy of their session.
+
+    A union belongs to the session of its left side, which is empty here and vanishes from the plan.
+    """
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
+    return private_session(rows.sparkSession, settings).range(1).select(*columns).limit(0).union(rows)
+
+
 def _release_memory() -> None:
     """Workers outlive their tasks, and would otherwise keep whatever Arrow and NumPy needed at their peak."""
     pa.default_memory_pool().release_unused()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from setsearch.llm.arrays import count_pairs, owners
 from setsearch.llm.pieces import python_strings
-from setsearch.llm.tasks import Batches, map_batches, numbered, sliced, text_function, texts_of, written
+from setsearch.llm.tasks import Batches, least_in_head, map_batches, numbered, sliced, text_function, texts_of, written
 from setsearch.llm.tokenizer import TokenizerFile
 
 HEAD_SIZE = 200_000
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, head_size: int = HEA
     texts = texts_of(docs)
     lexicon = written(pre_token_lexicon(texts, tokenizer))
     head = lexicon.where(F.octet_length("pre_token") <= _LONGEST_IN_HEAD)
-    head = head.where(F.col("frequency") >= _least_frequency(head, head_size)).select("pre_token", "n_pieces")
+    head = head.where(F.col("frequency") >= least_in_head(head, "frequency", head_size)).select("pre_token", "n_pieces")
 
     tokens = F.coalesce(F.col("frequency") * F.col("n_pieces"), F.lit(0))
     document = [F.max(name).alias(name) for name in ("doc_id", "n_bytes")]
@@ -84,13 +84,3 @@ def _document_frequencies(texts: DataFrame, tokenizer: TokenizerFile) -> DataFra
 
     schema = "row_key long, doc_id long, n_bytes long, pre_token string, frequency long"
     return map_batches(numbered(texts), frequencies, schema)
-
-
-def _least_frequency(lexicon: DataFrame, most_rows: int) -> int:
-    """The lowest power of two that at most ``most_rows`` frequencies reach, from a histogram of at most 63 rows."""
-    histogram = lexicon.groupBy(F.length(F.bin("frequency")).alias("bits")).count().collect()
-    for bits, count in sorted(histogram, reverse=True):
-        most_rows -= count
-        if most_rows < 0:
-            return 1 << bits
-    return 1

@@ -1,11 +1,13 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from setsearch.llm.tasks import SLICE_BYTES, in_small_batches, map_batches
-from setsearch.runtime import session_settings
+from setsearch.llm.tasks import SLICE_BYTES, in_small_batches, map_batches, written
+from tests.support import session_settings
 
 
 def test_small_batches_hold_for_derived_rows_and_for_no_others(spark):
@@ -40,3 +42,12 @@ def test_small_batches_pass_over_application_settings_that_a_running_session_was
         spark.newSession().conf.set("spark.executor.memory", "3g")
     moved = in_small_batches(session.range(3))
     assert moved.count() == 3 and moved.sparkSession.conf.get("fs.example.endpoint") == "store.example"
+
+
+def test_overlapping_writes_never_change_the_callers_settings(spark):
+    before = spark.conf.getAll
+    with ThreadPoolExecutor(4) as threads:
+        writes = [threads.submit(written, spark.range(count)) for count in range(8)]
+        while not all(write.done() for write in writes):
+            assert spark.conf.getAll == before
+    assert [write.result().count() for write in writes] == list(range(8)) and spark.conf.getAll == before

@@ -13,9 +13,8 @@ from setsearch.llm.huffman import HuffmanCode, code_lengths
 from setsearch.llm.queries import WORD_TOKENIZER
 from setsearch.llm.token_store import TokenStore, write_token_store
 from setsearch.llm.tokenizer import TokenizerFile
-from setsearch.runtime import session_settings
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, in_order, library_ids, prose
-from tests.support import tuples
+from tests.support import session_settings, tuples
 
 repeatably = settings(max_examples=60, deadline=None, derandomize=True, database=None)
 
