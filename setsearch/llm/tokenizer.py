@@ -1,7 +1,8 @@
 """Byte-level BPE tokenizer files of the ``tokenizers`` library, and the steps that come before merging.
 
-A *chunk* starts at the last white space before a visible character. These tokenizers never carry anything across such
-a place, so the library is asked once per distinct chunk or pre-token, and the answers are put together.
+A *chunk* starts at the last white space before a visible character of the same text. These tokenizers never carry
+anything across such a place, so the library is asked once per distinct chunk or pre-token, and the answers are put
+together.
 
 A *stream* is a text after normalising and pre-tokenising: one symbol for each byte or special token, with a space
 after each pre-token. The byte-level alphabet has no space of its own.
@@ -72,6 +73,8 @@ class ChunkedTokenizer:
         self._specials = {token.content: symbol for symbol, (_, token) in zip(self.special_ids, added, strict=True)}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # White space before a special token is split as at the end of a text, so no chunk starts there.
+        self._opens_chunk = _VISIBLE & ~np.isin(np.arange(256), [special.encode()[0] for special in self._specials])
         self._normalizer, self._pre_tokenizer = self.library.normalizer, self.library.pre_tokenizer
         self._model = self.library.model
         self._library_stream = lru_cache(maxsize=4096)(self._library_stream)
@@ -81,17 +84,17 @@ class ChunkedTokenizer:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and values of the ids that the library gives the texts."""
-        chunks = _chunks(texts)
+        chunks = self._chunks(texts)
         found = pre_tokens(self._distinct_streams(chunks))
         return chunks.expand(as_lists(*found.expand(self._pre_token_ids(found.distinct))))
 
     def streams(self, texts: pa.Array) -> pa.Array:
-        chunks = _chunks(texts)
+        chunks = self._chunks(texts)
         return as_binary(*chunks.expand(self._chunk_streams(chunks.distinct))).view(pa.string())
 
     def pre_tokens(self, texts: pa.Array) -> Pieces:
         """The pre-tokens of the texts, without the spaces that end them in a stream."""
-        chunks = _chunks(texts)
+        chunks = self._chunks(texts)
         return chunks.refine(pc.split_pattern(self._distinct_streams(chunks), " "))
 
     def pieces(self, pre_token: str) -> list[int]:
@@ -100,6 +103,15 @@ class ChunkedTokenizer:
             return [self.special_ids[pre_token]]
         return [token.id for token in self._model.tokenize(pre_token)]
 
+    def _chunks(self, texts: pa.Array) -> Pieces:
+        offsets, data = from_binary(texts)
+        may_follow_gap = np.append(self._opens_chunk[data], False)
+        may_follow_gap[offsets] = False
+        starts = ((data == ord(" ")) | (data == ord("\n"))) & may_follow_gap[1:]
+        # A space belongs to the word after it, but a line break stands alone.
+        starts[np.flatnonzero(starts & (data == ord("\n"))) + 1] = True
+        return Pieces.cut(offsets, data, starts)
+
     def _ids_of(self, ended: list[str]) -> pa.ListArray:
         return pa.array([self.pieces(pre_token[:-1]) for pre_token in ended], pa.list_(pa.int32()))
 
@@ -140,7 +152,7 @@ class TokenizerFile:
         Raises ValueError unless it is a plain byte-level BPE that treats chunks independently.
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-        if not _is_supported(definition):
+        if not is_supported(definition):
             raise ValueError(f"{name} is not a byte-level BPE whose words can be encoded one at a time")
         return cls(spark.sparkContext.broadcast(definition))
 
@@ -160,19 +172,8 @@ def pre_tokens(streams: pa.Array) -> Pieces:
     return Pieces.cut(offsets, data, np.concatenate([[False], data == ord(" ")]))
 
 
-def _chunks(texts: pa.Array) -> Pieces:
-    offsets, data = from_binary(texts)
-    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    gaps = gaps[_VISIBLE[data[gaps + 1]]]
-    starts = np.zeros(len(data), bool)
-    starts[gaps] = True
-    # A space belongs to the word after it, but a line break stands alone.
-    starts[gaps[data[gaps] == ord("\n")] + 1] = True
-    return Pieces.cut(offsets, data, starts)
-
-
 @lru_cache(maxsize=4)
-def _is_supported(definition: str) -> bool:
+def is_supported(definition: str) -> bool:
     settings = json.loads(definition)
     model = settings["model"]
     if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
