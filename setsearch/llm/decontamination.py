@@ -1,21 +1,26 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of question and answer.
 
-Questions and answers are indexed apart, and every passage of every document is a query. Passages are twice as long as
-the longest item and overlap by half, so a copy of an item lies wholly within one. Each question or answer is retrieved
-from the least BM25 that a passage can have and still pass the check, so retrieval loses no leak. The score reported is
-the whole item's BM25, as a share of what its own text would get. Words are runs of letters and digits in lower case, so
+Questions and answers are indexed apart, and every passage of every document is a query. An item's *stride* is its
+length rounded up to a power of two, and at least 64. It is sought in passages of two strides that overlap by one, so a
+copy lies wholly within a passage, and no verdict depends on the other items. Each question or answer is retrieved from
+the least BM25 that a passage can have and still pass the check, so retrieval loses no leak. The score reported is the
+whole item's BM25, as a share of what its own text would get. Words are runs of letters and digits in lower case, so
 punctuation and layout hide nothing.
 
-The index is broadcast, and the documents are never shuffled.
+The executors build one index of bounded size per stride and shard. These are broadcast and searched one at a time, and
+only the hits are kept in between.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +38,9 @@ from setsearch.llm.arrays import (
     window_hashes,
 )
 from setsearch.llm.pieces import Pieces, split_words
-from setsearch.llm.tasks import struct_of, text_function
+from setsearch.llm.tasks import struct_of, text_function, written
 from setsearch.llm.wand import BlockMaxIndex
-from setsearch.runtime import materialize
+from setsearch.runtime import broadcast_if_small, join_summary, materialize
 
 _MATCHES = """array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double,
     passage_start: long>>"""
@@ -53,7 +58,8 @@ class Criteria:
 
     A question or answer is *present* if the passage has ``min_overlap`` of its ``ngram``-word sequences. An item has
     leaked if its present parts have ``min_words`` words between them, so that neither a short answer nor a stock phrase
-    convicts on its own. A ``min_overlap`` of 0 turns that check off; a part then needs ``min_score`` of its own BM25.
+    convicts on its own. An item of fewer words has leaked if the passage holds all its parts word for word. A
+    ``min_overlap`` of 0 turns these checks off; a part then needs ``min_score`` of its own BM25.
     """
 
     min_score: float = 0.5
@@ -69,46 +75,75 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with ``leaks``: for each leaked item its best passage, best score first.
 
-    ``items`` has ``item_id`` and either a ``text``, whose last third counts as the answer, or else a ``question`` and
-    an ``answer``. An empty part has an overlap of 0, and null or empty texts have no leaks. Repeated items count once;
-    repeated documents are all kept. A benchmark of more than ``index_words`` words is dealt to several indexes of about
-    that size, which share its statistics and are searched in turn.
+    ``items`` has ``item_id`` and either a ``question`` and an ``answer``, or a ``text``. The last third of a text counts
+    as its answer, unless it has fewer than ``min_words`` words. Every item that has a word is searched, however short
+    or long. Of equally good passages the first is given, and equal scores go by ``item_id``. An empty part has an
+    overlap of 0, and null or empty texts have no leaks. Repeated items count once; repeated documents are all kept. An
+    index holds about ``index_words`` words, which has no effect on the result.
     """
-    return docs.withColumn("leaks", _leaks(items, criteria, index_words))
+    searched = _searched(docs, items, criteria, index_words)
+    return searched.select(F.col("row").withField("leaks", F.col("leaks")).alias("row")).select("row.*")
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_words: int = 2_000_000
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing, unchanged."""
-    return docs.where(F.size(_leaks(items, criteria, index_words)) == 0)
-
-
-def _leaks(items: DataFrame, criteria: Criteria, index_words: int) -> Column:
-    items = materialize(_item_words(items).where(F.size("words") >= max(criteria.min_words, 1)))
-    count, total, longest = items.agg(F.count("*"), F.sum(F.size("words")), F.max(F.size("words"))).first()
-    if count == 0:
-        return F.array().cast(_MATCHES)
-    index_count = -(-total // index_words)
-    items = items.withColumn("index", F.pmod(F.xxhash64("item_id", "words"), F.lit(index_count)))
-    terms = items.select("index", F.explode(F.array_distinct("words")).alias("term"))
-    frequencies = terms.groupBy("term").agg(F.count("*").alias("frequency"), F.collect_set("index").alias("indexes"))
-
-    def search_index(number: int) -> Column:
-        own_items = items.where(F.col("index") == number).toArrow()
-        own_terms = frequencies.where(F.array_contains("indexes", number)).drop("indexes").toArrow()
-        index = _ItemIndex(own_items, own_terms, count, total / count, max(longest, _SHORTEST_STRIDE), criteria)
-        shared = items.sparkSession.sparkContext.broadcast(index)
-        return text_function(lambda texts: shared.value.leaks(texts), _MATCHES)("text")
+    return _searched(docs, items, criteria, index_words).where(F.size("leaks") == 0).select("row.*")
+
+
+def _searched(docs: DataFrame, items: DataFrame, criteria: Criteria, index_words: int) -> DataFrame:
+    """Each ``row`` of ``docs`` with its ``leaks``. The last index is searched only as the result is computed."""
+    indexes, nothing = _indexes(items, criteria, index_words), F.array().cast(_MATCHES)
+    keys = sorted(indexes.select("stride", "shard").collect())
+    if not keys:
+        return docs.select(F.struct("*").alias("row"), nothing.alias("leaks"))
+
+    def send(stride: int, shard: int) -> Broadcast:
+        [stored] = indexes.where(f"stride = {stride} AND shard = {shard}").select("content").first()
+        return docs.sparkSession.sparkContext.broadcast(pickle.loads(stored))
+
+    def search(index: Broadcast) -> Column:
+        return text_function(lambda texts: index.value.leaks(texts), _MATCHES)("text")
 
     def best_first(one: Column, other: Column) -> Column:
         one, other = (F.struct((-leak["score"]).alias("rank"), leak["item_id"].alias("id")) for leak in (one, other))
         return F.when(one < other, -1).when(one > other, 1).otherwise(0)
 
-    return F.array_sort(F.concat(*map(search_index, range(index_count))), best_first)
-
-
-def _item_words(items: DataFrame) -> DataFrame:
+    digest, hits = F.sha2("text", 256).alias("digest"), []
+    for key in keys[:-1]:
+        index = send(*key)
+        hits.append(written(docs.select(digest, F.explode(search(index)).alias("leak"))))
+        index.destroy()
+    rows = docs.select(F.struct("*").alias("row"), digest, search(send(*keys[-1])).alias("leaks"))
+    if hits:
+        earlier = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("leak").alias("earlier"))
+        rows = rows.join(broadcast_if_small(earlier), "digest", "left")
+        rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("earlier", nothing)))
+    return rows.select("row", F.array_sort("leaks", best_first).alias("leaks"))
+
+
+def _indexes(items: DataFrame, criteria: Criteria, index_words: int) -> DataFrame:
+    """One pickled index, as ``content``, per ``stride`` and ``shard``. All share the statistics of the benchmark."""
+    length = F.size("words")
+    stride = F.greatest(F.pow(2, F.length(F.bin(length - 1))).cast("long"), F.lit(_SHORTEST_STRIDE))
+    items = materialize(_item_words(items, criteria.min_words).where(length > 0).withColumn("stride", stride))
+    strides = items.groupBy("stride").agg(F.count("*").alias("items"), F.sum(length).alias("words")).collect()
+    count, total = (sum(row[name] for row in strides) for name in ("items", "words"))
+    shards = F.coalesce(*[F.when(stride == row.stride, -(-row.words // index_words)) for row in strides], F.lit(1))
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "words"), shards))
+    uses = items.select("stride", "shard", F.explode(F.array_distinct("words")).alias("term"))
+    terms = written(join_summary(uses.distinct(), uses.groupBy("term").agg(F.count("*").alias("frequency")), ["term"]))
+
+    def build(key: tuple, own_items: pa.Table, own_terms: pa.Table) -> pa.Table:
+        index = _ItemIndex(own_items, own_terms, count, total / count, key[0].as_py(), criteria)
+        return pa.table({"stride": [key[0]], "shard": [key[1]], "content": [pickle.dumps(index)]})
+
+    together = items.groupBy("stride", "shard").cogroup(terms.groupBy("stride", "shard"))
+    return written(together.applyInArrow(build, "stride long, shard long, content binary"))
+
+
+def _item_words(items: DataFrame, min_words: int) -> DataFrame:
     """``item_id``, the hashes of its ``words``, and how many of them are the ``question``."""
 
     def hashed(texts: pa.Array) -> pa.Array:
@@ -119,7 +154,8 @@ def _item_words(items: DataFrame) -> DataFrame:
     if "text" not in items.columns:
         words, question = F.concat(words_of("question"), words_of("answer")), F.size(words_of("question"))
     else:
-        words, question = words_of("text"), F.ceil(F.size(words_of("text")) * 2 / 3)
+        words = words_of("text")
+        question = F.when(F.size(words) < min_words, F.size(words)).otherwise(F.ceil(F.size(words) * 2 / 3))
     return items.select(item_id, words.alias("words"), question.cast("long").alias("question")).distinct()
 
 
@@ -162,7 +198,8 @@ class _ItemIndex:
         sizes = sizes[self._part_items, is_answer]
         part, term, repeats, shares = postings(firsts, sizes)
         self._is_searched = np.bincount(term, minlength=len(terms)) > 0
-        self._index = BlockMaxIndex(term, part, shares / _least_scores(sizes, repeats, shares, criteria)[part])
+        least = _least_scores(sizes, self._widths(self._part_items, sizes), repeats, shares, criteria)
+        self._index = BlockMaxIndex(term, part, shares / least[part])
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words, criteria = _words(texts), self._criteria
@@ -183,12 +220,12 @@ class _ItemIndex:
         around = (hashes[words.codes], starts[passages], lengths[passages])
         firsts, questions = self._offsets[items], self._questions[items]
         answers = self._offsets[items + 1] - firsts - questions
-        in_question = self._overlaps(firsts, questions, *around)
-        in_answer = self._overlaps(firsts + questions, answers, *around)
+        in_question = self._overlaps(items, firsts, questions, *around)
+        in_answer = self._overlaps(items, firsts + questions, answers, *around)
         present = questions * (in_question >= criteria.min_overlap) + answers * (in_answer >= criteria.min_overlap)
 
         order = np.lexsort((passages, -scores.round(9), -(in_question + in_answer), items, rows[passages]))
-        order = order[present[order] >= max(criteria.min_words, 1)]
+        order = order[(present >= np.clip(criteria.min_words, 1, questions + answers))[order]]
         best = order[run_offsets(rows[passages[order]], items[order])[:-1]]
         leaks = struct_of(
             item_id=self._item_ids.take(items[best]),
@@ -208,11 +245,22 @@ class _ItemIndex:
             scores[part] = np.bincount(pairs, self._shares[postings] * found)
         return scores
 
+    def _widths(self, items: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How many words in a row are compared for parts of ``sizes`` words: in a short item, all of them."""
+        is_short = np.diff(self._offsets)[items] < self._criteria.min_words
+        return np.maximum(np.where(is_short, sizes, np.minimum(sizes, self._criteria.ngram)), 1)
+
     def _overlaps(
-        self, firsts: np.ndarray, sizes: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+        self,
+        items: np.ndarray,
+        firsts: np.ndarray,
+        sizes: np.ndarray,
+        words: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
     ) -> np.ndarray:
         """For pairs of a part of an item and a passage of ``words``: the share of the part's n-grams in the passage."""
-        shares, widths = np.zeros(len(firsts)), np.clip(sizes, 1, self._criteria.ngram)
+        shares, widths = np.zeros(len(firsts)), self._widths(items, sizes)
         for part in slices(lengths + sizes, _VERIFIED_WORDS):
             pairs, wanted = _ngrams(self._words, firsts[part], sizes[part], widths[part])
             found = np.isin(wanted, _ngrams(words, starts[part], lengths[part], widths[part])[1])
@@ -220,7 +268,9 @@ class _ItemIndex:
         return shares / np.maximum(sizes - widths + 1, 1)
 
 
-def _least_scores(sizes: np.ndarray, repeats: np.ndarray, shares: np.ndarray, criteria: Criteria) -> np.ndarray:
+def _least_scores(
+    sizes: np.ndarray, widths: np.ndarray, repeats: np.ndarray, shares: np.ndarray, criteria: Criteria
+) -> np.ndarray:
     """For parts of ``sizes`` words, from their postings: a BM25 share that every passage has in which they are present.
 
     Any k sequences of n words cover at least k + n - 1 places of the part. Each place is given an equal piece of its
@@ -228,7 +278,6 @@ def _least_scores(sizes: np.ndarray, repeats: np.ndarray, shares: np.ndarray, cr
     """
     if criteria.min_overlap <= 0:
         return np.full(len(sizes), max(criteria.min_score, shares.min(initial=1)))
-    widths = np.minimum(sizes, criteria.ngram)
     covered = np.maximum(np.ceil(criteria.min_overlap * (sizes - widths + 1) - 1e-9), 1) + widths - 1
     parts, pieces = owners(sizes), np.repeat(shares / repeats, repeats)
     return np.bincount(parts, pieces[np.lexsort((pieces, parts))] * (ranges(0, sizes) < covered[parts]))

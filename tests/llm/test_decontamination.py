@@ -63,7 +63,8 @@ def test_leaks_are_found_wherever_they_stand_and_however_they_are_dressed(spark,
         (f"問題：{unspaced}？", [30]),
         (" ".join(sorted(ITEMS[5].split())), []),
         (" ".join(ITEMS[25].split()[:8]), []),
-        ("yes or no", []),
+        ("Yes, or no?", [33]),
+        ("yes or perhaps no", []),
         *((text, []) for text in [*ODD_TEXTS, *(prose(seed, 500) for seed in range(100, 120))]),
     ]
     docs = documents(spark, [text for text, _ in planted])
@@ -120,6 +121,39 @@ def test_retrieval_loses_nothing_that_the_check_accepts(spark):
     assert [sorted(leaked) for leaked in leaked_items(found)] == expected and len(expected[0]) == 20
 
 
+def test_verdicts_equal_brute_force_for_items_of_any_length_whatever_the_other_items(spark):
+    lengths = [1, 2, 3, 7, 8, 9, 30, 64, 65, 200, 1_000]
+    items = [[f"w{length}x{place}" for place in range(length)] for length in lengths]
+    texts = [["filler"] * 61 + item + ["filler"] * 5 for item in items] + [item[:-1] for item in items]
+    for gap in (1, 100, 300):
+        texts += [item[: len(item) // 3] + ["filler"] * gap + item[len(item) // 3 : -len(item) // 3] for item in items]
+
+    def share(part: list[str], passage: list[str], width: int) -> float:
+        held, wanted = (list(zip(*(words[skip:] for skip in range(width)))) for words in (passage, part))
+        return len({*held} & {*wanted}) / len(wanted)
+
+    def has_leaked(item: list[str], text: list[str]) -> bool:
+        if len(item) < 8:
+            return share(item, text, len(item)) == 1
+        stride, cut = max(64, 2 ** math.ceil(math.log2(len(item)))), math.ceil(len(item) * 2 / 3)
+        return any(
+            sum(len(part) for part in (item[:cut], item[cut:]) if share(part, passage, min(3, len(part))) >= 0.6) >= 8
+            for passage in (text[start : start + 2 * stride] for start in range(0, len(text), stride))
+        )
+
+    expected = [[number for number, item in enumerate(items) if has_leaked(item, text)] for text in texts]
+    assert expected[: len(items)] == [[number] for number in range(len(items))]
+    for count in (len(items), 7):
+        found = find_leaks(documents(spark, [*map(" ".join, texts)]), benchmark(spark, [*map(" ".join, items[:count])]))
+        assert leaked_items(found) == [[number for number in leaked if number < count] for leaked in expected]
+
+
+def test_a_short_question_and_answer_leak_only_together(spark):
+    items = spark.createDataFrame([(1, "Who wrote it?", "Nobody Real")], "item_id long, question string, answer string")
+    docs = documents(spark, ["Who wrote it? Answer: Nobody Real", "Who wrote it?", "Nobody real wrote it"])
+    assert leaked_items(find_leaks(docs, items)) == [[1], [], []]
+
+
 def test_awkward_and_empty_tables(spark):
     docs, items = awkward_documents(spark, ITEMS[0]), benchmark(spark, ITEMS)
     assert leaked_items(find_leaks(docs, items)) == [[0], [0], [0], []]
