@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setsearch.llm import bpe
+from setsearch.llm.alignment import write_alignment
 from setsearch.llm.decontamination import find_leaks
 from setsearch.llm.jaccard_join import JaccardJoin
 from setsearch.llm.language_id import LanguageIdentifier
+from setsearch.llm.merkle import write_manifest
+from setsearch.llm.mixing import SourceMix
 from setsearch.llm.quality_classifier import Features, QualityClassifier
 from setsearch.llm.quality_rules import LabelModel, measure
+from setsearch.llm.spelling import SpellerFile
 from setsearch.llm.token_counts import count_tokens
 from setsearch.llm.token_store import write_token_store
 from setsearch.llm.tokenizer import TokenizerFile
@@ -25,6 +29,7 @@ from setsearch.sources.files import exists
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 1
 CONTEXT_LIMIT = 512
 
@@ -109,5 +114,29 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "posterior", "objections")
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mix as large as the corpus, in which the sources weigh 1, 2, 3, 1, ... in order of their names.
+
+    No document is taken more than three times. For a source's last, partial pass, longer documents are mildly preferred
+    to fragments.
+    """
+    weight, preference = (F.col("source_no") - 1) % 3 + 1, F.log1p("size")
+    return SourceMix(read_table(spark, data_dir, "documents"), weight, max_copies=3, preference=preference).plan()
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the corpus, and give every document's proof that it belongs to the root."""
+    return write_manifest(read_table(spark, data_dir, "documents"), out_dir or scratch_folder(spark)).proofs()
+
+
+def token_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual its links are in the whole corpus."""
+    spellers = (SpellerFile.load(spark, name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    alignment = write_alignment(read_table(spark, data_dir, "documents"), *spellers, out_dir or scratch_folder(spark))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digests = alignment.groups().select("row_key", digest.alias("groups_sha256"))
+    return alignment.link_statistics().join(digests, "row_key").drop("row_key")
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)

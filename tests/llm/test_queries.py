@@ -36,6 +36,9 @@ DOCUMENT_JOBS = [
     queries.benchmark_leaks,
     queries.near_duplicate_groups,
     queries.rule_verdicts,
+    queries.mixed_sources,
+    queries.manifest_proofs,
+    queries.token_alignments,
 ]
 
 
