@@ -1,13 +1,9 @@
 """Form the k-item sets of many searches at once, in pieces of bounded size, abandoning hopeless ones early.
 
-Sets grow with the k-th power of a search's candidates, so a few large searches hold most of the work. Each search is
-therefore cut into *blocks* of candidates with similar damage and rof, and a *tile* is a choice of k blocks, in which
-one may repeat. A set belongs to exactly one tile, and tiles are shuffled independently of each other. A small search is
-a single block, and so a single tile.
-
-Tiles are chosen from the blocks' summaries, and then sets from each tile's items, in the same way: one slot at a time,
-by nested ``posexplode``. Every empty slot is imagined to hold the best damage and best rof on hand at no cost, and a
-partial choice is dropped as soon as it fails the caller's test even so. Items are copied only to the tiles that remain.
+Sets grow with the k-th power of a search's candidates, so a few large searches hold most of the work. ``tiling`` cuts
+them into tiles, which are shuffled independently of each other. A tile's sets are then grown one slot at a time, by
+nested ``posexplode``. Every empty slot is imagined to hold the best damage and best rof on hand at the lowest cost, and
+a partial set is dropped as soon as it fails the caller's test even so.
 """
 
 from __future__ import annotations
@@ -16,16 +12,12 @@ import math
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.functions.slots import member_sum, slots
 from setsearch.operators.pricing import added_cost
-from setsearch.operators.ranking import numbered
-from setsearch.runtime import materialize, spread
-
-TILE_SETS = 400_000
-LARGEST_BLOCK = 512
+from setsearch.operators.tiling import TILE_SETS, Shape, kept, slot_choice, tiles
 
 
 def combinations(
@@ -35,183 +27,106 @@ def combinations(
     terms: Sequence[str] = (),
     viable: Column | None = None,
     tile_sets: int = TILE_SETS,
+    largest: int | None = None,
+    cluster: Column | None = None,
 ) -> DataFrame:
     """Every viable set of ``set_size`` distinct candidates of each search.
 
-    ``candidates`` is read several times, so materialize it first. It has one row per search and item, with:
+    ``candidates`` has one row per search and item, with:
 
     * ``by``, which identify the search and are never null;
     * ``set_size`` (one of ``sizes``) and ``terms``, which are the same throughout a search;
-    * ``row_id`` (of any ordered type, unique in a search), ``damage``, ``rof``, ``contract_id``, ``contract_price``;
-    * optionally ``required`` (a set holds all such items) or ``focus`` (a set holds at least one);
+    * ``row_id`` (of any ordered type, unique in a search), ``damage`` and ``rof``;
+    * ``contract_id`` and a ``contract_price`` of at least 0, or else a ``price`` of its own, which may be negative;
+    * optionally ``required`` (a set holds all such items) and ``focus`` (its first member is one);
+    * optionally a ``mask`` (the members of a set have a bit in common);
+    * optionally a ``prerequisite`` (the ``row_id`` of an earlier member without which this item joins no set);
     * anything else that the members should carry.
 
     The result has the search's columns, and for each set:
 
-    * ``member_1``, ...: structs of the items' columns, required or focus items first and then by ``row_id``;
+    * ``member_1``, ...: structs of the items' columns, required and focus items first and then by ``row_id``;
     * ``damage_1``, ... from the highest down, and ``rof_1``, ... from the lowest up;
-    * ``total_price``, in which each contract is paid once.
+    * ``total_price``, in which each contract is paid once, and the bits of ``mask`` that all members have.
+
+    ``viable`` is a condition on the ranked statistics and the price. It is also applied to partial sets, so higher
+    damage, lower rof or a lower price must never turn it false.
 
-    ``viable`` is a condition on these, other than the members. It is also applied to partial sets, so higher damage,
-    lower rof or a lower price must never turn it false.
+    Unless ``largest`` bounds the candidates of a search, they are counted first, so materialize them. Small searches
+    with the same ``cluster`` are given to the same task.
     """
-    width, search = max(sizes), list(dict.fromkeys([*by, "set_size", *terms]))
+    shape, search = Shape.of(candidates, sizes), list(dict.fromkeys([*by, "set_size", *terms]))
     viable = F.lit(True) if viable is None else viable
-    sets = _unfilled(tiles(candidates, by, search, sizes, viable, tile_sets), sizes)
-    for slot in range(1, width + 1):
-        sets = _filled(sets, slot, sizes, viable, with_blocks=False)
-    return _kept(sets, viable).select(*search, *slots("member", width), *_ranked_names(width), "total_price")
-
+    sets = partial_sets(tiles(candidates, by, search, sizes, viable, tile_sets, largest, cluster), shape, viable)
+    figures = ["total_price", "mask"] if shape.has_masks else ["total_price"]
+    return sets.select(*search, *slots("member", shape.width), *shape.ranked_names, *figures)
 
-def tiles(
-    candidates: DataFrame,
-    by: Sequence[str],
-    search: Sequence[str],
-    sizes: Sequence[int],
-    viable: Column,
-    tile_sets: int,
-) -> DataFrame:
-    """One row per viable tile: its ``_items`` in member order, each with a bit for every place of its block there.
 
-    Each task gets its tiles in the order of their searches, so that stored sets can be found by Parquet's statistics.
-    """
-    width, terms = max(sizes), [*search, "_required"]
-    blocks = materialize(_blocks(candidates, by, search, width, tile_sets))
-    summaries = blocks.groupBy(*terms).agg(F.sort_array(F.collect_list("_summary")).alias("_items"))
-    chosen = spread(_filled(_unfilled(summaries, sizes), 1, sizes, viable, with_blocks=True), *by, "_next")
-    for slot in range(2, width + 1):
-        chosen = _filled(chosen, slot, sizes, viable, with_blocks=True)
-    tile = F.array(*[member["_block"] for member in slots("member", width)])
-    wanted = _kept(chosen, viable).select(*terms, tile.alias("_tile"))
-    wanted = wanted.withColumn("_block", F.explode(F.array_distinct("_tile")))
-
-    places = member_sum(F.when(F.col("_tile")[place] == F.col("_block"), 1 << place) for place in range(width))
-    # Unhinted, Spark may broadcast the tiles: it estimates exploded rows at the size of their source.
-    contents = blocks.select(*by, "_block", "_items").hint("shuffle_hash")
-    placed = wanted.join(contents, [*by, "_block"]).withColumn("_places", places)
-    items = F.transform("_items", lambda item: item.withField("_places", F.col("_places")))
-    gathered = F.sort_array(F.flatten(F.collect_list(items))).alias("_items")
-    return spread(placed, *by, "_tile").groupBy(*terms, "_tile").agg(gathered).sortWithinPartitions(*by)
-
-
-def _blocks(candidates: DataFrame, by: Sequence[str], search: Sequence[str], width: int, tile_sets: int) -> DataFrame:
-    """One row per block, with its ``_items`` and a ``_summary``: an imagined item that is as good as any of them.
-
-    Candidates are cut into strips by damage, and each strip into blocks by rof. Required items are a block of their own
-    before all others, and blocks with an item in focus come before those without.
-    """
-    fields = [name for name in candidates.columns if name not in (*search, "row_id")]
-    flags = {"_optional": ~F.col("required") if "required" in fields else F.lit(True)}
-    flags["_ordinary"] = ~F.col("focus") if "focus" in fields else F.lit(False)
-    flagged, optional, required = candidates.withColumns(flags), F.col("_optional"), F.col("_required")
-    counts = flagged.groupBy(*by).agg(F.count_if(optional).alias("_count"), F.count_if(~optional).alias("_required"))
-
-    free_slots, count = (F.col("set_size") - required).cast("int"), F.col("_count")
-    whole, part = (F.get(F.lit(list(limits)), free_slots) for limits in zip(*_block_sizes(width, tile_sets)))
-    block_size = F.when(count <= whole, whole).otherwise(part)
-    per_strip = F.ceil(F.sqrt(count / block_size))
-    strip = F.when(optional, F.floor((F.col("_place") - required - 1) / (block_size * per_strip)))
-    by_rof = Window.partitionBy(*by, "_strip").orderBy("_ordinary", "rof", "row_id")
-    block = F.col("_strip") * per_strip + F.floor((F.row_number().over(by_rof) - 1) / block_size)
-
-    item = F.struct(*flags, "row_id", F.hash("contract_id").alias("_contract_hash"), *fields)
-    lowest = [F.min(name).alias(name) for name in (*flags, "rof", "contract_price")]
-    summary = F.struct("_block", F.max("damage").alias("damage"), *lowest)
-    return (
-        numbered(flagged, by, [*flags, -F.col("damage"), "row_id"], "_place")
-        .join(counts, list(by))
-        .where(free_slots.between(0, count))
-        .withColumn("_strip", strip)
-        .withColumn("_block", F.coalesce(block, F.lit(-1)))
-        .groupBy(*search, "_required", "_block")
-        .agg(F.collect_list(item).alias("_items"), summary.alias("_summary"))
-    )
-
-
-def _unfilled(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    best = {"_best_damage": F.array_max("_items.damage"), "_best_rof": F.array_min("_items.rof")}
-    return rows.withColumns(best).withColumns(_empty_set(max(sizes), min(sizes)))
-
-
-# The test sits inside the generators. As a filter, Catalyst would copy the ranking into it and then derive a
-# constraint for every subset of the ranked columns, which takes minutes for sets of six.
-def _filled(rows: DataFrame, slot: int, sizes: Sequence[int], viable: Column, with_blocks: bool) -> DataFrame:
-    """The viable rows, once for each of their ``_items`` that can fill ``slot``."""
-    choices, fits, grown = _growth(slot, max(sizes), min(sizes), with_blocks)
-    chosen = F.posexplode(F.when(viable, choices)).alias(f"_skipped_{slot}", f"member_{slot}")
-    return rows.select("*", chosen).where(fits).withColumns(grown)
-
-
-def _kept(rows: DataFrame, viable: Column) -> DataFrame:
-    return rows.withColumn("_kept", F.explode(F.when(viable, F.lit([True]))))
+def partial_sets(tiled: DataFrame, shape: Shape, viable: Column, filled: int | None = None) -> DataFrame:
+    """The viable ways to fill the first ``filled`` slots from each tile, by default all of them."""
+    on_hand, empty = _empty_set(shape)
+    sets = tiled.select("*", *on_hand).select("*", *empty)
+    for slot in range(1, (filled or shape.width) + 1):
+        choices, fits, grown = _growth(slot, shape)
+        member = F.posexplode(F.when(viable, choices)).alias(f"_skipped_{slot}", f"member_{slot}")
+        sets = sets.select("*", member).where(fits).withColumns(grown)
+    return kept(sets, viable)
 
 
 # Each expression costs several calls into the JVM and a search needs hundreds, so those of a shape are built only once.
 @cache
-def _empty_set(width: int, smallest: int) -> dict[str, Column]:
-    """The columns of a choice before it has members. Ranks past its size hold a value that always ranks last."""
+def _empty_set(shape: Shape) -> tuple[list[Column], list[Column]]:
+    """The best that a tile has, and then its set without members. Ranks past its size hold what always ranks last."""
+    on_hand = ["array_max(_items.damage) AS _best_damage", "array_min(_items.rof) AS _best_rof"]
+    if not shape.has_contracts:
+        on_hand.append(f"slice(sort_array(_items.price), 1, {shape.width}) AS _lowest_prices")
     imagined = [
-        _if_filled(rank, smallest, F.coalesce(best, F.lit(last)), last)
+        shape.if_filled(rank, F.coalesce(best, F.lit(last)), last)
         for best, last in (("_best_damage", -math.inf), ("_best_rof", math.inf))
-        for rank in range(1, width + 1)
+        for rank in range(1, shape.width + 1)
     ]
-    progress = {"total_price": F.lit(0).cast("long"), "_next": F.lit(1), "_open": F.lit(-1)}
-    return {**dict(zip(_ranked_names(width), imagined)), **progress}
+    ranked = [value.alias(name) for name, value in zip(shape.ranked_names, imagined)]
+    progress = map(F.expr, ["0L AS _paid", "-1L AS mask", "1 AS _next", "-1 AS _open"])
+    return [*map(F.expr, on_hand)], [*ranked, *progress, _least_price(F.expr("0L"), 0, shape).alias("total_price")]
 
 
 @cache
-def _growth(slot: int, width: int, smallest: int, with_blocks: bool) -> tuple[Column, Column, dict[str, Column]]:
-    """The items or blocks that could fill a slot, whether one of them may, and the choice's columns once it has."""
-    member, price = F.col(f"member_{slot}"), F.col("total_price")
-    place = F.col("_next") + F.col(f"_skipped_{slot}")
-    fits = member["_optional"] == (F.col("_required") < slot)
+def _growth(slot: int, shape: Shape) -> tuple[Column, Column, dict[str, Column]]:
+    """The items that could fill a slot, whether one of them may, and the set's columns once it has."""
+    choices, fits, place, still_open = slot_choice(slot, shape)
+    member, earlier = F.col(f"member_{slot}"), slots("member", slot - 1)
+    ranked = [
+        *_replace_best(slots("damage", shape.width), member["damage"], F.greatest, F.least),
+        *_replace_best(slots("rof", shape.width), member["rof"], F.least, F.greatest),
+    ]
+    grown = {**dict(zip(shape.ranked_names, ranked)), "_next": place + 1, "_open": still_open}
     if slot == 1:
         fits &= ~member["_ordinary"]
-    if with_blocks:
-        # Any members may come in one bundle, so only the dearest of their lowest prices is sure to be paid.
-        grown = {"total_price": F.greatest(price, member["contract_price"]), "_next": place}
-    else:
-        open_places = F.col("_open").bitwiseAND(member["_places"])
-        fits &= open_places != 0
-        # Comparing hashes first spares the innermost loop nearly all comparisons of text.
-        shares_contract = [
-            (member["_contract_hash"] == earlier["_contract_hash"]) & (member["contract_id"] == earlier["contract_id"])
-            for earlier in slots("member", slot - 1)
-        ]
-        grown = {
-            "total_price": price + added_cost(member["contract_price"], shares_contract),
-            "_next": place + 1,
-            "_open": F.col("_open") - open_places.bitwiseAND(-open_places),
-        }
-    choices = _if_filled(slot, smallest, F.slice("_items", F.col("_next"), F.size("_items")), F.array(F.lit(None)))
-    return choices, _if_filled(slot, smallest, fits, True), {**_ranked_with(slot, width), **grown}
-
-
-@cache
-def _ranked_with(slot: int, width: int) -> dict[str, Column]:
-    """The ranked statistics once the member in ``slot`` has taken the place of an imagined one."""
-    member = F.col(f"member_{slot}")
-    ranked = [
-        *_replace_best(slots("damage", width), member["damage"], F.greatest, F.least),
-        *_replace_best(slots("rof", width), member["rof"], F.least, F.greatest),
+    if shape.has_masks:
+        grown["mask"] = F.col("mask").bitwiseAND(shape.if_filled(slot, member["mask"], -1))
+        fits &= grown["mask"] != 0
+    if shape.has_prerequisites:
+        fits &= member["prerequisite"].isNull() | member["prerequisite"].isin(*[other["row_id"] for other in earlier])
+    # Comparing hashes first spares the innermost loop nearly all comparisons of text.
+    shares_contract = [
+        (member["_contract_hash"] == other["_contract_hash"]) & (member["contract_id"] == other["contract_id"])
+        for other in (earlier if shape.has_contracts else [])
     ]
-    return dict(zip(_ranked_names(width), ranked))
+    grown["_paid"] = F.col("_paid") + added_cost(member[shape.price], shares_contract)
+    grown["total_price"] = _least_price(grown["_paid"], slot, shape)
+    return choices, shape.if_filled(slot, fits, True), grown
 
 
-def _ranked_names(width: int) -> list[str]:
-    return [f"{field}_{rank}" for field in ("damage", "rof") for rank in range(1, width + 1)]
+def _least_price(paid: Column, filled: int, shape: Shape) -> Column:
+    """What a set costs at least once ``filled`` members are ``paid`` for.
 
-
-def _if_filled(slot: int, smallest: int, value: Column, otherwise: Column | float) -> Column:
-    return value if slot <= smallest else F.when(F.col("set_size") >= slot, value).otherwise(otherwise)
-
-
-def _block_sizes(width: int, tile_sets: int) -> list[tuple[int, ...]]:
-    """For each number of free slots: the size at which one block, or that many different ones, give ``tile_sets``."""
-    return [
-        tuple(max(1, min(LARGEST_BLOCK, int((tile_sets * orders) ** (1 / max(free, 1))))) for orders in (every, 1))
-        for free, every in enumerate(map(math.factorial, range(width + 1)))
-    ]
+    Further members of a contract may be free. Otherwise they cost no less than as many of the tile's cheapest items,
+    which also holds where those have negative prices.
+    """
+    if shape.has_contracts or filled == shape.width:
+        return paid
+    open_slots = enumerate(range(filled + 1, shape.width + 1))
+    return paid + member_sum(shape.if_filled(slot, F.get("_lowest_prices", rank), 0) for rank, slot in open_slots)
 
 
 def _replace_best(

@@ -1,12 +1,12 @@
 """Owners' pasted inventories: parse their lines and search them under the additive score.
 
 The lines of one owner and category are a *sheet*. Here ``rof`` is a bonus, so higher is better, and every item has a
-price of its own.
+price of its own, which may be negative.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import round6_half_up
@@ -21,6 +21,7 @@ from setsearch.runtime import materialize
 SHEET = ["owner_id", "category"]
 SET_SIZE = len(ADDITIVE_WEIGHTS)
 USABLE = ("required", "optional")
+LIMITS = ["min_damage", "min_rof", "max_price"]
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -51,40 +52,36 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return parsed.join(used, "row_id", "left").withColumn("status", status).drop("used")
 
 
+def weighted_sums() -> dict[str, Column]:
+    """The two additive scores of a set of candidates, whose ``rof`` is negated so that lower is better."""
+    ranked = {"weighted_damage": slots("damage", SET_SIZE), "weighted_rof": [-rof for rof in slots("rof", SET_SIZE)]}
+    return {name: round6_half_up(ranked_sum(values)) for name, values in ranked.items()}
+
+
+def meets_limits() -> Column:
+    """Whether a set meets the ``LIMITS`` beside it. A partial set does if some completion might."""
+    damage, rof = weighted_sums().values()
+    is_affordable = F.col("max_price").isNull() | (F.col("total_price") <= F.col("max_price"))
+    return is_affordable & (damage >= F.col("min_damage")) & (rof >= F.col("min_rof"))
+
+
+def sheet_candidates(lines: DataFrame, limits: DataFrame) -> DataFrame:
+    """The usable lines of the categories that have limits, as :func:`combinations` takes them."""
+    item = ["row_id", "item_id", "damage", "-rof AS rof", "price", "status = 'required' AS required"]
+    return usable_lines(lines).join(limits, "category").selectExpr(*SHEET, *LIMITS, f"{SET_SIZE} AS set_size", *item)
+
+
 def sheet_sets(lines: DataFrame, limits: DataFrame) -> DataFrame:
     """Every set that holds all of its sheet's required items and meets the category's limits, optional items first."""
-    terms = ["min_damage", "min_rof", "max_price"]
-    candidates = (
-        usable_lines(lines)
-        .join(limits, "category")
-        .select(
-            *SHEET,
-            *terms,
-            F.lit(SET_SIZE).alias("set_size"),
-            "row_id",
-            "item_id",
-            "damage",
-            (-F.col("rof")).alias("rof"),
-            F.col("row_id").alias("contract_id"),
-            F.col("price").alias("contract_price"),
-            (F.col("status") == "required").alias("required"),
-        )
-    )
-    damage = round6_half_up(ranked_sum(slots("damage", SET_SIZE)))
-    rof = round6_half_up(ranked_sum([-negated for negated in slots("rof", SET_SIZE)]))
-    strong_enough = (damage >= F.col("min_damage")) & (rof >= F.col("min_rof"))
-    sets = combinations(materialize(candidates), SHEET, [SET_SIZE], terms, strong_enough)
-
+    sets = combinations(materialize(sheet_candidates(lines, limits)), SHEET, [SET_SIZE], LIMITS, meets_limits())
     found = slots("member", SET_SIZE)
     required_count = member_sum(member["required"].cast("int") for member in found)
     members = [F.array(*found)[(place + required_count) % SET_SIZE] for place in range(SET_SIZE)]
-    # A pasted price may be negative, so only a whole set is known to be too dear.
-    return sets.where(F.col("max_price").isNull() | (F.col("total_price") <= F.col("max_price"))).select(
+    return sets.select(
         *SHEET,
         *[member["row_id"].alias(f"row_{slot}") for slot, member in enumerate(members, 1)],
         *[member["item_id"].alias(f"item_{slot}") for slot, member in enumerate(members, 1)],
-        damage.alias("weighted_damage"),
-        rof.alias("weighted_rof"),
+        *[value.alias(name) for name, value in weighted_sums().items()],
         "total_price",
     )
 

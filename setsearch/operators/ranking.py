@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import log_band
-from setsearch.runtime import carry_over, materialize, task_count
+from setsearch.runtime import carry_over, join_summary, materialize, task_count
 
 # The largest group that one task may sort.
 WINDOW_ROWS = 250_000
@@ -84,11 +84,27 @@ def preceding(
     return _with_summaries(striped, carried, by).withColumns(merged).drop("_stripe", *[f"_{name}" for name in merged])
 
 
-def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows of each group from 1."""
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    """The most rows that a group has."""
+    return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
+def numbered(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str, largest: int | None = None
+) -> DataFrame:
+    """Number all rows of each group from 1. A known bound on the ``largest`` group can save counting them."""
+    if largest is not None and largest <= WINDOW_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
     return preceding(rows, by, order, **{name: (F.sum, F.lit(1))}).withColumn(name, F.col(name) + 1)
 
 
+def with_totals(rows: DataFrame, by: Sequence[str], largest: int, **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's whole group, given a bound on the ``largest`` group."""
+    if largest <= WINDOW_ROWS:
+        return rows.withColumns({name: total.over(Window.partitionBy(*by)) for name, total in aggregates.items()})
+    return join_summary(rows, rows.groupBy(*by).agg(*[total.alias(name) for name, total in aggregates.items()]), by)
+
+
 def with_neighbours(rows: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
     """Add ``previous`` and ``next``: the ``value``, never null itself, of the adjacent rows in a unique ``order``."""
 

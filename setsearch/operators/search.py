@@ -20,9 +20,10 @@ from setsearch.defaults import REPORT_SIZE
 from setsearch.functions.numeric import log_band, round6
 from setsearch.functions.scoring import rate_score, stacked_score
 from setsearch.functions.slots import member_sum, slot_columns, slots
-from setsearch.operators.combinations import TILE_SETS, combinations
+from setsearch.operators.combinations import combinations
 from setsearch.operators.ranking import top_per
 from setsearch.operators.shortlist import needed_for_cheapest, needed_for_strongest
+from setsearch.operators.tiling import TILE_SETS
 from setsearch.runtime import join_summary, materialize
 
 _ITEM_COLUMNS = ("row_id", "item_id", "damage", "rof", "cpu", "contract_id", "contract_price", "required", "focus")
@@ -115,7 +116,7 @@ class Search:
         ``least_score`` is a further bound. It may depend on the terms, and may rise with ``total_price``.
         """
         width, columns = max(self.sizes), self.candidates.columns
-        score = _score(width, min(self.sizes))
+        score = set_score(width, min(self.sizes))
         viable = F.lit(True)
         if "price_ceiling" in columns:
             viable &= _within_ceiling("total_price")
@@ -232,7 +233,8 @@ def _in_row_order(sets: DataFrame, width: int) -> DataFrame:
 
 
 @cache
-def _score(width: int, smallest: int) -> Column:
+def set_score(width: int, smallest: int) -> Column:
+    """The rounded score of a set from its ranked statistics, for sizes from ``smallest`` to ``width``."""
     return round6(stacked_score(F.col("base_score"), slots("damage", width), slots("rof", width), smallest))
 
 

@@ -24,7 +24,7 @@ FULL_SET = 4
 
 def set_sizes(tiers: DataFrame) -> list[int]:
     """The sizes to plan for. A full set is always among them, so that runs over fewer tiers have the same columns."""
-    return sorted({FULL_SET, *(row.set_size for row in tiers.select("set_size").coalesce(1).distinct().collect())})
+    return sorted({FULL_SET, *(row.set_size for row in tiers.select("set_size").collect())})
 
 
 def select_tiers(tiers: DataFrame, set_size: int | None) -> DataFrame:

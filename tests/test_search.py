@@ -16,7 +16,7 @@ from setsearch.functions.slots import with_texts
 from setsearch.operators import allocation
 from setsearch.operators.allocation import disjoint_sets, serve_in_turn
 from setsearch.operators.baskets import cheapest_baskets
-from setsearch.operators.combinations import tiles
+from setsearch.operators.combinations import combinations, partial_sets
 from setsearch.operators.frontier import frontier
 from setsearch.operators.pricing import price_sets, set_contracts
 from setsearch.operators.repairs import repair_search
@@ -24,6 +24,7 @@ from setsearch.operators.sampling import sampled_scores
 from setsearch.operators.search import Search
 from setsearch.operators.shortlist import enough_for_nearly_cheapest, needed_for_best_at_each_price
 from setsearch.operators.swaps import swap_paths
+from setsearch.operators.tiling import Shape, tiles
 from setsearch.runtime import materialize
 from tests.exhaustive import all_sets, cheapest_union, column, greedy_swaps, grouped, lowest_price, score_of, scores
 from tests.made_up import roll
@@ -303,26 +304,63 @@ def graded(count: int, min_score: float, **terms) -> list[dict]:
 
 
 def seldom_outdone(rows: list[dict]) -> list[dict]:
-    damages, rofs = column(rows, "damage"), column(rows, "rof")
-    return [row for row in rows if ((damages > row["damage"]) & (rofs < row["rof"])).sum() < 4]
+    """The rows, in their order, that fewer than four others outdo in both damage and rof."""
+    kept = []
+    for row in sorted(rows, key=itemgetter("damage"), reverse=True):
+        if sum(other["rof"] < row["rof"] for other in kept) < 4:
+            kept.append(row)
+    return sorted(kept, key=itemgetter("row_id"))
 
 
 def test_a_huge_search_without_a_viable_set_forms_no_tile(spark):
     assert search_over(spark, graded(12_000, 4_500.0)).sets().count() == 0
 
 
-def test_a_large_pool_with_a_selective_floor_gives_its_exact_sets(spark):
-    rows = graded(2_000, 3_515.0)
-    # Whatever an item can reach, it can reach with three partners that few others outdo.
+def selective_sets(rows: list[dict], least: float) -> list[tuple]:
+    """The sets that reach ``least``. Whatever an item can reach, it can with three partners that few others outdo."""
     partners = list(itertools.combinations(seldom_outdone(rows), 3))
     damages, rofs = (np.array([column(three, name) for three in partners]) for name in ("damage", "rof"))
-    hopeful = [
-        row
-        for row in rows
-        if scores(BASE, np.insert(damages, 0, row["damage"], 1), np.insert(rofs, 0, row["rof"], 1)).max() >= 3_515
+    hopeful, hopeless_rof = [], math.inf
+    for row in sorted(rows, key=itemgetter("damage"), reverse=True):
+        if row["rof"] < hopeless_rof:
+            best = scores(BASE, np.insert(damages, 0, row["damage"], 1), np.insert(rofs, 0, row["rof"], 1)).max()
+            hopeful, hopeless_rof = ([*hopeful, row], hopeless_rof) if best >= least else (hopeful, row["rof"])
+    return sorted(found.row_ids for found in all_sets(BASE, sorted(hopeful, key=itemgetter("row_id")), 4, least))
+
+
+@pytest.mark.parametrize("count, least", [(2_000, 3_515.0), (200_000, 3_666.0)])
+def test_a_large_pool_with_a_selective_floor_gives_its_exact_sets(spark, count, least):
+    rows = graded(count, least)
+    found = tuples(search_over(spark, rows).sets(), "row_1", "row_2", "row_3", "row_4")
+    assert found == selective_sets(rows, least) != []
+
+
+def test_trees_of_several_heights_form_every_set_once(spark):
+    shapes = [(70, 3, 3300.0), (40, 4, 3560.0), (6, 4, 0.0), (90, 2, 0.0), (45, 4, 3450.0)]
+    rows = [
+        row | {"required": name == 4 and row["row_id"] in (3, 30), "focus": name != 0 or row["row_id"] % 9 == 0}
+        for name, shape in enumerate(shapes)
+        for row in candidates(name, *shape)
     ]
-    expected = sorted(found.row_ids for found in all_sets(BASE, hopeful, 4, 3_515))
-    assert tuples(search_over(spark, rows).sets(), "row_1", "row_2", "row_3", "row_4") == expected != []
+    expected = expected_sets(rows)
+    expected[0] = [found for found in expected[0] if any(row % 9 == 0 for row in found.row_ids)]
+    expected[4] = [found for found in expected[4] if {3, 30} <= {*found.row_ids}]
+    assert all(expected.values())
+    assert_same_sets(search_over(spark, rows, tile_sets=8).sets(), expected)
+
+
+@pytest.mark.parametrize("tile_sets", [16, 400_000])
+def test_a_price_limit_prunes_partial_sets_and_loses_none_to_negative_prices(spark, tile_sets):
+    prices = [-90, -40, 0, *range(5, 190, 5)]
+    rows = [row | {"price": price} for row, price in zip(candidates(1, len(prices), 4), prices)]
+    items, affordable = frame(spark, rows).drop("contract_id", "contract_price"), F.col("total_price") <= 30
+    sets = combinations(items, ["name"], [4], viable=affordable, tile_sets=tile_sets)
+    expected = [(*four, sum(four)) for four in itertools.combinations(prices, 4) if sum(four) <= 30]
+    assert tuples(sets.selectExpr(*[f"member_{slot}.price AS p{slot}" for slot in "1234"], "total_price")) == expected
+    assert (-90, -40, 0, 160, 30) in expected
+    if tile_sets > math.comb(len(prices), 4):
+        tiled = tiles(items, ["name"], ["name", "set_size"], [4], affordable)
+        assert partial_sets(tiled, Shape.of(items, [4]), affordable, filled=3).count() < math.comb(len(prices), 3) / 4
 
 
 def test_a_huge_bundle_is_reduced_to_its_best_items_before_any_pack_is_formed(spark):
