@@ -32,6 +32,8 @@ _OPTIONS = {
     "targets": {"type": float, "nargs": "+", "help": "report each market search at these scores"},
     "item_prefix": {"help": "what item ids start with; a site's address makes them links (%(default)s)"},
     "strict": {"action": "store_true", "help": "fail if a buyable item lacks a price or a statistic"},
+    "keep_history": {"action": "store_true", "help": "add to the stored listings instead of replacing them"},
+    "keep_extras": {"action": "store_true", "help": "store the feed's unknown fields as further columns"},
     "reuse_sets": {"action": "store_true", "help": "report on the sets already stored instead of searching"},
 }
 

@@ -23,7 +23,8 @@ DPS_TOLERANCE = 0.1
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each refresh whether it succeeded, needed a retry, used up its three attempts or may still be retried."""
-    return feed.refresh_outcomes(feed.parse_attempts(Tables(spark, data_dir).payloads, feed.BARE_ELEMENT_SCHEMA))
+    attempts = feed.parse_attempts(Tables(spark, data_dir).payloads, feed.BARE_ELEMENT_SCHEMA)
+    return feed.refresh_outcomes(feed.classified(attempts))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

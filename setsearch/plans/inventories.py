@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import choose
 from setsearch.functions.slots import member_array
-from setsearch.operators.inventory import SET_SIZE, SHEET, classified_lines, rank_sheet_sets, sheet_sets, usable_lines
+from setsearch.operators.inventory import (
+    SET_SIZE,
+    SHEET,
+    classified_lines,
+    rank_sheet_sets,
+    sheet_candidates,
+    sheet_sets,
+    usable_lines,
+)
+from setsearch.operators.pools import current_listings, offers
+from setsearch.operators.purchases import cheapest_plans
+from setsearch.operators.ranking import first_per
 from setsearch.plans.reports import read_reports
 from setsearch.runtime import join_summary, materialize
 from setsearch.sources.tables import Tables
@@ -90,6 +101,26 @@ def inventory_item_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inventory_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell owners the cheapest way to meet the additive limits, from their sheet and all that is on sale anywhere.
+
+    A plan holds every required line, and names the ``line_ids`` to use and the ``offer_ids`` to buy. Offers are those
+    of all markets' current pools that have a price, the cheapest of each item, unless the sheet has that item. Each
+    costs its own row's price. ``sheet_price`` is the least that a set of the sheet's own lines would cost. Where there
+    is no such set, the columns are null.
+    """
+    tables = Tables(spark, data_dir)
+    lines, limits = tables.read("inventory_lines"), tables.inventory_limits
+    on_sale = offers(current_listings(tables.listings)).where("price > 0").join(limits, "category", "left_semi")
+    as_bonus = on_sale.withColumn("rof", 100 * (1 - F.col("rof")))
+    supply = first_per(as_bonus, ["category", "item_id"], ["price", "row_id"])
+    sheets = lines.select(*SHEET).distinct().join(limits, "category")
+    unaided = sheet_sets(lines, limits).groupBy(*SHEET).agg(F.min("total_price").alias("sheet_price"))
+    plans = cheapest_plans(sheets, sheet_candidates(lines, limits), supply).join(unaided, SHEET, "left")
+    ids = [F.array_join(F.col(name).cast("array<string>"), ",").alias(name) for name in ("line_ids", "offer_ids")]
+    return plans.select(*SHEET, *ids, "weighted_damage", "weighted_rof", "total_price", "sheet_price")
+
+
 def sheet_sizes(lines: DataFrame) -> DataFrame:
     """Every sheet with its ``line_count``, in which a redelivered line counts once."""
     return lines.groupBy(*SHEET).agg(F.count_distinct("row_id").alias("line_count"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +12,19 @@ from setsearch.defaults import PLEX_RATE
 from setsearch.functions.slots import contracts_text, members_text
 from setsearch.functions.text import ITEM_PREFIX, price_text, report_title
 from setsearch.functions.times import refresh_label
-from setsearch.operators.pools import MARKET, POOL, current_pools, listings_of, pools, recent_pools
-from setsearch.operators.search import top_sets
+from setsearch.operators.pools import MARKET, POOL, current_listings, listings_of, recent_pools
 from setsearch.operators.tiers import POOL_TIER, select_tiers, tier_search
 from setsearch.plans import refresh, searches
-from setsearch.runtime import materialize
+from setsearch.plans.searches import TIER
+from setsearch.runtime import concurrently, materialize
 from setsearch.sources import feed
+from setsearch.sources.catalog import LATEST, Catalog, Source
+from setsearch.sources.intake import Intake
 from setsearch.sources.sinks import GroupTable
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import PUBLISHED, Warehouse
 
+REPORT_SUMMARY = ["stored_sets", "set_count", "members", "score", "total_price", "highest_price"]
 REPORT_LINE = ["members", "score", "total_cpu", "contracts", "total_price"]
 
 
@@ -34,22 +40,29 @@ def cheapest_sets(
     """Report the 5,000 cheapest sets that reach the target, for every pool and tier. A bundle is paid once.
 
     Reports are ranked from the sets that ``score_sets`` keeps in ``out_dir``: all that reach the floor, priced from the
-    unfiltered listings. Pools whose sets are missing or outdated are searched first, unless ``reuse_sets`` is given.
-    ``target_score`` takes the place of the tiers' own targets.
+    unfiltered listings. Pools whose sets are missing or outdated are searched first, unless ``reuse_sets`` is given; no
+    stored set is ever withdrawn here. Only reports whose sets or target have changed are ranked again. ``target_score``
+    takes the place of the tiers' own targets.
     """
     tables = Tables(spark, data_dir, category)
     tiers, warehouse = select_tiers(tables.tiers, set_size), tables.warehouse(out_dir)
-    scope = searches.scope_of_run(tables, tiers, set_size)
-    if not reuse_sets:
-        searches.update_sets(*searches.listings_to_search(tables, tiers, warehouse), tiers, warehouse.sets, scope)
-    elif not warehouse.sets.batches():
-        raise ValueError(f"no sets are stored in {warehouse.folder}")
+    if reuse_sets:
+        if not warehouse.sets.batches():
+            raise ValueError(f"no sets are stored in {warehouse.folder}")
+        stored = warehouse.sets.entries()
+    else:
+        catalog = searches.all_pools(tables, warehouse)
+        dropped = catalog.dropped(warehouse.sets.index())
+        searches.update_sets(catalog, tiers, warehouse.sets)
+        stored = warehouse.sets.entries().join(dropped, POOL_TIER, "left_anti")
     if target_score is not None:
         tiers = tiers.withColumn("target_score", F.lit(target_score))
-    reported = tiers.select("category", "tier_name")
-    index = warehouse.sets.index().join(reported, reported.columns, "left_semi")
-    ranked = top_sets(reaching_target(warehouse.sets.read(), tiers), POOL_TIER)
-    reports = write_reports(warehouse.pool_reports, ranked, index, clearing=scope)
+    standing = stored.join(tables.tiers, TIER, "left_semi")
+    gone = tables.restrict(warehouse.pool_reports.index()).join(standing, POOL_TIER, "left_anti")
+    update_reports(stored, tiers, warehouse, gone.select(*POOL_TIER))
+    reports = read_reports(warehouse.pool_reports)
+    if category is not None or set_size is not None:
+        reports = reports.join(tiers, TIER, "left_semi")
     return reports.select(*POOL_TIER, "set_rank", *REPORT_LINE)
 
 
@@ -68,14 +81,20 @@ def market_refresh_reports(
     """
     tables = Tables(spark, data_dir, category)
     warehouse = tables.warehouse(out_dir)
-    attempts, store = refresh.classified_attempts(tables), warehouse.latest_listings
-    refresh.record_failures(attempts, warehouse)
-    refresh.store_latest(attempts, tables.payloads, tables.categories, store, plex_rate, item_prefix)
-    refresh.log_refreshes(attempts, warehouse.refresh_log)
-
-    refreshed = store.index().join(attempts.where(feed.is_good()), MARKET, "left_semi")
+    intake, store = Intake.of(tables.payloads, warehouse.attempts), warehouse.latest_listings
+    concurrently(
+        partial(refresh.store_latest, intake, refresh.Loading(tables.categories, plex_rate, item_prefix), store),
+        partial(intake.record, warehouse.attempts),
+        partial(refresh.record_failures, intake.attempts, warehouse),
+    )
+    catalog = Catalog.of(Source.stored(LATEST, store))
+    refreshed = catalog.pools.join(intake.attempts.where(feed.is_good()), MARKET, "left_semi")
     latest = materialize(refreshed.withColumn("refresh_label", refresh_label("taken_at")))
-    return search_and_publish(materialize(refresh.read_listings(store, latest)), latest, tables, warehouse)
+    published, _ = concurrently(
+        partial(search_and_publish, replace(catalog, pools=latest), tables, warehouse),
+        partial(refresh.log_refreshes, intake.attempts, warehouse.refresh_log),
+    )
+    return published
 
 
 def search_refreshed_store(
@@ -83,29 +102,20 @@ def search_refreshed_store(
 ) -> DataFrame:
     """Run refresh, search and report as the separate jobs that they are, and summarise each market and tier.
 
-    The jobs are ``listing_store_replace``, ``score_sets`` and ``cheapest_sets``, which meet only in ``out_dir``. A
-    market that the feed did not refresh keeps its given listings, and is not ``from_feed``.
+    The steps meet only in ``out_dir``: the search reads the listings that ``listing_store_replace`` left there, and the
+    reports are ranked from the sets that it stored. A market that the feed did not refresh keeps its given listings,
+    and is not ``from_feed``. Other pools in the same store stay as they are.
     """
-    warehouse = Tables(spark, data_dir).warehouse(out_dir)
+    tables = Tables(spark, data_dir)
+    warehouse = tables.warehouse(out_dir)
     refresh.listing_store_replace(spark, data_dir, warehouse.folder, item_prefix)
-    sets = searches.score_sets(spark, data_dir, warehouse.folder)
-    cheapest_sets(spark, data_dir, warehouse.folder, reuse_sets=True)
-    return (
-        warehouse.latest_listings.index()
-        .join(warehouse.sets.index(), POOL)
-        .join(sets.groupBy(*POOL_TIER).count(), POOL_TIER, "left")
-        .join(report_leaders(warehouse.pool_reports), POOL_TIER)
-        .select(
-            "market_id",
-            "tier_name",
-            F.col("fetch_id").isNotNull().alias("from_feed"),
-            "taken_at",
-            F.col("line_count").alias("listing_count"),
-            F.col("after_price").alias("offer_count"),
-            F.coalesce("count", F.lit(0)).alias("stored_sets"),
-            *["set_count", "members", "score", "total_price", "highest_price"],
-        )
-    )
+    catalog = Catalog.of(Source.stored(LATEST, warehouse.latest_listings))
+    searches.update_sets(catalog, tables.tiers, warehouse.sets)
+    stored = materialize(warehouse.sets.entries(catalog.pools.select(*POOL)).join(tables.tiers, TIER, "left_semi"))
+    update_reports(stored, tables.tiers, warehouse)
+    counts = [F.col("line_count").alias("listing_count"), F.col("after_price").alias("offer_count")]
+    heading = ["market_id", "tier_name", "from_feed", "taken_at"]
+    return pool_summaries(stored, warehouse).select(*heading, *counts, *REPORT_SUMMARY)
 
 
 def tier_reports(
@@ -119,15 +129,11 @@ def tier_reports(
     """
     tables = Tables(spark, data_dir, category)
     warehouse = tables.warehouse(out_dir)
-    stored = tables.restrict(refresh.stored_refreshes(warehouse)).where(F.col("fetch_id").isNotNull())
-    latest = refresh.freshest(stored.unionByName(current_pools(tables.listings), allowMissingColumns=True), MARKET)
-    is_given = F.col("store").isNull()
-    label = F.when(is_given, F.col("refresh_label")).otherwise(refresh_label("taken_at"))
+    catalog = searches.all_pools(tables, warehouse, Source.given(current_listings(tables.listings))).current()
+    label = F.when(F.col("fetch_id").isNull(), F.col("refresh_label")).otherwise(refresh_label("taken_at"))
     labels = refresh.last_log_lines(tables.read("refresh_log"))
-    latest = materialize(latest.join(labels, MARKET, "left").withColumn("refresh_label", label))
-    given = listings_of(tables.listings, latest.where(is_given))
-    listings = materialize(given.unionByName(refresh.stored_listings(warehouse, latest)))
-    return search_and_publish(listings, latest, tables, warehouse)
+    latest = materialize(tables.restrict(catalog.pools).join(labels, MARKET, "left").withColumn("refresh_label", label))
+    return search_and_publish(replace(catalog, pools=latest), tables, warehouse)
 
 
 def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,22 +156,39 @@ def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report_leaders(published).select(*heading, lowest_price, "highest_price", "refresh_label")
 
 
-def search_and_publish(listings: DataFrame, refreshes: DataFrame, tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Store every tier's sets for the pools in ``refreshes``, publish their reports, and return all published lines."""
-    stored = searches.stage_search(listings, tables.tiers, warehouse.sets, refreshes, clearing=pools(refreshes))
-    stored.commit()
-    publish(top_sets(reaching_target(stored.read(), tables.tiers), POOL_TIER), refreshes, tables, warehouse.published)
+def update_reports(
+    stored: DataFrame, tiers: DataFrame, warehouse: Warehouse, gone: DataFrame | None = None, run_no: int | None = None
+) -> None:
+    """Rank those of the ``stored`` entries of the set store whose report is missing or out of date.
+
+    The sets are only read. Each new report records ``run_no``, by default the number of its batch, as ``ranked_in``.
+    Only the reports ``gone`` are withdrawn.
+    """
+    reports = warehouse.pool_reports
+    wanted = stored.join(tiers.select(*TIER, F.col("target_score").cast("double")), TIER)
+    due = reports.outdated(wanted.withColumn("fingerprint", F.xxhash64("fingerprint", "target_score")))
+    if not reports.is_current(due, gone):
+        sets = warehouse.sets.open(due.withColumn("ranked_in", F.lit(run_no or reports.next_number())))
+        write_reports(reports, sets.cheapest("target_score"), sets.searches, gone)
+
+
+def pool_summaries(stored: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Entries of the set store with ``from_feed``, ``ranked_in`` and their ``REPORT_SUMMARY``, all as read back."""
+    counted = warehouse.sets.open(stored).summarised(stored_sets="count(*)").fillna({"stored_sets": 0})
+    reported = counted.join(report_leaders(warehouse.pool_reports).drop("fingerprint"), POOL_TIER)
+    return reported.withColumn("from_feed", F.col("fetch_id").isNotNull())
+
+
+def search_and_publish(catalog: Catalog, tables: Tables, warehouse: Warehouse) -> DataFrame:
+    """Store every tier's sets for one pool per market, publish their reports, and return all published lines."""
+    searches.update_sets(catalog, tables.tiers, warehouse.sets)
+    stored = warehouse.sets.entries(catalog.pools.select(*POOL)).join(tables.tiers.select(*TIER, "target_score"), TIER)
+    publish(warehouse.sets.open(stored).cheapest("target_score"), catalog.pools, tables, warehouse.published)
     reports = read_reports(warehouse.published).join(tables.restrict(warehouse.published.index()), PUBLISHED)
     heading = ["market_id", "tier_name", "set_rank", "workbook", "title"]
     return reports.select(*heading, *REPORT_LINE, "price_text", "refresh_label")
 
 
-def reaching_target(sets: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The stored sets of these tiers that are strong enough to be reported."""
-    targets = tiers.select("tier_name", "target_score")
-    return sets.join(targets, "tier_name").where(F.col("score") >= F.col("target_score")).drop("target_score")
-
-
 def publish(ranked: DataFrame, refreshes: DataFrame, tables: Tables, published: GroupTable) -> None:
     """Replace all reports of each market and category in ``refreshes`` by one per tier, empty or not.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from setsearch.functions.numeric import choose
 from setsearch.functions.slots import slot_columns, with_texts
 from setsearch.operators.allocation import serve_in_turn
+from setsearch.operators.lots import Lots, market_items, shelf_items, with_lots
 from setsearch.operators.pools import KIT, POOL, kit_items, listings_of, offers, with_pool_as_of, within_limits
 from setsearch.operators.pricing import price_list, priced_offers
 from setsearch.operators.ranking import first_per
-from setsearch.operators.search import Search, top_sets
+from setsearch.operators.search import Search
 from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import floors, set_sizes
 from setsearch.plans.reports import REPORT_LINE, read_reports, write_reports
-from setsearch.runtime import broadcast_if_small, join_summary, materialize
+from setsearch.runtime import concurrently, join_summary, materialize
+from setsearch.sources.set_store import SetStore, StoredSets
 from setsearch.sources.tables import Tables
 
 REQUEST = ["request_id"]
@@ -52,16 +55,17 @@ def upgrade_sets(
 
     The owner's items join the market's offers regardless of the request's limits, and cost nothing unless their
     contract is on sale. Every set that reaches the floor is stored, and the report is taken from the store. The best
-    free set there is the ``baseline``; without one the report is empty.
+    free set there is the ``baseline``; without one the report is empty. Owners in one pool share its market sets.
     """
     tables = Tables(spark, data_dir, category)
     warehouse = tables.warehouse(out_dir)
     requests = resolve_requests(tables, personal=True)
     if owner_id is not None:
         requests = requests.where(F.col("owner_id") == owner_id)
-    sets = warehouse.upgrade_sets.replace(personal_search(requests, tables).sets(), requests).read()
-    upgrades = sets.join(stored_baselines(sets, REQUEST), REQUEST).where(F.col("score") >= F.col("baseline"))
-    reports = write_reports(warehouse.upgrade_reports, top_sets(upgrades, REQUEST), requests)
+    store = warehouse.upgrade_sets
+    searched = store_requested_searches(requests, tables, store, requests.select(*REQUEST))
+    upgrades = store.open(with_baselines(store.open(searched))).cheapest("baseline")
+    reports = write_reports(warehouse.upgrade_reports, upgrades, requests)
     return reports.select("request_id", "set_rank", "owner_id", *REPORT_LINE, "baseline")
 
 
@@ -208,9 +212,37 @@ def free_baselines(search: Search) -> DataFrame:
     return free.for_strongest(1).sets().groupBy(*search.by).agg(F.max("score").alias("baseline"))
 
 
-def stored_baselines(sets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The same ``baseline``, from stored sets."""
-    return broadcast_if_small(sets.where(F.col("total_price") == 0).groupBy(*by).agg(F.max("score").alias("baseline")))
+def store_requested_searches(requests: DataFrame, tables: Tables, store: SetStore, clearing: DataFrame) -> DataFrame:
+    """Store every set of :func:`personal_search` for the resolved requests that have a floor; give their entries.
+
+    The result is factorised. A pool's market sets are formed once for all who ask there, whatever their limits and
+    kits, and each owner adds only the sets that hold an item of theirs.
+    """
+    asked = F.struct(*POOL, "set_size", "min_dps", "max_price", "base_score", "score_floor")
+    runnable = requests.dropna(subset="score_floor").withColumn("asked", asked)
+    limits, listings = concurrently(
+        lambda: with_lots(runnable.select("asked").distinct().select("asked", "asked.*")),
+        lambda: materialize(listings_of(tables.listings, runnable)),
+    )
+    has_owner = F.col("owner_id").isNotNull()
+    shelf = F.when(has_owner, F.bitwise_not(F.monotonically_increasing_id())).otherwise(F.col("lot"))
+    searches = join_summary(runnable, limits.select("asked", "lot", "bit", "min_score"), ["asked"])
+    searches, market = concurrently(
+        lambda: materialize(searches.withColumn("shelf", shelf)), lambda: materialize(market_items(listings, limits))
+    )
+    shelves = shelf_items(market, listings, searches.where(has_owner), kit_items(tables.read("owned_items")))
+    lots = Lots.of(market.unionByName(shelves, allowMissingColumns=True), set_sizes(tables.tiers))
+
+    barred = F.collect_list(F.when(F.col("barred"), F.col("place"))).alias("barred")
+    contents = lots.items.groupBy(F.col("lot").alias("shelf")).agg(F.count("*").alias("member_count"), barred)
+    batch = store.stage_searches(searches.join(contents, "shelf", "left"), lots, clearing)
+    batch.commit()
+    return store.load("index", [batch.name]).where("NOT withdrawn")
+
+
+def with_baselines(stored: StoredSets) -> DataFrame:
+    """Stored searches with the same ``baseline``, from their sets as read back; null without a free set."""
+    return replace(stored, rows=stored.rows.where("total_price = 0")).summarised(baseline="max(score)")
 
 
 def _pinned_last(sets: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from setsearch.operators.pools import POOL
 from setsearch.operators.ranking import first_per
-from setsearch.operators.search import top_sets
 from setsearch.plans.reports import report_leaders, write_reports
-from setsearch.plans.requests import personal_search, resolve_requests, stored_baselines
-from setsearch.runtime import broadcast_if_small, materialize
+from setsearch.plans.requests import resolve_requests, store_requested_searches, with_baselines
+from setsearch.runtime import materialize
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import SEARCH_REPORT, Warehouse
 
@@ -52,35 +51,24 @@ def stored_search_reports(
     store = warehouse.search_sets
     if not reuse_sets:
         admitted = resolve_requests(tables).where(selected & (F.col("status") == "ok"))
-        distinct = materialize(first_per(admitted, [*POOL, *terms], ["request_id"]))
-        sets = personal_search(distinct, tables).sets()
+        distinct = first_per(admitted, [*POOL, *terms], ["request_id"]).withColumnRenamed("request_id", "search_id")
         earlier = tables.restrict(store.index()).where(selected).select(*SEARCH)
-        store.replace(*(rows.withColumnRenamed("request_id", "search_id") for rows in (sets, distinct)), earlier)
+        store_requested_searches(materialize(distinct), tables, store, earlier)
     elif not store.batches():
         raise ValueError(f"no searches are stored in {warehouse.folder}")
-    return report_searches(tables.restrict(store.index()).where(selected), warehouse, targets)
+    return report_searches(tables.restrict(store.entries()).where(selected), warehouse, targets)
 
 
 def report_searches(searches: DataFrame, warehouse: Warehouse, targets: Sequence[float] | None = None) -> DataFrame:
     """Replace the reports of some stored searches, given as their index entries, and summarise them as written."""
-    sets = warehouse.search_sets.read_matching(searches.select(*SEARCH))
+    store = warehouse.search_sets
     steps = [F.col("score_floor") + step for step in TARGET_STEPS] if targets is None else map(F.lit, targets)
     own_targets = F.when(F.col("owner_id").isNull(), F.array(*steps)).otherwise(F.array("baseline"))
-    reports = broadcast_if_small(
-        searches.join(stored_baselines(sets, SEARCH), SEARCH, "left")
-        .select(*SEARCH, F.posexplode(own_targets).alias("report_no", "target"))
-        .withColumn("report_no", F.col("report_no") + 1)
-    )
-    reported, reaches = sets.join(reports, SEARCH), F.col("score") >= F.col("target")
-    ranked = top_sets(reported.where(reaches), SEARCH_REPORT)
-    write_reports(warehouse.search_reports, ranked, reports, clearing=searches.select(*SEARCH))
+    reports = with_baselines(store.open(searches)).select("*", F.posexplode(own_targets).alias("report_no", "target"))
+    sets = store.open(reports.withColumn("report_no", F.col("report_no") + 1))
+    write_reports(warehouse.search_reports, sets.cheapest("target"), sets.searches, clearing=searches.select(*SEARCH))
 
-    counts = [F.count("*").alias("stored_sets"), F.count_if(reaches).alias("target_sets")]
-    figures = ["target", "stored_sets", "target_sets", "members", "score", "total_price", "highest_price"]
-    return (
-        report_leaders(warehouse.search_reports)
-        .join(searches, SEARCH, "left_semi")
-        .join(reported.groupBy(*SEARCH_REPORT).agg(*counts), SEARCH_REPORT, "left")
-        .fillna(0, ["stored_sets", "target_sets"])
-        .select(*SEARCH_REPORT, *figures)
-    )
+    counts = {"stored_sets": "count(*)", "target_sets": "count_if(score >= target)"}
+    counted = sets.summarised(**counts).select(*SEARCH_REPORT, *counts).fillna(0)
+    figures = ["target", *counts, "members", "score", "total_price", "highest_price"]
+    return report_leaders(warehouse.search_reports).join(counted, SEARCH_REPORT).select(*SEARCH_REPORT, *figures)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,16 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return copy
 
 
+def concurrently(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that one is planned while another computes; give their results."""
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as threads:
+        in_callers_job_group = inheritable_thread_target(SparkSession.active())
+        others = [threads.submit(in_callers_job_group(action)) for action in actions[1:]]
+        return [actions[0](), *(other.result() for other in others)]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

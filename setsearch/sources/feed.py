@@ -14,7 +14,6 @@ from setsearch.functions.prices import combined_price
 from setsearch.functions.text import ITEM_PREFIX, item_key
 from setsearch.functions.times import seconds_between
 from setsearch.operators.pools import MARKET, POOL
-from setsearch.runtime import broadcast_if_small
 
 MAX_ATTEMPTS = 3
 
@@ -53,10 +52,9 @@ def parse_attempts(payloads: DataFrame, element_schema: str = ELEMENT_SCHEMA) ->
     return opened.withColumn("elements", F.when(whole & (F.size(elements) > 0), elements)).drop("contents")
 
 
-def open_bodies(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Parse in full only the attempts that ``chosen`` names, at most one per refresh, as :func:`used_bodies` gives."""
-    wanted = payloads.join(broadcast_if_small(chosen.select("fetch_id")), "fetch_id", "left_semi")
-    return used_bodies(parse_attempts(wanted))
+def classified(attempts: DataFrame) -> DataFrame:
+    """Each parsed attempt once, as a narrow row: its ``elements`` are only counted, and still null if it is bad."""
+    return attempts.withColumn("elements", F.when(is_good(), F.size("elements"))).distinct()
 
 
 def is_good() -> Column:
@@ -76,7 +74,7 @@ def freshness() -> Column:
 
 def latest_bodies(attempts: DataFrame) -> DataFrame:
     """The used body of the latest successful refresh of each market and category."""
-    latest = F.max_by(F.struct("taken_at", "fetch_id", "elements"), freshness())
+    latest = F.max_by(F.struct("taken_at", "fetch_id", "digest", "elements"), freshness())
     return attempts.where(is_good()).groupBy(*MARKET).agg(latest.alias("body")).select(*MARKET, "body.*")
 
 
@@ -140,8 +138,7 @@ def rejects(attempts: DataFrame, elements: DataFrame) -> DataFrame:
 
 
 def refresh_outcomes(attempts: DataFrame) -> DataFrame:
-    """One row per refresh: ``ok`` at once, ``retried`` successfully, ``failed`` for good, or still ``open``."""
-    sized = attempts.withColumn("elements", F.when(is_good(), F.size("elements"))).distinct()
+    """From classified attempts, each refresh as ``ok`` at once, ``retried`` successfully, ``failed`` or ``open``."""
     good_id = F.when(is_good(), F.col("fetch_id"))
     outcome = (
         F.when(F.min(good_id) == F.min("fetch_id"), "ok")
@@ -149,7 +146,7 @@ def refresh_outcomes(attempts: DataFrame) -> DataFrame:
         .when(F.count("*") >= MAX_ATTEMPTS, "failed")
         .otherwise("open")
     )
-    return sized.groupBy(*POOL).agg(
+    return attempts.groupBy(*POOL).agg(
         F.count("*").cast("int").alias("attempts"),
         F.count_if(~is_good()).cast("int").alias("bad_attempts"),
         F.min(good_id).alias("used_fetch_id"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -38,7 +39,7 @@ _CSV_OPTIONS = {
 # Writing sets is most of a search's cost. Their figures hardly repeat, so dictionaries of them would be wasted work.
 _PARQUET_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
-    **{f"parquet.enable.dictionary#{figure}": "false" for figure in ("score", "total_cpu", "total_price")},
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("score", "total_cpu", "total_price", "contracts")},
 }
 
 PARQUET = Format("parquet", _PARQUET_OPTIONS)
@@ -55,11 +56,24 @@ HEADERLESS_CSV = Format("csv", {**_CSV_OPTIONS, "header": "false", "lineSep": "\
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few given rows as a DataFrame. Going through Arrow starts no Python workers."""
+    if not rows:
+        return spark.sql(f"SELECT typed.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS typed) LIMIT 0")
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@lru_cache(maxsize=256)
+def column_types(schema: str) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+
+
+def conformed(rows: DataFrame, schema: str, names: Sequence[str] | None = None) -> DataFrame:
+    """All columns of ``schema``, or those with these ``names``, under their declared types."""
+    types = column_types(schema)
+    return rows.selectExpr(*[f"CAST({name} AS {types[name]})" for name in names or types])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -105,6 +119,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,19 +8,29 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import operator
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from setsearch.runtime import broadcast_if_small, join_summary
-from setsearch.sources import files
+from setsearch.runtime import broadcast_if_small, concurrently, join_summary, materialize
+from setsearch.sources import buckets, files
 
-_FRESH_START = "-full"
+FRESH_START = "-full"
+
+
+class Part(NamedTuple):
+    """One of the folders that make up a batch."""
+
+    schema: str
+    file_format: files.Format
+    bucket_by: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -35,7 +45,7 @@ class StagedBatch:
 
     def read(self) -> DataFrame:
         """The rows of this batch alone, read back from its files."""
-        return self.table._load("rows", [self.name]).drop("batch")
+        return self.table.load("rows", [self.name]).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,7 @@ class Table:
     With an ``index_schema``, each batch also has an *index* that says what it covers, such as the pools that went into
     it. Rows and index become visible together, so a job can rely on the index to skip finished work.
 
-    ``partitions`` puts a batch's rows into subfolders. It maps each level, as ``name TYPE``, to a SQL expression.
+    With ``bucket_by``, a batch is counted and then hashed into folders of about ``bucket_rows`` rows.
     """
 
     spark: SparkSession
@@ -53,34 +63,39 @@ class Table:
     schema: str
     file_format: files.Format = files.PARQUET
     index_schema: str | None = None
-    partitions: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: Sequence[str] = ()
+    bucket_rows: int = 500_000
 
     def read(self) -> DataFrame:
-        return self._load("rows", self.batches()).drop("batch")
+        return self.load("rows", self.batches()).drop("batch")
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``. Only the subfolders in which those can lie are opened."""
-        rows = self._load("rows", self.batches(), self._subfolders_of(keys)).drop("batch")
+        """The rows that match a row of ``keys``. Only the buckets in which those can lie are opened."""
+        rows = self.load("rows", self.batches(), keys).drop("batch")
         return join_summary(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
     def index(self) -> DataFrame:
-        return self._load("index", self.batches()).drop("batch")
+        return self.load("index", self.batches()).drop("batch")
 
     def append(self, rows: DataFrame, index: DataFrame | None = None) -> None:
-        self._stage(rows, index).commit()
+        self._stage({"rows": rows, "index": index}).commit()
 
     def reset(self, rows: DataFrame | None = None, index: DataFrame | None = None) -> None:
         """Start afresh, empty or with ``rows``."""
-        self._stage(self._load("rows", []) if rows is None else rows, index, _FRESH_START).commit()
+        self._stage({"rows": self.load("rows", []) if rows is None else rows, "index": index}, FRESH_START).commit()
 
     def compact(self) -> None:
-        """Rewrite the table as one batch, which is read without a join or a shuffle."""
+        """Rewrite the table as one batch, with as many buckets as it now needs."""
         self.reset(self.read(), self.index() if self.index_schema else None)
 
     def batches(self) -> list[str]:
         """The batches that count, oldest first: those committed since the table last started afresh."""
         names = files.names_in(self.spark, f"{self.path}/committed")
-        return names[max((place for place, name in enumerate(names) if name.endswith(_FRESH_START)), default=0) :]
+        return names[max((place for place, name in enumerate(names) if name.endswith(FRESH_START)), default=0) :]
+
+    def next_number(self) -> int:
+        """The number of the next batch, counted from 1."""
+        return 1 + max((int(name.partition("-")[0]) for name in self.batches()), default=0)
 
     def folder_of(self, batch: str, part: str = "rows") -> str:
         return f"{self.path}/{part}/batch={batch}"
@@ -91,41 +106,39 @@ class Table:
         parts = [f"{self.path}/{part}" for part in self._parts()]
         return [f"{part}/{name}" for part in parts for name in files.names_in(self.spark, part) if name not in live]
 
-    def _parts(self) -> dict[str, tuple[str, files.Format]]:
-        index = {"index": (self.index_schema, files.PARQUET)} if self.index_schema else {}
-        return {"rows": (self.schema, self.file_format), **index}
-
-    def _stage(self, rows: DataFrame, index: DataFrame | None, suffix: str = "") -> StagedBatch:
-        number = 1 + max((int(name.partition("-")[0]) for name in self.batches()), default=0)
-        batch = f"{number:010d}-{uuid.uuid4().hex[:8]}{suffix}"
-        for part, (schema, file_format) in self._parts().items():
-            columns = [f"CAST({one.name} AS {one.dataType.simpleString()})" for one in StructType.fromDDL(schema)]
-            levels = {level.split()[0]: F.expr(value) for level, value in self._levels(part).items()}
-            declared = {"rows": rows, "index": index}[part].selectExpr(*columns).withColumns(levels)
-            file_format.writer(declared).partitionBy(*levels).save(self.folder_of(batch, part))
+    def load(self, part: str, batches: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """A part of ``batches``, each row with the name of its ``batch``: all of it, or the buckets of ``keys``."""
+        declared, file_format, bucket_by = self._parts()[part]
+        counts = {batch: int(batch.split("-")[2]) if bucket_by else 1 for batch in batches}
+        wanted, folders = buckets.holding(keys, declared, bucket_by, max(counts.values(), default=1)), defaultdict(list)
+        for batch, count in counts.items():
+            for folder in buckets.folders(self.spark, self.folder_of(batch, part), count, wanted):
+                folders[f"{self._schema_of(batch, part)}, batch STRING"].append(folder)
+        found = [
+            file_format.reader(self.spark, schema).load(paths, basePath=f"{self.path}/{part}").drop(buckets.LEVEL)
+            for schema, paths in folders.items()
+        ] or [files.literal_rows(self.spark, [], f"{declared}, batch STRING")]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+
+    def _parts(self) -> dict[str, Part]:
+        index = {"index": Part(self.index_schema, files.PARQUET, self.bucket_by)} if self.index_schema else {}
+        return {"rows": Part(self.schema, self.file_format, self.bucket_by), **index}
+
+    def _schema_of(self, batch: str, part: str) -> str:
+        return self._parts()[part].schema
+
+    def _stage(self, parts: Mapping[str, DataFrame], suffix: str = "", placed_in: int | None = None) -> StagedBatch:
+        """Write all parts side by side. The caller may have the rows ``placed_in`` so many buckets already."""
+        count = placed_in or (buckets.count_for(parts["rows"].count(), self.bucket_rows) if self.bucket_by else 1)
+        batch = f"{self.next_number():010d}-{uuid.uuid4().hex[:8]}-{count}{suffix}"
+        is_placed = {part: part == "rows" and placed_in is not None for part in self._parts()}
+        concurrently(*[partial(self._write, batch, part, parts[part], count, is_placed[part]) for part in is_placed])
         return StagedBatch(self, batch)
 
-    def _load(self, part: str, batches: Sequence[str], subfolders: Sequence[Column] = ()) -> DataFrame:
-        """The rows or index entries of ``batches``, each with the name of its ``batch``."""
-        schema, file_format = self._parts()[part]
-        schema = f"{schema}, batch STRING"
-        if not batches:
-            return files.literal_rows(self.spark, [], schema)
-        names = StructType.fromDDL(schema).names
-        derived = [level for level in self._levels(part) if level.split()[0] not in names]
-        reader = file_format.reader(self.spark, ", ".join([schema, *derived])).option("basePath", f"{self.path}/{part}")
-        rows = reader.load([self.folder_of(batch, part) for batch in batches])
-        return reduce(lambda kept, condition: kept.where(condition), subfolders, rows).select(*names)
-
-    def _levels(self, part: str) -> Mapping[str, str]:
-        return self.partitions if part == "rows" else {}
-
-    def _subfolders_of(self, keys: DataFrame) -> list[Column]:
-        """One condition for each level of subfolders, which names those that ``keys`` fall into."""
-        if not self.partitions:
-            return []
-        values = keys.agg(*[F.collect_set(F.expr(value)) for value in self.partitions.values()]).first()
-        return [F.col(level.split()[0]).isin(names) for level, names in zip(self.partitions, values, strict=True)]
+    def _write(self, batch: str, part: str, rows: DataFrame, count: int, is_placed: bool) -> None:
+        _, file_format, bucket_by = self._parts()[part]
+        declared = files.conformed(rows, self._schema_of(batch, part))
+        buckets.write(declared, file_format, self.folder_of(batch, part), bucket_by, count, is_placed)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -155,7 +168,7 @@ class UpsertTable(Table):
 
     def _live(self) -> DataFrame:
         batches = self.batches()
-        rows = self._load("rows", batches)
+        rows = self.load("rows", batches)
         names = [name for name in rows.columns if name != "batch"]
         if len(batches) > 1:
             values = F.struct(*[name for name in names if name not in self.key])
@@ -186,55 +199,72 @@ class GroupTable(Table):
 
     def stage(self, rows: DataFrame, index: DataFrame, clearing: DataFrame | None = None) -> StagedBatch:
         """Write what :meth:`replace` would, without making it visible."""
-        entries = index.withColumn("withdrawn", F.lit(False))
-        if clearing is not None and self.batches():
-            stale = self.index().join(clearing, clearing.columns, "left_semi").join(index, list(self.key), "left_anti")
-            entries = entries.unionByName(stale.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
-        return self._stage(rows, entries)
+        return self._stage({"rows": rows, "index": self._changes(index, clearing)})
+
+    def entries(self, keys: DataFrame | None = None) -> DataFrame:
+        """The entry that holds for each key, with its ``batch``: all of them, or those that match a row of ``keys``."""
+        batches = self.batches()
+        entries = self.load("index", batches, keys)
+        holding = (self._holding(entries) if len(batches) > 1 else entries).where("NOT withdrawn").drop("withdrawn")
+        return holding if keys is None else holding.join(keys, keys.columns, "left_semi")
 
     def index(self) -> DataFrame:
         """The entry that holds for each key, empty groups included."""
-        batches = self.batches()
-        entries = self._load("index", batches)
-        holding = self._holding(entries) if len(batches) > 1 else entries
-        return holding.where(~F.col("withdrawn")).drop("withdrawn", "batch")
+        return self.entries().drop("batch")
+
+    def outdated(self, wanted: DataFrame) -> DataFrame:
+        """The ``wanted`` entries that are not stored with the same ``fingerprint``."""
+        if not self.batches():
+            return wanted
+        return materialize(wanted.join(self.index(), [*self.key, "fingerprint"], "left_anti"))
+
+    def is_current(self, due: DataFrame, gone: DataFrame | None = None) -> bool:
+        """Whether the table exists and there is nothing to replace or withdraw, so that a run can leave it alone."""
+        return bool(self.batches()) and due.isEmpty() and (gone is None or gone.isEmpty())
 
     def read(self) -> DataFrame:
         """The rows of the groups that hold. Batches without any are not opened, and filters reach the files."""
         batches = self.batches()
         if len(batches) > 1:
-            entries = self._load("index", batches)
-            holding = self._holding(entries)
-            groups = (rows.where(~F.col("withdrawn")).groupBy("batch").count() for rows in (entries, holding))
-            written, live = (dict(counts.collect()) for counts in groups)
+            written, live = (
+                dict(entries.groupBy("batch").count().collect())
+                for entries in (self.load("index", batches).where("NOT withdrawn"), self.entries())
+            )
             if not live.items() <= written.items():
-                return self._rows_of(holding)
+                return self._rows_of(self.entries())
             batches = sorted(live)
-        return self._load("rows", batches).drop("batch")
+        return self.load("rows", batches).drop("batch")
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The groups whose index entries match a row of ``keys``. Only their batches and subfolders are opened."""
-        return self._rows_of(self._holding(self._load("index", self.batches())).join(keys, keys.columns, "left_semi"))
+        """The groups whose index entries match a row of ``keys``. Only their batches and buckets are opened."""
+        return self._rows_of(self.entries(keys))
 
     def lookup(self, **key: object) -> DataFrame:
-        """The groups with these values in their key. Within the files that are opened, other groups are skipped."""
-        entries = self._load("index", self.batches())
-        types = dict(entries.dtypes)
-        matches = [F.col(name) == F.lit(str(value)).cast(types[name]) for name, value in key.items()]
-        wanted = reduce(lambda both, match: both & match, matches)
-        return self._rows_of(self._holding(entries.where(wanted))).where(wanted)
+        """The groups with these values in their key."""
+        types = files.column_types(self.index_schema)
+        values = {name: F.lit(str(value)).cast(types[name]) for name, value in key.items()}
+        keys = self.spark.range(1, numPartitions=1).select(*[value.alias(name) for name, value in values.items()])
+        matches = [F.col(name) == value for name, value in values.items()]
+        return self.read_matching(F.broadcast(keys)).where(reduce(operator.and_, matches))
 
     def compact(self) -> None:
-        self.reset(self.read(), self.index().withColumn("withdrawn", F.lit(False)))
+        self.reset(self.read(), self._changes(self.index()))
+
+    def _parts(self) -> dict[str, Part]:
+        index = Part(f"{self.index_schema}, withdrawn BOOLEAN", files.PARQUET, self.bucket_by)
+        return {**super()._parts(), "index": index}
 
-    def _parts(self) -> dict[str, tuple[str, files.Format]]:
-        return {**super()._parts(), "index": (f"{self.index_schema}, withdrawn BOOLEAN", files.PARQUET)}
+    def _changes(self, index: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
+        entries = index.withColumn("withdrawn", F.lit(False))
+        if clearing is None or not self.batches():
+            return entries
+        stale = self.index().join(clearing, clearing.columns, "left_semi").join(index, list(self.key), "left_anti")
+        return entries.unionByName(stale.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
 
-    def _rows_of(self, holding: DataFrame) -> DataFrame:
+    def _rows_of(self, entries: DataFrame) -> DataFrame:
         group = [*self.key, "batch"]
-        live = broadcast_if_small(holding.where(~F.col("withdrawn")).select(*group))
-        batches = sorted(row.batch for row in live.select("batch").distinct().collect())
-        rows = self._load("rows", batches, self._subfolders_of(live))
+        live = broadcast_if_small(entries.select(*group))
+        rows = self.load("rows", sorted(live.agg(F.collect_set("batch")).first()[0]), live)
         return rows.join(live, group, "left_semi").select(*rows.columns).drop("batch")
 
     def _holding(self, entries: DataFrame) -> DataFrame:

@@ -49,6 +49,9 @@ class Tables:
                 return path, files.SPLITTABLE_CSV if (name, suffix) == ("listings", "csv") else file_format
         raise FileNotFoundError(f"no table {name!r} in {self.folder}")
 
+    def has(self, name: str) -> bool:
+        return any(files.exists(self.spark, f"{self.folder}/{name}.{suffix}") for suffix in _FORMATS)
+
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema."""
         try:

@@ -11,11 +11,18 @@ from setsearch.operators.pools import MARKET, POOL
 from setsearch.operators.tiers import FULL_SET, POOL_SIZE, POOL_TIER
 from setsearch.runtime import scratch_folder
 from setsearch.sources import files, schemas
+from setsearch.sources.extras import ListingTable
 from setsearch.sources.feed import freshness
+from setsearch.sources.set_store import SetStore, set_schema
 from setsearch.sources.sinks import GroupTable, Table, UpsertTable
 
 PUBLISHED = [*MARKET, "tier_name"]
 SEARCH_REPORT = ["search_id", "report_no"]
+CUSTOM_REPORT = [*MARKET, "set_size", "limits", "target"]
+
+# About how much one bucket holds: lines of listings or inventories, and sets that its searches had to try.
+BUCKET_LINES = 500_000
+BUCKET_SETS = 16_000_000
 
 _POOL_TIER = f"{schemas.POOL}, tier_name STRING"
 _PUBLISHED = f"{schemas.MARKET}, tier_name STRING"
@@ -24,13 +31,7 @@ _SHEET = "owner_id BIGINT, category STRING"
 _REQUEST_INDEX = "request_id BIGINT, owner_id BIGINT, taken_at TIMESTAMP_NTZ, status STRING"
 _SEEN = "first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, lowest_price BIGINT"
 _LAST_TERMS = "last_contract_id STRING, last_price BIGINT"
-_OFFERED_OR_OWNED = "STRUCT<owned: BOOLEAN, row_id: BIGINT>"
-_WEEK = {"taken_week DATE": "trunc(taken_at, 'week')"}
-_BUCKETS = 8
-
-
-def _bucketed(column: str) -> dict[str, str]:
-    return {"bucket BIGINT": f"pmod(xxhash64({column}), {_BUCKETS})"}
+_LOADED_POOL = f"{schemas.POOL}, fetch_id BIGINT, fingerprint BIGINT"
 
 
 def _per_slot(width: int, **types: str) -> str:
@@ -59,22 +60,25 @@ class Warehouse:
                 table.compact()
 
     @property
-    def listings(self) -> GroupTable:
+    def attempts(self) -> Table:
+        """The ledger of the feed's answers that were parsed: a good body's number of ``elements``, or null."""
+        rows = f"fetch_id BIGINT, {schemas.POOL}, landed_at TIMESTAMP_NTZ, digest BIGINT, elements INT"
+        return self._log("attempts", rows)
+
+    @property
+    def listings(self) -> ListingTable:
         """The listings of all loaded refreshes, as CSV. The index says from which body and settings each came."""
-        index = f"{schemas.POOL}, fetch_id BIGINT, fingerprint BIGINT"
-        return self._groups("listings", _LISTING, POOL, index, file_format=files.SPLITTABLE_CSV)
+        return self._listing_table("listings", POOL)
 
     @property
-    def given_listings(self) -> GroupTable:
-        """The input's listings in the same form, for the categories of which no refresh has been loaded."""
-        index = "category STRING"
-        return self._groups("given_listings", _LISTING, ["category"], index, file_format=files.SPLITTABLE_CSV)
+    def given_listings(self) -> ListingTable:
+        """The input's listings in the same form. The index has a fingerprint of each pool's rows."""
+        return self._listing_table("given_listings", POOL)
 
     @property
-    def latest_listings(self) -> GroupTable:
+    def latest_listings(self) -> ListingTable:
         """Each market and category's latest listings, as CSV. An older refresh never displaces a newer one."""
-        index, as_csv = f"{schemas.POOL}, fetch_id BIGINT", files.SPLITTABLE_CSV
-        return self._groups("latest_listings", _LISTING, MARKET, index, precedence=freshness(), file_format=as_csv)
+        return self._listing_table("latest_listings", MARKET, precedence=freshness())
 
     @property
     def streamed_listings(self) -> GroupTable:
@@ -100,21 +104,28 @@ class Warehouse:
         return self._log("refresh_log", f"seq BIGINT, {schemas.POOL}, log_text STRING")
 
     @property
-    def sets(self) -> GroupTable:
-        """Every set of each pool and tier that reaches the floor, in folders by week and tier, in order of market.
+    def sets(self) -> SetStore:
+        """Every set of each pool and tier that reaches the floor.
 
-        The index says how many offers each limit left, and has a fingerprint of the pool's rows and the tier's terms.
+        The index names the pool's ``source``, says how many offers each limit left, and has a fingerprint of the pool's
+        rows and the tier's terms.
         """
         counts = "line_count BIGINT, offer_count BIGINT, after_dps BIGINT, after_price BIGINT, candidate_sets BIGINT"
-        rows, index = f"{_POOL_TIER}, {self._scored_set()}", f"{_POOL_TIER}, {counts}, fingerprint BIGINT"
-        return self._set_store("sets", rows, POOL_TIER, index, {**_WEEK, "tier_name STRING": "tier_name"})
+        index = f"{_POOL_TIER}, source STRING, fetch_id BIGINT, {counts}, fingerprint BIGINT"
+        return self._set_store("sets", POOL_TIER, index, POOL)
 
     @property
-    def custom_sets(self) -> GroupTable:
-        """Every set that reaches the floor in the latest custom search of each category and set size."""
-        key = f"{schemas.POOL}, set_size INT"
-        index = f"{key}, min_dps DOUBLE, max_price BIGINT"
-        return self._set_store("custom_sets", f"{key}, {self._scored_set()}", POOL_SIZE, index, _bucketed("market_id"))
+    def custom_sets(self) -> SetStore:
+        """Every set that reaches the floor in the one-off market searches, by pool, size and ``limits``."""
+        index = f"{schemas.POOL}, set_size INT, limits STRING"
+        return self._set_store("custom_sets", [*POOL_SIZE, "limits"], index, POOL)
+
+    @property
+    def custom_reports(self) -> GroupTable:
+        """The reports made from those sets, one per market, search and target."""
+        key = f"{schemas.MARKET}, set_size INT, limits STRING, target DOUBLE"
+        index = f"{key}, taken_at TIMESTAMP_NTZ, stored_sets BIGINT"
+        return self._groups("custom_reports", f"{key}, {self._report_line()}", CUSTOM_REPORT, index)
 
     @property
     def live_sets(self) -> UpsertTable:
@@ -125,8 +136,9 @@ class Warehouse:
 
     @property
     def pool_reports(self) -> GroupTable:
-        """The report of every pool and tier."""
-        return self._groups("pool_reports", f"{_POOL_TIER}, {self._report_line()}", POOL_TIER, _POOL_TIER)
+        """The report of every pool and tier. The index says which run wrote it, from which sets and for what target."""
+        index = f"{_POOL_TIER}, ranked_in INT, target_score DOUBLE, fingerprint BIGINT"
+        return self._groups("pool_reports", f"{_POOL_TIER}, {self._report_line()}", POOL_TIER, index)
 
     @property
     def published(self) -> GroupTable:
@@ -146,10 +158,9 @@ class Warehouse:
         return self._groups("request_reports", rows, ["request_id"], _REQUEST_INDEX)
 
     @property
-    def upgrade_sets(self) -> GroupTable:
-        """Every set of each owner's request that reaches the floor."""
-        rows = f"request_id BIGINT, owner_id BIGINT, {self._scored_set(_OFFERED_OR_OWNED)}"
-        return self._set_store("upgrade_sets", rows, ["request_id"], _REQUEST_INDEX, _bucketed("request_id"))
+    def upgrade_sets(self) -> SetStore:
+        """Every set of each owner's request that reaches the floor. Those of the market alone are stored once."""
+        return self._set_store("upgrade_sets", ["request_id"], _REQUEST_INDEX, ["request_id"])
 
     @property
     def upgrade_reports(self) -> GroupTable:
@@ -164,12 +175,10 @@ class Warehouse:
         return self._groups("pinned_reports", rows, ["request_id"], _REQUEST_INDEX)
 
     @property
-    def search_sets(self) -> GroupTable:
+    def search_sets(self) -> SetStore:
         """Every set of each distinct requested search that reaches the floor. The index says what was searched."""
-        rows = f"search_id BIGINT, {self._scored_set(_OFFERED_OR_OWNED)}"
-        terms = "set_size INT, min_dps DOUBLE, max_price BIGINT, owner_id BIGINT, score_floor INT"
-        index = f"search_id BIGINT, {schemas.POOL}, {terms}"
-        return self._set_store("search_sets", rows, ["search_id"], index, _bucketed("search_id"))
+        index = f"search_id BIGINT, {schemas.POOL}, set_size INT, min_dps DOUBLE, max_price BIGINT, owner_id BIGINT"
+        return self._set_store("search_sets", ["search_id"], index, ["search_id"])
 
     @property
     def search_reports(self) -> GroupTable:
@@ -180,7 +189,8 @@ class Warehouse:
     @property
     def inventory_lines(self) -> Table:
         """The inventory lines seen by the stream, bucketed by owner."""
-        return self._log("inventory_lines", schemas.INPUTS["inventory_lines"], partitions=_bucketed("owner_id"))
+        rows = schemas.INPUTS["inventory_lines"]
+        return self._log("inventory_lines", rows, bucket_by=["owner_id"], bucket_rows=BUCKET_LINES)
 
     @property
     def set_log(self) -> Table:
@@ -254,10 +264,6 @@ class Warehouse:
         rows = f"request_id BIGINT, item_id STRING, {match}"
         return self._keyed("alerts", rows, ["request_id", "item_id"], prefer=["first_seen", "row_id"])
 
-    def _scored_set(self, row_type: str = "BIGINT") -> str:
-        members = _per_slot(self.width, row=row_type, item="STRING", contract="STRING")
-        return f"{members}, score DOUBLE, total_cpu DOUBLE, total_price BIGINT"
-
     def _report_line(self) -> str:
         members = _per_slot(self.width, item="STRING")
         return f"set_rank INT, {members}, score DOUBLE, total_cpu DOUBLE, contracts STRING, total_price BIGINT"
@@ -268,8 +274,13 @@ class Warehouse:
     def _keyed(self, name: str, schema: str, key: Sequence[str], **options) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key=key, **options)
 
-    def _set_store(self, name: str, schema: str, key: Sequence[str], index: str, levels: dict[str, str]) -> GroupTable:
-        return self._groups(name, schema, key, index, file_format=files.FINE_PARQUET, partitions=levels)
+    def _listing_table(self, name: str, key: Sequence[str], **options) -> ListingTable:
+        path, layout = f"{self.folder}/{name}", {"key": key, "bucket_by": key, "bucket_rows": BUCKET_LINES}
+        return ListingTable(self.spark, path, _LISTING, files.SPLITTABLE_CSV, _LOADED_POOL, **layout, **options)
+
+    def _set_store(self, name: str, key: Sequence[str], index: str, bucket_by: Sequence[str]) -> SetStore:
+        layout = {"key": key, "bucket_by": bucket_by, "bucket_rows": BUCKET_SETS}
+        return SetStore(self.spark, f"{self.folder}/{name}", set_schema(self.width), index_schema=index, **layout)
 
     def _groups(self, name: str, schema: str, key: Sequence[str], index_schema: str, **options) -> GroupTable:
         return GroupTable(self.spark, f"{self.folder}/{name}", schema, key=key, index_schema=index_schema, **options)

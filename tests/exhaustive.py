@@ -6,6 +6,7 @@ Each ``check_<query>`` takes the query's rows and the input tables, and asserts
 from __future__ import annotations
 
 import itertools
+import json
 import math
 from collections import defaultdict
 from datetime import timedelta
@@ -17,9 +18,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import run_sql
+
+ITEM = itemgetter("item_id")
 POOL = itemgetter("market_id", "category", "taken_at")
 MARKET = itemgetter("market_id", "category")
 WEIGHTS = np.exp(-((np.arange(8) / 2.67) ** 2))
+ADDITIVE = (1.0, 0.869, 0.571, 0.283)
 
 
 class Set(NamedTuple):
@@ -533,3 +538,69 @@ def check_set_price_forecast(rows, data: Data) -> None:
         )
         assert model <= naive
         assert 0.7 <= np.mean((column(rows, "low_price") <= actual) & (actual <= column(rows, "high_price"))) <= 0.9
+
+
+def check_listing_extra_fields(rows: list[dict], data: Data) -> None:
+    known = "id type_id module_name static price_prediction price_prediction_date attributes contract".split()
+    kinds = {str: "string", bool: "boolean", dict: "object", list: "array", int: "number", float: "number"}
+    bodies, expected = {row["fetch_id"]: row["body"] for row in data.table("payloads")}, []
+    for line in run_sql("feed_listings", data.folder).to_pylist():
+        for field, value in json.loads(bodies[line["fetch_id"]])[line["pos"] - 1].items():
+            if field not in known and value is not None:
+                kind, terms = kinds[type(value)], itemgetter("item_id", "contract_id", "price")(line)
+                forms = value if kind == "string" else None, float(value) if kind == "number" else None, value
+                expected.append((*POOL(line), line["pos"], field, *terms, kind, *forms))
+    assert_rows([row | {"json_value": json.loads(row["json_value"])} for row in rows], expected, 5)
+
+
+def additive_sums(values) -> np.ndarray:
+    """The weighted sum of each row of four values."""
+    best_first = -np.sort(-np.asarray(values))
+    return np.floor(sum(best_first[..., rank] * weight for rank, weight in enumerate(ADDITIVE)) * 1e6 + 0.5) / 1e6
+
+
+def lowest_additive_price(required: list[dict], optional: list[dict], limits: dict) -> int | None:
+    """Try the sets in order of their dearest optional item, until that alone is too dear."""
+    items, free = [*required, *sorted(optional, key=itemgetter("price"))], 4 - len(required)
+    damages, rofs, prices = (np.array([item[name] for item in items]) for name in ("damage", "rof", "price"))
+    found, fixed = [], tuple(range(len(required)))
+    for last in range(len(required), len(items)) if free > 0 else [None] * (free == 0):
+        if last is None:
+            sets = np.array([fixed])
+        elif found and prices[last] + prices[prices < 0].sum() > min(found):
+            break
+        else:
+            others = itertools.combinations(range(len(required), last), free - 1)
+            sets = np.array([(*fixed, *some, last) for some in others], int).reshape(-1, 4)
+        is_valid = additive_sums(damages[sets]) >= limits["min_damage"]
+        is_valid &= additive_sums(rofs[sets]) >= limits["min_rof"]
+        found += sorted(prices[sets[is_valid]].sum(axis=1).tolist())[:1]
+    return min((price for price in found if limits["max_price"] is None or price <= limits["max_price"]), default=None)
+
+
+def check_inventory_purchase_plan(rows: list[dict], data: Data) -> None:
+    sheet, limits = itemgetter("owner_id", "category"), {row["category"]: row for row in data.table("inventory_limits")}
+    sheets = grouped(run_sql("parse_inventory", data.folder).to_pylist(), sheet)
+    assert sorted(map(sheet, rows)) == sorted(key for key in sheets if key[1] in limits)
+    on_sale = [offer | {"rof": 100 * (1 - offer["rof"])} for pool in data.current.values() for offer in pool]
+    priced = [offer for offer in on_sale if offer["price"] > 0]
+    priced = firsts(priced, itemgetter("category", "item_id"), itemgetter("price", "row_id"))
+    cheapest = grouped(priced, itemgetter("category"))
+    for row in rows:
+        lines, own_limits = grouped(sheets[sheet(row)], itemgetter("status")), limits[row["category"]]
+        usable = lines["required"] + lines["optional"]
+        supply = [offer for offer in cheapest[row["category"]] if offer["item_id"] not in {*map(ITEM, usable)}]
+        assert row["sheet_price"] == lowest_additive_price(lines["required"], lines["optional"], own_limits)
+        assert row["total_price"] == lowest_additive_price(lines["required"], lines["optional"] + supply, own_limits)
+        if row["total_price"] is None:
+            assert {row[name] for name in ("line_ids", "offer_ids", "weighted_damage", "weighted_rof")} == {None}
+            continue
+        members = []
+        for name, items in (("line_ids", usable), ("offer_ids", supply)):
+            chosen = [item for item in items if str(item["row_id"]) in row[name].split(",")]
+            assert row[name] == ",".join(map(str, sorted(item["row_id"] for item in chosen)))
+            members += chosen
+        assert len(members) == 4 and all(line in members for line in lines["required"])
+        assert row["total_price"] == sum(member["price"] for member in members)
+        for name in ("damage", "rof"):
+            assert row[f"weighted_{name}"] == additive_sums(column(members, name)) >= own_limits[f"min_{name}"]

@@ -10,7 +10,7 @@ from setsearch import cli
 from setsearch.functions.slots import set_identity
 from setsearch.operators.pools import current_listings
 from setsearch.operators.tiers import tier_search
-from setsearch.plans import buying, history, inventories, refresh, reports, requests, searches
+from setsearch.plans import custom_searches, history, inventories, refresh, reports, requests, searches
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
 from tests.exhaustive import POOL, grouped
@@ -90,7 +90,7 @@ def test_a_custom_search_applies_each_of_its_terms(spark, tmp_path):
     left_out = [listing(4, 4, dps=29.9), listing(5, 5, price=100_000_001), listing(6, 6, damage=1.01, rof=0.99)]
     folder = write_tables(tmp_path, listings=pool(0) + left_out)
     terms = {"min_dps": 30.0, "max_price": 100_000_000, "target_score": 3450.0}
-    found = buying.custom_market_sets(spark, folder, "HeatSink", 4, **terms)
+    found = custom_searches.custom_market_sets(spark, folder, "HeatSink", 4, **terms)
     assert tuples(found, "members") == [("item/0/,item/1/,item/2/,item/3/",)]
 
 

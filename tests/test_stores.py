@@ -6,28 +6,18 @@ from datetime import timedelta
 import pytest
 
 from setsearch.operators.pricing import priced_offers
-from setsearch.plans import buying, inventories, refresh, reports, requests, searches, stored_searches
+from setsearch.plans import custom_searches, inventories, refresh, reports, requests, searches, stored_searches
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
 from setsearch.streaming.feed import stream_cheapest_sets, stream_listing_ingest
 from tests.exhaustive import all_sets
-from tests.made_up import START, answer, dirty_tables, listing, payload, pool, settings
+from tests.made_up import START, answer, dirty_tables, graded_pool, payload, pool, settings, tier
 from tests.support import session_settings, tuples, write_tables
 
 LATER = START + timedelta(1)
 ASKED = {"market_id": 1, "category": "HeatSink", "requested_at": START, "set_size": 4}
 
 
-def tier(name: str, **terms) -> dict:
-    limits = {"min_dps": 0.0, "max_price": 10**10, "score_floor": 3350, "target_score": 3350}
-    return {"tier_name": name, "category": "HeatSink", "set_size": 4, **limits, **terms}
-
-
-def graded_pool(count: int, **values) -> list[dict]:
-    """Listings that get stronger and dearer row by row, so that only some of their sets reach the floor."""
-    return [listing(row, row, damage=1.09 + row / 500, price=1_000 + row**2, **values) for row in range(count)]
-
-
 def brute_force(spark, folder: str, least: float, owned=()) -> list:
     tables = Tables(spark, folder, "HeatSink")
     offers = [row.asDict() for row in priced_offers(tables.listings).where("market_id = 1").sort("row_id").collect()]
@@ -70,8 +60,9 @@ def test_stored_one_off_searches_are_reported_again_without_their_listings(spark
     assert summary(full) == [(search, target, 5, 5) for search in (1, 2) for target in (3350, 3400, 3450)]
     assert summary(bare, max_price=10**9, targets=[3400.0]) == [(2, 3400, 0, 0)]
     assert summary(bare, reuse_sets=True, targets=[9000.0]) == [(1, 9000, 5, 0), (2, 9000, 0, 0)]
-    assert buying.custom_market_sets(spark, full, target_score=9000.0, out_dir=out).isEmpty()
-    assert buying.custom_market_sets(spark, bare, target_score=3400.0, out_dir=out, reuse_sets=True).count() == 5
+    assert custom_searches.custom_market_sets(spark, full, target_score=9000.0, out_dir=out).isEmpty()
+    again = custom_searches.custom_market_sets(spark, bare, target_score=3400.0, out_dir=out, reuse_sets=True)
+    assert again.count() == 5
 
 
 def test_after_a_change_of_tiers_a_rerun_of_each_publishing_job_equals_a_fresh_run(spark, tmp_path):
@@ -165,18 +156,16 @@ def test_a_stream_notices_that_its_single_file_has_grown(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/landing/payloads/rows").count() == 2
 
 
-def test_one_pool_and_tier_is_read_from_its_own_folder_and_batch(spark, tmp_path, capsys):
+def test_one_pool_and_tier_is_read_from_its_own_batch_and_lot(spark, tmp_path, capsys):
     weeks = [row for week in range(3) for row in pool(10 * week, 4 + week, taken_at=LATER + timedelta(7 * week))]
-    folder, out = write_tables(tmp_path / "in", listings=weeks, **settings()), tmp_path / "out"
-    for _ in range(2):
-        searches.score_sets(spark, folder, out)
+    out = tmp_path / "out"
+    for name, listings in (("early", weeks[:8] + weeks[9:]), ("whole", weeks)):
+        searches.score_sets(spark, write_tables(tmp_path / name, listings=listings, **settings()), out)
     warehouse = Warehouse(spark, out)
     sets = warehouse.sets.lookup(market_id=1, taken_at=LATER + timedelta(7), tier_name="heat4_b")
     assert sets.count() == 5 and all(warehouse.sets.batches()[1] in path for path in sets.inputFiles())
     sets.explain("formatted")
-    plan = capsys.readouterr().out
-    [pruning] = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
-    assert "= 2024-03-25" in pruning and "= heat4_b" in pruning and "EqualTo(market_id,1)" in plan
+    assert "GreaterThanOrEqual(lot," in capsys.readouterr().out
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         listings = warehouse.given_listings.read()
