@@ -1,43 +1,69 @@
-"""Wordings of common licences under their SPDX ids: one-line notices, standard headers, and the short licences' terms.
+"""Wordings of common licences under their SPDX ids: notices, headers, titles, and the short licences' terms.
 
-For licence files that hold a long licence in full, give the scan a table of full texts, such as the SPDX list.
+A long licence is known here by its title. To compare such files as a whole, give the scan a table of full texts, such
+as the SPDX list.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The names by which notices refer to each licence.
-_NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+# How notices refer to each licence. Here and below, square brackets mark the names: the words that tell a licence from
+# its relatives, and that a passage must have just so.
+_REFERENCES = {
+    "MIT": ["the [MIT] License"],
+    "ISC": ["the [ISC] License"],
+    "Apache-2.0": ["the [Apache] License, Version [2.0]"],
+    "BSD-2-Clause": ["the [BSD] [2-Clause] License"],
+    "BSD-3-Clause": ["the [BSD] [3-Clause] License"],
+    "MPL-1.1": ["the [Mozilla Public License], version [1.1]"],
+    "MPL-2.0": ["the [Mozilla Public License], version [2.0]"],
+    "GPL-2.0": ["the [GNU General Public License], version [2]", "the [GPLv2]"],
+    "GPL-3.0": ["the [GNU General Public License], version [3]", "the [GPLv3]"],
+    "LGPL-2.1": ["the GNU [Lesser General Public License], version [2.1]"],
+    "LGPL-3.0": ["the GNU [Lesser General Public License], version [3]"],
+    "AGPL-3.0": ["the GNU [Affero General Public License], version [3]"],
+    "CC0-1.0": ["[CC0] 1.0 Universal"],
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_REFERENCES |= {
+    f"CC-{code}-4.0": [f"[CC {code} 4.0]", f"a Creative Commons [{terms} 4.0] International License"]
+    for code, terms in _CREATIVE_COMMONS.items()
 }
 _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}
-    as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later
-    version."""
+# Each GNU licence's name, version and date.
+_GNU = {
+    "GPL-1.0": ("General Public License", "1", "February 1989"),
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+}
+_GNU_TITLE = "[GNU {0}] [Version {1}], {2}"
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
+    [GNU {0}] as published by the Free Software Foundation, either [version {1}] of the License, or (at your option) any
+    later version."""
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
     that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
     this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
     copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
     provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
-    endorse or promote products derived from this software without specific prior written permission."""
+    [endorse or promote] products derived from this software without specific prior written permission."""
 _BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or
     implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
     particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
@@ -51,38 +77,39 @@ _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obta
     Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-    compliance with the License. You may obtain a copy of the License at"""
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-    MPL was not distributed with this file, You can obtain one at"""
+_APACHE_HEADER = """Licensed under the [Apache] License, Version [2.0] (the "License"); you may not use this file except
+    in compliance with the License. You may obtain a copy of the License at"""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]. If a copy of
+    the MPL was not distributed with this file, You can obtain one at"""
 
 # Reserving all rights grants nothing, and often stands above the terms of a licence, which then prevails.
 NO_GRANT = "LicenseRef-All-Rights-Reserved"
+# Something is stated, but under a name or version that no template has.
+UNKNOWN = "LicenseRef-Unknown"
 
-TEMPLATES = [
-    *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+_WORDINGS = [
+    *((spdx, notice.format(name)) for spdx, names in _REFERENCES.items() for name in names for notice in _NOTICES),
+    *((spdx, f"SPDX-License-Identifier: [{spdx}]") for spdx in _REFERENCES),
+    *((spdx, wording.format(*facts)) for spdx, facts in _GNU.items() for wording in (_GNU_TITLE, _GNU_HEADER)),
     ("MIT", _MIT_GRANT),
     ("ISC", _ISC_GRANT),
     ("Apache-2.0", _APACHE_HEADER),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Apache-2.0", "[Apache] License Version [2.0], January 2004 http://www.apache.org/licenses/"),
     ("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_TERMS} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
+    ("MPL-1.1", "[Mozilla Public License] Version [1.1]"),
+    ("MPL-2.0", "[Mozilla Public License] Version [2.0]"),
     ("MPL-2.0", _MPL_HEADER),
-    ("GPL-2.0", _GNU_HEADER.format("General Public License", 2)),
-    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
-    ("GPL-3.0", _GNU_HEADER.format("General Public License", 3)),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("LGPL-3.0", _GNU_HEADER.format("Lesser General Public License", 3)),
-    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
-    ("AGPL-3.0", _GNU_HEADER.format("Affero General Public License", 3)),
-    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("CC0-1.0", "[CC0] 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (NO_GRANT, "All rights reserved."),
 ]
+TEMPLATES = [(spdx, re.sub(r"[\[\]]", "", wording)) for spdx, wording in _WORDINGS]
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text``, one row per wording."""
-    rows = (F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text")) for spdx, text in TEMPLATES)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    """``license``, ``text`` and ``names``, one row per wording."""
+    names = (re.findall(r"\[(.+?)]", wording) for _, wording in _WORDINGS)
+    rows = [{"license": spdx, "text": text, "names": own} for (spdx, text), own in zip(TEMPLATES, names, strict=True)]
+    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<license: string, text: string, names: array<string>>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))

@@ -1,9 +1,10 @@
 """Licence scans, in Spark's own functions: TF-IDF cosine against templates, then inheritance down the directory tree.
 
-A *header* is any sentence, line, paragraph or comment block that speaks of rights, wherever in the file it stands. A
-licence file that does so is also compared as a whole. Around each cue, a window of a template's length is compared with
-that licence too, so other words on the line hide no notice. Each distinct passage is scored once, however many files
-have it.
+A *passage* is any sentence, line, paragraph or comment block, wherever in the file it stands, and the whole of a
+licence file. It matches a template if it is similar enough and has the template's *cue*: the long word of it that most
+templates share. Around each cue, a window of the template's length is compared too, so other words on the line hide no
+notice. A match counts for its licence only if the name and version agree, and otherwise for an unknown one. Each
+distinct passage is scored once, however many files have it.
 """
 
 from __future__ import annotations
@@ -11,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setsearch.llm.license_templates import NO_GRANT, default_templates
-from setsearch.runtime import BROADCAST_ROWS, broadcast_if_small, join_summary, materialize
-
-# A passage speaks of rights if it has one of these, in lower case.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "released under", "public domain")
+from setsearch.llm.license_templates import NO_GRANT, UNKNOWN, default_templates
+from setsearch.runtime import BROADCAST_ROWS, join_summary, materialize
 
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|go|rs|rb|java|c|h|cpp)$)[a-z0-9]+)*$"
 _TERM = r"[0-9]++(?:\.[0-9]++)?+|\p{L}[\p{L}0-9]*+"
 _BLANK_LINE = r"\n[ \t\r#*/;%-]*+\n"
 # No sentence ends before a number, as in "v. 2.0".
 _SENTENCE_END = r"[.!?]\s++(?![0-9])"
-_CUE_TERM = "|".join(cue.split()[0] for cue in CUES)
+_DENIAL = r"\b(not|never|no longer)\s+(covered\s+by|(licen[cs]ed|released|distributed)\s+under)\b([^.;,\n]|\.\d)*+"
+_LONG_WORD = 7
+# The start of a passage that is a whole licence file, which comes before all its parts.
+_WHOLE = 0
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+[#*/;%-].*+\R?+)++"
 
 
@@ -30,41 +31,56 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     """The licence of each row of ``files`` (``doc_id``, ``repo``, ``path``, ``text``).
 
     Returns the first three, with ``license``, its ``similarity``, its ``origin`` and the ``license_path`` of the file
-    that states it. A file's own best match comes first (origin ``header`` or ``license file``). Otherwise it inherits
-    from the nearest directory above it in its ``repo`` that has a recognised licence file (``inherited``); otherwise
-    all four are null. Ties go to the first licence, then path, by name. A row with a null ``repo`` or ``path`` neither
-    inherits nor passes on, a null text states nothing, and repeated rows are all kept.
-
-    ``templates`` has a ``license`` and a ``text`` for each wording.
+    that states it. An ordinary file has its best match (origin ``header``). A licence file, which may well quote other
+    licences, has the one that it is as a whole, or else the first that it states, or else an unknown one (``license
+    file``). Other files inherit from the nearest directory above them in their ``repo`` that has a licence file
+    (``inherited``); otherwise all four are null. A denial, as in "not licensed under", states nothing. Ties go to the
+    first licence, then path, by name. A row with a null ``repo`` or ``path`` neither inherits nor passes on, a null
+    text states nothing, and repeated rows are all kept.
+
+    ``templates`` has a ``license`` and a ``text`` for each wording, and may list the ``names`` that must agree. By
+    default these are the words and numbers of the licence's id that the text has.
     """
+    templates = materialize(default_templates(files.sparkSession) if templates is None else templates)
+    shapes = materialize(_shapes(templates))
+    cues = sorted(shapes.agg(F.collect_set("term")).first()[0])
+    cues = [cue for cue in cues if not any(other in cue for other in cues if other != cue)]
+
     path = F.array_join(F.filter(F.split("path", "/"), lambda step: ~step.isin("", ".")), "/")
     is_licence_file = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False))
-    found = {"is_licence_file": is_licence_file, "passages": _passages(F.col("text"), is_licence_file)}
+    found = {"is_licence_file": is_licence_file, "passages": _passages(F.col("text"), is_licence_file, cues)}
     files = files.select("doc_id", "repo", path.alias("path"), F.lower("text").alias("text"))
     files = materialize(files.withColumns(found).drop("text"))
 
     # Files with the same passages share one verdict. Those without any get keys that spread them evenly.
     evidence = F.when(F.size("passages") > 0, F.xxhash64("passages")).otherwise(F.xxhash64("doc_id", "repo", "path"))
     files = files.withColumn("evidence", evidence)
-    stated = files.select("evidence", F.explode("passages").alias("text"))
-    templates = default_templates(files.sparkSession) if templates is None else templates
+    stated = files.select("evidence", F.inline("passages"))
     passages = stated.select("text").distinct()
-    matches = match_templates(passages, templates).unionByName(_match_windows(passages, templates))
+    parts = stated.where(F.col("start") != _WHOLE).select("text").distinct()
+    matches = match_templates(passages, templates).unionByName(_match_windows(parts, templates, shapes))
     matches = matches.where(F.col("similarity") >= min_similarity)
-    stated = stated.select("evidence", F.xxhash64("text").alias("passage")).distinct()
-    verdicts = _best(join_summary(stated, matches, ["passage"]), ["evidence"])
-    return _inherit(materialize(join_summary(files.drop("passages"), verdicts, ["evidence"], "left")))
+    matches = matches.withColumn("license", F.when(F.col("is_named"), F.col("license")).otherwise(UNKNOWN))
+    stated = stated.select("evidence", "start", F.xxhash64("text").alias("passage")).distinct()
+    statements = join_summary(stated, _best(matches, ["passage"]), ["passage"])
+    verdicts = _best(statements, ["evidence"], F.col("license") == NO_GRANT, F.col("start"))
+    judged = join_summary(files.drop("passages"), verdicts, ["evidence"], "left")
+    at_least_unknown = F.coalesce("license", F.when(F.col("is_licence_file"), UNKNOWN))
+    return _inherit(materialize(judged.withColumn("license", at_least_unknown)))
 
 
 def match_templates(passages: DataFrame, templates: DataFrame, by_license: bool = False) -> DataFrame:
     """The cosine ``similarity`` of each distinct ``text``, as its hash ``passage``, to each template it has terms of.
 
     A term weighs (1 + ln count) × (1 + ln((1 + templates) / (1 + templates with the term))). Terms that no template has
-    weigh most, so foreign words lower a passage's similarity. With ``by_license``, each row names the one ``license``
-    whose templates it is compared with, and the hash covers that name too.
+    weigh most, so foreign words lower a passage's similarity. ``is_named`` tells whether the text has all the
+    template's names. With ``by_license``, each row names the one ``license`` whose templates it is compared with, and
+    the hash covers that name too.
     """
-    templates = templates.select("license", F.lower("text").alias("text")).dropna().distinct()
-    templates = materialize(templates.withColumn("template", F.xxhash64("license", "text")))
+    in_id = F.array_intersect(_terms("license"), _terms("text"))
+    names = F.transform(F.coalesce("names", in_id) if "names" in templates.columns else in_id, _spelt).alias("names")
+    templates = templates.select("license", F.lower("text").alias("text"), names).dropna().distinct()
+    templates = materialize(templates.withColumn("template", F.xxhash64(*templates.columns)))
     template_count = templates.count()
     postings = materialize(_term_counts(templates, "template", "license"))
     is_small = postings.count() <= BROADCAST_ROWS
@@ -86,25 +102,37 @@ def match_templates(passages: DataFrame, templates: DataFrame, by_license: bool
     named = ["license"] if by_license else []
     passages = passages.select("text", *named).distinct().withColumn("passage", F.xxhash64("text", *named))
     vectors = weighted(_term_counts(passages, "passage", *named))
+    is_named = F.forall("names", lambda name: F.col("spelt").contains(name)).alias("is_named")
     return (
         vectors.join(lookup(index), ["term", *named])
         .groupBy("passage", "template", "license")
         .agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
         .join(norms(vectors, "passage"), "passage")
-        .select("passage", "license", F.round(F.col("product") / F.col("norm"), 9).alias("similarity"))
+        .join(passages.select("passage", _spelt("text").alias("spelt")), "passage")
+        .join(lookup(templates.select("template", "names")), "template")
+        .select("passage", "license", F.round(F.col("product") / F.col("norm"), 9).alias("similarity"), is_named)
     )
 
 
-def _match_windows(passages: DataFrame, templates: DataFrame) -> DataFrame:
+def _shapes(templates: DataFrame) -> DataFrame:
+    """Each template's cue as ``term``, with its ``license``, its ``length`` and each ``offset`` of the cue."""
+    template = F.xxhash64("license", "text").alias("template")
+    uses = templates.dropna(subset=["license", "text"]).select(template, "license", _terms("text").alias("terms"))
+    uses = uses.select("*", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+    spreads = uses.groupBy("term").agg(F.count_distinct("template").alias("spread"))
+    fitness = F.struct(F.least(F.length("term"), F.lit(_LONG_WORD)), "spread", "term")
+    cues = uses.join(spreads, "term").groupBy("template").agg(F.max(fitness)["term"].alias("term"))
+    return uses.join(cues, ["template", "term"]).select("license", "length", "offset", "term").distinct()
+
+
+def _match_windows(passages: DataFrame, templates: DataFrame, shapes: DataFrame) -> DataFrame:
     """As ``match_templates``, for the words that a template covers when its cue is laid on the same one in a passage.
 
     A window is compared only with the licence that it was cut for, so a licence's bare name is not taken for a notice.
     """
     terms = F.col("terms")
-    shapes = templates.select("license", _terms("text").alias("terms"))
-    shapes = shapes.select("license", F.size(terms).alias("length"), F.posexplode(terms).alias("offset", "term"))
-    shapes = broadcast_if_small(shapes.where(F.col("term").rlike(_CUE_TERM)).dropna().distinct())
-    longest = shapes.agg(F.max("length")).first()[0] or 1
+    longest, shape_count = shapes.agg(F.coalesce(F.max("length"), F.lit(1)), F.count("*")).first()
+    shapes = shapes.hint("broadcast" if shape_count <= BROADCAST_ROWS else "rebalance")
 
     # Stretches overlap by the longest template, so that no cue has to carry all words of a long passage with it.
     words = passages.select(F.xxhash64("text").alias("source"), F.explode(F.array(_terms("text"))).alias("terms"))
@@ -113,30 +141,42 @@ def _match_windows(passages: DataFrame, templates: DataFrame) -> DataFrame:
     cues = words.select("source", stretches.alias("terms")).select("*", F.posexplode(terms).alias("place", "term"))
     start = F.col("place") - F.col("offset")
     windows = (
-        cues.where(F.col("term").rlike(_CUE_TERM))
-        .join(shapes, "term")
+        cues.join(shapes, "term")
         .where(start.between(0, F.size(terms) - F.col("length")))
         .select("source", "license", F.array_join(F.slice(terms, start + 1, F.col("length")), " ").alias("text"))
     )
     matches = match_templates(windows, templates, by_license=True)
     sources = windows.select("source", F.xxhash64("text", "license").alias("passage"))
-    best = matches.groupBy("passage", "license").agg(F.max("similarity").alias("similarity"))
-    return join_summary(sources, best, ["passage"]).select(F.col("source").alias("passage"), "license", "similarity")
+    best = matches.groupBy("passage", "license", "is_named").agg(F.max("similarity").alias("similarity"))
+    return join_summary(sources, best, ["passage"]).drop("passage").withColumnRenamed("source", "passage")
 
 
-def _passages(text: Column, is_licence_file: Column) -> Column:
+def _passages(text: Column, is_licence_file: Column, cues: list[str]) -> Column:
+    """The passages that have a cue, each as its ``text`` without denials and, in a licence file, its ``start``."""
+
     def has_cue(passage: Column) -> Column:
-        return F.array_contains(F.array(*(passage.contains(cue) for cue in CUES)), True)
+        return F.array_contains(F.array(F.lit(False), *(passage.contains(cue) for cue in cues)), True)
+
+    def placed(passage: Column, start: Column) -> Column:
+        return F.struct(F.regexp_replace(passage, _DENIAL, "").alias("text"), start.alias("start"))
 
-    whole = F.when(is_licence_file, F.array(text)).otherwise(F.array())
+    whole = F.when(is_licence_file, F.array(placed(text, F.lit(_WHOLE)))).otherwise(F.array())
     comment_blocks = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
     parts = F.filter(F.concat(F.split(text, "\n"), F.split(text, _BLANK_LINE), comment_blocks), has_cue)
     parts = F.flatten(F.transform(parts, lambda part: F.array_append(F.split(part, _SENTENCE_END), part)))
-    return F.when(has_cue(text), F.array_union(F.filter(parts, has_cue), whole)).otherwise(F.array())
+    parts = F.array_distinct(F.filter(parts, has_cue))
+    parts = F.transform(parts, lambda part: placed(part, F.when(is_licence_file, F.position(part, text)).otherwise(1)))
+    return F.when(has_cue(text), F.concat(parts, whole)).otherwise(F.array())
+
+
+def _terms(text: str | Column) -> Column:
+    """Words and numbers in lower case. Version 2.0 is version 2."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"(?<=[0-9])\.0\b", ""), F.lit(_TERM), 0)
 
 
-def _terms(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+def _spelt(text: str | Column) -> Column:
+    """The terms, each between spaces, so that one such text contains another only term for term."""
+    return F.concat(F.lit(" "), F.array_join(_terms(text), " "), F.lit(" "))
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
@@ -144,8 +184,8 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _best(matches: DataFrame, keys: list[str], *first: Column, carried: tuple[str, ...] = ()) -> DataFrame:
-    """The best match for each key: least by ``first``, then a grant before a bare reservation, then most similar."""
-    ranks = (*first, F.col("license") == NO_GRANT, -F.col("similarity"))
+    """The best match for each key: least by ``first``, then known, unknown or bare reservation, then most similar."""
+    ranks = (*first, F.col("license") == NO_GRANT, F.col("license") == UNKNOWN, -F.col("similarity"))
     fields = ("license", "similarity", *carried)
     best = matches.groupBy(*keys).agg(F.min(F.struct(*ranks, *fields)).alias("best"))
     return best.select(*keys, *(f"best.{name}" for name in fields))
@@ -155,9 +195,9 @@ def _inherit(files: DataFrame) -> DataFrame:
     """Each distinct directory is joined through its ancestors to the licence files, and then to its own files."""
     steps = F.split("path", "/")
     files = files.withColumn("directory", F.slice(steps, 1, F.size(steps) - 1))
-    sources = files.where(F.col("is_licence_file") & F.col("license").isNotNull())
+    sources = files.where("is_licence_file")
     sources = sources.withColumnsRenamed({"directory": "ancestor", "path": "license_path"})
-    sources = _best(sources, ["repo", "ancestor"], carried=("license_path",))
+    sources = _best(sources, ["repo", "ancestor"], F.col("similarity").isNull(), carried=("license_path",))
 
     ancestors = F.transform(F.sequence(F.lit(0), F.size("directory")), lambda depth: F.slice("directory", 1, depth))
     lineage = files.select("repo", "directory").dropna().distinct().withColumn("ancestor", F.explode(ancestors))

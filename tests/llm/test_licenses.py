@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from setsearch.llm.license_templates import NO_GRANT, TEMPLATES
+from setsearch.llm.license_templates import NO_GRANT, TEMPLATES, UNKNOWN
 from setsearch.llm.licenses import match_templates, scan_licenses
 from setsearch.sources.files import literal_rows
 from tests.llm.corpus import ODD_TEXTS, in_order, plan_of, prose
@@ -74,6 +74,35 @@ def test_notices_are_recognised_among_other_words_of_their_line(spark):
     assert in_order(scan_licenses(tree), "license")[:-1] == [name for _, name in cases]
 
 
+def test_names_and_versions_must_agree_and_a_licence_file_is_what_it_first_states(spark):
+    # These are made-up abridgements: a real title, and then a quotation of another licence.
+    quoting = f"\n\n{prose(5)}\n\n{APACHE}\n\n{WRAPPED_HEADER}"
+    licence_files = {
+        "MOZILLA PUBLIC LICENSE\n  Version 1.1": "MPL-1.1",
+        "\n GNU GENERAL PUBLIC LICENSE\n Version 1, February 1989": "GPL-1.0",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991": "LGPL-2.0",
+        "All rights reserved.\n\nGNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999": "LGPL-2.1",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 9, 29 June 2007": UNKNOWN,
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
+    }
+    headers = {
+        "This work is licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under CC BY-NC-ND 2.5.": UNKNOWN,
+        "This file is not licensed under the MIT License. All rights reserved.": NO_GRANT,
+        "It is no longer released under the GPLv2, but licensed under the MIT License.": "MIT",
+        WRAPPED_HEADER.replace("version 2", "version 7"): UNKNOWN,
+    }
+    rows = [(None, "LICENSE", title + quoting) for title in licence_files] + [(None, "a.c", text) for text in headers]
+    assert in_order(scan_licenses(files(spark, rows)), "license") == [*licence_files.values(), *headers.values()]
+
+
+def test_own_templates_need_no_legal_words_and_a_whole_file_outranks_its_parts(spark):
+    motto, whole = "Do as you please, friend", f"Do as you please, friend\n\n{prose(6, 300)}"
+    templates = literal_rows(spark, [("Motto", motto), ("Whole", whole), (None, "x")], "license string, text string")
+    rows = [("a", "notes", f"{prose(7)}\n{motto}"), ("b", "LICENSE", whole[:-200]), ("c", "notes", MIT)]
+    assert in_order(scan_licenses(files(spark, rows), templates), "license") == ["Motto", "Whole", None]
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
     nothing = (None, None, None)
     cases = {
@@ -83,7 +112,8 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
         ("r", "lib/LICENSE-MIT", MIT): ("MIT", "license file", "lib/LICENSE-MIT"),
         ("r", "lib/x/y.py", None): ("Apache-2.0", "inherited", "lib/COPYING.txt"),
         ("r", "lib/x/license.py", MIT): ("MIT", "header", "lib/x/license.py"),
-        ("r", "lib/z/LICENSE", "licence to be decided"): ("Apache-2.0", "inherited", "lib/COPYING.txt"),
+        ("r", "lib/z/LICENSE", "licence to be decided"): (UNKNOWN, "license file", "lib/z/LICENSE"),
+        ("r", "lib/z/y.py", "code"): (UNKNOWN, "inherited", "lib/z/LICENSE"),
         ("r", "library/y.py", ""): ("MIT", "inherited", "LICENSE"),
         ("r", None, "code"): nothing,
         ("other", "lib/y.py", "code"): nothing,
