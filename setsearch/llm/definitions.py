@@ -24,8 +24,7 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reachable.doc_id, other FROM reachable JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """

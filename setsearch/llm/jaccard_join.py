@@ -8,7 +8,10 @@
 4. Linked sets share a run within their prefixes. So a class visits only the shards that have one of its prefix runs,
    and each two shards that have visitors for one another are joined in a *cell* (``trie.PrefixTree``).
 
-No task holds more than two shards, and every pair of classes meets in at most one cell.
+No task holds more than two shards. To list or count links, every pair of classes meets in at most one cell, and a
+group of n near copies costs what its n² links cost. Groups need only enough links to connect them. So for a *crowded*
+run, which many shards have, each shard first meets just one of the others. Only where such a run's classes still lie
+in several groups do they meet again, and then no two shards of one large group do. That is exact, and linear in n.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ from setsearch.runtime import join_summary, spread
 SHARD_LOAD = 1 << 18
 # Besides its runs, each set adds this much to the load of its shard, which thereby also bounds the number of sets.
 _SET_LOAD = 512
+# A run is crowded if more shards than this have it in a prefix.
+_FEW_SHARDS = 4
+
+_FOREST = "class_id string, root string, n_links long"
 
 
 class JaccardJoin:
@@ -52,25 +59,26 @@ class JaccardJoin:
         self._sets = written(sets)
         self._classes = written(self._classes_of(self._sets.where(may_link)))
 
-    def groups(self) -> DataFrame:
-        """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of its linked rows.
+    def groups(self, count_links: bool = False) -> DataFrame:
+        """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked for, its ``n_links`` to other rows.
 
         The component's id is the smallest ``doc_id`` that links lead to, the row's own included; nulls are ignored.
         Cells report only a spanning forest and counts, so that the pairs of a large group are never written out.
         """
-        component_id = F.col("leader.doc_id").alias("component_id")
-        return self._grouped().select("doc_id", F.col("size").alias("n_shingles"), component_id, "n_links")
+        columns = ["doc_id", "size AS n_shingles", "leader.doc_id AS component_id"]
+        return self._grouped(count_links).selectExpr(*columns, *(["n_links"] if count_links else []))
 
     def leaders(self) -> DataFrame:
         """The ``identity`` of the first document of each group, and of each document that is in none."""
-        return self._grouped().where(F.col("identity") == F.col("leader")).select("identity")
+        return self._grouped(count_links=False).where(F.col("identity") == F.col("leader")).select("identity")
 
     def links(self) -> DataFrame:
         """All linked pairs of classes: ``class_a`` <= ``class_b``, with their ``overlap`` and ``similarity``.
 
         Each member of one class links with each member of the other. A class is paired with itself if its members link.
         """
-        between = self._in_cells(_list_links, "class_a string, class_b string, overlap long, sizes long")
+        visits = _visits_to_all(self._entries(self._classes))
+        between = self._in_cells(visits, _list_links, "class_a string, class_b string, overlap long, sizes long")
         within = self._classes.where(F.col("copies") > 1).select("class_id", "class_id", "shared", 2 * F.col("size"))
         pairs = between.union(within).where(_reaches("overlap", F.col("sizes"), self._threshold))
         return pairs.withColumn("similarity", F.col("overlap") / (F.col("sizes") - F.col("overlap"))).drop("sizes")
@@ -79,10 +87,13 @@ class JaccardJoin:
         """``doc_id`` and ``class_id`` of the rows that may occur in ``links``."""
         return self._sets.where(F.col("class_id").isNotNull()).select("doc_id", "class_id")
 
-    def _grouped(self) -> DataFrame:
-        """All rows with ``n_links`` and their ``leader``: the least identity that links lead to."""
-        folded = written(self._in_cells(_fold_links, "class_id string, root string, n_links long"))
-        labels = connected_components(folded.select("class_id", "root")).toDF("class_id", "component")
+    def _grouped(self, count_links: bool) -> DataFrame:
+        """All rows with their ``leader``, the least identity that links lead to, and the ``n_links`` that were seen."""
+        if count_links:
+            folded = written(self._in_cells(_visits_to_all(self._entries(self._classes)), _fold_links, _FOREST))
+            labels = _components(folded)
+        else:
+            folded, labels = self._spanning_forest()
         own_links = F.when(_reaches("shared", 2 * F.col("size"), self._threshold), F.col("copies") - 1).otherwise(0)
         linked = (
             self._classes.select("class_id", "first", own_links.alias("n_links"))
@@ -120,28 +131,55 @@ class JaccardJoin:
             .withColumn("home", F.array_min(alike["run_id"]))
         )
 
-    def _in_cells(self, report: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
-        """Send each class to its cells, and ``report`` on each cell."""
-        load = F.sum(F.size("runs") + _SET_LOAD)
-        salts = self._classes.groupBy("home").agg(F.ceil(load / self._shard_load).alias("salts"))
-        entries = join_summary(self._classes, salts, ["home"]).select(
-            "class_id",
-            F.xxhash64("home", F.pmod(F.xxhash64("class_id"), "salts")).alias("shard"),
-            F.explode(F.slice(F.col("runs.run_id"), 1, F.col("prefix"))).alias("run_id"),
-        )
-        shards = F.sort_array(F.collect_set("shard"))
-        directory = entries.groupBy("run_id").agg(shards.alias("shards"), F.count("*").alias("classes"))
-        routes = (
-            join_summary(entries, directory.where(F.col("classes") > 1), ["run_id"])
-            .groupBy("class_id")
-            .agg(F.min("shard").alias("shard"), F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards"))
-        )
-        visits = (
-            self._classes.join(routes, "class_id")
-            .select("class_id", "copies", "size", "runs", "shard", F.explode("shards").alias("other"))
-            .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-        )
-        cells, threshold = spread(visits, "low", "high").groupBy("low", "high"), self._threshold
+    def _spanning_forest(self) -> tuple[DataFrame, DataFrame]:
+        """Enough folded links to connect every group, and each linked class's ``component``."""
+        entries = self._entries(self._classes)
+        runs = entries.groupBy("run_id").agg(F.count_distinct("shard").alias("shards"), F.min("shard").alias("hub"))
+        hubs = written(runs.where(F.col("shards") > _FEW_SHARDS).drop("shards"))
+        crowded = written(entries.join(hubs, "run_id"))
+        visits = _visits_to_all(entries.join(hubs, "run_id", "left_anti")).union(_visits_to_hubs(crowded))
+        folded = written(self._in_cells(visits, _fold_links, _FOREST))
+        labels = written(_components(folded))
+
+        labelled = crowded.join(labels, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
+        divided = labelled.groupBy("run_id").agg(F.count_distinct("component").alias("groups")).where("groups > 1")
+        open_runs = F.collect_list("run_id").alias("open_runs")
+        unsettled = join_summary(labelled, divided, ["run_id"]).groupBy("class_id", "component").agg(open_runs)
+        unsettled = written(unsettled.join(self._classes.select("class_id", _load().alias("load")), "class_id"))
+        if unsettled.isEmpty():
+            return folded, labels
+        folded = folded.union(written(self._in_cells(self._visits_between_groups(unsettled), _fold_links, _FOREST)))
+        return folded, _components(folded)
+
+    def _visits_between_groups(self, classes: DataFrame) -> DataFrame:
+        """Shard anew: each large group by itself as a ``part``, and the rest together. A part never visits itself."""
+        loads = classes.groupBy("component").agg(F.sum("load").alias("group_load"))
+        is_large = F.col("group_load") > self._shard_load
+        home = F.when(is_large, F.xxhash64("component")).otherwise(F.array_min("open_runs"))
+        placed = {"part": F.when(is_large, F.col("component")).otherwise(""), "home": home}
+        entries = written(self._sharded(join_summary(classes, loads, ["component"]).withColumns(placed), "part"))
+        holders = entries.select("run_id", "part", "shard").distinct()
+        parts = holders.select("run_id", "part").distinct()
+        rivals = parts.join(parts.toDF("run_id", "other_part"), "run_id").where("part = '' OR part != other_part")
+        hosts = rivals.join(holders.toDF("run_id", "other_part", "other"), ["run_id", "other_part"])
+        return join_summary(entries, hosts, ["run_id", "part"]).select("class_id", "shard", "other")
+
+    def _entries(self, classes: DataFrame) -> DataFrame:
+        prefix = F.slice(F.col("runs.run_id"), 1, F.col("prefix"))
+        return self._sharded(classes.select("class_id", "home", _load().alias("load"), prefix.alias("open_runs")))
+
+    def _sharded(self, classes: DataFrame, *kept: str) -> DataFrame:
+        """A row per class and ``run_id`` of its ``open_runs``, with its ``shard``: its ``home``, salted by ``load``."""
+        salts = classes.groupBy("home").agg(F.ceil(F.sum("load") / self._shard_load).alias("salts"))
+        shard = F.xxhash64("home", F.pmod(F.xxhash64("class_id"), "salts")).alias("shard")
+        salted = join_summary(classes, salts, ["home"])
+        return salted.select("class_id", *kept, shard, F.explode("open_runs").alias("run_id"))
+
+    def _in_cells(self, visits: DataFrame, report: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
+        """Send each class to the cells of its ``shard`` with each ``other`` that it visits, and ``report`` on them."""
+        sent = self._classes.select("class_id", "copies", "size", "runs").join(visits.distinct(), "class_id")
+        sent = sent.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+        cells, threshold = spread(sent, "low", "high").groupBy("low", "high"), self._threshold
         return cells.applyInArrow(lambda cell: report(cell, threshold), schema)
 
 
@@ -156,6 +194,28 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return rows.dropDuplicates(["identity"]).join(leaders, "identity", "left_semi").select("row.*")
 
 
+def _load() -> Column:
+    return F.size("runs") + _SET_LOAD
+
+
+def _components(folded: DataFrame) -> DataFrame:
+    return connected_components(folded.select("class_id", "root")).toDF("class_id", "component")
+
+
+def _visits_to_all(entries: DataFrame) -> DataFrame:
+    """Each class visits every shard in which another class has one of its runs."""
+    hosts = entries.groupBy("run_id", F.col("shard").alias("other")).count()
+    visits = join_summary(entries, hosts, ["run_id"]).where("other != shard OR count > 1")
+    return visits.select("class_id", "shard", "other")
+
+
+def _visits_to_hubs(entries: DataFrame) -> DataFrame:
+    """Each class visits its own shard and the ``hub`` of each of its runs, whose classes visit that shard in turn."""
+    outward = entries.select("class_id", "shard", F.explode(F.array("shard", "hub")).alias("other"))
+    spokes = entries.select("run_id", F.col("shard").alias("other")).distinct()
+    return outward.union(join_summary(entries.where("shard = hub"), spokes, ["run_id"]).select(*outward.columns))
+
+
 def _identity(digest: Column) -> Column:
     """What tells documents apart, and orders them: the ``doc_id``, nulls last, and then the digest of the text."""
     doc_id = F.col("doc_id").cast("long")

@@ -72,10 +72,11 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, width, threshold, shar
         low, high = sorted(components[end] for end in pair)
         components = [low if label == high else label for label in components]
     join = JaccardJoin(documents(spark, texts).repartition(5), width, threshold, shard_load)
-    assert in_order(join.groups(), "n_shingles", "component_id", "n_links") == [
+    assert in_order(join.groups(count_links=True), "n_shingles", "component_id", "n_links") == [
         (len(shingles(text, width)), components[doc], sum(doc in pair for pair in expected))
         for doc, text in enumerate(texts)
     ]
+    assert in_order(join.groups(), "component_id") == components
 
     members, links = defaultdict(list), join.links().collect()
     for doc_id, class_id in join.members().collect():
@@ -85,6 +86,22 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, width, threshold, shar
     assert len({link[:2] for link in links}) == len(links) < len(expected)
 
 
+def test_eight_times_the_near_copies_send_about_eight_times_the_rows(spark, monkeypatch):
+    sent, in_cells = [], JaccardJoin._in_cells
+
+    def counted(join, visits, *rest):
+        sent[-1] += visits.distinct().count()
+        return in_cells(join, visits, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_in_cells", counted)
+    for count in (200, 1_600):
+        sent.append(0)
+        copies = [edited(prose(1, 200), seed, 2).replace("edit", f"edit{seed}x") for seed in range(count)]
+        groups = JaccardJoin(documents(spark, copies), shard_load=20_000).groups()
+        assert in_order(groups, "component_id") == [0] * count
+    assert sent[1] <= 10 * sent[0]
+
+
 def test_runs_keep_exact_frequencies_however_the_input_is_sliced(spark):
     docs = documents(spark, ["a b c d x", "a b c d", "a b y", "z"]).coalesce(2)
     for slice_bytes in (1, 1_000):
@@ -104,7 +121,7 @@ def test_copies_and_filled_templates_are_one_class_each(spark):
 
 def test_awkward_and_empty_tables(spark):
     docs = awkward_documents(spark, prose(1))
-    groups = in_order(JaccardJoin(docs).groups(), "doc_id", "component_id", "n_links")
+    groups = in_order(JaccardJoin(docs).groups(count_links=True), "doc_id", "component_id", "n_links")
     assert groups == [(None, 1, 2), (1, 1, 2), (1, 1, 2), (2, 2, 0)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and in_order(kept, "doc_id", "row") == [(1, "clash"), (2, "clash")]
