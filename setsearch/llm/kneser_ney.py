@@ -4,32 +4,35 @@ A word is a run of letters in lower case between two spaces, and contexts do not
 newest character first: the predicted character, then its context backwards. So its lower orders are its prefixes.
 
 Models that are too large to broadcast are split into a *head* of frequent n-grams, and a *tail* that stays in a table.
-Each block of texts then fetches what it needs of the tail by a join, so every n-gram counts at any size.
+The texts then stay where they are. Their distinct n-grams are costed once, by a join with the tail. The costs of the
+most frequent are broadcast, and each text sends only its counts of the others to be joined. So every n-gram counts at
+any size.
 """
 
 from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setsearch.llm.arrays import find, mix, offsets_of, ranges
+from setsearch.llm.arrays import as_lists, count_pairs, find, from_lists, mix, offsets_of, owners, ranges
 from setsearch.llm.pieces import Pieces, python_strings, split_words
-from setsearch.llm.tasks import SLICE_BYTES, Batches, map_batches, text_function
+from setsearch.llm.tasks import Batches, least_in_head, map_batches, sliced, text_function, written
 from setsearch.runtime import join_summary, materialize
 
 # Below the single characters, every model falls back on a uniform choice among about as many as Unicode has letters.
 UNIFORM_BITS = 17
 _ALPHABET_SIZE = 1 << UNIFORM_BITS
-# A block's texts are in memory together with their part of the tail.
-_BLOCK_BYTES = SLICE_BYTES // 2
+# So many distinct n-grams are in memory together with their part of the tail.
+_BLOCK_NGRAMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,14 @@ class Ngrams:
         return sums
 
 
+@dataclass(frozen=True)
+class Tail:
+    """The ``entries`` of all models beyond their heads, and how many costs of n-grams may be broadcast."""
+
+    entries: DataFrame
+    broadcast_costs: int
+
+
 class CharacterModel:
     """One language: P(c | context) = share(c, context) + backoff(context) * P(c | shorter context).
 
@@ -123,7 +134,7 @@ def prefix_hashes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(ngrams), np.stack(contexts)
 
 
-def estimate(occurrences: DataFrame, order: int, max_ngrams: int) -> tuple[dict[int, CharacterModel], DataFrame | None]:
+def estimate(occurrences: DataFrame, order: int, max_ngrams: int) -> tuple[dict[int, CharacterModel], Tail | None]:
     """A head for each ``model`` number and their tail, from how often (``n``) each ``ngram`` occurs in its texts.
 
     Models with up to ``max_ngrams`` n-grams between them have no tail. Otherwise each head gets its equal part of that
@@ -156,45 +167,115 @@ def estimate(occurrences: DataFrame, order: int, max_ngrams: int) -> tuple[dict[
     for number in least_counts:
         own = kept.filter(pc.field("model") == number)
         models[number] = CharacterModel(python_strings(own["ngram"]), _shares(own, discounts[number]), order)
-    return models, _tail(counts.where(~in_head), discounts, order) if max(least_counts.values()) > 1 else None
+    if max(least_counts.values()) == 1:
+        return models, None
+    return models, Tail(_tail(counts.where(~in_head), discounts, order), max_ngrams)
+
+
+def text_bits(models: Sequence[CharacterModel], texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each text under each whole model, and its number of letters and word ends."""
+    ngrams = Ngrams.of(texts, order)
+    hashes = prefix_hashes(ngrams.distinct)
+    return _summed(ngrams, [model.bits(*hashes) for model in models])
 
 
 def apply_models(
     docs: DataFrame,
     heads: dict[int, CharacterModel],
-    tail: DataFrame | None,
+    tail: Tail | None,
     order: int,
-    work: Callable[[list[CharacterModel], pa.Array], pa.Array],
+    work: Callable[[np.ndarray, np.ndarray], pa.Array],
     return_type: str,
     use: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
-    """What ``use`` makes of ``docs`` and a column, which ``work`` computes from the whole models and the ``text``."""
+    """What ``use`` makes of ``docs`` and a column, which ``work`` computes from the ``text_bits`` of their ``text``.
+
+    With a tail, that column is joined in by a digest of the text. Only the columns that ``use`` keeps take part.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(heads)
     if tail is None:
-        return use(docs, text_function(lambda texts: work(list(shared.value.values()), texts), return_type)("text"))
-
-    def wanted_keys(block: pa.Table) -> pa.Table:
-        ngrams = Ngrams.of(block["text"].combine_chunks(), order)
-        keys = pc.unique(np.concatenate(prefix_hashes(ngrams.distinct)).ravel().view(np.int64))
-        return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
+        scored = text_function(lambda texts: work(*text_bits([*shared.value.values()], texts, order)), return_type)
+        return use(docs, scored("text"))
 
-    def results_of(block: pa.Table, entries: pa.Table) -> pa.Table:
-        own = {number: entries.filter(pc.equal(entries["model"], number)) for number in shared.value}
-        models = [head.with_tail(own[number]) for number, head in shared.value.items()]
-        return pa.table({digest: block["digest"], result: work(models, block["text"].combine_chunks())})
+    def results(batches: Batches) -> Batches:
+        for batch in batches:
+            found = work(from_lists(batch["bits"])[1].reshape(len(batch), -1), batch["characters"].to_numpy())
+            yield pa.record_batch({digest: batch["digest"], result: found})
 
     digest, result = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "result"))
     text = F.coalesce("text", F.lit(""))
-    block_count = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _BLOCK_BYTES + 1
-    texts = docs.select(text.alias("text")).distinct()
-    texts = texts.withColumns({"block": F.pmod(F.hash("text"), F.lit(block_count)), "digest": F.sha2("text", 256)})
-    wanted = texts.groupBy("block").applyInArrow(wanted_keys, "asker int, key long")
-    blocks = texts.groupBy("block").cogroup(wanted.join(tail.hint("merge"), "key").groupBy("asker"))
-    results = blocks.applyInArrow(results_of, f"{digest} string, {result} {return_type}")
-    joined = join_summary(docs.withColumn(digest, F.sha2(text, 256)), results, [digest])
+    texts = docs.select(F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
+    totals = _joined_bits(texts, _costs(texts, shared, tail, order), len(heads), tail.broadcast_costs, order)
+    found = written(map_batches(totals, results, f"{digest} binary, {result} {return_type}"))
+    joined = docs.withColumn(digest, F.unhex(F.sha2(text, 256))).join(found, digest)
     return use(joined, F.col(result)).drop(digest, result)
 
 
+def _summed(ngrams: Ngrams, costs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    characters = ngrams.sum_per_text(np.ones(len(ngrams.distinct)))
+    return np.array([*map(ngrams.sum_per_text, costs)]).reshape(len(costs), len(characters)).T, characters
+
+
+def _costs(texts: DataFrame, heads: Broadcast, tail: Tail, order: int) -> DataFrame:
+    """Each distinct n-gram of ``texts`` as its hash ``key``, with its count ``n`` and its ``cost`` under each model."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in sliced(batches):
+            yield pa.record_batch([*Ngrams.of(batch["text"], order).counts()], ["ngram", "n"])
+
+    def hashes_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return prefix_hashes(_code_points(python_strings(block["ngram"]), order))
+
+    def wanted_keys(block: pa.Table) -> pa.Table:
+        keys = pc.unique(np.concatenate(hashes_of(block)).ravel().view(np.int64))
+        return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
+
+    def costed(block: pa.Table, entries: pa.Table) -> pa.Table:
+        hashes = hashes_of(block)
+        models = [head.with_tail(entries.filter(pc.field("model") == number)) for number, head in heads.value.items()]
+        bits = np.column_stack([model.bits(*hashes) for model in models])
+        costs = as_lists(np.arange(len(block) + 1) * len(models), bits.ravel())
+        return pa.table({"key": hashes[0][-1].view(np.int64), "n": block["n"], "cost": costs})
+
+    partial = map_batches(texts.select("text"), count, "ngram string, n long")
+    distinct = written(partial.groupBy("ngram").agg(F.sum("n").alias("n")))
+    blocks = distinct.withColumn("block", F.pmod(F.hash("ngram"), F.lit(distinct.count() // _BLOCK_NGRAMS + 1)))
+    wanted = blocks.groupBy("block").applyInArrow(wanted_keys, "asker int, key long")
+    supplied = blocks.groupBy("block").cogroup(wanted.join(tail.entries.hint("merge"), "key").groupBy("asker"))
+    return written(supplied.applyInArrow(costed, "key long, n long, cost array<double>"))
+
+
+def _joined_bits(texts: DataFrame, costs: DataFrame, model_count: int, broadcast_costs: int, order: int) -> DataFrame:
+    """For each ``digest``: the ``bits`` of its text under each model, and its ``characters``."""
+    is_frequent = F.col("n") >= least_in_head(costs, "n", broadcast_costs // model_count)
+    frequent = costs.where(is_frequent).toArrow().sort_by("key")
+    # The last row stands for whatever is not found.
+    table = np.append(from_lists(frequent["cost"].combine_chunks())[1], np.zeros(model_count)).reshape(-1, model_count)
+    shared = texts.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), table))
+
+    def split(batches: Batches) -> Batches:
+        for batch in sliced(batches):
+            ngrams, (known, known_costs) = Ngrams.of(batch["text"], order), shared.value
+            keys = prefix_hashes(ngrams.distinct)[0][-1].view(np.int64)
+            places = find(known, keys)
+            bits, characters = _summed(ngrams, known_costs[places].T)
+            settled = as_lists(np.arange(len(batch) + 1) * model_count, bits.ravel())
+            is_rare = (places < 0)[ngrams.codes]
+            offsets, rare = ngrams.words.expand(as_lists(offsets_of(is_rare)[ngrams.offsets], ngrams.codes[is_rare]))
+            rows, rare, repeats = count_pairs(owners(np.diff(offsets)), rare, len(keys))
+            whole = pa.table({"digest": batch["digest"], "characters": characters, "settled": settled})
+            uses = pa.table({"digest": batch["digest"].take(rows), "key": keys[rare], "repeats": repeats})
+            yield from pa.concat_tables([whole, uses], promote_options="default").to_batches()
+
+    parts = map_batches(texts, split, "digest binary, characters double, settled array<double>, key long, repeats long")
+    # A text's own row needs nothing from the join, and is only kept from crowding with the others.
+    parts = parts.withColumn("key", F.coalesce("key", F.xxhash64("digest")))
+    joined = parts.join(costs.where(~is_frequent).hint("merge"), "key", "left")
+    shares = [F.coalesce(F.col("settled")[at], F.col("repeats") * F.col("cost")[at]) for at in range(model_count)]
+    bits = F.array(*[F.sum(share) / F.count("characters") for share in shares])
+    return joined.groupBy("digest").agg(bits.alias("bits"), F.max("characters").alias("characters"))
+
+
 def _tail(counts: DataFrame, discounts: dict[int, np.ndarray], order: int) -> DataFrame:
     """For each ``model`` and hash ``key``: its ``share`` as an n-gram, and the shares ``spent`` on it as a context."""
 
@@ -216,9 +297,13 @@ def _shares(counts: pa.Table | pa.RecordBatch, discounts: np.ndarray) -> np.ndar
     return discounted / counts["total"].to_numpy()
 
 
+def _code_points(ngrams: list[str], order: int) -> np.ndarray:
+    return np.array(ngrams, f"<U{order}").view(np.uint32).reshape(-1, order)
+
+
 def _own_hashes(ngrams: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each n-gram and that of its context."""
-    points = np.array(ngrams, f"<U{order}").view(np.uint32).reshape(-1, order)
+    points = _code_points(ngrams, order)
     ngram_hashes, context_hashes = prefix_hashes(points)
     own = np.count_nonzero(points, axis=1) - 1, np.arange(len(points))
     return ngram_hashes[own], context_hashes[own]

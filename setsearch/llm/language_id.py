@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.llm.arrays import as_lists
-from setsearch.llm.kneser_ney import UNIFORM_BITS, CharacterModel, Ngrams, apply_models, estimate, prefix_hashes
+from setsearch.llm.kneser_ney import UNIFORM_BITS, CharacterModel, Ngrams, Tail, apply_models, estimate
 from setsearch.llm.tasks import Batches, map_batches, sliced, struct_of, with_fields
 from setsearch.runtime import materialize
 
@@ -34,7 +34,7 @@ class LanguageIdentifier:
     limits: np.ndarray
     order: int
     numbers: list[int]
-    tail: DataFrame | None
+    tail: Tail | None
 
     @classmethod
     def fit(
@@ -100,11 +100,10 @@ class LanguageIdentifier:
         judge = replace(self, models=[], tail=None)._judge
         return apply_models(docs, dict(zip(self.numbers, self.models)), self.tail, self.order, judge, fields, use)
 
-    def _judge(self, models: list[CharacterModel], texts: pa.Array) -> pa.Array:
-        entropies, characters = cross_entropies(models, texts, self.order)
-        known = (characters > 0) & bool(models)
-        choices, scores = np.full(len(texts), len(models)), np.zeros(len(texts))
-        lowest, rejected = np.zeros(len(texts)), ~known
+    def _judge(self, bits: np.ndarray, characters: np.ndarray) -> pa.Array:
+        entropies, known = cross_entropies(bits, characters), (characters > 0) & bool(self.languages)
+        choices, scores = np.full(len(bits), len(self.languages)), np.zeros(len(bits))
+        lowest, rejected = np.zeros(len(bits)), ~known
         if known.any():
             entropies, characters = entropies[known], characters[known]
             choices[known], lowest[known] = entropies.argmin(axis=1), entropies.min(axis=1)
@@ -117,12 +116,9 @@ class LanguageIdentifier:
         return struct_of(lang_pred=names, score=scores, cross_entropy=pa.array(lowest, mask=~known), rejected=rejected)
 
 
-def cross_entropies(models: list[CharacterModel], texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bits per character of each text under each model, and its number of letters and word ends."""
-    ngrams = Ngrams.of(texts, order)
-    hashes, characters = prefix_hashes(ngrams.distinct), ngrams.sum_per_text(np.ones(len(ngrams.distinct)))
-    bits = np.array([ngrams.sum_per_text(model.bits(*hashes)) for model in models]).reshape(len(models), len(texts))
-    return (bits / np.maximum(characters, 1)).T, characters
+def cross_entropies(bits: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """The bits per character of each text under each model."""
+    return bits / np.maximum(characters, 1)[:, None]
 
 
 def _tolerance(characters: np.ndarray) -> np.ndarray:
@@ -153,16 +149,15 @@ def _with_one_label(labelled: DataFrame) -> DataFrame:
 
 
 def _calibrate(
-    held_out: DataFrame, trials: dict[int, CharacterModel], tail: DataFrame | None, order: int, rate: float
+    held_out: DataFrame, trials: dict[int, CharacterModel], tail: Tail | None, order: int, rate: float
 ) -> dict[int, float]:
     """The limit of each language that has held-out texts. With no other language, twice its median is the least."""
     if not trials:
         return {}
 
-    def scaled_entropies(models: list[CharacterModel], texts: pa.Array) -> pa.Array:
-        entropies, characters = cross_entropies(models, texts, order)
-        scaled = entropies / _tolerance(characters)[:, None]
-        return as_lists(np.arange(len(texts) + 1) * scaled.shape[1], scaled.ravel())
+    def scaled_entropies(bits: np.ndarray, characters: np.ndarray) -> pa.Array:
+        scaled = cross_entropies(bits, characters) / _tolerance(characters)[:, None]
+        return as_lists(np.arange(len(bits) + 1) * scaled.shape[1], scaled.ravel())
 
     def beside_language(rows: DataFrame, entropies: Column) -> DataFrame:
         return rows.select("language", entropies.alias("entropies"))

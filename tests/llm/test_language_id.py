@@ -9,7 +9,7 @@ import pytest
 import regex
 
 from setsearch.llm import kneser_ney
-from setsearch.llm.kneser_ney import prefix_hashes
+from setsearch.llm.kneser_ney import prefix_hashes, text_bits
 from setsearch.llm.language_id import LanguageIdentifier, cross_entropies
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, in_order, prose
 
@@ -50,7 +50,7 @@ def identifier(spark):
 def test_cross_entropy_is_that_of_interpolated_kneser_ney(identifier):
     training = " ".join(prose(seed, 60, "or") for seed in range(1, 120, 2))
     texts = [prose(500, 6, "or"), prose(501, 4, "ka"), "A, Ж!"]
-    entropies, _ = cross_entropies(identifier.models, pa.array(texts), order=4)
+    entropies = cross_entropies(*text_bits(identifier.models, pa.array(texts), order=4))
     assert identifier.languages == ["ka", "or"]
     assert entropies[:, 1] == pytest.approx([textbook_entropy(training, text, 4) for text in texts])
 
@@ -64,7 +64,7 @@ def test_a_pruned_model_is_small_and_still_adds_up_to_one(spark):
 
 
 def test_ngrams_beyond_the_broadcast_count_all_the_same(spark, identifier, monkeypatch):
-    monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 100)
+    monkeypatch.setattr(kneser_ney, "_BLOCK_NGRAMS", 100)
     split = LanguageIdentifier.fit(training_documents(spark), order=4, max_ngrams=400)
     assert split.limits == pytest.approx(identifier.limits)
 
