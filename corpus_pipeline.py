@@ -1,11 +1,15 @@
 """From raw documents to token ids for training: language, quality, near duplicates, benchmark leaks, encoding.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
-last return some of those rows unchanged. A stage that gets no rows returns none.
+last return some of those rows unchanged, with any further columns whatever their names. Every stage takes texts whole,
+however long, and a stage that gets no rows returns none. Repeated rows are judged alike, and all stay until the stage
+for near duplicates keeps one.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +23,20 @@ from setsearch.llm.tasks import in_small_batches
 from setsearch.llm.tokenizer import TokenizerFile
 from setsearch.runtime import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop texts that fit none of them, are null or lack letters."""
+    """Learn the languages of the labelled documents, and drop texts that fit none of them, are null or lack letters.
+
+    If no language can be learned, no text can be called foreign: all that have a letter stay, with a warning.
+    """
     docs = in_small_batches(docs)
-    return LanguageIdentifier.fit(docs).drop_rejected(docs)
+    identifier = LanguageIdentifier.fit(docs)
+    if identifier.languages:
+        return identifier.drop_rejected(docs)
+    logger.warning("no document has both a language and a letter, so none is rejected for its language")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet, and read again."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet, and read again.
+
+    Raises ValueError if there are documents but none has a ``lang``, since languages would then go unchecked.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    if docs.dropna(subset="lang").isEmpty() and not docs.isEmpty():
+        raise ValueError("no document has a lang to learn languages from")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")

@@ -159,3 +159,19 @@ def test_saved_sets(run):
 def test_an_owned_item_is_worth_what_it_saves_a_buyer(run):
     found = run("seller_break_even", "price_without", "partners", "partner_price", "break_even")
     assert found == [(1400, "C,D,F", 900, 500)] * 4
+
+
+def test_member_ranks_go_by_slot_where_members_tie(run):
+    ranks = run("member_ranks", "set_id", "slot", "item_id", "damage_rank", "rof_rank", "damage_effect", "rof_effect")
+    effects = [(1.14, 0.88701), (1.12168, 0.92582), (1.07988, 0.96322), (1.03961, 0.98622)]
+    assert [row[:5] for row in ranks[:4]] == [(0, slot, item, slot, slot) for slot, item in enumerate("DCBA", 1)]
+    assert [row[5:] for row in ranks[:4]] == [pytest.approx(pair, abs=1e-5) for pair in effects]
+
+
+def test_listing_rejects(run):
+    assert run("listing_rejects", "fetch_id", "pos", "reason") == [(1, 0, "bad_body"), (3, 0, "bad_body")]
+
+
+def test_requested_market_sets_leave_out_an_offer_whose_own_row_is_too_dear(run):
+    found = run("requested_market_sets", "request_id", "set_rank", "members", "total_price")
+    assert found[:2] == [(2, 1, "A,C,D,F", 1900), (5, 1, "A,B,D,F", 1400)] and len(found) == 6
