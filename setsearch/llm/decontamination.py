@@ -75,9 +75,9 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with ``leaks``: for each leaked item its best passage, best score first.
 
-    ``items`` has ``item_id`` and either a ``question`` and an ``answer``, or a ``text``. The last third of a text counts
-    as its answer, unless it has fewer than ``min_words`` words. Every item that has a word is searched, however short
-    or long. Of equally good passages the first is given, and equal scores go by ``item_id``. An empty part has an
+    ``items`` has ``item_id`` and either a ``question`` and an ``answer``, or a ``text``. The last third of a text
+    counts as its answer, unless it has fewer than ``min_words`` words. Every item that has a word is searched, however
+    short or long. Of equally good passages the first is given, and equal scores go by ``item_id``. An empty part has an
     overlap of 0, and null or empty texts have no leaks. Repeated items count once; repeated documents are all kept. An
     index holds about ``index_words`` words, which has no effect on the result.
     """

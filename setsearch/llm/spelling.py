@@ -63,7 +63,7 @@ def open_speller(content: bytes) -> Speller:
 
 
 def spell(speller: Speller, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The offsets and values of the texts' ids, and whether each text's tokens give back just the space and the text."""
+    """The offsets and values of the texts' ids, and whether each text's tokens spell a space and that text."""
     spaced = pc.binary_replace_slice(texts, 0, 0, " ")
     offsets, ids = speller.ids(spaced)
     token_offsets, data = from_binary(speller.token_bytes.take(ids))

@@ -112,3 +112,23 @@ def test_the_rules_on_tables_of_one_kind_and_on_awkward_ones(spark):
     docs = awkward_documents(spark, prose(1))
     assert kept(docs).columns == docs.columns and in_order(kept(docs), "kept") == ["clash"] * 3
     assert kept(docs.limit(0)).isEmpty()
+
+
+def test_rule_posteriors_equal_expectation_maximisation_over_every_document(spark):
+    rng = np.random.default_rng(1)
+    truths = np.where(rng.random((300, 1)) < 0.7, 1, -1)
+    votes = np.where(rng.random((300, 4)) < [0.95, 0.9, 0.8, 0.6], truths, -truths) * (rng.random((300, 4)) < 0.8)
+    says_good, says_junk = votes == 1, votes == -1
+    prior, on_good, on_junk = 0.8, np.full(4, 0.98), np.full(4, 0.5)
+    for _ in range(2_000):
+        good = prior * np.prod(on_good**says_good * (1 - on_good) ** says_junk, axis=1)
+        junk_odds = (1 - prior) * np.prod(on_junk**says_junk * (1 - on_junk) ** says_good, axis=1)
+        posterior = good / (good + junk_odds)
+        prior = (4 + posterior.sum()) / (5 + len(votes))
+        on_good = (49 + posterior @ says_good) / (50 + posterior @ abs(votes))
+        on_junk = (2 + (1 - posterior) @ says_junk) / (4 + (1 - posterior) @ abs(votes))
+
+    measured = spark.createDataFrame(pa.table({"doc_id": range(300), **dict(zip("abcd", votes.T))}))
+    measured = measured.withColumns({"n_words": F.lit(99), "n_repeat_words": F.lit(0)})
+    model = LabelModel.fit(measured, [Rule(name, good=f"{name} = 1", junk=f"{name} = -1") for name in "abcd"])
+    assert in_order(model.judge(measured), "posterior") == pytest.approx(posterior.tolist(), abs=1e-4)

@@ -122,7 +122,7 @@ def test_every_job_gives_a_row_for_each_of_some_extreme_texts(spark, corpus, tmp
 
 
 def test_each_stage_of_the_pipeline_drops_what_it_is_for(spark, tmp_path):
-    clean, item = [prose(seed, 100 + seed) for seed in range(100)], prose(500, 30)
+    clean, item = [prose(seed, 100 + seed) for seed in range(99)] + [prose(99, 60_000)], prose(500, 30)
     dropped = {
         "language_id": [None, "12345", prose(0, 100, "zé")],
         "quality_rules": [junk(seed) for seed in range(200, 209)] + [prose(209, 5)],
@@ -142,3 +142,12 @@ def test_each_stage_of_the_pipeline_drops_what_it_is_for(spark, tmp_path):
             del left[max(place for place, other in enumerate(left) if other == text)]
         assert docs.columns == repeated.columns and in_order(docs, "text") == left
     assert in_order(corpus_pipeline.run(spark, folder), "ids") == [library_ids(WORD_TOKENIZER, text) for text in clean]
+
+
+def test_the_pipeline_refuses_an_unlabelled_corpus_and_its_first_stage_alone_warns(spark, tmp_path, caplog):
+    table = document_table([prose(1), "123", None])
+    folder = write_corpus(tmp_path, documents=table)
+    with pytest.raises(ValueError, match="no document has a lang"):
+        corpus_pipeline.run(spark, folder)
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(table), folder)
+    assert in_order(kept, "doc_id") == [0] and "none is rejected" in caplog.text

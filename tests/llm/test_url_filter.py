@@ -1,6 +1,11 @@
 """URL rules by hand, and the model on sites that it has not seen. All URLs are made up."""
 
+import math
+import re
+import zlib
+
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from setsearch.llm.queries import URL_RULES
@@ -48,6 +53,27 @@ def test_the_starter_model_generalises_to_unseen_sites(spark):
     assert model.judge(pages(spark, [])).isEmpty()
 
 
+def test_scores_are_the_logistic_of_hashed_ngrams_and_beat_chance_on_held_out_sites(spark):
+    def site(url: str) -> bytes:
+        return re.search(r"//(?:www\.|m\.|blog\.)?([^.]+)", url)[1].encode()
+
+    labels = tuples(starter_labels(spark))
+    held_out = [label for label in labels if zlib.crc32(site(label[0])) % 3 == 0]
+    fitted = UrlFilter.fit(literal_rows(spark, sorted({*labels} - {*held_out}), "url string, verdict string"))
+    hashing, weights = HashingTF(numFeatures=fitted.model.numFeatures), fitted.model.coefficients.toArray()
+
+    def score(host: str, path: str) -> float:
+        sides = [(tag, text, width) for tag, text in (("h", f".{host}/"), ("p", f"{path}/")) for width in (3, 4, 5)]
+        ngrams = {tag + text[at : at + width] for tag, text, width in sides for at in range(len(text) - width + 1)}
+        buckets = sorted({*map(hashing.indexOf, ngrams)})
+        return 1 / (1 + math.exp(-fitted.model.intercept - weights[buckets].sum() / math.sqrt(len(buckets))))
+
+    judged = tuples(fitted.judge(pages(spark, [url for url, _ in held_out])))
+    assert [row[-1] for row in judged[::15]] == pytest.approx([score(*row[1:3]) for row in judged[::15]])
+    blocked, allowed = ([row[-1] for row in judged if held_out[row[0]][1] == verdict] for verdict in (BLOCK, ALLOW))
+    assert sum(bad > good for bad in blocked for good in allowed) > 0.85 * len(blocked) * len(allowed)
+
+
 def test_labels_of_only_one_verdict_give_no_model(spark):
     rows = [("http://a.test/", BLOCK), (None, ALLOW), ("http://b.test/", None), ("http://c.test/", "unsure")]
     assert UrlFilter.fit(literal_rows(spark, rows, "url string, verdict string")).model is None
