@@ -13,6 +13,7 @@ owner, its shelf is its lot. Sets are counted and ranked as narrow rows; only th
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ from setsearch.defaults import REPORT_SIZE
 from setsearch.functions.slots import slot_columns
 from setsearch.operators.lots import Lots
 from setsearch.operators.ranking import top_per
-from setsearch.runtime import BROADCAST_ROWS, broadcast_if_small, materialize
+from setsearch.runtime import BROADCAST_ROWS, broadcast_if_small, materialize, spread
 from setsearch.sources import buckets, files
 from setsearch.sources.sinks import FRESH_START, GroupTable, Part, StagedBatch
 
 PAGE_MEMBERS = 4_096
 BROADCAST_MEMBERS = 1_000_000
+SEARCHES_PER_SALT = 64
 
 SEARCH_NO = ["search_no"]
 
@@ -63,19 +65,16 @@ class SetStore(GroupTable):
         Only their batches and buckets are opened, and in those only the stretch from their first lot to their last.
         """
         searches = broadcast_if_small(searches.withColumn("search_no", F.monotonically_increasing_id()))
-        batches, count, members, largest, *ends = searches.selectExpr(
-            "collect_set(batch)",
-            "count(*)",
-            *[f"coalesce({fold}(member_count), 0)" for fold in ("sum", "max")],
-            *[f"coalesce({end}({pointer}), 0)" for pointer in ("lot", "shelf") for end in ("min", "max")],
-        ).first()
-        rows = self.load("rows", sorted(batches), _per_lot(searches))
-        rows = rows.where("lot BETWEEN {} AND {} OR lot BETWEEN {} AND {}".format(*ends))
-        pages = self.load("members", sorted(batches), searches).where(F.col("shelf").between(*ends[2:]))
-        if len(batches) <= 1:
+        extent = _Extent.of(searches)
+        # Many searches have sets in every bucket, so there is no need to ask which.
+        is_selective = extent.searches < 16 * max(map(self.bucket_count, extent.batches), default=1)
+        rows = self.load("rows", extent.batches, _per_lot(searches) if is_selective else None)
+        rows = rows.where(F.col("lot").between(*extent.lots) | F.col("lot").between(*extent.shelves))
+        pages = self.load("members", extent.batches, searches if is_selective else None)
+        pages = pages.where(F.col("shelf").between(*extent.shelves))
+        if len(extent.batches) <= 1:
             rows, pages = rows.drop("batch"), pages.drop("batch")
-        is_small = count <= BROADCAST_ROWS and members <= BROADCAST_MEMBERS
-        return StoredSets(searches, rows, pages, is_small, largest > PAGE_MEMBERS)
+        return StoredSets(searches, rows, pages, extent)
 
     def read(self) -> DataFrame:
         return self._rows_of(self.entries())
@@ -111,6 +110,27 @@ class SetStore(GroupTable):
         return sets.select(*self.key, *members, "score", "total_cpu", "total_price")
 
 
+class _Extent(NamedTuple):
+    """Where some searches lie, and the sizes that decide how they are joined."""
+
+    batches: list[str]
+    lots: list[int]
+    shelves: list[int]
+    searches: int
+    members: int
+    most_searches_of_a_lot: int
+    longest_shelf: int
+
+    @classmethod
+    def of(cls, searches: DataFrame) -> _Extent:
+        per_lot = ["count(*) AS n", "sum(member_count) AS members", "max(member_count) AS longest"]
+        per_lot += ["min(shelf) AS first_shelf", "max(shelf) AS last_shelf"]
+        spans = ["array(min(lot), max(lot))", "array(min(first_shelf), max(last_shelf))"]
+        sizes = [f"coalesce({size}, 0)" for size in ("sum(n)", "sum(members)", "max(n)", "max(longest)")]
+        lots = searches.groupBy("batch", "lot").agg(*map(F.expr, per_lot))
+        return cls(*lots.selectExpr("sort_array(collect_set(batch))", *spans, *sizes).first())
+
+
 @dataclass(frozen=True)
 class StoredSets:
     """Opened ``searches``, each with a ``search_no``. Every result has all their columns."""
@@ -118,8 +138,7 @@ class StoredSets:
     searches: DataFrame
     rows: DataFrame
     pages: DataFrame
-    is_small: bool
-    has_long_shelves: bool
+    extent: _Extent
 
     def narrow(self) -> DataFrame:
         """A row per search and set, with only its places, ``score`` and ``total_price``."""
@@ -144,7 +163,14 @@ class StoredSets:
     def _sets_of(self, searches: DataFrame) -> DataFrame:
         is_barred = " OR ".join(f"array_contains(barred, {place})" for place in slot_columns(self.rows, "place"))
         is_wanted = f"getbit(mask, bit) = 1 AND score >= score_floor AND ({is_barred}) IS NOT TRUE"
-        return self.rows.join(self._joinable(_per_lot(searches)), self._within_batch("lot")).where(is_wanted)
+        rows, uses, key = self.rows, _per_lot(searches), self._within_batch("lot")
+        if self.extent.most_searches_of_a_lot > SEARCHES_PER_SALT:
+            # Shared sets are few in bytes however many searches meet them, so adaptive execution would not split them.
+            salts = _per_lot(self.searches).groupBy(*key).agg(F.ceil(F.count("*") / SEARCHES_PER_SALT).alias("salt"))
+            rows, uses = (side.join(self._joinable(salts), key) for side in (rows, uses))
+            rows = spread(rows.withColumn("salt", F.expr("explode(sequence(0, salt - 1))")), *key, "salt", "place_1")
+            uses, key = uses.withColumn("salt", F.expr("pmod(xxhash64(search_no), salt)")), [*key, "salt"]
+        return rows.join(self._joinable(uses), key).where(is_wanted)
 
     def _with_first_pages(self) -> DataFrame:
         return self.pages.where("page = 0").drop("page").join(self.searches, self._within_batch("shelf"))
@@ -153,7 +179,7 @@ class StoredSets:
         """Look members up in the first page, which ``sets`` have. Only sets of longer shelves join a page per slot."""
         places = list(enumerate(slot_columns(sets, "place"), 1))
         found = sets.selectExpr("*", *[f"get(members, {place}) AS member_{slot}" for slot, place in places])
-        if self.has_long_shelves:
+        if self.extent.longest_shelf > PAGE_MEMBERS:
             is_long = F.col("member_count") > PAGE_MEMBERS
             paged = sets.where(is_long).drop("members")
             for slot, place in places:
@@ -169,7 +195,8 @@ class StoredSets:
 
     def _joinable(self, searches: DataFrame) -> DataFrame:
         """Broadcast if their size is known to allow it. Otherwise rebalanced, so that a large lot can be split."""
-        return searches.hint("broadcast" if self.is_small else "rebalance")
+        is_small = self.extent.searches <= BROADCAST_ROWS and self.extent.members <= BROADCAST_MEMBERS
+        return searches.hint("broadcast" if is_small else "rebalance")
 
     def _within_batch(self, *pointer: str) -> list[str]:
         return ["batch", *pointer] if "batch" in self.rows.columns else list(pointer)

@@ -97,6 +97,9 @@ class Table:
         """The number of the next batch, counted from 1."""
         return 1 + max((int(name.partition("-")[0]) for name in self.batches()), default=0)
 
+    def bucket_count(self, batch: str) -> int:
+        return int(batch.split("-")[2]) if self.bucket_by else 1
+
     def folder_of(self, batch: str, part: str = "rows") -> str:
         return f"{self.path}/{part}/batch={batch}"
 
@@ -109,7 +112,7 @@ class Table:
     def load(self, part: str, batches: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """A part of ``batches``, each row with the name of its ``batch``: all of it, or the buckets of ``keys``."""
         declared, file_format, bucket_by = self._parts()[part]
-        counts = {batch: int(batch.split("-")[2]) if bucket_by else 1 for batch in batches}
+        counts = {batch: self.bucket_count(batch) for batch in batches}
         wanted, folders = buckets.holding(keys, declared, bucket_by, max(counts.values(), default=1)), defaultdict(list)
         for batch, count in counts.items():
             for folder in buckets.folders(self.spark, self.folder_of(batch, part), count, wanted):

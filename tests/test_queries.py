@@ -25,7 +25,7 @@ def outcomes(request, spark, world):
     """The selected queries, checked a few at a time: on small tables one alone leaves most cores idle."""
     selected = [test for test in request.session.items if "outcomes" in test.fixturenames]
     names = [test.callspec.params["name"] for test in selected]
-    with ThreadPoolExecutor(4) as threads:
+    with ThreadPoolExecutor(6) as threads:
         return {name: threads.submit(check, spark, name, world) for name in names}
 
 
