@@ -127,5 +127,6 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
 
 def test_empty_files_and_empty_templates(spark):
     no_templates = literal_rows(spark, [], "license string, text string")
-    assert in_order(scan_licenses(files(spark, [("r", "LICENSE", MIT)]), no_templates), "license") == [None]
+    tree = files(spark, [("r", "LICENSE", MIT), ("other", "a.py", MIT)])
+    assert in_order(scan_licenses(tree, no_templates), "license") == [UNKNOWN, None]
     assert scan_licenses(files(spark, [])).isEmpty()
