@@ -12,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from setsearch.llm.license_index import TemplateIndex
 from setsearch.llm.license_templates import NO_GRANT, UNKNOWN, default_templates
-from setsearch.runtime import BROADCAST_ROWS, join_summary, materialize
+from setsearch.runtime import join_summary, materialize
 
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|go|rs|rb|java|c|h|cpp)$)[a-z0-9]+)*$"
-_TERM = r"[0-9]++(?:\.[0-9]++)?+|\p{L}[\p{L}0-9]*+"
 _BLANK_LINE = r"\n[ \t\r#*/;%-]*+\n"
 # No sentence ends before a number, as in "v. 2.0".
 _SENTENCE_END = r"[.!?]\s++(?![0-9])"
 _DENIAL = r"\b(not|never|no longer)\s+(covered\s+by|(licen[cs]ed|released|distributed)\s+under)\b([^.;,\n]|\.\d)*+"
-_LONG_WORD = 7
 # The start of a passage that is a whole licence file, which comes before all its parts.
 _WHOLE = 0
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+[#*/;%-].*+\R?+)++"
@@ -41,14 +40,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     ``templates`` has a ``license`` and a ``text`` for each wording, and may list the ``names`` that must agree. By
     default these are the words and numbers of the licence's id that the text has.
     """
-    templates = materialize(default_templates(files.sparkSession) if templates is None else templates)
-    shapes = materialize(_shapes(templates))
-    cues = sorted(shapes.agg(F.collect_set("term")).first()[0])
-    cues = [cue for cue in cues if not any(other in cue for other in cues if other != cue)]
-
+    index = TemplateIndex.of(default_templates(files.sparkSession) if templates is None else templates)
     path = F.array_join(F.filter(F.split("path", "/"), lambda step: ~step.isin("", ".")), "/")
     is_licence_file = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False))
-    found = {"is_licence_file": is_licence_file, "passages": _passages(F.col("text"), is_licence_file, cues)}
+    found = {"is_licence_file": is_licence_file, "passages": _passages(F.col("text"), is_licence_file, index.cues)}
     files = files.select("doc_id", "repo", path.alias("path"), F.lower("text").alias("text"))
     files = materialize(files.withColumns(found).drop("text"))
 
@@ -56,10 +51,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     evidence = F.when(F.size("passages") > 0, F.xxhash64("passages")).otherwise(F.xxhash64("doc_id", "repo", "path"))
     files = files.withColumn("evidence", evidence)
     stated = files.select("evidence", F.inline("passages"))
-    passages = stated.select("text").distinct()
-    parts = stated.where(F.col("start") != _WHOLE).select("text").distinct()
-    matches = match_templates(passages, templates).unionByName(_match_windows(parts, templates, shapes))
-    matches = matches.where(F.col("similarity") >= min_similarity)
+    matches = index.match(stated, min_similarity, windowed=F.col("start") != _WHOLE)
     matches = matches.withColumn("license", F.when(F.col("is_named"), F.col("license")).otherwise(UNKNOWN))
     stated = stated.select("evidence", "start", F.xxhash64("text").alias("passage")).distinct()
     statements = join_summary(stated, _best(matches, ["passage"]), ["passage"])
@@ -69,88 +61,6 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     return _inherit(materialize(judged.withColumn("license", at_least_unknown)))
 
 
-def match_templates(passages: DataFrame, templates: DataFrame, by_license: bool = False) -> DataFrame:
-    """The cosine ``similarity`` of each distinct ``text``, as its hash ``passage``, to each template it has terms of.
-
-    A term weighs (1 + ln count) × (1 + ln((1 + templates) / (1 + templates with the term))). Terms that no template has
-    weigh most, so foreign words lower a passage's similarity. ``is_named`` tells whether the text has all the
-    template's names. With ``by_license``, each row names the one ``license`` whose templates it is compared with, and
-    the hash covers that name too.
-    """
-    in_id = F.array_intersect(_terms("license"), _terms("text"))
-    names = F.transform(F.coalesce("names", in_id) if "names" in templates.columns else in_id, _spelt).alias("names")
-    templates = templates.select("license", F.lower("text").alias("text"), names).dropna().distinct()
-    templates = materialize(templates.withColumn("template", F.xxhash64(*templates.columns)))
-    template_count = templates.count()
-    postings = materialize(_term_counts(templates, "template", "license"))
-    is_small = postings.count() <= BROADCAST_ROWS
-
-    def lookup(table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if is_small else table.hint("rebalance")
-
-    def weighted(counts: DataFrame) -> DataFrame:
-        spread = postings.groupBy("term").agg(F.count("*").alias("spread"))
-        rarity = 1 + F.log((1 + template_count) / (1 + F.coalesce("spread", F.lit(0))))
-        return counts.join(lookup(spread), "term", "left").withColumn("weight", (1 + F.log("count")) * rarity)
-
-    def norms(vectors: DataFrame, key: str) -> DataFrame:
-        return vectors.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-
-    index = weighted(postings)
-    index = index.join(lookup(norms(index, "template")), "template")
-    index = index.select("term", "template", "license", (F.col("weight") / F.col("norm")).alias("unit_weight"))
-    named = ["license"] if by_license else []
-    passages = passages.select("text", *named).distinct().withColumn("passage", F.xxhash64("text", *named))
-    vectors = weighted(_term_counts(passages, "passage", *named))
-    is_named = F.forall("names", lambda name: F.col("spelt").contains(name)).alias("is_named")
-    return (
-        vectors.join(lookup(index), ["term", *named])
-        .groupBy("passage", "template", "license")
-        .agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
-        .join(norms(vectors, "passage"), "passage")
-        .join(passages.select("passage", _spelt("text").alias("spelt")), "passage")
-        .join(lookup(templates.select("template", "names")), "template")
-        .select("passage", "license", F.round(F.col("product") / F.col("norm"), 9).alias("similarity"), is_named)
-    )
-
-
-def _shapes(templates: DataFrame) -> DataFrame:
-    """Each template's cue as ``term``, with its ``license``, its ``length`` and each ``offset`` of the cue."""
-    template = F.xxhash64("license", "text").alias("template")
-    uses = templates.dropna(subset=["license", "text"]).select(template, "license", _terms("text").alias("terms"))
-    uses = uses.select("*", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    spreads = uses.groupBy("term").agg(F.count_distinct("template").alias("spread"))
-    fitness = F.struct(F.least(F.length("term"), F.lit(_LONG_WORD)), "spread", "term")
-    cues = uses.join(spreads, "term").groupBy("template").agg(F.max(fitness)["term"].alias("term"))
-    return uses.join(cues, ["template", "term"]).select("license", "length", "offset", "term").distinct()
-
-
-def _match_windows(passages: DataFrame, templates: DataFrame, shapes: DataFrame) -> DataFrame:
-    """As ``match_templates``, for the words that a template covers when its cue is laid on the same one in a passage.
-
-    A window is compared only with the licence that it was cut for, so a licence's bare name is not taken for a notice.
-    """
-    terms = F.col("terms")
-    longest, shape_count = shapes.agg(F.coalesce(F.max("length"), F.lit(1)), F.count("*")).first()
-    shapes = shapes.hint("broadcast" if shape_count <= BROADCAST_ROWS else "rebalance")
-
-    # Stretches overlap by the longest template, so that no cue has to carry all words of a long passage with it.
-    words = passages.select(F.xxhash64("text").alias("source"), F.explode(F.array(_terms("text"))).alias("terms"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size(terms) - longest, F.lit(1)), F.lit(longest))
-    stretches = F.explode(F.transform(firsts, lambda first: F.slice(terms, first, 2 * longest)))
-    cues = words.select("source", stretches.alias("terms")).select("*", F.posexplode(terms).alias("place", "term"))
-    start = F.col("place") - F.col("offset")
-    windows = (
-        cues.join(shapes, "term")
-        .where(start.between(0, F.size(terms) - F.col("length")))
-        .select("source", "license", F.array_join(F.slice(terms, start + 1, F.col("length")), " ").alias("text"))
-    )
-    matches = match_templates(windows, templates, by_license=True)
-    sources = windows.select("source", F.xxhash64("text", "license").alias("passage"))
-    best = matches.groupBy("passage", "license", "is_named").agg(F.max("similarity").alias("similarity"))
-    return join_summary(sources, best, ["passage"]).drop("passage").withColumnRenamed("source", "passage")
-
-
 def _passages(text: Column, is_licence_file: Column, cues: list[str]) -> Column:
     """The passages that have a cue, each as its ``text`` without denials and, in a licence file, its ``start``."""
 
@@ -169,20 +79,6 @@ def _passages(text: Column, is_licence_file: Column, cues: list[str]) -> Column:
     return F.when(has_cue(text), F.concat(parts, whole)).otherwise(F.array())
 
 
-def _terms(text: str | Column) -> Column:
-    """Words and numbers in lower case. Version 2.0 is version 2."""
-    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"(?<=[0-9])\.0\b", ""), F.lit(_TERM), 0)
-
-
-def _spelt(text: str | Column) -> Column:
-    """The terms, each between spaces, so that one such text contains another only term for term."""
-    return F.concat(F.lit(" "), F.array_join(_terms(text), " "), F.lit(" "))
-
-
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    return texts.select(*keys, F.explode(_terms("text")).alias("term")).groupBy(*keys, "term").count()
-
-
 def _best(matches: DataFrame, keys: list[str], *first: Column, carried: tuple[str, ...] = ()) -> DataFrame:
     """The best match for each key: least by ``first``, then known, unknown or bare reservation, then most similar."""
     ranks = (*first, F.col("license") == NO_GRANT, F.col("license") == UNKNOWN, -F.col("similarity"))

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from setsearch.llm import license_index
+from setsearch.llm.license_index import TemplateIndex
 from setsearch.llm.license_templates import NO_GRANT, TEMPLATES, UNKNOWN
-from setsearch.llm.licenses import match_templates, scan_licenses
+from setsearch.llm.licenses import scan_licenses
 from setsearch.sources.files import literal_rows
 from tests.llm.corpus import ODD_TEXTS, in_order, plan_of, prose
 from tests.support import tuples
@@ -27,7 +29,9 @@ def files(spark, rows):
     return literal_rows(spark, numbered, "doc_id long, repo string, path string, text string")
 
 
-def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["shuffled", "broadcast"])
+def test_similarity_is_the_cosine_of_tf_idf_vectors(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(license_index, "BROADCAST_ROWS", broadcast_rows)
     templates, passage = {"x": "use it use freely", "y": "use it never", "z": "other"}, "use use use it freely today"
     terms = sorted({*passage.split(), "never", "other"})
 
@@ -38,7 +42,8 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         return vector / np.linalg.norm(vector)
 
     passages = literal_rows(spark, [(passage,), (passage,)], "text string")
-    found = match_templates(passages, literal_rows(spark, list(templates.items()), "license string, text string"))
+    index = TemplateIndex.of(literal_rows(spark, list(templates.items()), "license string, text string"))
+    found = index.match(passages)
     expected = [(name, pytest.approx(unit_vector(passage) @ unit_vector(templates[name]))) for name in "xy"]
     assert tuples(found, "license", "similarity") == expected and "Python" not in plan_of(found)
 
