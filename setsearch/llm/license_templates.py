@@ -1,7 +1,7 @@
 """Wordings of common licences under their SPDX ids: notices, headers, titles, and the short licences' terms.
 
-A long licence is known here by its title. To compare such files as a whole, give the scan a table of full texts, such
-as the SPDX list.
+A long licence is known here by its title. To compare such files as a whole, add a folder of full texts, such as the
+SPDX list, through ``with_full_texts``.
 """
 
 from __future__ import annotations
@@ -113,3 +113,14 @@ def default_templates(spark: SparkSession) -> DataFrame:
     rows = [{"license": spdx, "text": text, "names": own} for (spdx, text), own in zip(TEMPLATES, names, strict=True)]
     table = F.from_json(F.lit(json.dumps(rows)), "array<struct<license: string, text: string, names: array<string>>>")
     return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
+def with_full_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The default templates, and each file of ``folder`` as the full text of the licence that it is named after.
+
+    ``GFDL-1.3`` and ``GFDL-1.3.txt`` both name GFDL-1.3. A file that matches must have that name and version too, as
+    far as the full text has them, which keeps apart versions that differ in a few words only.
+    """
+    spdx = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    texts = spark.read.text(folder, wholetext=True).select(spdx.alias("license"), F.col("value").alias("text"))
+    return default_templates(spark).unionByName(texts, allowMissingColumns=True)

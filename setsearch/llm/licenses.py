@@ -38,7 +38,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     text states nothing, and repeated rows are all kept.
 
     ``templates`` has a ``license`` and a ``text`` for each wording, and may list the ``names`` that must agree. By
-    default these are the words and numbers of the licence's id that the text has.
+    default these are the words and numbers of the licence's id that the text has. ``license_templates.with_full_texts``
+    adds a folder of whole licences to the built-in wordings.
     """
     index = TemplateIndex.of(default_templates(files.sparkSession) if templates is None else templates)
     path = F.array_join(F.filter(F.split("path", "/"), lambda step: ~step.isin("", ".")), "/")

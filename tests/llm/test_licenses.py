@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from setsearch.llm import license_index
 from setsearch.llm.license_index import TemplateIndex
-from setsearch.llm.license_templates import NO_GRANT, TEMPLATES, UNKNOWN
+from setsearch.llm.license_templates import NO_GRANT, TEMPLATES, UNKNOWN, with_full_texts
 from setsearch.llm.licenses import scan_licenses
 from setsearch.sources.files import literal_rows
 from tests.llm.corpus import ODD_TEXTS, in_order, plan_of, prose
@@ -108,6 +108,22 @@ def test_own_templates_need_no_legal_words_and_a_whole_file_outranks_its_parts(s
     assert in_order(scan_licenses(files(spark, rows), templates), "license") == ["Motto", "Whole", None]
 
 
+def test_full_texts_tell_versions_apart_and_outrank_a_quoted_licence(spark, tmp_path):
+    # The Garden licences are made up for this test. Their versions differ in the title and the last sentence.
+    terms = f"{APACHE}\n\n{prose(8, 400)}\n\n"
+    versions = {number: f"Garden License {number}\n\n{terms}{prose(int(number[-1]), 8)}" for number in ("1.2", "1.3")}
+    (tmp_path / "Garden-1.2.txt").write_text(versions["1.2"], "utf-8")
+    (tmp_path / "Garden-1.3").write_text(versions["1.3"], "utf-8")
+    cases = {
+        f"Copyright 2020 Acme Corp.\n\n{versions['1.2']}": "Garden-1.2",
+        versions["1.3"].replace(" ", "\n  "): "Garden-1.3",
+        versions["1.3"].replace("1.3", "9.9"): UNKNOWN,
+        MIT: "MIT",
+    }
+    tree = files(spark, [(None, "COPYING", text) for text in cases])
+    assert in_order(scan_licenses(tree, with_full_texts(spark, str(tmp_path))), "license") == list(cases.values())
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
     nothing = (None, None, None)
     cases = {
