@@ -28,6 +28,7 @@ _OPTIONS = {
     "plex_rate": {"type": int, "help": "what one plex is worth in isk (%(default)s)"},
     "max_sets": {"type": int, "help": "fail at once if one pool and tier has more sets to try than this"},
     "batch_days": {"type": int, "help": "days of refreshes per batch (%(default)s)"},
+    "most_batches": {"type": int, "help": "compact a table once it has more batches than this (%(default)s)"},
     "owner_id": {"type": int, "help": "work for this owner only"},
     "targets": {"type": float, "nargs": "+", "help": "report each market search at these scores"},
     "item_prefix": {"help": "what item ids start with; a site's address makes them links (%(default)s)"},

@@ -52,9 +52,9 @@ class Warehouse:
         self.folder = scratch_folder(spark) if folder is None else str(folder).rstrip("/")
         self.width = width
 
-    def compact(self, most_batches: int = 1) -> None:
-        """Rewrite each table that has more than ``most_batches`` batches as one."""
-        for name in files.names_in(self.spark, self.folder):
+    def compact(self, most_batches: int = 1, names: Sequence[str] | None = None) -> None:
+        """Rewrite each table that has more than ``most_batches`` batches as one: all, or those with these ``names``."""
+        for name in files.names_in(self.spark, self.folder) if names is None else names:
             table = getattr(self, name, None)
             if isinstance(table, Table) and len(table.batches()) > most_batches:
                 table.compact()
