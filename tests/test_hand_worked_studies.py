@@ -14,7 +14,7 @@ from datetime import timedelta
 import pytest
 
 from setsearch.cli import jobs
-from tests.made_up import START, element, listing, payload, pool, tier
+from tests.made_up import START, answer, element, listing, payload, pool, tier
 from tests.support import tuples, write_tables
 
 LATER = START + timedelta(1)
@@ -109,3 +109,111 @@ def test_a_failed_refresh_keeps_the_old_pool_and_one_of_stock_items_empties_it(r
         (2, True, LATER, 3, 1, "item/50/,item/51/,item/52/", 300),
         (3, True, LATER, 0, 0, None, None),
     ]
+
+
+def test_each_report_is_ranked_in_the_run_that_brought_its_pool(run):
+    last = LATER + timedelta(1)
+    answers = [answer(1, 10, 3, taken_at=LATER), answer(2, 20, 5, taken_at=last)]
+    history = run("report_history_upkeep", payloads=answers, tiers=[TIER | {"max_price": 100_000_000}])
+    assert tuples(history, "taken_at", "from_feed", "ranked_in", "stored_sets", "total_price", "highest_price") == [
+        (START, False, 1, 4, 800, 1600),
+        (LATER, True, 2, 1, 300_000_000, 300_000_000),
+        (last, True, 3, 10, 300_000_000, 300_000_000),
+    ]
+
+
+def test_the_frontier_has_only_the_cheapest_set_of_each_score(run):
+    steps = tuples(run("price_score_frontier"), "step", "members", "score", "total_price")
+    assert steps == [(1, "B,C,D", 1250, 800), (2, "A,C,D", 1875, 1200)]
+
+
+def test_equally_strong_sets_are_ranked_by_price(run):
+    ranked = tuples(run("strongest_sets"), "set_rank", "members")
+    assert ranked == [(1, "A,C,D"), (2, "A,B,D"), (3, "A,B,C"), (4, "B,C,D")]
+
+
+def test_a_budget_is_inclusive_and_is_not_spent_for_no_gain(run):
+    dear = [row | {"price": row["price"] * 2_500_000} for row in MARKET]
+    bought = tuples(run("best_set_per_budget", listings=dear), "budget", "members", "total_price")
+    assert [row[1:] for row in bought] == [(None, None)] * 2 + [("B,C,D", 2 * 10**9)] + [("A,C,D", 3 * 10**9)] * 3
+
+
+def test_a_fourth_slot_takes_all_items_and_a_fifth_cannot_be_filled(run):
+    by_size = tuples(run("set_size_tradeoff"), "set_size", "members", "score", "total_price")
+    assert by_size == [(3, "B,C,D", 1250, 800), (4, "A,B,C,D", 1875, 1700), (5, None, None, None)]
+
+
+def test_a_dps_limit_that_hides_the_cheapest_item_doubles_the_price(run):
+    loss = run("tier_filter_loss", tiers=[TIER | {"min_dps": 5.0}])
+    assert tuples(loss, "limited_price", "open_price", "open_members", "overpayment") == [(1600, 800, "B,C,D", 800)]
+
+
+def test_a_rising_exchange_rate_first_displaces_an_item_and_then_bars_it(run):
+    prices = [{"isk": 450e6, "plex": 0}] * 3 + [{"isk": 0, "plex": 100}]
+    body = [element(row) for row in pool(0)]
+    for sent, price in zip(body, prices, strict=True):
+        sent["contract"]["price"] = price
+    scenarios = run("plex_rate_scenarios", payloads=[payload(1, body)], tiers=[TIER | {"max_price": 600_000_000}])
+    assert tuples(scenarios, "plex_rate", "set_count", "total_price") == [
+        (4_000_000, 4, 1_300_000_000),
+        (5_100_000, 4, 1_350_000_000),
+        (6_500_000, 1, 1_350_000_000),
+    ]
+
+
+def test_the_two_rules_agree_only_on_sets_that_hold_the_item_each_of_them_needs(run):
+    # The floor needs A's damage, and the additive limit the rof of E.
+    agreement = run(
+        "score_model_agreement",
+        listings=[*MARKET, listing(4, "E", damage=1.0, rof=0.9)],
+        tiers=[tier("t", score_floor=1800)],
+        inventory_limits=[{"category": "HeatSink", "min_damage": 2.7, "min_rof": 10.0}],
+    )
+    assert tuples(agreement, "both_pass", "stacked_only", "additive_only", "neither_pass") == [(3, 1, 1, 0)]
+
+
+def test_an_owners_best_set_is_the_earliest_of_the_strongest(run):
+    kits = [row | {"owner_id": 7} for row in MARKET] + [MARKET[0] | {"owner_id": 8, "row_id": 9}]
+    best = run("owner_best_sets", owned_items=kits)
+    shown = tuples(best, "owner_id", "item_count", "members", "score", "reaches_floor")
+    assert shown == [(7, 4, "A,B,C", 1875, True), (8, 1, None, None, False)]
+
+
+def test_an_owned_item_is_charged_only_if_its_contract_is_on_sale(run):
+    entered = [("", "owned"), ("X", "owned"), ("X", "B"), ("Y", "B"), ("A", "owned")]
+    kit = [listing(row, contract, item_id=item, owner_id=7) for row, (item, contract) in enumerate(entered)]
+    assert tuples(run("owned_item_audit", owned_items=kit), "row_id", "status", "charged_price") == [
+        (0, "invalid", None),
+        (1, "free", None),
+        (2, "repeat", None),
+        (3, "charged", 500),
+        (4, "listed", None),
+    ]
+
+
+def test_an_owned_item_is_not_valued_by_its_own_offer(run):
+    twins = [{"row_id": 0, "item_id": "X"}, {"row_id": 1}, {"row_id": 2, "market_id": 2}]
+    values = run("owned_item_valuation", owned_items=[MARKET[2] | twin | {"owner_id": 7} for twin in twins])
+    shown = tuples(values, "row_id", "comparable_count", "nearest_item_id", "market_value")
+    assert shown == [(0, 4, "C", 350), (1, 3, "B", 500), (2, 0, None, None)]
+
+
+def test_a_shopping_list_pays_a_bundle_once_and_counts_what_comes_along(run):
+    bundled = [row if row["item_id"] == "C" else row | {"contract_id": "ABD"} for row in MARKET]
+    saved = [MARKET[0] | {"set_id": 1, "item_ids": ["C", "B", "A"]}]
+    to_buy = run("set_shopping_list", listings=bundled, saved_sets=saved)
+    shown = tuples(to_buy, "first_slot", "contract_id", "price", "member_count", "extra_items")
+    assert shown == [(1, "C", 200, 1, 0), (2, "ABD", 900, 2, 1)]
+
+
+def test_a_repair_restores_the_score_and_needs_half_the_members(run):
+    # A is sold overnight, and E, which is as strong, comes on sale.
+    later = [*MARKET[1:], MARKET[0] | {"item_id": "E", "contract_id": "E", "price": 950}]
+    listings = MARKET + [row | {"row_id": row_id, "taken_at": LATER} for row_id, row in enumerate(later, 10)]
+    saved = [MARKET[0] | {"set_id": number, "item_ids": [*ids]} for number, ids in enumerate(["ACD", "AB", "A", "BCD"])]
+    repairs = run("repair_saved_sets", listings=listings, saved_sets=saved)
+    assert tuples(repairs, "set_id", "kept_count", "lost_count", "members", "score", "total_price") == [
+        (0, 2, 1, "C,D,E", 1875, 1250),
+        (1, 1, 1, "B,E", 1875, 1450),
+        (2, 0, 1, None, None, None),
+    ]
