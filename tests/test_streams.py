@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import Warehouse
-from setsearch.streaming import feed, inventories, listings
+from setsearch.streaming import feed, inventories, listings, runner
 from tests.made_up import START, answer, listing, payload
-from tests.support import arrow_table, stop_at_commit, tuples
+from tests.support import arrow_table, session_settings, stop_at_commit, tuples
 
 
 @pytest.fixture
@@ -95,6 +96,16 @@ def test_supply_counts_a_redelivered_item_once_after_a_restart(deliver):
     ]
 
 
+def test_state_is_kept_on_disk_in_a_session_without_settings_for_it(spark, deliver, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with session_settings(spark, {provider: spark.conf.get(provider)}):
+        spark.conf.unset(provider)
+        assert deliver(listings.stream_tier_supply, listings=[listing(1, 1)]).count() == 12
+    assert "RocksDB" in (tmp_path / "out/checkpoints/tier_supply/offsets/0").read_text()
+    stream = runner.read_stream(Tables(spark, tmp_path), "listings", Warehouse(spark, tmp_path / "out"))
+    assert stream.sparkSession.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage") == "true"
+
+
 def test_alerts_do_not_depend_on_which_side_comes_first(deliver):
     def alerts(requests, rows):
         found = deliver(listings.stream_request_alerts, search_requests=requests, listings=rows)
