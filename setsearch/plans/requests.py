@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -242,7 +241,7 @@ def store_requested_searches(requests: DataFrame, tables: Tables, store: SetStor
 
 def with_baselines(stored: StoredSets) -> DataFrame:
     """Stored searches with the same ``baseline``, from their sets as read back; null without a free set."""
-    return replace(stored, rows=stored.rows.where("total_price = 0")).summarised(baseline="max(score)")
+    return stored.where("total_price = 0").summarised(baseline="max(score)")
 
 
 def _pinned_last(sets: DataFrame) -> DataFrame:
