@@ -66,3 +66,9 @@ def test_stored_scores_come_back_exactly(spark):
     scores = [(0.0,), (1e-7,), (3350.123457,), (1e13 + 0.5,), (1e300,), (math.inf,)]
     packed = set_store._packed(spark.createDataFrame(scores, "score DOUBLE"))
     assert tuples(set_store._unpacked(packed)) == scores and packed.where("score IS NULL").count() == 2
+
+
+def test_owners_and_crowded_lots_get_the_same_reports_from_a_large_store(spark, world, large_stores, monkeypatch):
+    monkeypatch.setattr(set_store, "IN_PLACE_SETS", 5_000)
+    monkeypatch.setattr(set_store, "SEARCHES_PER_SALT", 4)
+    assert check(spark, "stored_search_reports", world) > 0
