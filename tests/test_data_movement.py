@@ -72,3 +72,15 @@ def test_owners_and_crowded_lots_get_the_same_reports_from_a_large_store(spark,
     monkeypatch.setattr(set_store, "IN_PLACE_SETS", 5_000)
     monkeypatch.setattr(set_store, "SEARCHES_PER_SALT", 4)
     assert check(spark, "stored_search_reports", world) > 0
+
+
+def test_many_small_searches_are_ranked_where_their_sets_are_formed(spark, search, capsys):
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+        reports = search.cheapest(100)
+        assert not any("total_price" in columns for columns in shuffled(reports, capsys))
+        assert reports.count() == 600
+
+
+def test_tasks_grow_in_number_with_the_candidates(search, monkeypatch):
+    monkeypatch.setattr(tiling, "TASK_CANDIDATES", 0.25)
+    assert search.sets().rdd.getNumPartitions() >= 4 * 54
