@@ -84,3 +84,11 @@ def test_many_small_searches_are_ranked_where_their_sets_are_formed(spark, searc
 def test_tasks_grow_in_number_with_the_candidates(search, monkeypatch):
     monkeypatch.setattr(tiling, "TASK_CANDIDATES", 0.25)
     assert search.sets().rdd.getNumPartitions() >= 4 * 54
+
+
+def test_saved_sets_are_compared_without_shuffling_stored_sets(spark, markets, large_stores, tmp_path, capsys):
+    noted = {"set_id": 1, "owner_id": 1, "market_id": 0, "category": "HeatSink", "taken_at": START}
+    write_tables(tmp_path / "in", saved_sets=[noted | {"item_ids": [row["item_id"] for row in varied_pool(9)[:4]]}])
+    answers = saved_sets.saved_set_better_buys(spark, markets)
+    assert not any("place_1" in columns or "item_1" in columns for columns in shuffled(answers, capsys))
+    assert tuples(answers, "stored_sets", "is_stored") == [(math.comb(9, 4), True)]
