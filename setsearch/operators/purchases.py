@@ -7,7 +7,8 @@ some cheapest set holds all rivals of its offers, other than those that the shee
 * such an offer joins a set only after a rival has, so most choices are among the few unrivalled offers;
 * sets without any line are searched once for all sheets that may buy the same offers.
 
-A pilot over a sample of the unrivalled offers then proves a price that the exact search need not exceed.
+A pilot over a sample of the unrivalled offers then proves a price that the exact search need not exceed. An offer is
+left out of it if, together with its rivals, it costs more than that.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from setsearch.functions.slots import slots
 from setsearch.operators.combinations import combinations
 from setsearch.operators.dominance import POINT, least_beaten
 from setsearch.operators.inventory import LIMITS, SET_SIZE, SHEET, meets_limits, weighted_sums
-from setsearch.operators.ranking import first_per, numbered, top_per
-from setsearch.runtime import broadcast_if_small, join_summary, materialize
+from setsearch.operators.ranking import first_per, largest_group, numbered, top_per
+from setsearch.runtime import broadcast_if_small, join_summary, materialize, spread
 
 PILOT_OFFERS = 16
+# While no sheet has more lines than this, each search is left to one task, and its offers are never shuffled.
+SHORT_SHEET = 256
+SEARCHES_PER_TASK = 64
 
 _CATEGORY = ["category"]
 _FIGURES = ["total_price", "weighted_damage", "weighted_rof"]
@@ -76,9 +80,9 @@ def _contenders(supply: DataFrame, lines: DataFrame) -> DataFrame:
     few = top_per(least_beaten(supply, _CATEGORY, depth), [*_CATEGORY, *POINT], ["row_id"], depth)
     order = ["price", -F.col("damage"), "rof", "row_id"]
     placed = materialize(numbered(materialize(few.select(*supply.columns)), _CATEGORY, order, "place"))
-    others = placed.select("category", F.struct("place", "damage", "rof").alias("other"))
+    others = placed.select("category", F.struct("place", "damage", "rof", "price").alias("other"))
     is_rival = "other.place < place AND other.damage >= damage AND other.rof <= rof"
-    rivals = F.expr(f"collect_list(other.place) FILTER (WHERE {is_rival}) AS rivals")
+    rivals = F.expr(f"collect_list(struct(other.place, other.price)) FILTER (WHERE {is_rival}) AS rivals")
     return placed.join(others, "category").groupBy(*placed.columns).agg(rivals)
 
 
@@ -101,16 +105,23 @@ def _searched(uses: DataFrame, lines: DataFrame, offers: DataFrame) -> DataFrame
     common = ["search", *LIMITS, f"{SET_SIZE} AS set_size", "damage", "rof", "price", "row_id AS source_row"]
     own = searches.where("search.is_own").withColumn("owner_id", F.col("search.owner_id"))
     own = own.join(lines.drop(*LIMITS), SHEET).selectExpr(*common, "-place AS row_id", "required", "true AS focus")
+    longest, tasks = largest_group(lines, SHEET), searches.count() / SEARCHES_PER_TASK
     bought = (
-        searches.join(offers, "category")
+        spread(searches, "search", tasks=tasks)
+        .join(offers, "category")
         .where("NOT array_contains(search.barred, place)")
-        .withColumn("rivals", F.array_except("rivals", "search.barred"))
-        .where(f"size(rivals) + required_count < {SET_SIZE} AND (price + rebate > max_price) IS NOT TRUE")
+        .withColumn("rivals", F.expr("filter(rivals, rival -> NOT array_contains(search.barred, rival.place))"))
+        .where(f"size(rivals) + required_count < {SET_SIZE}")
+        .where("(aggregate(rivals.price, price + rebate, (sum, one) -> sum + one) > max_price) IS NOT TRUE")
         .selectExpr(*common, "place AS row_id", "false AS required", "NOT search.is_own AS focus", "rivals")
-        .withColumn("prerequisite", F.array_max("rivals"))
+        .withColumn("prerequisite", F.array_max("rivals.place"))
     )
-    candidates = materialize(own.unionByName(bought.drop("rivals"), allowMissingColumns=True))
-    sets = combinations(candidates, ["search"], [SET_SIZE], LIMITS, meets_limits(), _TILE_SETS)
+    bought, terms = bought.drop("rivals"), (["search"], [SET_SIZE], LIMITS, meets_limits(), _TILE_SETS)
+    if longest <= SHORT_SHEET:
+        candidates = spread(own, "search", tasks=tasks).unionByName(bought, allowMissingColumns=True)
+        sets = combinations(candidates, *terms, largest=longest + largest_group(offers, _CATEGORY), is_placed=True)
+    else:
+        sets = combinations(materialize(own.unionByName(bought, allowMissingColumns=True)), *terms)
 
     members = F.array(*slots("member", SET_SIZE)).alias("members")
     cheapest = first_per(sets.withColumns(weighted_sums()).select("search", *_FIGURES, members), ["search"], _FIGURES)

@@ -92,3 +92,9 @@ def test_saved_sets_are_compared_without_shuffling_stored_sets(spark, markets, l
     answers = saved_sets.saved_set_better_buys(spark, markets)
     assert not any("place_1" in columns or "item_1" in columns for columns in shuffled(answers, capsys))
     assert tuples(answers, "stored_sets", "is_stored") == [(math.comb(9, 4), True)]
+
+
+def test_offers_are_not_shuffled_once_for_every_sheet(spark, markets, tmp_path, capsys):
+    write_tables(tmp_path / "in", inventory_lines=[line(owner, owner) for owner in range(3)])
+    plans = inventories.inventory_purchase_plan(spark, markets)
+    assert not any("prerequisite" in columns for columns in shuffled(plans, capsys))
