@@ -12,7 +12,11 @@ from setsearch.operators.ranking import numbered
 from setsearch.operators.search import Search
 from setsearch.runtime import materialize, spread
 
+# Up to this many offers of a search travel with its draws as one array, so that the draws are never shuffled.
+ARRAY_OFFERS = 4_096
+
 _DRAWS_PER_ROW = 1_000
+_DRAWS_PER_TASK = 1_000_000
 
 
 def search_sizes(search: Search) -> DataFrame:
@@ -35,10 +39,24 @@ def sampled_scores(search: Search, draws: int) -> DataFrame:
     width = max(search.sizes)
     items = numbered(search.candidates.join(large, search.by, "left_semi"), search.by, ["row_id"], "number")
     items = materialize(items.select(*search.by, "number", "damage", "rof"))
-    drawn = _draw_numbers(large, search.by, width, draws)
-    for slot in range(1, width + 1):
-        member = items.toDF(*search.by, f"number_{slot}", f"damage_{slot}", f"rof_{slot}")
-        drawn = drawn.join(member, [*search.by, f"number_{slot}"], "left")
+    is_short = F.col("offer_count") <= ARRAY_OFFERS
+    short_count, long_count = large.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    own = [*search.by, *[name for name in large.columns if name not in search.by]]
+
+    listed = F.sort_array(F.collect_list(F.struct("number", "damage", "rof"))).alias("items")
+    arrays = items.join(large.where(is_short), search.by).groupBy(*own).agg(listed)
+    statistics = [
+        F.get("items", (number - 1).cast("int"))[field].alias(f"{field}_{slot}")
+        for slot, number in enumerate(slots("number", width), 1)
+        for field in ("damage", "rof")
+    ]
+    drawn = _draw_numbers(arrays, search.by, width, draws, short_count).select(*own, *statistics)
+    if long_count:
+        joined = _draw_numbers(large.where(~is_short), search.by, width, draws, long_count)
+        for slot in range(1, width + 1):
+            member = items.toDF(*search.by, f"number_{slot}", f"damage_{slot}", f"rof_{slot}")
+            joined = joined.join(member, [*search.by, f"number_{slot}"], "left")
+        drawn = drawn.unionByName(joined.select(*drawn.columns))
 
     # Sorted downwards, the nulls of empty slots come last.
     damages = F.sort_array(F.array(*slots("damage", width)), asc=False)
@@ -49,12 +67,12 @@ def sampled_scores(search: Search, draws: int) -> DataFrame:
     return whole.select(*columns).unionByName(drawn.withColumn("score", round6(score)).select(*columns))
 
 
-def _draw_numbers(searches: DataFrame, by: list[str], width: int, draws: int) -> DataFrame:
+def _draw_numbers(searches: DataFrame, by: list[str], width: int, draws: int, search_count: int) -> DataFrame:
     """``draws`` rows per search, each with ``set_size`` distinct numbers from 1 to ``offer_count`` (Floyd's method)."""
     starts = searches.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(draws), F.lit(_DRAWS_PER_ROW))))
     last = F.least(F.col("start") + _DRAWS_PER_ROW - 1, F.lit(draws))
-    drawn = spread(starts, *by, "start").select("*", F.xxhash64(*by).alias("seed"))
-    drawn = drawn.withColumn("draw", F.explode(F.sequence("start", last)))
+    drawn = spread(starts, *by, "start", tasks=search_count * draws / _DRAWS_PER_TASK)
+    drawn = drawn.withColumn("seed", F.xxhash64(*by)).withColumn("draw", F.explode(F.sequence("start", last)))
     for slot in range(1, width + 1):
         highest = F.col("offer_count") - F.col("set_size") + slot
         number = F.pmod(F.xxhash64("seed", "draw", F.lit(slot)), highest) + 1

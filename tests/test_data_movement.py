@@ -98,3 +98,10 @@ def test_offers_are_not_shuffled_once_for_every_sheet(spark, markets, tmp_path,
     write_tables(tmp_path / "in", inventory_lines=[line(owner, owner) for owner in range(3)])
     plans = inventories.inventory_purchase_plan(spark, markets)
     assert not any("prerequisite" in columns for columns in shuffled(plans, capsys))
+
+
+def test_draws_are_not_shuffled_and_equal_those_of_a_join(search, capsys, monkeypatch):
+    sample = sampling.sampled_scores(search, draws=50)
+    assert not any("number_1" in columns for columns in shuffled(sample, capsys))
+    monkeypatch.setattr(sampling, "ARRAY_OFFERS", 0)
+    assert tuples(sample) == tuples(sampling.sampled_scores(search, draws=50)) and sample.count() == 300
