@@ -105,3 +105,13 @@ def test_draws_are_not_shuffled_and_equal_those_of_a_join(search, capsys, monkey
     assert not any("number_1" in columns for columns in shuffled(sample, capsys))
     monkeypatch.setattr(sampling, "ARRAY_OFFERS", 0)
     assert tuples(sample) == tuples(sampling.sampled_scores(search, draws=50)) and sample.count() == 300
+
+
+def test_only_sets_of_lasting_items_are_paired(spark, tmp_path, monkeypatch):
+    old = [listing(item, item) for item in range(5)]
+    new = [listing(10 + item, item, taken_at=START + timedelta(1), cpu=31.0) for item in range(1, 6)]
+    formed, form = [], searches.Search.sets
+    monkeypatch.setattr(searches.Search, "sets", lambda search: formed.append(form(search)) or formed[-1])
+    changes = searches.incremental_set_merge(spark, write_tables(tmp_path, listings=old + new, tiers=[tier("only")]))
+    assert tuples(changes.groupBy("change_kind").count()) == [("delete", 4), ("insert", 4), ("update", 1)]
+    assert formed[-1].count() == 2
