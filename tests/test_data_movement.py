@@ -115,3 +115,9 @@ def test_only_sets_of_lasting_items_are_paired(spark, tmp_path, monkeypatch):
     changes = searches.incremental_set_merge(spark, write_tables(tmp_path, listings=old + new, tiers=[tier("only")]))
     assert tuples(changes.groupBy("change_kind").count()) == [("delete", 4), ("insert", 4), ("update", 1)]
     assert formed[-1].count() == 2
+
+
+def test_the_set_log_is_compressed(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", inventory_lines=[line(row) for row in range(14)])
+    assert inventories.inventory_sets(spark, folder, tmp_path / "out").count() == math.comb(14, 4)
+    assert 0 < bytes_of((tmp_path / "out" / "set_log").rglob("part-*")) < 20 * math.comb(14, 4)
