@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setsearch.functions.numeric import choose
-from setsearch.functions.slots import member_array
+from setsearch.functions.slots import member_array, slot_columns
 from setsearch.operators.inventory import (
     SET_SIZE,
     SHEET,
@@ -75,7 +75,8 @@ def inventory_item_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell owners which items are ``surplus`` (in no set), ``essential`` (in every set) or merely ``useful``."""
     tables = Tables(spark, data_dir)
     lines = tables.read("inventory_lines")
-    sets = rank_sheet_sets(materialize(sheet_sets(lines, tables.inventory_limits)))
+    sets = sheet_sets(lines, tables.inventory_limits)
+    sets = rank_sheet_sets(materialize(sets.drop(*slot_columns(sets, "item"))))
     usage = materialize(
         sets.withColumn("row_id", F.explode(member_array(sets, "row")))
         .groupBy(*SHEET, "row_id")

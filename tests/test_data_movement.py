@@ -121,3 +121,10 @@ def test_the_set_log_is_compressed(spark, tmp_path):
     folder = write_tables(tmp_path / "in", inventory_lines=[line(row) for row in range(14)])
     assert inventories.inventory_sets(spark, folder, tmp_path / "out").count() == math.comb(14, 4)
     assert 0 < bytes_of((tmp_path / "out" / "set_log").rglob("part-*")) < 20 * math.comb(14, 4)
+
+
+def test_rows_are_not_shuffled_to_learn_which_groups_are_large(spark, capsys, monkeypatch):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 5)
+    monkeypatch.setattr(ranking, "carry_over", lambda rows: rows)
+    striped = ranking._striped(spark.range(20).withColumn("group", F.col("id") < 3), ["group"], ["id"])
+    assert len(shuffled(striped, capsys)) == 1
