@@ -9,7 +9,7 @@ from setsearch.functions.numeric import round6
 from setsearch.functions.scoring import members_score
 from setsearch.functions.slots import member_array, members_text, with_texts
 from setsearch.operators.pools import MARKET, current_listings, kit_items
-from setsearch.operators.search import Search, count_and_first, profile_bases
+from setsearch.operators.search import Search, profile_bases
 from setsearch.operators.shortlist import needed_for_cheapest
 from setsearch.operators.tiers import pool_tiers, tier_search
 from setsearch.runtime import broadcast_if_small, join_summary, materialize
@@ -35,7 +35,7 @@ def profile_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
     usual = tier_search(listings, tables.tiers, carry=["damage", "rof"])
     search = Search.over(usual.candidates.drop("base_score").join(bases, "category"), _SCENARIO, usual.sizes)
-    reaching = materialize(count_and_first(search.sets(), _SCENARIO))
+    reaching = materialize(search.counted())
     short = materialize(search.candidates.join(reaching, _SCENARIO, "left_anti").drop("min_score"))
     firsts = with_texts(reaching.unionByName(search.among(short).strongest(1), allowMissingColumns=True))
 

@@ -128,3 +128,8 @@ def test_rows_are_not_shuffled_to_learn_which_groups_are_large(spark, capsys, mo
     monkeypatch.setattr(ranking, "carry_over", lambda rows: rows)
     striped = ranking._striped(spark.range(20).withColumn("group", F.col("id") < 3), ["group"], ["id"])
     assert len(shuffled(striped, capsys)) == 1
+
+
+def test_counting_sets_finds_the_same_first_set_as_ranking_them(search):
+    counted, first = search.counted(), search.cheapest(1).drop("set_rank")
+    assert tuples(counted, *first.columns, "set_count") == [(*row, math.comb(9, 4)) for row in tuples(first)]
