@@ -133,3 +133,11 @@ def test_rows_are_not_shuffled_to_learn_which_groups_are_large(spark, capsys, mo
 def test_counting_sets_finds_the_same_first_set_as_ranking_them(search):
     counted, first = search.counted(), search.cheapest(1).drop("set_rank")
     assert tuples(counted, *first.columns, "set_count") == [(*row, math.comb(9, 4)) for row in tuples(first)]
+
+
+def test_sets_are_shuffled_once_to_be_priced(spark, markets, search, capsys, monkeypatch):
+    sets, listings = search.sets(), Tables(spark, markets).listings
+    priced = pricing.price_sets(sets, listings)
+    assert sum("contract_1" in columns for columns in shuffled(priced, capsys)) == 1
+    monkeypatch.setattr(pricing, "SHORT_PRICE_LIST", 0)
+    assert tuples(priced, *sets.columns) == tuples(pricing.price_sets(sets, listings), *sets.columns) == tuples(sets)
