@@ -37,9 +37,11 @@ BUCKET_BYTES = 8 << 20
 
 # Rows that describe a set travel in one table with rows of postings, and later with rows of runs.
 _SET = "set_id long, doc_id long, digest long, size long, holders array<long>"
-_POSTING_TYPES = {"holder_ids": np.int64, "holder_sizes": np.int32, "lengths": np.int32, "shingles": np.uint64}
-_POSTINGS = ", ".join(f"{name} binary" for name in _POSTING_TYPES)
+_NUMBERS = ("holder_steps", "holder_sizes", "lengths")
+_POSTINGS = ", ".join(["shingles binary", *(f"{name} binary, large_{name} binary" for name in _NUMBERS)])
 _RUN = "holder long, frequency long, run_id long, weight long"
+# A number of a posting takes one byte. This value says that it is in the list of large ones instead.
+_LARGE = 255
 
 
 def ordered_sets(docs: DataFrame, width: int, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -126,20 +128,38 @@ def _post(batch: pa.RecordBatch, width: int, buckets: int, first_id: int) -> tup
 
 
 def _postings(shingles: np.ndarray, holders: np.ndarray, sizes: np.ndarray, buckets: int, first_id: int) -> pa.Table:
-    """One row per bucket: its n-grams, holder by holder, with each holder's id, size and number of n-grams."""
+    """One row per bucket: its n-grams, holder by holder, with each holder's id, size and number of n-grams.
+
+    The more buckets there are, the more often each holder is listed. So it takes about three bytes, with its id given
+    as the step from the one before it in the row.
+    """
     bucket_of = (shingles % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket_of * len(sizes) + holders)
     shingles, holders, bucket_of = shingles[order], holders[order], bucket_of[order]
     by_bucket, by_holder = run_offsets(bucket_of), run_offsets(bucket_of, holders)
     listed, offsets = holders[by_holder[:-1]], np.searchsorted(by_holder, by_bucket)
-    lists = {"holder_ids": first_id + listed, "holder_sizes": sizes[listed], "lengths": np.diff(by_holder)}
-    return pa.table(
-        {
-            "bucket": bucket_of[by_bucket[:-1]].astype(np.int32),
-            **{name: as_binary(offsets, values.astype(_POSTING_TYPES[name])) for name, values in lists.items()},
-            "shingles": as_binary(by_bucket, shingles),
-        }
-    )
+    steps = np.diff(listed, prepend=0)
+    steps[offsets[:-1]] = first_id + listed[offsets[:-1]]
+    columns = {"bucket": bucket_of[by_bucket[:-1]].astype(np.int32), "shingles": as_binary(by_bucket, shingles)}
+    for name, values in zip(_NUMBERS, (steps, sizes[listed], np.diff(by_holder))):
+        large = np.flatnonzero(values >= _LARGE)
+        columns[name] = as_binary(offsets, np.minimum(values, _LARGE).astype(np.uint8))
+        columns[f"large_{name}"] = as_binary(np.searchsorted(large, offsets), values[large].astype(np.int64))
+    return pa.table(columns)
+
+
+def _read_postings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The ids, sizes and numbers of n-grams of all holders listed in a batch, and then their n-grams."""
+    numbers = []
+    for name in _NUMBERS:
+        offsets, small = from_binary(batch[name], np.uint8)
+        numbers.append(small.astype(np.int64))
+        numbers[-1][small == _LARGE] = from_binary(batch[f"large_{name}"], np.int64)[1]
+    steps, sizes, lengths = numbers
+    # The sums may wrap around, which leaves their differences right.
+    sums = np.concatenate([[0], np.cumsum(steps)])
+    ids = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+    return ids, sizes, lengths, from_binary(batch["shingles"], np.uint64)[1]
 
 
 def _count_runs(batches: Batches) -> Batches:
@@ -149,10 +169,7 @@ def _count_runs(batches: Batches) -> Batches:
         return
     rows = pa.Table.from_batches(batches)
     sets = rows.select(["set_id", "doc_id", "digest", "size", "holders"]).filter(pc.is_valid(rows["set_id"]))
-    holder_ids, holder_sizes, lengths, shingles = (
-        np.concatenate([from_binary(batch[name], dtype)[1] for batch in batches])
-        for name, dtype in _POSTING_TYPES.items()
-    )
+    holder_ids, holder_sizes, lengths, shingles = map(np.concatenate, zip(*map(_read_postings, batches)))
     order = np.argsort(shingles)
     offsets, listed = run_offsets(shingles[order]), owners(lengths)[order]
     frequencies = np.add.reduceat(holder_sizes[listed], offsets[:-1], dtype=np.int64)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from setsearch.llm import trie
 from setsearch.llm.jaccard_join import JaccardJoin, drop_near_duplicates
-from setsearch.llm.shingles import ordered_sets
+from setsearch.llm.shingles import _postings, _read_postings, ordered_sets
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, edited, in_order, prose
 
 
@@ -114,6 +114,17 @@ def test_runs_keep_exact_frequencies_however_the_input_is_sliced(spark):
         ]
 
 
+def test_postings_stay_small_over_many_buckets_and_come_back_whole():
+    rng, first_id = np.random.default_rng(1), 7 << 36
+    shingles, holders = rng.integers(0, 1 << 63, 200_000).astype(np.uint64), rng.integers(0, 4_000, 200_000)
+    holders[:80_000], sizes = 5, np.where(np.arange(4_000) % 100, 1, np.arange(4_000) + 155)
+    postings = _postings(shingles, holders, sizes, 256, first_id)
+    assert postings.nbytes < 11 * len(shingles)
+    ids, found_sizes, lengths, found = map(np.concatenate, zip(*map(_read_postings, postings.to_batches(100))))
+    assert (found_sizes == sizes[ids - first_id]).all()
+    assert sorted(zip(found, np.repeat(ids - first_id, lengths))) == sorted(zip(shingles, holders))
+
+
 def test_copies_and_filled_templates_are_one_class_each(spark):
     join = JaccardJoin(documents(spark, [prose(1)] * 500 + [f"{prose(2)} order{number}" for number in range(500)]))
     assert sorted(round(link.similarity, 3) for link in join.links().collect()) == [0.974, 1.0]
