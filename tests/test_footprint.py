@@ -1,13 +1,52 @@
 """The disk and memory that jobs take: rows are cut down before they are sorted, shuffled or kept."""
 
+import math
+
 import pytest
 
-from setsearch.operators import pools
+from setsearch.operators import pools, ranking
 from setsearch.operators.pricing import priced_offers
+from setsearch.operators.search import top_sets
 from setsearch.operators.tiers import filter_counts
+from setsearch.plans import requests
+from setsearch.sources import set_store, warehouse
 from setsearch.sources.tables import Tables
-from tests.support import tuples
+from tests.made_up import START, listing, settings, tier
+from tests.support import tuples, write_tables
 from tests.test_data_movement import shuffled
+from tests.test_set_store import varied_pool
+
+OFFERS = 16
+SETS = math.comb(OFFERS, 4)
+
+
+@pytest.fixture
+def tables(spark, tmp_path) -> Tables:
+    """One pool in which every set counts, asked for by a buyer without a kit and by one who owns two items."""
+    request = {"market_id": 1, "category": "HeatSink", "requested_at": START, "set_size": 4}
+    rows = settings() | {
+        "tiers": [tier("only", min_dps=0.0, max_price=10**10, score_floor=0, target_score=0)],
+        "listings": varied_pool(OFFERS),
+        "owned_items": [listing(row, row, owner_id=7, contract_id="owned") for row in (100, 101)],
+        "search_requests": [request | {"request_id": 1}, request | {"request_id": 2, "owner_id": 7}],
+    }
+    return Tables(spark, write_tables(tmp_path / "in", refresh_log=[], **rows))
+
+
+@pytest.fixture
+def bucketed(monkeypatch):
+    """Stores of several buckets, whose searches are too many to broadcast."""
+    monkeypatch.setattr(warehouse, "BUCKET_SETS", 1)
+    monkeypatch.setattr(set_store.buckets, "MOST_BUCKETS", 2)
+    monkeypatch.setattr(set_store, "BROADCAST_ROWS", 0)
+
+
+def watch_sorts(monkeypatch, module) -> list:
+    """A list that gains the rows of every ranking that ``module`` makes."""
+    seen, first_n = [], ranking.first_n
+    for user in (ranking, module):
+        monkeypatch.setattr(user, "first_n", lambda rows, *how: seen.append(rows) or first_n(rows, *how), raising=False)
+    return seen
 
 
 @pytest.mark.parametrize("step", [lambda listings, _: priced_offers(listings), filter_counts], ids=["price", "count"])
@@ -18,3 +57,14 @@ def test_steps_within_pools_share_one_shuffle_unless_a_pool_is_huge(spark, world
     monkeypatch.setattr(pools, "GATHERED_POOL", 3)
     split = step(tables.listings, tables.tiers)
     assert len(shuffled(split, capsys)) > 1 and tuples(rows) == tuples(split, *rows.columns) != []
+
+
+def test_reports_of_a_crowded_pool_sort_few_of_its_stored_sets(tables, bucketed, monkeypatch):
+    store, asked = tables.warehouse(None).upgrade_sets, requests.resolve_requests(tables)
+    entries = requests.store_requested_searches(asked, tables, store, asked.select("request_id"))
+    line = ["request_id", "set_rank", "item_1", "item_2", "item_3", "item_4", "score", "total_price"]
+    expected, sorts = tuples(top_sets(store.read(), ["request_id"], 20), *line), watch_sorts(monkeypatch, set_store)
+    for crowd in (64, 1):
+        monkeypatch.setattr(set_store, "SEARCHES_PER_SALT", crowd)
+        assert tuples(store.open(entries).cheapest("score_floor", 20), *line) == expected
+    assert len(expected) == 40 and max(rows.count() for rows in sorts) < SETS / 10
