@@ -3,18 +3,21 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from setsearch.functions.slots import slot_columns
 from setsearch.operators import pools, ranking
 from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
 from setsearch.operators.tiers import filter_counts
-from setsearch.plans import requests
+from setsearch.plans import reports, requests
 from setsearch.sources import set_store, warehouse
+from setsearch.sources.sinks import GroupTable
 from setsearch.sources.tables import Tables
 from tests.made_up import START, listing, settings, tier
 from tests.support import tuples, write_tables
 from tests.test_data_movement import shuffled
-from tests.test_set_store import varied_pool
+from tests.test_set_store import bytes_of, varied_pool
 
 OFFERS = 16
 SETS = math.comb(OFFERS, 4)
@@ -68,3 +71,15 @@ def test_reports_of_a_crowded_pool_sort_few_of_its_stored_sets(tables, bucketed,
         monkeypatch.setattr(set_store, "SEARCHES_PER_SALT", crowd)
         assert tuples(store.open(entries).cheapest("score_floor", 20), *line) == expected
     assert len(expected) == 40 and max(rows.count() for rows in sorts) < SETS / 10
+
+
+def test_report_lines_are_stored_packed_and_plain_ones_can_still_be_read(spark, tables, tmp_path):
+    reports.cheapest_sets(spark, tables.folder, tmp_path / "packed")
+    packed, older = (tables.warehouse(tmp_path / name).pool_reports for name in ("packed", "plain"))
+    lines = packed.read().drop(*slot_columns(packed.read(), "contract"))
+    plain = GroupTable(spark, older.path, lines.schema.toDDL(), key=older.key, index_schema=older.index_schema)
+    plain.replace(lines, packed.index())
+    small, large = (bytes_of(table.read().select(F.input_file_name()).distinct().first()) for table in (packed, plain))
+    assert small < 0.9 * large
+    older.compact()
+    assert tuples(older.read(), *lines.columns) == tuples(lines) and lines.count() == SETS
