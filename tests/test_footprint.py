@@ -1,6 +1,8 @@
 """The disk and memory that jobs take: rows are cut down before they are sorted, shuffled or kept."""
 
 import math
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
 from setsearch.operators.tiers import filter_counts
 from setsearch.plans import reports, requests
+from setsearch.runtime import materialize, materialize_bulk
 from setsearch.sources import set_store, warehouse
 from setsearch.sources.sinks import GroupTable
 from setsearch.sources.tables import Tables
@@ -83,3 +86,18 @@ def test_report_lines_are_stored_packed_and_plain_ones_can_still_be_read(spark,
     assert small < 0.9 * large
     older.compact()
     assert tuples(older.read(), *lines.columns) == tuples(lines) and lines.count() == SETS
+
+
+def test_a_bulk_checkpoint_leaves_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    rows, deadline = materialize_bulk(spark.range(100).repartition(3, "id")), time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and rows.sparkSession is spark
+    plain = spark.range(100).repartition(3, "id")
+    assert tuples(materialize(plain)) == tuples(rows) and shuffle_files() - before
