@@ -2,16 +2,17 @@
 
 import math
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from setsearch.functions.slots import slot_columns
-from setsearch.operators import pools, ranking
+from setsearch.operators import pools, ranking, search
 from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
-from setsearch.operators.tiers import filter_counts
+from setsearch.operators.tiers import filter_counts, tier_search
 from setsearch.plans import reports, requests
 from setsearch.runtime import materialize, materialize_bulk
 from setsearch.sources import set_store, warehouse
@@ -101,3 +102,16 @@ def test_a_bulk_checkpoint_leaves_no_shuffle_files(spark):
     assert not shuffle_files() - before and rows.sparkSession is spark
     plain = spark.range(100).repartition(3, "id")
     assert tuples(materialize(plain)) == tuples(rows) and shuffle_files() - before
+
+
+def test_a_long_report_sorts_little_more_than_its_own_sets(tables, monkeypatch):
+    whole, n = tier_search(tables.listings, tables.tiers), 250
+    expected, sorts = tuples(top_sets(whole.sets(), whole.by, n)), watch_sorts(monkeypatch, search)
+    assert tuples(replace(whole, pilot_above=0).cheapest(n)) == expected
+    assert len(expected) == n and [rows.count() < 1.3 * n for rows in sorts] == [True]
+
+
+def test_a_ceiling_spares_all_sets_that_tie_in_price(tables, monkeypatch):
+    monkeypatch.setattr(search, "WINDOW_ROWS", 300)
+    bundle = tier_search(tables.listings.withColumn("contract_id", F.lit("1")), tables.tiers)
+    assert tuples(replace(bundle, pilot_above=0).cheapest(250)) == tuples(top_sets(bundle.sets(), bundle.by, 250))
