@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from setsearch.functions.numeric import round6
 from setsearch.functions.scoring import members_score
 from setsearch.functions.slots import member_array, members_text, with_texts
+from setsearch.operators.partners import needed_partners
 from setsearch.operators.pools import MARKET, current_listings, kit_items
 from setsearch.operators.search import Search, profile_bases
 from setsearch.operators.shortlist import needed_for_cheapest
@@ -86,7 +87,7 @@ def seller_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
     without = Search.over(offers_for(members), members.columns, market.sizes).lowest_prices()
     without = members.join(without, members.columns, "left").withColumn("is_member", F.lit(True))
 
-    partners = offers_for(sales.select(*_REPORT, "kit_row_id", "barred")).withColumn("required", F.lit(False))
+    partners = needed_partners(sales, "kit_row_id", _REPORT, market).withColumn("required", F.lit(False))
     free = {"contract_id": F.lit("owned"), "contract_price": F.lit(0), "required": F.lit(True)}
     own = sales.withColumns({**free, "min_score": F.col("target_score")})
     candidates = partners.unionByName(own, allowMissingColumns=True)

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from setsearch.functions.slots import slot_columns
-from setsearch.operators import pools, ranking, search
+from setsearch.operators import partners, pools, ranking, search
 from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
 from setsearch.operators.tiers import filter_counts, tier_search
-from setsearch.plans import reports, requests
+from setsearch.plans import reports, requests, what_if
 from setsearch.runtime import materialize, materialize_bulk
 from setsearch.sources import set_store, warehouse
 from setsearch.sources.sinks import GroupTable
@@ -115,3 +115,14 @@ def test_a_ceiling_spares_all_sets_that_tie_in_price(tables, monkeypatch):
     monkeypatch.setattr(search, "WINDOW_ROWS", 300)
     bundle = tier_search(tables.listings.withColumn("contract_id", F.lit("1")), tables.tiers)
     assert tuples(replace(bundle, pilot_above=0).cheapest(250)) == tuples(top_sets(bundle.sets(), bundle.by, 250))
+
+
+def test_a_seller_s_item_meets_only_the_partners_of_its_cheapest_sets(spark, tables, monkeypatch):
+    searched, cheapest = [], search.Search.cheapest
+    monkeypatch.setattr(search.Search, "cheapest", lambda one, n: searched.append(one.candidates) or cheapest(one, n))
+    monkeypatch.setattr(partners, "ITEMS_PER_SALT", 1)
+    shared = tuples(what_if.seller_break_even(spark, tables.folder))
+    assert searched[-1].count() == 2 * 4
+    monkeypatch.setattr(partners, "SHARED_SETS", 0)
+    assert tuples(what_if.seller_break_even(spark, tables.folder)) == shared
+    assert searched[-1].count() == 2 * (OFFERS + 1)
