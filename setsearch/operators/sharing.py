@@ -31,8 +31,12 @@ def answer_once(
     asking = materialize(join_summary(asking, groups, ["_question"]).withColumn("_salt", salt))
 
     answers = answer(asking.where(F.col(key) == F.col("_proxy")).select(*askers.columns))
-    share = ["_proxy", "_salt"]
+    # Unless some question is popular, the askers come to the answers, which stay where they were worked out.
+    is_salted = not asking.where("_salts > 1").isEmpty()
+    share = ["_proxy", "_salt"] if is_salted else ["_proxy"]
     recipients = spread(asking, *share).groupBy(*share).agg(F.collect_list(key).alias("_recipients"))
-    copies = answers.withColumnRenamed(key, "_proxy").join(recipients.select(*share).hint("shuffle_hash"), "_proxy")
+    copies = answers.withColumnRenamed(key, "_proxy")
+    if is_salted:
+        copies = copies.join(recipients.select(*share).hint("shuffle_hash"), "_proxy")
     delivered = copies.join(recipients.hint("shuffle_hash"), share)
     return delivered.withColumn(key, F.explode("_recipients")).select(*answers.columns)

@@ -12,9 +12,10 @@ from setsearch.functions.slots import slot_columns
 from setsearch.operators import partners, pools, ranking, search
 from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
+from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import filter_counts, tier_search
 from setsearch.plans import reports, requests, what_if
-from setsearch.runtime import materialize, materialize_bulk
+from setsearch.runtime import materialize, materialize_bulk, spread
 from setsearch.sources import set_store, warehouse
 from setsearch.sources.sinks import GroupTable
 from setsearch.sources.tables import Tables
@@ -126,3 +127,13 @@ def test_a_seller_s_item_meets_only_the_partners_of_its_cheapest_sets(spark, tab
     monkeypatch.setattr(partners, "SHARED_SETS", 0)
     assert tuples(what_if.seller_break_even(spark, tables.folder)) == shared
     assert searched[-1].count() == 2 * (OFFERS + 1)
+
+
+def test_answers_are_not_shuffled_to_reach_a_few_askers(spark, capsys):
+    def answer(distinct):
+        return spread(distinct, "id").select("id", F.explode(F.sequence(F.lit(0), "wish")).alias("line"))
+
+    askers = spark.range(12).withColumn("wish", F.col("id") % 4)
+    answers = answer_once(askers, "id", ["wish"], answer)
+    assert not any("line" in columns for columns in shuffled(answers, capsys))
+    assert tuples(answers) == tuples(answer(askers))
