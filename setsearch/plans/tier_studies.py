@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,25 +75,25 @@ def tier_limit_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     pair = ["tier_name", "dps_raise", "price_percent"]
-    passes = (F.col("top_raise") >= F.col("dps_raise")) & (F.col("low_percent") <= F.col("price_percent"))
+    offer_counts = _per_tried_pair(lambda passes: F.count_if(passes).alias("offer_count"))
     work = (
-        _with_tried_pairs(search.candidates.groupBy(*POOL_TIER, "set_size", *grades).count())
-        .where(passes)
-        .groupBy(*POOL, *pair, "set_size")
-        .agg(F.sum("count").alias("offer_count"))
+        search.candidates.groupBy(*POOL_TIER, "set_size")
+        .agg(offer_counts.alias("tried"))
+        .select("tier_name", "set_size", F.inline("tried"))
+        .where(F.col("offer_count") > 0)
         .groupBy(*pair, "set_size", "offer_count")
         .count()
         .groupBy(*pair)
         .agg(F.sum(F.col("count") * choose(F.col("offer_count"), F.col("set_size"))).alias("candidate_sets"))
     )
     lowest = sets.withColumns(set_grades).groupBy(*POOL_TIER, *grades).agg(F.min("total_price").alias("total_price"))
-    at_lowest = lowest.withColumn("rank", F.rank().over(Window.partitionBy(*POOL_TIER).orderBy("total_price")))
+    prices = _per_tried_pair(lambda passes: F.min(F.when(passes, F.col("total_price"))).alias("price"))
     matches = (
-        _with_tried_pairs(at_lowest.where(F.col("rank") == 1))
-        .groupBy(*POOL, *pair)
-        .agg(F.bool_or(passes).alias("matched"))
+        lowest.groupBy(*POOL_TIER)
+        .agg(F.min("total_price").alias("lowest_price"), prices.alias("tried"))
+        .select("tier_name", "lowest_price", F.inline("tried"))
         .groupBy(*pair)
-        .agg(F.count("*").alias("pools_reported"), F.count_if("matched").alias("pools_matched"))
+        .agg(F.count("*").alias("pools_reported"), F.count_if(price == F.col("lowest_price")).alias("pools_matched"))
     )
     safe = 100 * F.col("pools_matched") >= MATCHED_PERCENT * F.col("pools_reported")
     preference = Window.partitionBy("tier_name").orderBy(~safe, "candidate_sets", "dps_raise", F.desc("price_percent"))
@@ -100,6 +102,16 @@ def tier_limit_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.fillna(0).withColumn("chosen", F.row_number().over(preference) == 1)
 
 
+def _per_tried_pair(figure: Callable[[Column], Column]) -> Column:
+    """Every pair with an aggregate over the graded rows that pass it, so that a pool and tier stay one group."""
+
+    def tried(dps_raise: int, percent: int) -> Column:
+        passes = (F.col("top_raise") >= dps_raise) & (F.col("low_percent") <= percent)
+        return F.struct(F.lit(dps_raise).alias("dps_raise"), F.lit(percent).alias("price_percent"), figure(passes))
+
+    return F.array(*[tried(dps_raise, percent) for dps_raise in DPS_RAISES for percent in PRICE_PERCENTS])
+
+
 def _with_tried_pairs(rows: DataFrame) -> DataFrame:
     raised = rows.withColumn("dps_raise", F.explode(F.lit(DPS_RAISES)))
     return raised.withColumn("price_percent", F.explode(F.lit(PRICE_PERCENTS)))

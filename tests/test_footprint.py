@@ -14,7 +14,7 @@ from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
 from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import filter_counts, tier_search
-from setsearch.plans import reports, requests, what_if
+from setsearch.plans import reports, requests, tier_studies, what_if
 from setsearch.runtime import materialize, materialize_bulk, spread
 from setsearch.sources import set_store, warehouse
 from setsearch.sources.sinks import GroupTable
@@ -137,3 +137,9 @@ def test_answers_are_not_shuffled_to_reach_a_few_askers(spark, capsys):
     answers = answer_once(askers, "id", ["wish"], answer)
     assert not any("line" in columns for columns in shuffled(answers, capsys))
     assert tuples(answers) == tuples(answer(askers))
+
+
+def test_pools_are_not_grouped_once_for_every_pair_of_limits(spark, tables, capsys):
+    tuning = tier_studies.tier_limit_tuning(spark, tables.folder)
+    assert not any("taken_at" in columns and "dps_raise" in columns for columns in shuffled(tuning, capsys))
+    assert tuples(tuning, "candidate_sets", "pools_reported", "pools_matched") == [(SETS, 1, 1)] * 12
