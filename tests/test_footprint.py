@@ -3,6 +3,7 @@
 import math
 import time
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
 from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import filter_counts, tier_search
-from setsearch.plans import reports, requests, tier_studies, what_if
+from setsearch.plans import reports, requests, saved_sets, tier_studies, what_if
 from setsearch.runtime import materialize, materialize_bulk, spread
 from setsearch.sources import set_store, warehouse
 from setsearch.sources.sinks import GroupTable
@@ -143,3 +144,13 @@ def test_pools_are_not_grouped_once_for_every_pair_of_limits(spark, tables, caps
     tuning = tier_studies.tier_limit_tuning(spark, tables.folder)
     assert not any("taken_at" in columns and "dps_raise" in columns for columns in shuffled(tuning, capsys))
     assert tuples(tuning, "candidate_sets", "pools_reported", "pools_matched") == [(SETS, 1, 1)] * 12
+
+
+def test_a_large_set_with_one_gap_is_repaired_without_shuffling_tiles(spark, tmp_path, capsys):
+    old = [listing(item, item) for item in range(6)]
+    new = [listing(10 + item, item, taken_at=START + timedelta(1), price=item) for item in range(1, 141)]
+    noted = {"set_id": 1, "owner_id": 1, "market_id": 1, "category": "HeatSink", "taken_at": START}
+    saved = [noted | {"item_ids": [row["item_id"] for row in old]}]
+    repairs = saved_sets.repair_saved_sets(spark, write_tables(tmp_path, listings=old + new, saved_sets=saved))
+    assert not any("_tile" in columns for columns in shuffled(repairs, capsys))
+    assert tuples(repairs, "kept_count", "lost_count", "total_price") == [(5, 1, 21)]
