@@ -15,7 +15,7 @@ from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
 from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import filter_counts, tier_search
-from setsearch.plans import reports, requests, saved_sets, tier_studies, what_if
+from setsearch.plans import reports, requests, saved_sets, tier_studies, upkeep, what_if
 from setsearch.runtime import materialize, materialize_bulk, spread
 from setsearch.sources import set_store, warehouse
 from setsearch.sources.sinks import GroupTable
@@ -50,6 +50,13 @@ def bucketed(monkeypatch):
     monkeypatch.setattr(set_store, "BROADCAST_ROWS", 0)
 
 
+@pytest.fixture
+def short_reports(monkeypatch) -> list:
+    """Reports of 20 stored sets, and the rows that are sorted for them."""
+    monkeypatch.setattr(set_store.StoredSets.cheapest, "__defaults__", (20,))
+    return watch_sorts(monkeypatch, set_store)
+
+
 def watch_sorts(monkeypatch, module) -> list:
     """A list that gains the rows of every ranking that ``module`` makes."""
     seen, first_n = [], ranking.first_n
@@ -154,3 +161,8 @@ def test_a_large_set_with_one_gap_is_repaired_without_shuffling_tiles(spark, tmp
     repairs = saved_sets.repair_saved_sets(spark, write_tables(tmp_path, listings=old + new, saved_sets=saved))
     assert not any("_tile" in columns for columns in shuffled(repairs, capsys))
     assert tuples(repairs, "kept_count", "lost_count", "total_price") == [(5, 1, 21)]
+
+
+def test_upkeep_stores_every_set_and_sorts_few(spark, tables, short_reports):
+    assert tuples(upkeep.update_history(spark, tables.folder), "stored_sets") == [(SETS,)]
+    assert max(rows.count() for rows in short_reports) < SETS / 10
