@@ -15,7 +15,7 @@ from setsearch.operators.pricing import priced_offers
 from setsearch.operators.search import top_sets
 from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import filter_counts, tier_search
-from setsearch.plans import reports, requests, saved_sets, tier_studies, upkeep, what_if
+from setsearch.plans import custom_searches, reports, requests, saved_sets, tier_studies, upkeep, what_if
 from setsearch.runtime import materialize, materialize_bulk, spread
 from setsearch.sources import set_store, warehouse
 from setsearch.sources.sinks import GroupTable
@@ -166,3 +166,12 @@ def test_a_large_set_with_one_gap_is_repaired_without_shuffling_tiles(spark, tmp
 def test_upkeep_stores_every_set_and_sorts_few(spark, tables, short_reports):
     assert tuples(upkeep.update_history(spark, tables.folder), "stored_sets") == [(SETS,)]
     assert max(rows.count() for rows in short_reports) < SETS / 10
+
+
+def test_each_target_of_a_stored_search_has_its_own_ceiling(spark, tables, short_reports):
+    sets = tuples(tier_search(tables.listings, tables.tiers).sets(), "total_price", "score")
+    targets = [0.0, sorted(score for _, score in sets)[-SETS // 4]]
+    lines = custom_searches.stored_custom_market_sets(spark, tables.folder, targets=targets)
+    expected = [(target, SETS, *one) for target in targets for one in [s for s in sets if s[1] >= target][:20]]
+    assert tuples(lines, "target", "stored_sets", "total_price", "score") == expected
+    assert max(rows.count() for rows in short_reports) < SETS / 10
