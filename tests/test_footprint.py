@@ -175,3 +175,10 @@ def test_each_target_of_a_stored_search_has_its_own_ceiling(spark, tables, short
     expected = [(target, SETS, *one) for target in targets for one in [s for s in sets if s[1] >= target][:20]]
     assert tuples(lines, "target", "stored_sets", "total_price", "score") == expected
     assert max(rows.count() for rows in short_reports) < SETS / 10
+
+
+def test_published_lines_are_stored_without_the_text_of_their_contracts(spark, tables, tmp_path):
+    assert tuples(reports.republish_reports(spark, tables.folder, tmp_path / "out"), "set_count") == [(SETS,)]
+    assert spark.read.parquet(f"{tmp_path}/out/published/rows").dropna(subset="contracts").isEmpty()
+    lines = tuples(reports.read_reports(tables.warehouse(tmp_path / "out").published), "members", "contracts")
+    assert all(text == str([item.split("/")[1] for item in members.split(",")]) for members, text in lines)
