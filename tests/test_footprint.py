@@ -4,6 +4,7 @@ import math
 import time
 from dataclasses import replace
 from datetime import timedelta
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -182,3 +183,12 @@ def test_published_lines_are_stored_without_the_text_of_their_contracts(spark, t
     assert spark.read.parquet(f"{tmp_path}/out/published/rows").dropna(subset="contracts").isEmpty()
     lines = tuples(reports.read_reports(tables.warehouse(tmp_path / "out").published), "members", "contracts")
     assert all(text == str([item.split("/")[1] for item in members.split(",")]) for members, text in lines)
+
+
+def test_an_upgrade_report_sorts_few_of_the_sets_above_its_baseline(spark, tables, short_reports):
+    kit = [listing(row, row, owner_id=7, contract_id="owned", damage=1.01, rof=0.99) for row in range(100, 104)]
+    write_tables(Path(tables.folder), owned_items=kit)
+    prices = sorted(map(sum, combinations([row["price"] for row in varied_pool(OFFERS)] + [0] * 4, 4)))
+    upgrades = requests.upgrade_sets(spark, tables.folder)
+    assert tuples(upgrades, "set_rank", "total_price") == [*enumerate(prices[:20], 1)]
+    assert max(rows.count() for rows in short_reports) < SETS / 10
