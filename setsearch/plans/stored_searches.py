@@ -11,7 +11,7 @@ from setsearch.operators.pools import POOL
 from setsearch.operators.ranking import first_per
 from setsearch.plans.reports import report_leaders, write_reports
 from setsearch.plans.requests import resolve_requests, store_requested_searches, with_baselines
-from setsearch.runtime import materialize
+from setsearch.runtime import materialize, releasing_shuffles
 from setsearch.sources.tables import Tables
 from setsearch.sources.warehouse import SEARCH_REPORT, Warehouse
 
@@ -21,6 +21,7 @@ SEARCH = ["search_id"]
 TARGET_STEPS = (0, 50, 100)
 
 
+@releasing_shuffles
 def stored_search_reports(
     spark: SparkSession,
     data_dir: str,
