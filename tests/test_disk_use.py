@@ -3,9 +3,10 @@
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from setsearch.plans import stored_searches
+from setsearch.plans import stored_searches, upkeep
 from setsearch.sources.tables import Tables
 from tests.made_up import START, listing, settings, tier
 from tests.support import tuples, write_tables
@@ -53,3 +54,11 @@ def test_report_lines_store_no_cpu_sum_and_give_it_back_exactly(spark, tables, t
     store, line = tables.warehouse(tmp_path / "out"), ["search_id", "item_1", "item_2", "item_3", "item_4", "total_cpu"]
     lines, sets = (sorted(table.read().select(*line).collect()) for table in (store.search_reports, store.search_sets))
     assert lines == sets and len(lines) == 70 + 495
+
+
+def test_upkeep_releases_its_shuffles_and_stores_scores_as_differences(spark, tables, tmp_path):
+    before = shuffle_files(spark)
+    stock = upkeep.update_history(spark, tables.folder, tmp_path / "out")
+    assert shuffles_left(spark, before) <= HEADS and tuples(stock, "stored_sets") == [(70,)]
+    [stored] = [one for one in map(pq.read_metadata, tmp_path.glob("out/sets/rows/**/*.parquet")) if one.num_rows]
+    assert "DELTA_BINARY_PACKED" in stored.row_group(0).column(stored.schema.names.index("millionths")).encodings
