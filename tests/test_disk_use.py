@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from setsearch.plans import stored_searches, upkeep
+from setsearch.plans import custom_searches, stored_searches, upkeep
+from setsearch.sources import buckets, warehouse
 from setsearch.sources.tables import Tables
 from tests.made_up import START, listing, settings, tier
 from tests.support import tuples, write_tables
@@ -30,6 +32,32 @@ def tables(spark, tmp_path) -> Tables:
     return Tables(spark, write_tables(tmp_path / "in", refresh_log=[], **rows))
 
 
+@pytest.fixture
+def many_markets(spark, tables) -> Tables:
+    """1,200 markets of one set each, and in each a request by an owner who has nothing there."""
+    markets, request = range(2, 1202), {"category": "HeatSink", "requested_at": START, "set_size": 4, "owner_id": 7}
+    listings = [listing(4 * market + item, item, market_id=market) for market in markets for item in range(4)]
+    asked = [request | {"request_id": market, "market_id": market} for market in markets]
+    return Tables(spark, write_tables(Path(tables.folder), listings=listings, search_requests=asked))
+
+
+@pytest.fixture
+def task_loads(monkeypatch) -> list:
+    """Set stores of 1,024 files. Nothing is written; the list gains each task's numbers of files and of sets."""
+    loads = []
+
+    def count_files(rows, _format, _folder, by, count, is_placed, _joinable):
+        if is_placed:
+            file = buckets.bucket_of(by, 4 * count, joinable=True)
+            tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
+            loads.extend(row[1:] for row in tasks.agg(F.count_distinct(file), F.count("*")).collect())
+
+    monkeypatch.setattr(warehouse, "BUCKET_SETS", 1)
+    monkeypatch.setattr(buckets, "MOST_BUCKETS", 256)
+    monkeypatch.setattr(buckets, "write", count_files)
+    return loads
+
+
 def shuffle_files(spark) -> set[Path]:
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
     return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
@@ -62,3 +90,10 @@ def test_upkeep_releases_its_shuffles_and_stores_scores_as_differences(spark, ta
     assert shuffles_left(spark, before) <= HEADS and tuples(stock, "stored_sets") == [(70,)]
     [stored] = [one for one in map(pq.read_metadata, tmp_path.glob("out/sets/rows/**/*.parquet")) if one.num_rows]
     assert "DELTA_BINARY_PACKED" in stored.row_group(0).column(stored.schema.names.index("millionths")).encodings
+
+
+def test_no_task_gets_more_files_of_sets_than_it_can_write_without_sorting(many_markets, task_loads):
+    kinds = custom_searches.search_kinds(many_markets, None, None, None)
+    custom_searches.search_markets(kinds, many_markets, many_markets.warehouse(None))
+    files, sets = zip(*task_loads)
+    assert max(files) < 64 and sum(sets) == 1200
