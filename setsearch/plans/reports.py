@@ -145,7 +145,7 @@ def republish_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     published = tables.warehouse(out_dir).published
     labels = refresh.last_log_lines(tables.read("refresh_log"))
     recent = materialize(recent_pools(tables.listings, 2).join(labels, MARKET, "left"))
-    search = tier_search(materialize(listings_of(tables.listings, recent)), tables.tiers)
+    search = replace(tier_search(materialize(listings_of(tables.listings, recent)), tables.tiers), carry=["cpu"])
     for recency in (2, 1):
         edition = recent.where(F.col("recency") == recency).withColumn("fetch_id", F.lit(None))
         candidates = materialize(listings_of(search.candidates, edition))

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from setsearch.plans import custom_searches, stored_searches, upkeep
+from setsearch.operators import pools
+from setsearch.plans import custom_searches, reports, stored_searches, upkeep
+from setsearch.runtime import materialize, private_session
 from setsearch.sources import buckets, warehouse
 from setsearch.sources.tables import Tables
 from tests.made_up import START, listing, settings, tier
@@ -97,3 +99,24 @@ def test_no_task_gets_more_files_of_sets_than_it_can_write_without_sorting(many_
     custom_searches.search_markets(kinds, many_markets, many_markets.warehouse(None))
     files, sets = zip(*task_loads)
     assert max(files) < 64 and sum(sets) == 1200
+
+
+def test_pools_too_many_to_broadcast_are_found_without_shuffling_the_others(spark, monkeypatch):
+    monkeypatch.setattr(pools, "broadcast_if_small", materialize)
+    monkeypatch.setattr(pools, "BROADCAST_ROWS", 0, raising=False)
+    session = private_session(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    pool = ["id % 1000 AS market_id", "'HeatSink' AS category", f"TIMESTAMP_NTZ '{START}' AS taken_at"]
+    listings = session.range(50_000).selectExpr(*pool, "unhex(sha2(string(id), 256)) AS filler")
+    wanted, before = listings.where("market_id % 50 = 0"), shuffle_files(spark)
+    found = pools.listings_of(listings, wanted.withColumn("market_id", F.col("market_id").cast("int")))
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    assert sum(path.stat().st_size for path in shuffle_files(spark) - before if path.exists()) < 50_000 * 32 / 5
+
+
+def test_published_lines_store_no_cpu_sum(spark, tables, tmp_path):
+    reports.republish_reports(spark, tables.folder, tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/published/rows").dropna(subset="total_cpu").isEmpty()
+    cpu = dict(tables.listings.select("item_id", "cpu").collect())
+    lines = reports.read_reports(tables.warehouse(tmp_path / "out").published).collect()
+    expected = [sum(map(cpu.get, line.members.split(","))) for line in lines]
+    assert [line.total_cpu for line in lines] == pytest.approx(expected, rel=1e-14) and len(lines) == 70
