@@ -18,7 +18,7 @@ from setsearch.operators.search import Search
 from setsearch.operators.sharing import answer_once
 from setsearch.operators.tiers import floors, set_sizes
 from setsearch.plans.reports import REPORT_LINE, read_reports, write_reports
-from setsearch.runtime import concurrently, join_summary, materialize
+from setsearch.runtime import concurrently, join_summary, materialize, releasing_shuffles
 from setsearch.sources.set_store import SetStore, StoredSets
 from setsearch.sources.tables import Tables
 
@@ -43,6 +43,7 @@ def requested_market_sets(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_reports(reports).select("request_id", "set_rank", "taken_at", *REPORT_LINE)
 
 
+@releasing_shuffles
 def upgrade_sets(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from setsearch.operators import pools
-from setsearch.plans import custom_searches, reports, stored_searches, upkeep
+from setsearch.plans import custom_searches, reports, requests, stored_searches, upkeep
 from setsearch.runtime import materialize, private_session
 from setsearch.sources import buckets, warehouse
 from setsearch.sources.tables import Tables
@@ -120,3 +120,10 @@ def test_published_lines_store_no_cpu_sum(spark, tables, tmp_path):
     lines = reports.read_reports(tables.warehouse(tmp_path / "out").published).collect()
     expected = [sum(map(cpu.get, line.members.split(","))) for line in lines]
     assert [line.total_cpu for line in lines] == pytest.approx(expected, rel=1e-14) and len(lines) == 70
+
+
+def test_upgrades_release_their_shuffles_and_store_no_cpu_sum(spark, tables, tmp_path):
+    before = shuffle_files(spark)
+    upgrades = requests.upgrade_sets(spark, tables.folder, tmp_path / "out")
+    assert shuffles_left(spark, before) <= HEADS and upgrades.dropna().count() == 495
+    assert spark.read.parquet(f"{tmp_path}/out/upgrade_reports/rows").dropna(subset="total_cpu").isEmpty()
