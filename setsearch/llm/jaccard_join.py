@@ -21,12 +21,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.llm.arrays import offsets_of
 from setsearch.llm.shingles import ordered_sets, text_digest
-from setsearch.llm.tasks import written
+from setsearch.llm.tasks import Batches, map_batches, written
 from setsearch.llm.trie import PrefixTree, Sets
 from setsearch.operators.components import connected_components
 from setsearch.runtime import join_summary, spread
@@ -133,7 +134,7 @@ class JaccardJoin:
 
     def _spanning_forest(self) -> tuple[DataFrame, DataFrame]:
         """Enough folded links to connect every group, and each linked class's ``component``."""
-        entries = self._entries(self._classes)
+        entries = written(self._entries(self._classes))
         runs = entries.groupBy("run_id").agg(F.count_distinct("shard").alias("shards"), F.min("shard").alias("hub"))
         hubs = written(runs.where(F.col("shards") > _FEW_SHARDS).drop("shards"))
         crowded = written(entries.join(hubs, "run_id"))
@@ -199,7 +200,30 @@ def _load() -> Column:
 
 
 def _components(folded: DataFrame) -> DataFrame:
-    return connected_components(folded.select("class_id", "root")).toDF("class_id", "component")
+    def settle(edges: DataFrame) -> DataFrame:
+        return map_batches(edges, _label_edges, "class_id string, component string")
+
+    return connected_components(folded.select("class_id", "root"), settle).toDF("class_id", "component")
+
+
+def _label_edges(batches: Batches) -> Batches:
+    """Each class that these edges join, with the least class that they lead to."""
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
+        classes = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks], edges["a"].type).unique().sort()
+        a, b = (pc.index_in(edges[end], classes).to_numpy() for end in ("a", "b"))
+        roots = _roots(np.concatenate([a, b]), np.concatenate([b, a]), len(classes))
+        yield pa.record_batch({"class_id": classes, "component": classes.take(roots)})
+
+
+def _roots(ends: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the least one that it is connected with. Every link is given in both directions."""
+    roots = np.arange(count)
+    while (roots[ends] != roots[others]).any():
+        np.minimum.at(roots, roots[ends], roots[others])
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
 
 
 def _visits_to_all(entries: DataFrame) -> DataFrame:
@@ -265,11 +289,7 @@ def _fold_links(cell: pa.Table, threshold: Fraction) -> pa.Table:
     cell = cell.sort_by("class_id")
     stored, probes, _ = _join_cell(cell, threshold)
     ends, others = np.concatenate([stored, probes]), np.concatenate([probes, stored])
-    roots = np.arange(len(cell))
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, roots[ends], roots[others])
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
+    roots = _roots(ends, others, len(cell))
     n_links = np.bincount(ends, cell["copies"].to_numpy()[others], len(cell)).astype(np.int64)
     folded = {"class_id": cell["class_id"], "root": cell["class_id"].take(roots), "n_links": n_links}
     return pa.table(folded).filter(n_links > 0)

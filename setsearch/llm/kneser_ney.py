@@ -33,6 +33,7 @@ UNIFORM_BITS = 17
 _ALPHABET_SIZE = 1 << UNIFORM_BITS
 # So many distinct n-grams are in memory together with their part of the tail.
 _BLOCK_NGRAMS = 100_000
+_HEAD_ENTRY = np.dtype([("ngram", "<u8"), ("context", "<u8"), ("share", "<f8")])
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,7 @@ class CharacterModel:
     shares leave, so probabilities add up to one with or without the tail.
     """
 
-    def __init__(self, ngrams: list[str], shares: np.ndarray, order: int):
-        ngram_hashes, context_hashes = _own_hashes(ngrams, order)
+    def __init__(self, ngram_hashes: np.ndarray, context_hashes: np.ndarray, shares: np.ndarray):
         by_hash = np.argsort(ngram_hashes)
         self._ngrams, shares = ngram_hashes[by_hash], shares[by_hash]
         self._contexts, context_of = np.unique(context_hashes[by_hash], return_inverse=True)
@@ -161,12 +161,7 @@ def estimate(occurrences: DataFrame, order: int, max_ngrams: int) -> tuple[dict[
     totals = counts.groupBy("model", "context").agg(F.sum("n").alias("total"))
     least = F.create_map(*(F.lit(value) for pair in least_counts.items() for value in pair))[F.col("model")]
     counts, in_head = join_summary(counts, totals, ["model", "context"]).drop("context"), F.col("n") >= least
-    kept = counts.where(in_head).toArrow()
-
-    models = {}
-    for number in least_counts:
-        own = kept.filter(pc.field("model") == number)
-        models[number] = CharacterModel(python_strings(own["ngram"]), _shares(own, discounts[number]), order)
+    models = _heads(counts.where(in_head), discounts, order)
     if max(least_counts.values()) == 1:
         return models, None
     return models, Tail(_tail(counts.where(~in_head), discounts, order), max_ngrams)
@@ -276,6 +271,27 @@ def _joined_bits(texts: DataFrame, costs: DataFrame, model_count: int, broadcast
     return joined.groupBy("digest").agg(bits.alias("bits"), F.max("characters").alias("characters"))
 
 
+def _heads(counts: DataFrame, discounts: dict[int, np.ndarray], order: int) -> dict[int, CharacterModel]:
+    """Each model's head. The executors hash its n-grams, so that only three numbers for each reach the driver."""
+
+    def entries(batches: Batches) -> Batches:
+        for batch in batches:
+            for number in pc.unique(batch["model"]).to_pylist():
+                own = batch.filter(pc.equal(batch["model"], number))
+                fields = *_own_hashes(python_strings(own["ngram"]), order), _shares(own, discounts[number])
+                packed = np.rec.fromarrays(fields, _HEAD_ENTRY).tobytes()
+                yield pa.record_batch({"model": [number], "entries": [packed]})
+
+    parts = {number: bytearray() for number in discounts}
+    for number, packed in written(map_batches(counts, entries, "model long, entries binary")).toLocalIterator():
+        parts[number] += packed
+    heads = {}
+    for number in discounts:
+        own = np.frombuffer(parts.pop(number), _HEAD_ENTRY)
+        heads[number] = CharacterModel(own["ngram"], own["context"], own["share"])
+    return heads
+
+
 def _tail(counts: DataFrame, discounts: dict[int, np.ndarray], order: int) -> DataFrame:
     """For each ``model`` and hash ``key``: its ``share`` as an n-gram, and the shares ``spent`` on it as a context."""
 

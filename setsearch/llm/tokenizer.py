@@ -174,7 +174,15 @@ def pre_tokens(streams: pa.Array) -> Pieces:
 
 @lru_cache(maxsize=4)
 def is_supported(definition: str) -> bool:
-    settings = json.loads(definition)
+    """The tokenizer that is probed is not kept: the driver, which asks, has no further use for it."""
+    if not _is_plain_bpe(json.loads(definition)):
+        return False
+    tokenizer = ChunkedTokenizer(definition)
+    whole = tokenizer.library.encode(_PROBE, add_special_tokens=False).ids
+    return tokenizer.ids(pa.array([_PROBE]))[1].tolist() == whole
+
+
+def _is_plain_bpe(settings: dict) -> bool:
     model = settings["model"]
     if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
         return False
@@ -186,6 +194,4 @@ def is_supported(definition: str) -> bool:
         needs_context = token["single_word"] or token["lstrip"] or token["rstrip"]
         if may_be_cut or needs_context or (token["normalized"] and settings["normalizer"]):
             return False
-    tokenizer = open_tokenizer(definition)
-    whole = tokenizer.library.encode(_PROBE, add_special_tokens=False).ids
-    return tokenizer.ids(pa.array([_PROBE]))[1].tolist() == whole
+    return True

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setsearch.runtime import carry_over, materialize
 
+# The most edges that one task may be left to settle.
+TASK_EDGES = 250_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Label each ``node`` that ``edges`` (two columns) links to another with a ``component``, one of its nodes.
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash. The graph shrinks by
     a constant factor whatever its diameter, and a node with very many neighbours costs only a map-side minimum.
+
+    A pass takes a dozen stages however little is left. So a caller may ``settle`` the last ``TASK_EDGES`` edges, which
+    it gets as one partition of ``a`` and ``b``, and labels in the same way.
     """
     edges = _simplified(edges.toDF("a", "b"))
-    labels = edges.limit(0).toDF("node", "component")
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > (TASK_EDGES if settle else 0):
         lowest = F.min(F.least(_ticket("a", len(merges)), _ticket("b", len(merges))))["node"]
         ends = edges.withColumn("node", F.explode(F.array("a", "b")))
         merge = materialize(ends.groupBy("node").agg(lowest.alias("leader")))
@@ -25,6 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = edges.join(merge.toDF("a", "leader_a"), "a").join(merge.toDF("b", "leader_b"), "b")
         edges = _simplified(merged.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
 
+    labels = (settle(edges.coalesce(1)) if settle else edges.limit(0)).toDF("node", "component")
     for merge in reversed(merges):
         labelled = merge.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
